@@ -1,0 +1,105 @@
+"""Reconciliation reports, kept current while lines and ledger corrections arrive."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tieout.config import check_threshold
+from tieout.functions.amounts import AMOUNT, DIFFERENCE, MEASURES, TOTAL, ddl, or_zero, prefixed
+from tieout.functions.comparison import is_exact, match_status, within_tolerance
+from tieout.functions.dates import format_period
+from tieout.functions.keys import concat_key
+from tieout.operators.reconcile import compare, with_differences
+from tieout.operators.standardize import union_by_name
+from tieout.operators.summarize import period_totals
+from tieout.plans.ledger.corrections import change_record
+from tieout.plans.quality.cells import undated_lines
+from tieout.plans.reconciliation.reports import read_entries
+from tieout.plans.totals.batches import SUMMARY_KEYS
+from tieout.profiles import SYSTEMS, THRESHOLD
+from tieout.sinks.incremental import KeyedTable
+from tieout.sources.lines import export_table
+from tieout.streaming.replay import replay, replay_lines, streamed_lines
+from tieout.streaming.runner import UNTIL_CAUGHT_UP, StreamingJob, Trigger, keep_current
+
+
+def start_tolerance_report(
+    lines: DataFrame,
+    folder: str,
+    ledger: DataFrame,
+    threshold: float,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+) -> StreamingJob:
+    """Keep the tolerance report of streaming lines against a fixed ledger.
+
+    Each batch replaces the report rows of the totals it touched. Undated lines are appended to the
+    table ``undated_lines`` in the folder.
+    """
+    check_threshold(threshold)
+    schema = f"""{ddl(SUMMARY_KEYS, "string")}, {ddl(MEASURES, TOTAL)}, matchkey string,
+        {ddl(prefixed("diff"), DIFFERENCE)}, match_status string"""
+    report = KeyedTable(lines.sparkSession, f"{folder}/report", schema, SUMMARY_KEYS)
+    status = match_status(within_tolerance(threshold))
+
+    def report_rows(totals: DataFrame) -> DataFrame:
+        return compare(totals, ledger).withColumn("match_status", status)
+
+    reporting = keep_current(period_totals(lines), report, folder, trigger, report_rows)
+    auditing = undated_lines(lines).writeStream.trigger(**trigger).start(
+        f"{folder}/undated_lines", "parquet", checkpointLocation=f"{folder}/undated_checkpoint"
+    )
+    return StreamingJob([reporting, auditing], report)
+
+
+def stream_reconcile_tolerance(
+    spark: SparkSession, data_dir: str, folder: str | None = None, threshold: float = THRESHOLD
+) -> DataFrame:
+    """The tolerance report of the stored lines, built up as if they were arriving."""
+    start = partial(start_tolerance_report, ledger=read_entries(spark, data_dir), threshold=threshold)
+    return replay_lines(spark, data_dir, SYSTEMS, start, folder)
+
+
+def start_correction_check(
+    lines: DataFrame, changes: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingJob:
+    """Keep each key's total beside its latest correction, while both keep arriving.
+
+    The two streams feed one aggregate, whose state is a row per key. A join of the streams would
+    have to keep every line. A key leaves the table when it has no lines and its change is a delete.
+    """
+    amounts = lines.where(F.isnotnull("line_date")).select(
+        concat_key(period=format_period("line_date")).alias("concat_key"),
+        *(or_zero(measure).alias(measure) for measure in MEASURES),
+    )
+    records = changes.select(F.col("matchkey").alias("concat_key"), change_record().alias("change"))
+    keys = union_by_name([amounts, records]).groupBy("concat_key").agg(
+        *(F.sum(measure).alias(measure) for measure in MEASURES), F.max("change").alias("change")
+    )
+    standing = F.when(~F.col("change.is_delete"), F.col("change"))
+    booked = keys.withColumns({name: standing[name] for name in ["change_id", *prefixed("ledger")]})
+    no_lines, no_change = F.isnull("charges"), F.isnull("change_id")
+    status = F.when(no_lines, "Ledger_only").when(no_change, "Source_only")
+    checked = with_differences(booked).withColumn(
+        "match_status", status.otherwise(match_status(is_exact()))
+    )
+
+    schema = f"""concat_key string, {ddl(MEASURES, TOTAL)}, change_id bigint,
+        {ddl(prefixed("ledger"), AMOUNT)}, match_status string"""
+    table = KeyedTable(lines.sparkSession, f"{folder}/statuses", schema, ["concat_key"])
+    query = keep_current(checked, table, folder, trigger, removed=no_lines & no_change)
+    return StreamingJob([query], table)
+
+
+def stream_reconcile_two_feeds(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """The stored corrections checked against the stored lines, as if both were arriving."""
+
+    def start(streams, chosen):
+        lines = streamed_lines(streams, SYSTEMS)
+        return start_correction_check(lines, streams["ledger_changes"], chosen)
+
+    return replay(spark, data_dir, [*map(export_table, SYSTEMS), "ledger_changes"], start, folder)

@@ -1,0 +1,61 @@
+"""The monthly summary, kept current while export files arrive."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tieout.config import SystemConfig
+from tieout.functions.amounts import MEASURES, measure_totals
+from tieout.operators.file_audits import REJECTION_SCHEMA, rejections
+from tieout.operators.summarize import period_totals
+from tieout.plans.totals.batches import SUMMARY_KEYS, SUMMARY_SCHEMA, add_to_table
+from tieout.profiles import FILE_SYSTEMS
+from tieout.sinks.incremental import KeyedTable
+from tieout.sources.sheets import read_exports, sheet_lines
+from tieout.storage import cached
+from tieout.streaming.replay import replay
+from tieout.streaming.runner import UNTIL_CAUGHT_UP, StreamingJob, Trigger, for_each_batch
+
+
+def open_quarantine(spark: SparkSession, folder: str) -> KeyedTable:
+    """The exports that the job in a folder could not read."""
+    return KeyedTable(spark, f"{folder}/quarantine", REJECTION_SCHEMA, ["file_path"])
+
+
+def start_file_summary(
+    files: DataFrame,
+    folder: str,
+    systems: Sequence[SystemConfig] = tuple(FILE_SYSTEMS.values()),
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+) -> StreamingJob:
+    """Add each export in a streaming file table to the totals of its months, however old.
+
+    Files that are no exports are passed over, and unreadable ones are quarantined.
+    """
+    spark = files.sparkSession
+    summary = KeyedTable(spark, f"{folder}/summary", f"{SUMMARY_SCHEMA}, files bigint", SUMMARY_KEYS)
+    quarantine = open_quarantine(spark, folder)
+    # A file lies in one batch only, so the batches' distinct counts of files add up.
+    counts = [F.count("*").alias("lines"), F.count_distinct("file_path").alias("files")]
+    combine = [F.sum(name).alias(name) for name in (*MEASURES, "lines", "files")]
+
+    def handle(arrived: DataFrame, label: str) -> None:
+        with cached(read_exports(arrived, systems)) as sheets:
+            quarantine.replace(label, rejections(sheets))
+            lines = sheet_lines(sheets, systems)
+            with cached(period_totals(lines, aggregates=[*measure_totals(), *counts])) as totals:
+                add_to_table(summary, label, totals, combine)
+
+    return StreamingJob([for_each_batch(files, handle, folder, trigger)], summary)
+
+
+def stream_export_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The monthly summary of the stored export files, built up as if they were arriving."""
+
+    def start(streams, chosen):
+        return start_file_summary(streams["export_files"], chosen)
+
+    return replay(spark, data_dir, ["export_files"], start, folder)
