@@ -9,18 +9,13 @@ from pyspark.sql import functions as F
 
 from tieout.config import SystemConfig
 from tieout.functions.text import normalize_header
-from tieout.sources.sheets import file_records, readable_files
+from tieout.sources.sheets import by_system, file_records, readable_files
 
 REJECTION_SCHEMA = (
     "file_path string, source_system string, practitioner string, reason string, error string"
 )
 
 
-def _by_system(values: dict[str, Column]) -> Column:
-    pairs = (part for name, value in values.items() for part in (F.lit(name), value))
-    return F.try_element_at(F.create_map(*pairs), "source_system")
-
-
 def role_of_header(systems: Iterable[SystemConfig]) -> Column:
     """The role that the normalized ``header`` has in the row's ``source_system``, or null."""
     roles = {
@@ -30,7 +25,7 @@ def role_of_header(systems: Iterable[SystemConfig]) -> Column:
         )
         for system in systems
     }
-    return F.try_element_at(_by_system(roles), "header")
+    return F.try_element_at(by_system(roles), "header")
 
 
 def rejections(sheets: DataFrame) -> DataFrame:
@@ -58,7 +53,7 @@ def missing_columns(sheets: DataFrame, systems: Iterable[SystemConfig]) -> DataF
         system.name: F.lit([[role, h, normalize_header(h)] for role, h in system.roles.items()])
         for system in systems
     }
-    mapped = readable_files(sheets).withColumn("mapped", F.explode(_by_system(expected)))
+    mapped = readable_files(sheets).withColumn("mapped", F.explode(by_system(expected)))
     role, header, normalized = (F.col("mapped")[index] for index in range(3))
     return mapped.where(F.array_position("headers", normalized) == 0).select(
         "file_path",

@@ -23,6 +23,9 @@ from tieout.functions.text import column, is_filled, normalize_header
 
 _POSITION = ("file_path", "file_id", "row_no")
 
+# The column of a line that holds the text of each role's cell.
+ROLE_CELLS = {"date": "date_cell", **{m: f"{m}_cell" for m in MEASURES}, "name": "db_practice_name"}
+
 
 def position_columns(rows: DataFrame) -> list[str]:
     """The columns that say where a row stood, and so order the rows of a group."""
@@ -119,36 +122,55 @@ def standardize(rows: DataFrame, system: SystemConfig, period: str | None = None
     return label_period(mapped, system, period or system.period_column())
 
 
-def to_lines(sources: Iterable[tuple[SystemConfig, DataFrame]]) -> DataFrame:
+def alike(systems: Iterable[SystemConfig]) -> list[list[SystemConfig]]:
+    """Group the systems that read dates and amounts the same way and so can share expressions."""
+    groups: dict[tuple, list[SystemConfig]] = {}
+    for system in systems:
+        groups.setdefault((*system.date_patterns, system.amount_type), []).append(system)
+    return list(groups.values())
+
+
+def to_lines(sources: Sequence[tuple[SystemConfig, DataFrame]]) -> DataFrame:
     """Put the source rows of several systems on the one schema that the analyses share.
 
     In place of ``cells``, *lines* have ``date_cell`` and its ``line_date``, each measure's amount
     with its text in ``<measure>_cell`` (null if it was never text), and ``db_practice_name``.
     """
-    by_patterns: dict[tuple[str, ...], list[DataFrame]] = {}
-    for system, rows in sources:
-        lines = _by_role(apply_filters(rows, system), system)
-        by_patterns.setdefault(tuple(system.date_patterns), []).append(lines)
+    rows = {system.name: _by_role(apply_filters(own, system), system) for system, own in sources}
     return union_by_name(
-        union_by_name(frames).withColumn(
-            "line_date", evaluated_once(parse_date(F.col("line_date"), patterns))
-        )
-        for patterns, frames in by_patterns.items()
+        read_cells(union_by_name(rows[system.name] for system in group), group)
+        for group in alike(system for system, _ in sources)
     )
 
 
 def _by_role(rows: DataFrame, system: SystemConfig) -> DataFrame:
     roles, numeric = system.roles, _numeric_headers(rows)
-    date = _cell(roles.get("date")).cast("string")
-    values = {
-        "date_cell": date,
-        "line_date": clean_month_text(date) if system.period_column() == MONTH else date,
-        "db_practice_name": _cell(roles.get("name")).cast("string"),
-    }
+    cells = []
+    for role, name in ROLE_CELLS.items():
+        header = roles.get(role)
+        if role in MEASURES and normalize_header(header) in numeric:
+            cells.append(_cell(header).try_cast(system.amount_type).alias(role))
+        else:
+            cells.append(_cell(header).cast("string").alias(name))
+    return rows.select("*", *cells).drop("cells")
+
+
+def read_cells(rows: DataFrame, systems: Sequence[SystemConfig]) -> DataFrame:
+    """Make lines of rows that have the ``ROLE_CELLS``, or amounts in place of their cells.
+
+    The systems must be ``alike``.
+    """
+    present, model = set(rows.columns), systems[0]
+    amounts = {}
     for measure in MEASURES:
-        header = roles.get(measure)
-        values[measure] = _amount(header, numeric, system.amount_type)
-        is_text = normalize_header(header) not in numeric
-        values[f"{measure}_cell"] = _cell(header if is_text else None).cast("string")
-    passed = [name for name in rows.columns if name != "cells"]
-    return rows.select(*passed, *(value.alias(name) for name, value in values.items()))
+        cell = ROLE_CELLS[measure]
+        if cell in present:
+            parsed = parse_amount(F.col(cell), model.amount_type)
+            amounts[measure] = F.coalesce(measure, parsed) if measure in present else parsed
+        else:
+            amounts[cell] = F.lit(None).cast("string")
+    monthly = [system.name for system in systems if system.period_column() == MONTH]
+    text = F.col("date_cell")
+    text = F.when(F.col("source_system").isin(monthly), clean_month_text(text)).otherwise(text)
+    date = evaluated_once(parse_date(F.col("line_date"), model.date_patterns))
+    return rows.withColumns({**amounts, "line_date": text}).withColumn("line_date", date)

@@ -27,20 +27,26 @@ from tieout.sources.tables import read_table
 from tieout.storage import materialize, new_folder
 
 # Periods read like January_2025, except that system c keeps the text of its month cells.
-NAMED_MONTHS_JOB = JobConfig(
-    systems=(
-        replace(A_BY_POSTING_DATE, date_format=NAMED_MONTH),
-        replace(FILE_SYSTEMS["b"], date_format=NAMED_MONTH),
-        replace(FILE_SYSTEMS["c"], date_format=None),
-        replace(D_AS_DELIVERED, date_format=NAMED_MONTH),
-    ),
+_NAMED_MONTHS = (
+    replace(A_BY_POSTING_DATE, date_format=NAMED_MONTH),
+    replace(FILE_SYSTEMS["b"], date_format=NAMED_MONTH),
+    replace(FILE_SYSTEMS["c"], date_format=None),
+)
+_D_NAMED_MONTHS = replace(D_AS_DELIVERED, date_format=NAMED_MONTH)
+
+STANDARDIZE_JOB = JobConfig(
+    systems=(*_NAMED_MONTHS, replace(_D_NAMED_MONTHS, columns=FILE_SYSTEMS["d"].columns)),
     audit_folder="audit",
 )
-DETAIL_JOB = replace(
-    NAMED_MONTHS_JOB,
-    systems=[replace(s, default_sum=False) for s in NAMED_MONTHS_JOB.systems if s.name != "d"],
+DETAIL_JOB = JobConfig(
+    systems=[replace(system, default_sum=False) for system in _NAMED_MONTHS], audit_folder="audit"
+)
+EXACT_JOB = JobConfig(
+    systems=(*_NAMED_MONTHS, _D_NAMED_MONTHS),
+    reconcile=EXACT,
+    combined_output_path="report.parquet",
+    audit_folder="audit",
 )
-EXACT_JOB = replace(NAMED_MONTHS_JOB, reconcile=EXACT, combined_output_path="report.parquet")
 
 # Periods read like 2025-01, and system a is dated by its accounting month.
 COMBINED_SUMMARY_JOB = JobConfig(
@@ -103,7 +109,11 @@ _KEYS = "source_system string, practitioner string, period string"
 _TOTALS = ddl(MEASURES, TOTAL)
 _BOOKED = ddl(prefixed("ledger"), AMOUNT)
 _DIFFERENCES = ddl(prefixed("diff"), DIFFERENCE)
-_SUMMARY = f"{_KEYS}, {_TOTALS}, db_practice_name string"
+
+SUMMARY = f"{_KEYS}, {_TOTALS}, db_practice_name string"
+EXACT_REPORT = f"""source_system string, concat_key string, charges {TOTAL}, payments {TOTAL},
+    ledger_charges {AMOUNT}, ledger_payments {AMOUNT},
+    adjustments {TOTAL}, ledger_adjustments {AMOUNT}, {_DIFFERENCES}, match_status string"""
 
 
 def _run(
@@ -122,7 +132,7 @@ def _run(
     return run_job(spark, config, read_table(spark, data_dir, "export_files"), workbooks)
 
 
-def _conform(spark: SparkSession, schema: str, *outputs: DataFrame | None) -> DataFrame:
+def conform(spark: SparkSession, schema: str, *outputs: DataFrame | None) -> DataFrame:
     """A run's outputs as one table of a fixed schema, whichever of them the run had data for."""
     written = [output for output in outputs if output is not None]
     rows = union_by_name(written) if written else spark.range(0)
@@ -139,25 +149,22 @@ def standardize_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stage one summary per system, a to d, by practitioner and month, and return them all."""
-    run = _run(spark, data_dir, NAMED_MONTHS_JOB, output_dir)
-    return _conform(spark, _SUMMARY, *run.totals.values()).where(F.isnotnull("period"))
+    run = _run(spark, data_dir, STANDARDIZE_JOB, output_dir)
+    return conform(spark, SUMMARY, *run.totals.values()).where(F.isnotnull("period"))
 
 
 def standardize_exports_detail(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stage systems a to c, totalling only a, which has reducers, and the others line by line."""
-    return _conform(spark, _SUMMARY, *_run(spark, data_dir, DETAIL_JOB, output_dir).totals.values())
+    return conform(spark, SUMMARY, *_run(spark, data_dir, DETAIL_JOB, output_dir).totals.values())
 
 
 def reconcile_exports_exact(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stage the summaries, compare them exactly with the named-month ledger, write the report."""
-    schema = f"""source_system string, concat_key string, charges {TOTAL}, payments {TOTAL},
-        ledger_charges {AMOUNT}, ledger_payments {AMOUNT},
-        adjustments {TOTAL}, ledger_adjustments {AMOUNT}, {_DIFFERENCES}, match_status string"""
-    return _conform(spark, schema, _run(spark, data_dir, EXACT_JOB, output_dir, "named").report)
+    return conform(spark, EXACT_REPORT, _run(spark, data_dir, EXACT_JOB, output_dir, "named").report)
 
 
 def reconcile_exports_tolerance(
@@ -166,7 +173,7 @@ def reconcile_exports_tolerance(
     """Stage and combine the summaries, and report where they leave the ledger by over 25 percent."""
     schema = f"""{_KEYS}, {_TOTALS}, concat_key string, matchkey string, {_BOOKED}, memo string,
         {_DIFFERENCES}, {ddl(prefixed("pct"), "double")}, match_status string, comment string"""
-    return _conform(spark, schema, _run(spark, data_dir, TOLERANCE_JOB, output_dir, "iso").report)
+    return conform(spark, schema, _run(spark, data_dir, TOLERANCE_JOB, output_dir, "iso").report)
 
 
 def combined_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -175,7 +182,7 @@ def combined_summary(spark: SparkSession, data_dir: str, output_dir: str | None
     if combined is not None:
         combined = combined.withColumnRenamed("Month", "period").where(F.isnotnull("period"))
     own_amounts = ddl(D_AS_DELIVERED.amount_columns, TOTAL)
-    return _conform(spark, f"{_SUMMARY}, {own_amounts}", combined)
+    return conform(spark, f"{SUMMARY}, {own_amounts}", combined)
 
 
 def reconcile_added_system(
@@ -184,7 +191,7 @@ def reconcile_added_system(
     """Bring in system e by configuration alone and reconcile it within 25 percent."""
     schema = f"""practitioner string, period string, {_TOTALS}, matchkey string, {_BOOKED},
         {_DIFFERENCES}, match_status string"""
-    return _conform(spark, schema, _run(spark, data_dir, ADDED_SYSTEM_JOB, output_dir, "iso").report)
+    return conform(spark, schema, _run(spark, data_dir, ADDED_SYSTEM_JOB, output_dir, "iso").report)
 
 
 def system_run_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -201,7 +208,7 @@ def rerun_after_late_exports(
 
     def staged_totals(arrived: DataFrame) -> DataFrame:
         run = run_job(spark, config, arrived)
-        return _conform(spark, f"{_KEYS}, {_TOTALS}", *run.totals.values())
+        return conform(spark, f"{_KEYS}, {_TOTALS}", *run.totals.values())
 
     keys = ["source_system", "practitioner", "period"]
     # The second run overwrites the summaries of the first, so those are copied before it starts.

@@ -1,4 +1,4 @@
-"""The config-driven job: from export files to staged summaries and a reconciliation report."""
+"""The config-driven job: from exports to staged summaries and a reconciliation report."""
 
 from __future__ import annotations
 
@@ -8,14 +8,14 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.config import EXACT, ConfigError, JobConfig, SystemConfig
-from tieout.functions.text import column
+from tieout.functions.text import column, normalize_header
 from tieout.operators.file_audits import found_headers, missing_columns, rejections
 from tieout.operators.reconcile import exact_report, tolerance_report
-from tieout.operators.standardize import standardize, union_by_name
+from tieout.operators.standardize import source_rows, standardize, union_by_name
 from tieout.operators.summarize import period_totals, summarize
 from tieout.sinks.tables import is_workbook, write_table
 from tieout.sources.export_tree import read_tree
@@ -31,27 +31,49 @@ NO_PERIOD = "no_period"
 NO_MEASURES = "no_measures"
 READY = "ready"
 
+# What orders the combined outputs: the system's place in the config, then practitioner and period.
+_ORDER = ["_system", "_practitioner", "_period"]
+
 
 @dataclass(frozen=True)
-class Intake:
-    """What arrived for one system.
+class JobResult:
+    """The outputs of a run, each as read back from where it was written.
 
     Attributes:
-        present: The mapped output columns that at least one readable export has.
+        outcomes: Each system's ``no_data``, ``no_period``, ``no_measures`` or ``ready``.
+        summaries: The staged summary of each system that had a readable export.
+        totals: The same with ``source_system``, and keys named ``practitioner`` and ``period``.
+        combined_summary: None unless it is configured and some system has a summary.
+        report: None unless the job reconciles and some system is ready.
+        audits: For a run over files: ``rejected_files``, ``headers``, ``missing_columns``, ``status``.
     """
 
+    outcomes: Mapping[str, str]
+    summaries: Mapping[str, DataFrame]
+    totals: Mapping[str, DataFrame]
+    combined_summary: DataFrame | None
+    report: DataFrame | None
+    audits: Mapping[str, DataFrame]
+
+
+@dataclass(frozen=True)
+class _Intake:
+    """A system's source rows, if anything of it could be read, and the headers that occur."""
+
     system: SystemConfig
-    exports: int = 0
-    rejected: int = 0
-    lines: int = 0
-    present: frozenset[str] = frozenset()
+    rows: DataFrame | None
+    headers: frozenset[str]
+
+    @property
+    def present(self) -> set[str]:
+        return {name for header, name in self.system.mapping.items() if header in self.headers}
 
     @property
     def period(self) -> str | None:
         return self.system.period_column(self.present)
 
     def outcome(self, measures: Sequence[str]) -> str:
-        if self.exports == self.rejected:
+        if self.rows is None:
             return NO_DATA
         if self.period is None:
             return NO_PERIOD
@@ -61,34 +83,13 @@ class Intake:
         return READY if amounts >= set(map(self.system.measure_column, measures)) else NO_MEASURES
 
 
-@dataclass(frozen=True)
-class JobResult:
-    """The outputs of a run, each as read back from where it was written.
-
-    Attributes:
-        outcomes: Each system's ``no_data``, ``no_period``, ``no_measures`` or ``ready``.
-        summaries: The staged summary of each system that had a readable export.
-        totals: The same with their keys named ``practitioner`` and ``period``.
-        combined_summary: None unless it is configured and some system has a summary.
-        report: None unless the job reconciles and some system is ready.
-        audits: ``rejected_files``, ``headers``, ``missing_columns`` and ``status``.
-    """
-
-    outcomes: Mapping[str, str]
-    summaries: Mapping[str, DataFrame]
-    totals: Mapping[str, DataFrame]
-    combined_summary: DataFrame | None
-    report: DataFrame | None
-    audits: Mapping[str, DataFrame]
-
-
 def run_job(
     spark: SparkSession,
     config: JobConfig,
     exports: DataFrame | str | None = None,
     ledger: DataFrame | str | None = None,
 ) -> JobResult:
-    """Standardize every configured system, stage its summary and, if asked, reconcile.
+    """Standardize every configured system's files, stage its summary and, if asked, reconcile.
 
     Every output is overwritten from the inputs alone, so a run can simply be repeated, also after
     a stop. An unreadable export is reported and passed over. A bad ledger raises ``LedgerError``
@@ -99,167 +100,182 @@ def run_job(
         ledger: A workbook, a folder or a file table of them, or a frame of entries; by default
             the config's ledger path.
     """
-    if isinstance(exports, str):
-        config, exports = replace(config, root_directory=exports), None
-    if isinstance(ledger, str):
-        config, ledger = replace(config, ledger=replace(config.ledger, path=ledger)), None
-    files = _file_table(spark, exports, config.root_directory, "root_directory")
-    entries = _ledger_entries(spark, config, ledger) if config.reconcile else None
-    sheets = store_sheets(read_exports(files, config.systems))
-    intakes = take_stock(sheets, config.systems)
-    outcomes = {intake.system.name: intake.outcome(config.measures) for intake in intakes}
+    if not isinstance(exports, DataFrame):
+        config = replace(config, root_directory=exports or config.root_directory)
+        exports = _read_configured_tree(spark, config.root_directory, "root_directory")
+    entries = _ledger_entries(spark, config, ledger)
+    sheets = store_sheets(read_exports(exports, config.systems))
+    stock = _take_stock(sheets, config.systems)
+    intakes = [
+        _Intake(
+            system,
+            sheet_rows(sheets, system) if found.exports > found.rejected else None,
+            frozenset(found.headers),
+        )
+        for system, found in zip(config.systems, stock)
+    ]
 
+    folder = config.destination(config.audit_folder or new_folder(spark, "audit"))
+    _log.info("%d exports rejected; see %s", sum(found.rejected for found in stock), folder)
     audits = {
-        "rejected_files": rejections(sheets),
-        "headers": found_headers(sheets, config.systems),
-        "missing_columns": missing_columns(sheets, config.systems),
-        "status": _status(sheets, intakes, outcomes),
+        "rejected_files": partial(rejections, sheets),
+        "headers": partial(found_headers, sheets, config.systems),
+        "missing_columns": partial(missing_columns, sheets, config.systems),
+        "status": partial(_status, sheets, config, intakes, stock),
     }
-    folder = config.destination(config.audit_folder or new_folder(spark, "audit"))
-    staged = {i.system.name: i for i in intakes if outcomes[i.system.name] != NO_DATA}
-    written = concurrently(
-        spark,
-        [partial(_stage_summary, config, sheets, intake) for intake in staged.values()]
-        + [partial(write_table, audit, f"{folder}/{name}") for name, audit in audits.items()],
-    )
-    summaries = dict(zip(staged, written))
-    totals = {name: _as_totals(summaries[name], staged[name], config.measures) for name in staged}
-    _log.info("systems: %s; audits in %s", outcomes, folder)
 
-    ready = {name: totals[name] for name in staged if outcomes[name] == READY}
-    combined_summary, report = concurrently(
-        spark,
-        [
-            partial(_write_combined_summary, config, summaries, staged),
-            partial(_write_report, config, ready, entries),
-        ],
-    )
-    audits = dict(zip(audits, written[len(staged) :]))
-    return JobResult(outcomes, summaries, totals, combined_summary, report, audits)
+    def write_audit(name: str) -> DataFrame:
+        return write_table(audits[name](), f"{folder}/{name}")
 
+    main = partial(_stage_and_reconcile, spark, config, intakes, entries)
+    result, *written = concurrently(spark, [main, *(partial(write_audit, name) for name in audits)])
+    return replace(result, audits=dict(zip(audits, written)))
 
-def _file_table(
-    spark: SparkSession, given: DataFrame | None, path: str | None, setting: str
-) -> DataFrame:
-    if given is None and path is None:
+
+def run_job_on_tables(
+    spark: SparkSession,
+    config: JobConfig,
+    tables: Mapping[str, DataFrame],
+    ledger: DataFrame | str | None = None,
+) -> JobResult:
+    """``run_job`` for exports that are already rows: a table per system, with its headers as columns.
+
+    Each table also needs ``practitioner``, and ``file_id`` and ``row_no`` if order matters to a
+    reducer.
+    """
+
+    def intake(system: SystemConfig) -> _Intake:
+        table = tables.get(system.name)
+        if table is None or table.isEmpty():
+            return _Intake(system, None, frozenset())
+        headers = frozenset(map(normalize_header, table.columns))
+        return _Intake(system, source_rows(table, system), headers)
+
+    entries = _ledger_entries(spark, config, ledger)
+    intakes = concurrently(spark, (partial(intake, system) for system in config.systems))
+    return _stage_and_reconcile(spark, config, intakes, entries)
+
+
+def _read_configured_tree(spark: SparkSession, path: str | None, setting: str) -> DataFrame:
+    if not path:
         raise ConfigError(f"the config has no {setting} and none was given")
-    return read_tree(spark, path) if given is None else given
+    return read_tree(spark, path)
 
 
-def _ledger_entries(spark: SparkSession, config: JobConfig, given: DataFrame | None) -> DataFrame:
-    ledger = _file_table(spark, given, config.ledger.path, "ledger path")
+def _ledger_entries(
+    spark: SparkSession, config: JobConfig, ledger: DataFrame | str | None
+) -> DataFrame | None:
+    if not config.reconcile:
+        return None
+    if not isinstance(ledger, DataFrame):
+        config = replace(config, ledger=replace(config.ledger, path=ledger or config.ledger.path))
+        ledger = _read_configured_tree(spark, config.ledger.path, "ledger path")
     if "file_bytes" not in ledger.columns:
         return ledger
-    entries = read_ledger(ledger, config.ledger, config.measures)
-    return entries.drop("file_path", "row_no")
+    return read_ledger(ledger, config.ledger, config.measures).drop("file_path", "row_no")
 
 
-def take_stock(sheets: DataFrame, systems: Sequence[SystemConfig]) -> list[Intake]:
-    """Count each system's files and see which mapped headers occur. Fetches a row per system."""
-    headers = sorted({header for system in systems for header in system.mapping})
+def _take_stock(sheets: DataFrame, systems: Sequence[SystemConfig]) -> list[Row]:
+    """For each system in turn, the number of its files and lines and the mapped headers that occur."""
+    mapped = sorted({header for system in systems for header in system.mapping})
+    occurring = (F.when(F.bool_or(F.array_contains("headers", h)), F.lit(h)) for h in mapped)
     counted = file_records(sheets).groupBy("source_system").agg(
         F.count("*").alias("exports"),
         F.count("reason").alias("rejected"),
         F.sum("line_count").alias("lines"),
-        F.array(*(F.bool_or(F.array_contains("headers", h)) for h in headers)).alias("occurs"),
+        F.array_compact(F.array(*occurring)).alias("headers"),
     )
     found = {row.source_system: row for row in counted.collect()}
+    nothing = Row(exports=0, rejected=0, lines=0, headers=[])
+    return [found.get(system.name, nothing) for system in systems]
 
-    def intake(system: SystemConfig) -> Intake:
-        if (row := found.get(system.name)) is None:
-            return Intake(system)
-        occurs = dict(zip(headers, row.occurs))
-        present = frozenset(name for header, name in system.mapping.items() if occurs[header])
-        return Intake(system, row.exports, row.rejected, row.lines, present)
 
-    return [intake(system) for system in systems]
+def _status(
+    sheets: DataFrame, config: JobConfig, intakes: Sequence[_Intake], stock: Sequence[Row]
+) -> DataFrame:
+    """A row per configured system, down to its dated lines and their practitioner-months."""
+    counts = ("exports", "rejected", "lines")
+    facts = {
+        "source_system": [system.name for system in config.systems],
+        **{name: [found[name] for found in stock] for name in counts},
+        "outcome": [intake.outcome(config.measures) for intake in intakes],
+    }
+    months = period_totals(sheet_lines(sheets, config.systems)).groupBy("source_system")
+    dated = months.agg(F.sum("lines").alias("dated_lines"), F.count("*").alias("summary_rows"))
+    status = sheets.sparkSession.createDataFrame(pa.table(facts)).join(dated, "source_system", "left")
+    return status.fillna(0).select("source_system", *counts, "dated_lines", "summary_rows", "outcome")
 
 
-def _status(sheets: DataFrame, intakes: Sequence[Intake], outcomes: Mapping[str, str]) -> DataFrame:
-    """A row per configured system, down to its dated lines and their practitioner-months."""
-    facts = pa.Table.from_pylist(
-        [
-            {
-                "source_system": intake.system.name,
-                "exports": intake.exports,
-                "rejected": intake.rejected,
-                "lines": intake.lines,
-                "outcome": outcomes[intake.system.name],
-            }
-            for intake in intakes
-        ]
-    )
-    months = period_totals(sheet_lines(sheets, [intake.system for intake in intakes]))
-    dated = months.groupBy("source_system").agg(
-        F.sum("lines").alias("dated_lines"), F.count("*").alias("summary_rows")
+def _stage_and_reconcile(
+    spark: SparkSession, config: JobConfig, intakes: Sequence[_Intake], ledger: DataFrame | None
+) -> JobResult:
+    outcomes = {intake.system.name: intake.outcome(config.measures) for intake in intakes}
+    _log.info("outcome by system: %s", outcomes)
+    staged = [intake for intake in intakes if intake.rows is not None]
+    names = [intake.system.name for intake in staged]
+    summaries = concurrently(spark, (partial(_stage_summary, config, intake) for intake in staged))
+    tagged = [_tagged(*pair, place) for place, pair in enumerate(zip(summaries, staged))]
+    ready = [
+        _as_totals(summary, intake, config.measures)
+        for summary, intake in zip(tagged, staged)
+        if outcomes[intake.system.name] == READY
+    ]
+    combined_summary, report = concurrently(
+        spark,
+        [partial(_write_combined_summary, config, tagged), partial(_write_report, config, ready, ledger)],
     )
-    status = sheets.sparkSession.createDataFrame(facts).join(dated, "source_system", "left")
-    return status.fillna(0).select(
-        "source_system", "exports", "rejected", "lines", "dated_lines", "summary_rows", "outcome"
+    totals = [_as_totals(*pair, config.measures).drop(*_ORDER) for pair in zip(tagged, staged)]
+    return JobResult(
+        outcomes, dict(zip(names, summaries)), dict(zip(names, totals)), combined_summary, report, {}
     )
 
 
-def _stage_summary(config: JobConfig, sheets: DataFrame, intake: Intake) -> DataFrame:
+def _stage_summary(config: JobConfig, intake: _Intake) -> DataFrame:
     system, period = intake.system, intake.period
-    summary = summarize(standardize(sheet_rows(sheets, system), system, period), system, period)
     return write_table(
-        summary,
+        summarize(standardize(intake.rows, system, period), system, period),
         config.staging_path(system),
         order_by=[name for name in (system.entity_column, period) if name],
         rows_per_workbook=config.rows_per_workbook,
     )
 
 
-def _as_totals(summary: DataFrame, intake: Intake, measures: Sequence[str]) -> DataFrame:
-    names = intake.system.standard_names(measures, intake.period)
-    return summary.toDF(*(names.get(name, name) for name in summary.columns))
+def _tagged(summary: DataFrame, intake: _Intake, place: int) -> DataFrame:
+    period = column(intake.period) if intake.period else F.lit("")
+    order = (F.lit(place), column(intake.system.entity_column), period)
+    system = F.lit(intake.system.name).alias("source_system")
+    return summary.select(system, "*", *(value.alias(name) for value, name in zip(order, _ORDER)))
 
 
-def _tagged(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """The systems' frames as one, with each system's name and its place in the config."""
-    return union_by_name(
-        frame.select(F.lit(name).alias("source_system"), F.lit(place).alias("_system"), "*")
-        for place, (name, frame) in enumerate(frames.items())
-    )
+def _as_totals(summary: DataFrame, intake: _Intake, measures: Sequence[str]) -> DataFrame:
+    names = intake.system.standard_names(measures, intake.period)
+    return summary.toDF(*(names.get(name, name) for name in summary.columns))
 
 
 def _write_combined(config: JobConfig, rows: DataFrame, path: str) -> DataFrame:
     """Tables can be read one system at a time. Workbooks list the systems in config order."""
-    path, order = config.destination(path), ["_system", "_practitioner", "_period"]
-    omit = [*order, "source_system"] if is_workbook(path) else order
-    return write_table(rows, path, "source_system", order, config.rows_per_workbook, omit)
+    omit = [*_ORDER, "source_system"] if is_workbook(path) else _ORDER
+    return write_table(
+        rows, config.destination(path), "source_system", _ORDER, config.rows_per_workbook, omit
+    )
 
 
-def _write_combined_summary(
-    config: JobConfig, summaries: Mapping[str, DataFrame], intakes: Mapping[str, Intake]
-) -> DataFrame | None:
+def _write_combined_summary(config: JobConfig, summaries: Sequence[DataFrame]) -> DataFrame | None:
     if not (config.combined_summary_path and summaries):
         return None
-
-    def with_order(summary: DataFrame, intake: Intake) -> DataFrame:
-        period = column(intake.period) if intake.period else F.lit("")
-        return summary.withColumns(
-            {"_practitioner": column(intake.system.entity_column), "_period": period}
-        )
-
-    combined = _tagged({name: with_order(rows, intakes[name]) for name, rows in summaries.items()})
-    return _write_combined(config, combined, config.combined_summary_path)
+    return _write_combined(config, union_by_name(summaries), config.combined_summary_path)
 
 
 def _write_report(
-    config: JobConfig, totals: Mapping[str, DataFrame], ledger: DataFrame | None
+    config: JobConfig, totals: Sequence[DataFrame], ledger: DataFrame | None
 ) -> DataFrame | None:
     """All systems' totals meet the ledger in one join, but are never added together."""
     if ledger is None or not totals:
         return None
-    combined = _tagged(totals).withColumns(
-        {"_practitioner": F.col("practitioner"), "_period": F.col("period")}
-    )
+    combined, threshold = union_by_name(totals), config.percentage_threshold
     if config.reconcile == EXACT:
-        keep = ["source_system", "_system", "_practitioner", "_period"]
-        report = exact_report(combined, ledger, config.measures, keep)
+        report = exact_report(combined, ledger, config.measures, keep=["source_system", *_ORDER])
     else:
-        threshold = config.percentage_threshold
         report = tolerance_report(combined, ledger, threshold, config.measures, config.strict)
     report = report.toDF(*(config.report_headers.get(name, name) for name in report.columns))
     return _write_combined(config, report, config.combined_output_path)

@@ -1,10 +1,15 @@
-"""Overwriting an output table in the format that its name asks for."""
+"""Output tables, in the format that their name asks for.
+
+A name ending in ``.xlsx`` means workbooks, ``.csv`` or ``.tsv`` delimited text, and any other
+Parquet. As always with Spark, the name is that of a folder of files.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tieout.config import SHEET_ROWS
 from tieout.functions.text import column
@@ -14,6 +19,7 @@ from tieout.storage import literal_path, new_folder
 
 # RFC 4180 quoting, with white space and the difference between null and empty text preserved.
 _CSV_OPTIONS = {
+    "format": "csv",
     "header": True,
     "escape": '"',
     "multiLine": True,
@@ -27,6 +33,19 @@ def is_workbook(path: str) -> bool:
     return path.rstrip("/").endswith(".xlsx")
 
 
+def _format_options(path: str) -> dict[str, object]:
+    delimiter = _DELIMITERS.get(path.rstrip("/")[-4:])
+    return {**_CSV_OPTIONS, "sep": delimiter} if delimiter else {"format": "parquet"}
+
+
+def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what ``write_table`` wrote. Types come from the schema and are never inferred."""
+    if is_workbook(path):
+        return read_workbooks(spark, path, schema, with_places=False)
+    stored = spark.read.load(literal_path(path), schema=schema, **_format_options(path))
+    return stored.select(*map(column, schema.names))
+
+
 def write_table(
     rows: DataFrame,
     path: str,
@@ -35,24 +54,18 @@ def write_table(
     rows_per_workbook: int = SHEET_ROWS,
     omit: Sequence[str] = (),
 ) -> DataFrame:
-    """Overwrite the folder ``path`` with the rows, and return them as read back from it.
+    """Overwrite the table at ``path`` with the rows, and return them as read back from it.
 
-    A name ending in ``.xlsx`` gives workbooks, ``.csv`` or ``.tsv`` delimited text, and any other
-    Parquet. Only workbooks, which people page through, pay for sorting by ``order_by``; only the
-    others are split into folders by ``partition_by``. Columns in ``omit`` are not written.
+    Only workbooks, which people page through, pay for sorting by ``order_by``. Only the other
+    formats are split into folders by ``partition_by``. Columns in ``omit`` are not written.
     """
-    spark, written = rows.sparkSession, rows.drop(*omit)
+    written = rows.drop(*omit)
     if is_workbook(path):
         write_workbooks(rows, path, order_by, rows_per_workbook, omit)
-        stored = read_workbooks(spark, path, written.schema, with_places=False)
     else:
-        delimiter = _DELIMITERS.get(path.rstrip("/")[-4:])
-        kind, options = ("csv", {**_CSV_OPTIONS, "sep": delimiter}) if delimiter else ("parquet", {})
-        written.write.save(
-            path, kind, "overwrite", partition_by, partitionOverwriteMode="static", **options
-        )
-        stored = spark.read.load(literal_path(path), kind, written.schema, **options)
-    return stored.select(*map(column, written.columns)) if partition_by else stored
+        writer = written.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.save(path, partitionBy=partition_by, **_format_options(path))
+    return read_output(rows.sparkSession, path, written.schema)
 
 
 def publish(

@@ -20,7 +20,7 @@ def loaded_lines(tables: Mapping[str, DataFrame], keep: Sequence[str] = ()) -> D
     """The lines of batch or streaming tables, keyed by system, with ``received_at`` and ``keep``."""
     systems = [(LOADED_SYSTEMS[name], table) for name, table in tables.items()]
     return to_lines(
-        (system, source_rows(table, system, ["received_at", *keep])) for system, table in systems
+        [(system, source_rows(table, system, ["received_at", *keep])) for system, table in systems]
     )
 
 

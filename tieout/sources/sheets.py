@@ -16,7 +16,7 @@ from __future__ import annotations
 import csv
 import io
 from collections import Counter
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import accumulate, chain, islice
 from typing import NamedTuple
@@ -28,9 +28,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tieout.config import SystemConfig
-from tieout.functions.text import normalize_header
+from tieout.functions.text import is_filled, normalize_header
 from tieout.operators.joins import estimated_bytes
-from tieout.operators.standardize import to_lines
+from tieout.operators.standardize import ROLE_CELLS, alike, read_cells, union_by_name
 from tieout.sources.export_tree import select_exports
 from tieout.storage import materialize
 from tieout.xlsx import DAMAGE, read_first_sheet
@@ -38,6 +38,7 @@ from tieout.xlsx import DAMAGE, read_first_sheet
 # What source systems write, exactly so, in a cell that has no value.
 NULL_TOKENS = frozenset({"", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None"})
 
+_ORIGIN = ("source_system", "file_path", "practitioner")
 _DELIMITERS = {"csv": ",", "tsv": "\t"}
 _BLOCK_LINES = 4096
 _SMALL_TASK_BYTES = 32 << 20
@@ -218,7 +219,7 @@ def readable_files(sheets: DataFrame) -> DataFrame:
 
 
 def cells_by_header(
-    sheets: DataFrame, headers: Sequence[str], keep: Sequence[str], exact: bool = False
+    sheets: DataFrame, headers: Sequence[str | Column], keep: Sequence[str], exact: bool = False
 ) -> tuple[DataFrame, list[Column]]:
     """One row per line, with ``keep`` and ``row_no``, and the expression for each header's cell.
 
@@ -234,16 +235,36 @@ def cells_by_header(
 
 def sheet_rows(sheets: DataFrame, system: SystemConfig) -> DataFrame:
     """The lines of all of one system's files as source rows, aligned by header."""
-    keep, headers = ["source_system", "file_path", "practitioner"], system.source_headers
     own = sheets.where(F.col("source_system") == system.name)
-    lines, cells = cells_by_header(own, headers, keep)
-    named = (cell.alias(header) for cell, header in zip(cells, headers))
-    return lines.select(*keep, "row_no", F.struct(*named).alias("cells"))
+    lines, cells = cells_by_header(own, system.source_headers, _ORIGIN)
+    named = (cell.alias(header) for cell, header in zip(cells, system.source_headers))
+    return lines.select(*_ORIGIN, "row_no", F.struct(*named).alias("cells"))
 
 
 def sheet_lines(sheets: DataFrame, systems: Iterable[SystemConfig]) -> DataFrame:
-    """The lines of several systems on one schema. Each system scans ``sheets``, so store them."""
-    return to_lines((system, sheet_rows(sheets, system)) for system in systems)
+    """The lines of several systems on one schema, in one pass for the systems that are alike."""
+    return union_by_name(read_cells(_role_cells(sheets, group), group) for group in alike(systems))
+
+
+def _role_cells(sheets: DataFrame, systems: Sequence[SystemConfig]) -> DataFrame:
+    names, own = [system.name for system in systems], F.col("source_system")
+    headers = [
+        by_system({s.name: F.lit(normalize_header(s.roles.get(role)) or "") for s in systems})
+        for role in ROLE_CELLS
+    ]
+    filters = [(s.name, normalize_header(header)) for s in systems for header in s.filter_conditions]
+    lines, cells = cells_by_header(
+        sheets.where(own.isin(names)), [*headers, *(header for _, header in filters)], _ORIGIN
+    )
+    for (name, _), cell in zip(filters, cells[len(headers) :]):
+        lines = lines.where((own != name) | is_filled(cell))
+    return lines.select(*_ORIGIN, "row_no", *(c.alias(n) for c, n in zip(cells, ROLE_CELLS.values())))
+
+
+def by_system(values: Mapping[str, Column]) -> Column:
+    """The value that goes with the row's ``source_system``."""
+    pairs = (part for name, value in values.items() for part in (F.lit(name), value))
+    return F.try_element_at(F.create_map(*pairs), "source_system")
 
 
 def sheet_cells(sheets: DataFrame, keep: Sequence[str] = ("file_path",)) -> DataFrame:
