@@ -2,15 +2,42 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+import re
+import zipfile
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
+from xml.sax.saxutils import escape
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from tieout.sources.lines import loaded_lines
 from tieout.sources.tables import SCHEMAS
+from tieout.storage import Folder
+
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "boolean": pa.bool_(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "decimal(18,4)": pa.decimal128(18, 4),
+    "decimal(28,4)": pa.decimal128(28, 4),
+}
 
 
 def data_dir(name: str) -> str:
@@ -21,14 +48,15 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with the folder's tables as views."""
     connection = duckdb.connect()
     for name in SCHEMAS:
-        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        path = Path(folder, f"{name}.parquet")
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
 
 
 def _order(row: tuple) -> tuple:
-    exact = [(value is None, value) for value in row if not isinstance(value, float)]
-    rough = [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]
-    return [(missing, type(value) is str, 0 if missing else value) for missing, value in exact], rough
+    floats = [value for value in row if isinstance(value, float)]
+    others = [value.normalize() + 0 if isinstance(value, Decimal) else value for value in row]
+    return [repr(value) for value in others if not isinstance(value, float)], floats
 
 
 def _agree(one: object, other: object) -> bool:
@@ -39,15 +67,141 @@ def _agree(one: object, other: object) -> bool:
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Assert the same rows in any order: floats to nine digits, all else exactly."""
-    found = actual.collect() if isinstance(actual, DataFrame) else actual
+    found = Counter(map(tuple, actual.collect() if isinstance(actual, DataFrame) else actual))
+    wanted = Counter(map(tuple, expected))
+    extra = sorted((found - wanted).elements(), key=_order)
+    missing = sorted((wanted - found).elements(), key=_order)
+    assert len(extra) == len(missing), f"unexpected {extra[:3]}, missing {missing[:3]}"
+    for one, other in zip(extra, missing):
+        assert len(one) == len(other) and all(map(_agree, one, other)), f"{one} is not {other}"
+
+
+def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
+    """Rows as a typed table. Short rows end in nulls; decimals and timestamps may be given as text."""
+    fields = re.findall(r"(`[^`]+`|\w+) (\w+(?:\(\d+,\d+\))?)", schema)
 
-    def shape(row: tuple) -> list[bool]:
-        return [isinstance(value, float) for value in row]
+    def typed(row: Sequence, index: int, kind: str) -> object:
+        value = row[index] if index < len(row) else None
+        if value is not None and kind.startswith("decimal"):
+            return Decimal(str(value))
+        is_moment = kind == "timestamp_ntz" and isinstance(value, str)
+        return datetime.fromisoformat(value) if is_moment else value
 
-    found, wanted = (
-        sorted(map(tuple, rows), key=lambda row: (shape(row), _order(row)))
-        for rows in (found, expected)
+    rows = list(rows)
+    return pa.table(
+        {
+            name.strip("`"): pa.array([typed(row, index, kind) for row in rows], _ARROW_TYPES[kind])
+            for index, (name, kind) in enumerate(fields)
+        }
     )
-    for one, other in zip(found, wanted):
-        assert len(one) == len(other) and all(map(_agree, one, other)), f"{one} is not {other}"
-    assert len(found) == len(wanted)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows))
+
+
+def file_table(spark: SparkSession, files: Mapping[str, bytes]) -> DataFrame:
+    rows = [(path, "2025-02-01", content) for path, content in files.items()]
+    return frame(spark, SCHEMAS["export_files"], rows)
+
+
+def lines_of_a(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    return loaded_lines({"a": frame(spark, SCHEMAS["export_a"], rows)})
+
+
+@contextmanager
+def stopping(after_commit: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped at the moment when a stored table commits its next batch."""
+    touch = Folder.touch
+
+    def stop(folder: Folder, name: str) -> None:
+        if after_commit:
+            touch(folder, name)
+        raise InterruptedError("stopped by the test")
+
+    with patch.object(Folder, "touch", stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def write_tables(folder: Path, parts: int = 1, **tables: Sequence[Sequence]) -> str:
+    """A data folder with the given rows, dealt over ``parts`` files, and all other tables empty."""
+    for name, schema in SCHEMAS.items():
+        path = folder / f"{name}.parquet"
+        path.mkdir(parents=True)
+        for part in range(parts):
+            rows = tables.get(name, [])[part::parts]
+            pq.write_table(arrow_table(schema, rows), path / f"part-{part}.parquet")
+    return str(folder)
+
+
+def write_tree(root: Path, files: Mapping[str, bytes]) -> str:
+    for path, content in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+    return str(root)
+
+
+MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+
+
+def workbook_of(sheet_data: str, strings: str = "", date1904: bool = False) -> bytes:
+    """A workbook from literal XML. Its first tab is the second sheet part; the other is a decoy.
+
+    Styles 1 to 3 are a built-in date, a custom month and a custom money format.
+    """
+
+    def links(*targets: tuple[str, str]) -> str:
+        listed = "".join(
+            f'<Relationship Id="rId{number}" Type="{LINKS}/{kind}" Target="{target}"/>'
+            for number, (kind, target) in enumerate(targets, 1)
+        )
+        namespace = "http://schemas.openxmlformats.org/package/2006/relationships"
+        return f'<Relationships xmlns="{namespace}">{listed}</Relationships>'
+
+    decoy = '<row r="1"><c r="A1" t="inlineStr"><is><t>Decoy</t></is></c></row>'
+    parts = {
+        "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
+        "xl/_rels/workbook.xml.rels": links(
+            ("worksheet", "worksheets/sheet1.xml"),
+            ("worksheet", "/xl/worksheets/sheet2.xml"),
+            ("styles", "styles.xml"),
+            ("sharedStrings", "sharedStrings.xml"),
+        ),
+        "xl/workbook.xml": f"""<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">
+            <workbookPr date1904="{date1904:d}"/><sheets>
+            <sheet name="Data" sheetId="2" r:id="rId2"/><sheet name="About" sheetId="1" r:id="rId1"/>
+            </sheets></workbook>""",
+        "xl/styles.xml": f"""<styleSheet xmlns="{MAIN}"><numFmts>
+            <numFmt numFmtId="164" formatCode="mmm\\ yyyy"/>
+            <numFmt numFmtId="165" formatCode="0.00 &quot;USD&quot;;[Red]-0.00"/></numFmts>
+            <cellStyleXfs><xf numFmtId="14"/></cellStyleXfs><cellXfs><xf numFmtId="0"/>
+            <xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>""",
+        "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{strings}</sst>',
+        **{
+            f"xl/worksheets/sheet{number}.xml": (
+                f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>'
+            )
+            for number, rows in ((1, decoy), (2, sheet_data))
+        },
+    }
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, xml in parts.items():
+            archive.writestr(zipfile.ZipInfo(name), xml, zipfile.ZIP_DEFLATED)
+    return content.getvalue()
+
+
+def workbook(*rows: Sequence[object]) -> bytes:
+    """A workbook of the given rows, with text as inline strings."""
+
+    def cell(place: str, value: object) -> str:
+        if isinstance(value, str):
+            return f'<c r="{place}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
+        return "" if value is None else f'<c r="{place}"><v>{value}</v></c>'
+
+    def row_xml(number: int, row: Sequence[object]) -> str:
+        cells = (cell(f"{chr(ord('A') + at)}{number}", value) for at, value in enumerate(row))
+        return f'<row r="{number}">{"".join(cells)}</row>'
+
+    return workbook_of("".join(row_xml(number, row) for number, row in enumerate(rows, 1)))

@@ -21,9 +21,14 @@ PADDING = r"\p{IsWhite_Space}*+"
 _WHITE_SPACE_RUN = re.compile(f"[{WHITE_SPACE}]+")
 
 
+def quoted(name: str) -> str:
+    """A name as a SQL identifier. Headers may hold spaces, dots and backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The column of exactly this name, which may hold dots or backticks as headers do."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column of exactly this name."""
+    return F.col(quoted(name))
 
 
 def trimmed(text: Column) -> Column:

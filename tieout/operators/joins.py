@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.comparison import any_of
+from tieout.storage import shuffle_partitions
 
 ROWS_PER_TASK_SETTING = "spark.tieout.skew.rowsPerTask"
 _ROWS_PER_TASK = 200_000
@@ -51,9 +52,8 @@ def join_skewed(
     if (keep != "many" and fits_broadcast(many)) or (keep != "few" and fits_broadcast(few)):
         return few.join(many, on, how)
 
-    settings = many.sparkSession.conf
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
-    rows_per_task = int(settings.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK)))
+    tasks = shuffle_partitions(many.sparkSession)
+    rows_per_task = int(many.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK)))
     hot = F.broadcast(
         (many.groupBy(*on).count() if sizes is None else sizes)
         .where(F.col("count") > rows_per_task)

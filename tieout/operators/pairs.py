@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.joins import join_skewed
-from tieout.storage import materialize
+from tieout.storage import materialize, spread
 
 BLOCK_FILES = 256
 
@@ -83,11 +83,9 @@ class Twins:
             .join(blocks, "stand_in")
             .join(_as_other(blocks), "other_stand_in")
         )
-        # A tile is one small row but becomes many, so tiles are spread by number and not by size.
-        tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         ours, theirs = ["stand_in", "block"], ["other_stand_in", "other_block"]
-        files = tiles.repartition(tasks, *ours).join(members, ours)
-        files = files.repartition(tasks, *theirs).join(_as_other(members), theirs)
+        files = spread(tiles, *ours).join(members, ours)
+        files = spread(files, *theirs).join(_as_other(members), theirs)
         one, other = F.col("file_id"), F.col("other_file_id")
         return (
             files.where((F.col("stand_in") != F.col("other_stand_in")) | (one < other))

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tieout.storage import spread
+
 _MAX_EDITS = 2
 # The deletions from a name grow with the square of its length. Names longer than three of these
 # windows, which no folder name is, are found through the window that two edits must leave whole.
@@ -24,12 +26,6 @@ def _without(text: str, place: str) -> Column:
     return F.overlay(text, F.lit(""), place, 1)
 
 
-def _spread(names: DataFrame) -> DataFrame:
-    """A name is one short row but becomes many, so names are spread by number and not by size."""
-    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return names.toDF("name").repartition(tasks, "name")
-
-
 def one_edit_links(names: DataFrame) -> DataFrame:
     """Enough pairs of names one edit apart to connect all names that such pairs connect.
 
@@ -37,7 +33,7 @@ def one_edit_links(names: DataFrame) -> DataFrame:
     each other. Linking each to the smallest of them is therefore enough. Such a set is no larger
     than the alphabet.
     """
-    placed = _spread(names).withColumn("place", _places("name", F.lit(1)))
+    placed = spread(names.toDF("name"), "name").withColumn("place", _places("name", F.lit(1)))
     gaps = F.array(F.xxhash64("place", _without("name", "place")), F.xxhash64("place", "name"))
     linked = placed.select("name", F.explode(F.array_distinct(gaps)).alias("gap")).select(
         "name", F.min("name").over(Window.partitionBy("gap")).alias("other_name")
@@ -47,28 +43,31 @@ def one_edit_links(names: DataFrame) -> DataFrame:
 
 
 def _lookup_keys(names: DataFrame) -> DataFrame:
-    names, long = _spread(names), (_MAX_EDITS + 1) * _WINDOW
+    """The ``id`` of each name with every ``key`` under which a name two edits away is filed too."""
+    names, long = spread(names, "id"), (_MAX_EDITS + 1) * _WINDOW
     deletions = (
         names.where(F.length("name") < long + _MAX_EDITS)
         .withColumn("first", _places("name", F.lit(1)))
         .withColumn("rest", _without("name", "first"))
         .withColumn("second", _places("rest", F.col("first")))
-        .select("name", F.xxhash64(_without("rest", "second")).alias("key"))
+        .select("id", F.xxhash64(_without("rest", "second")).alias("key"))
     )
     shifts = range(-_MAX_EDITS, _MAX_EDITS + 1)
     starts = [start + by for start in range(1, long, _WINDOW) for by in shifts if start + by > 0]
     windows = (
         names.where(F.length("name") >= long)
         .withColumn("start", F.explode(F.lit(starts)))
-        .select("name", F.xxhash64(F.substring("name", F.col("start"), _WINDOW)).alias("key"))
+        .select("id", F.xxhash64(F.substring("name", F.col("start"), _WINDOW)).alias("key"))
     )
     return deletions.union(windows)
 
 
 def within_two_edits(names: DataFrame, other_names: DataFrame) -> DataFrame:
     """Every ``name`` and ``other_name`` at an edit ``distance`` of at most two code points."""
-    others = _lookup_keys(other_names).withColumnRenamed("name", "other_name")
+    ours, theirs = (n.toDF("name").withColumn("id", F.xxhash64("name")) for n in (names, other_names))
     # The optimizer's estimate ignores the explosion into keys and could choose to broadcast them.
-    met = _lookup_keys(names).join(others.hint("merge"), "key").drop("key").distinct()
-    measured = met.withColumn("distance", F.levenshtein("name", "other_name", _MAX_EDITS))
+    other_keys = _lookup_keys(theirs).toDF("other_id", "key").hint("merge")
+    met = _lookup_keys(ours).join(other_keys, "key").drop("key").distinct()
+    named = met.join(ours, "id").join(theirs.toDF("other_name", "other_id"), "other_id")
+    measured = named.select("name", "other_name").withColumn("distance", F.levenshtein("name", "other_name", _MAX_EDITS))
     return measured.where(F.col("distance") >= 0)

@@ -10,17 +10,19 @@ The input is a frame of *source rows*, whatever they were read from:
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tieout.config import FOLDER_NAME, MONTH, SystemConfig
 from tieout.functions.amounts import MEASURES, parse_amount
-from tieout.functions.dates import clean_month_text, format_period, parse_date
-from tieout.functions.text import column, is_filled, normalize_header
+from tieout.functions.dates import clean_month_text, format_period
+from tieout.functions.text import column, is_filled, normalize_header, quoted
+from tieout.operators.dating import read_dates
 
+_NO_CELL = "CAST(NULL AS string)"
 _POSITION = ("file_path", "file_id", "row_no")
 
 # The column of a line that holds the text of each role's cell.
@@ -48,19 +50,23 @@ def source_rows(table: DataFrame, system: SystemConfig, keep: Sequence[str] = ()
     for name in table.columns:
         if names.setdefault(normalize_header(name), name) != name:
             raise ValueError(f"two columns are named {normalize_header(name)!r} once normalized")
-    absent = F.lit(None).cast("string")
-    cells = [(column(names[h]) if h in names else absent).alias(h) for h in system.source_headers]
+    cells = (
+        f"{quoted(names[header]) if header in names else _NO_CELL} AS {quoted(header)}"
+        for header in system.source_headers
+    )
     return table.select(
         F.lit(system.name).alias("source_system"),
         *position_columns(table),
         "practitioner",
         *keep,
-        F.struct(*cells).alias("cells"),
+        F.expr(f"struct({', '.join(cells)}) AS cells"),
     )
 
 
-def _cell(header: str | None) -> Column:
-    return F.col("cells")[normalize_header(header)] if header else F.lit(None)
+def _cell(header: str | None, data_type: str = "string") -> str:
+    """SQL for the cell under a header as the given type, or for null if there is no header."""
+    cell = f"cells.{quoted(normalize_header(header))}" if header else _NO_CELL
+    return f"try_cast({cell} AS {data_type})"
 
 
 def _numeric_headers(rows: DataFrame) -> set[str]:
@@ -68,16 +74,10 @@ def _numeric_headers(rows: DataFrame) -> set[str]:
     return {cell.name for cell in cells if isinstance(cell.dataType, NumericType)}
 
 
-def _amount(header: str | None, numeric_headers: set[str], amount_type: str) -> Column:
-    if normalize_header(header) in numeric_headers:
-        return _cell(header).try_cast(amount_type)
-    return parse_amount(_cell(header).cast("string"), amount_type)
-
-
 def apply_filters(rows: DataFrame, system: SystemConfig) -> DataFrame:
     """Keep the source rows that pass the system's ``not_empty`` conditions."""
     for header in system.filter_conditions:
-        rows = rows.where(is_filled(_cell(header)))
+        rows = rows.where(is_filled(F.expr(_cell(header))))
     return rows
 
 
@@ -87,23 +87,19 @@ def map_columns(rows: DataFrame, system: SystemConfig) -> DataFrame:
     All are renamed at once, so one header's output name may be another's header. A folder column
     replaces a mapped column of the same name.
     """
-    numeric, amounts = _numeric_headers(rows), system.amount_columns
-    values = {
-        name: _amount(header, numeric, system.amount_type)
-        if name in amounts
-        else _cell(header).cast("string")
-        for header, name in system.columns.items()
-    }
+    numeric, values = _numeric_headers(rows), {}
+    for header, name in system.mapping.items():
+        if name not in system.amount_columns:
+            values[name] = F.expr(_cell(header))
+        elif header in numeric:
+            values[name] = F.expr(_cell(header, system.amount_type))
+        else:
+            values[name] = parse_amount(F.expr(_cell(header)), system.amount_type)
     for name, folder in system.add_columns.items():
         values[name] = F.col("practitioner" if folder == FOLDER_NAME else "source_system")
     return rows.select(*position_columns(rows), *(v.alias(name) for name, v in values.items()))
 
 
-def evaluated_once(value: Column) -> Column:
-    """Shield a costly expression from filter pushdown, which would compute it a second time."""
-    return F.explode(F.array(value))
-
-
 def label_period(mapped: DataFrame, system: SystemConfig, period: str | None) -> DataFrame:
     """Replace the date cells in ``period`` by their labels, null where there is no date.
 
@@ -112,8 +108,8 @@ def label_period(mapped: DataFrame, system: SystemConfig, period: str | None) ->
     if period is None or system.date_format is None:
         return mapped
     cell = clean_month_text(column(period)) if period == MONTH else column(period)
-    label = format_period(parse_date(cell, system.date_patterns), system.date_format)
-    return mapped.withColumn(period, evaluated_once(label))
+    label = partial(format_period, date_format=system.date_format)
+    return read_dates(mapped, period, cell, system.date_patterns, label)
 
 
 def standardize(rows: DataFrame, system: SystemConfig, period: str | None = None) -> DataFrame:
@@ -149,10 +145,10 @@ def _by_role(rows: DataFrame, system: SystemConfig) -> DataFrame:
     for role, name in ROLE_CELLS.items():
         header = roles.get(role)
         if role in MEASURES and normalize_header(header) in numeric:
-            cells.append(_cell(header).try_cast(system.amount_type).alias(role))
+            cells.append(f"{_cell(header, system.amount_type)} AS {role}")
         else:
-            cells.append(_cell(header).cast("string").alias(name))
-    return rows.select("*", *cells).drop("cells")
+            cells.append(f"{_cell(header)} AS {name}")
+    return rows.selectExpr("* EXCEPT (cells)", *cells)
 
 
 def read_cells(rows: DataFrame, systems: Sequence[SystemConfig]) -> DataFrame:
@@ -172,5 +168,4 @@ def read_cells(rows: DataFrame, systems: Sequence[SystemConfig]) -> DataFrame:
     monthly = [system.name for system in systems if system.period_column() == MONTH]
     text = F.col("date_cell")
     text = F.when(F.col("source_system").isin(monthly), clean_month_text(text)).otherwise(text)
-    date = evaluated_once(parse_date(F.col("line_date"), model.date_patterns))
-    return rows.withColumns({**amounts, "line_date": text}).withColumn("line_date", date)
+    return read_dates(rows.withColumns(amounts), "line_date", text, model.date_patterns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.catalog import ready_made
 from tieout.functions.amounts import MEASURES, TOTAL, prefixed, total
 from tieout.functions.comparison import booking_status, is_exact
 from tieout.functions.signatures import DIGEST, POSTING_COLUMNS, SIGNATURE, digest, has_signature
@@ -41,6 +42,7 @@ def shared_holdings(lines: DataFrame) -> DataFrame:
     return held.groupBy(*DIGEST, "first_file_id", "file_id", "charges").agg(F.count("*").alias("lines"))
 
 
+@ready_made
 def overlapping_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of files that share lines, with the number of those and the charges counted twice."""
     holdings = shared_holdings(read_postings(spark, data_dir)).drop("first_file_id")
@@ -64,6 +66,7 @@ def overlapping_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return twins.expand(within.union(between)).select(*within.columns)
 
 
+@ready_made
 def export_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of files tied by shared lines, directly or through others, to be cleaned up together."""
     links = shared_holdings(read_postings(spark, data_dir)).select("file_id", "first_file_id")
@@ -96,6 +99,7 @@ def deduplicated_totals(lines: DataFrame) -> DataFrame:
     return period_totals(signatures, BY_PRACTITIONER, aggregates=aggregates).drop("period_start")
 
 
+@ready_made
 def reconcile_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """System a's exact reconciliation once the lines that were exported twice are removed."""
     totals = deduplicated_totals(read_postings(spark, data_dir))

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.catalog import ready_made
 from tieout.functions.signatures import CONTENT, DIGEST, digest, has_signature
 from tieout.operators.joins import join_skewed
 from tieout.operators.pairs import Twins, fingerprint, sharing_pairs
@@ -80,6 +81,7 @@ def similar_files(
     return twins.expand(between.union(within), carry=["practitioner"]).select(*between.columns, same)
 
 
+@ready_made
 def near_duplicate_exports(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of system a's files that are mostly the same, and whether they lie in one folder."""
     owners = read_table(spark, data_dir, "export_a").groupBy("file_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.catalog import ready_made
 from tieout.functions.comparison import any_of
 from tieout.operators.file_audits import rejections
 from tieout.operators.joins import join_skewed
@@ -28,6 +29,7 @@ def stored_exports(spark: SparkSession, data_dir: str, *suffixes: str) -> DataFr
     return exports.where(any_of(map(F.col("file_path").endswith, suffixes))) if suffixes else exports
 
 
+@ready_made
 def source_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file of the tree, with its folders and whether a job reads it or why not."""
     in_place = is_in_practitioner_folder()
@@ -41,22 +43,26 @@ def source_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@ready_made
 def read_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filled cell below the header in the first sheet of each readable workbook export."""
     return sheet_cells(read_sheets(stored_exports(spark, data_dir, ".xlsx")))
 
 
+@ready_made
 def read_delimited_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filled field below the header of each readable CSV and TSV export."""
     return sheet_cells(read_sheets(stored_exports(spark, data_dir, ".csv", ".tsv")))
 
 
+@ready_made
 def rejected_files(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Write the table of exports that cannot be read, each with its reason."""
     sheets = read_sheets(stored_exports(spark, data_dir), wanted=())
     return publish(rejections(sheets), "rejected-files", destination)
 
 
+@ready_made
 def read_ledger_workbooks(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
@@ -67,6 +73,7 @@ def read_ledger_workbooks(
     return publish(entries.select(*place, ledger, *booked), "ledger-entries", destination)
 
 
+@ready_made
 def identical_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports whose bytes equal those of an earlier one, in any folder, and so count twice.
 

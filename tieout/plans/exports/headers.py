@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.catalog import ready_made
 from tieout.functions.amounts import TOTAL, parse_amount, total
 from tieout.functions.dates import clean_month_text, parse_date
 from tieout.functions.text import is_filled
@@ -16,18 +17,21 @@ from tieout.sources.sheets import read_sheets, readable_files
 from tieout.storage import materialize
 
 
+@ready_made
 def header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers of every readable export, raw and normalized, with the role each is mapped to."""
     sheets = read_sheets(stored_exports(spark, data_dir), wanted=())
     return found_headers(sheets, FILE_SYSTEMS.values())
 
 
+@ready_made
 def missing_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mapped columns that each readable export lacks, and how many lines that touches."""
     sheets = read_sheets(stored_exports(spark, data_dir), wanted=())
     return missing_columns(sheets, FILE_SYSTEMS.values())
 
 
+@ready_made
 def unmapped_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of the columns that the mappings drop, to find money under unknown headers."""
     columns = (
@@ -56,6 +60,7 @@ def unmapped_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@ready_made
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports whose headers differ from those of the folder's previous export, and how."""
     folder, arrival = ["source_system", "practitioner"], ["modified_at", "file_path"]

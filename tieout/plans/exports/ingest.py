@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tieout.catalog import ready_made
 from tieout.config import SystemConfig
 from tieout.functions.amounts import AMOUNT
 from tieout.operators.file_audits import REJECTION_SCHEMA, rejections
@@ -80,6 +81,7 @@ class LineStore:
         return count
 
 
+@ready_made
 def ingest_new_files(
     spark: SparkSession,
     data_dir: str,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tieout.catalog import ready_made
 from tieout.config import EXACT, POSTING_DATE, TOLERANCE, JobConfig
 from tieout.functions.amounts import AMOUNT, DIFFERENCE, MEASURES, TOTAL, ddl, prefixed
 from tieout.functions.comparison import any_of
@@ -145,6 +146,7 @@ def conform(spark: SparkSession, schema: str, *outputs: DataFrame | None) -> Dat
     )
 
 
+@ready_made
 def standardize_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -153,6 +155,7 @@ def standardize_exports(
     return conform(spark, SUMMARY, *run.totals.values()).where(F.isnotnull("period"))
 
 
+@ready_made
 def standardize_exports_detail(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -160,6 +163,7 @@ def standardize_exports_detail(
     return conform(spark, SUMMARY, *_run(spark, data_dir, DETAIL_JOB, output_dir).totals.values())
 
 
+@ready_made
 def reconcile_exports_exact(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -167,6 +171,7 @@ def reconcile_exports_exact(
     return conform(spark, EXACT_REPORT, _run(spark, data_dir, EXACT_JOB, output_dir, "named").report)
 
 
+@ready_made
 def reconcile_exports_tolerance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -176,6 +181,7 @@ def reconcile_exports_tolerance(
     return conform(spark, schema, _run(spark, data_dir, TOLERANCE_JOB, output_dir, "iso").report)
 
 
+@ready_made
 def combined_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the summaries of systems a to d as one table, in which d keeps its own amount names."""
     combined = _run(spark, data_dir, COMBINED_SUMMARY_JOB, output_dir).combined_summary
@@ -185,6 +191,7 @@ def combined_summary(spark: SparkSession, data_dir: str, output_dir: str | None
     return conform(spark, f"{SUMMARY}, {own_amounts}", combined)
 
 
+@ready_made
 def reconcile_added_system(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -194,11 +201,13 @@ def reconcile_added_system(
     return conform(spark, schema, _run(spark, data_dir, ADDED_SYSTEM_JOB, output_dir, "iso").report)
 
 
+@ready_made
 def system_run_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run six configured systems and say of each what was read and whether it can be reconciled."""
     return _run(spark, data_dir, STATUS_JOB, output_dir).audits["status"]
 
 
+@ready_made
 def rerun_after_late_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_run: str = "2025-04-01"
 ) -> DataFrame:

@@ -18,9 +18,9 @@ from tieout.operators.reconcile import exact_report, tolerance_report
 from tieout.operators.standardize import source_rows, standardize, union_by_name
 from tieout.operators.summarize import period_totals, summarize
 from tieout.sinks.tables import is_workbook, write_table
-from tieout.sources.export_tree import read_tree
+from tieout.sources.folders import read_tree
 from tieout.sources.sheets import file_records, read_exports, sheet_lines, sheet_rows, store_sheets
-from tieout.sources.workbooks import read_ledger
+from tieout.sources.workbooks import LedgerError, read_ledger
 from tieout.storage import concurrently, new_folder
 
 _log = logging.getLogger(__name__)
@@ -170,7 +170,9 @@ def _ledger_entries(
     if not isinstance(ledger, DataFrame):
         config = replace(config, ledger=replace(config.ledger, path=ledger or config.ledger.path))
         ledger = _read_configured_tree(spark, config.ledger.path, "ledger path")
-    if "file_bytes" not in ledger.columns:
+        if ledger.isEmpty():
+            raise LedgerError(f"{config.ledger.path} is empty")
+    if "matchkey" in ledger.columns:
         return ledger
     return read_ledger(ledger, config.ledger, config.measures).drop("file_path", "row_no")
 

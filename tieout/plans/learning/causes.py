@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tieout.catalog import ready_made
 from tieout.functions.amounts import MEASURES, amount_failed, measure_totals, prefixed
 from tieout.functions.comparison import any_of
 from tieout.functions.keys import concat_key
@@ -107,6 +108,7 @@ def predict_causes(
     return predictions
 
 
+@ready_made
 def predict_mismatch_cause(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, train_before: str = "2025-09-01"
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tieout.catalog import ready_made
 from tieout.config import SystemConfig
 from tieout.functions.amounts import parse_amount, total
 from tieout.functions.dates import clean_month_text, parse_date
@@ -115,6 +116,7 @@ def _proposed_mappings(suggestions: DataFrame) -> DataFrame:
     )
 
 
+@ready_made
 def suggest_column_roles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, train_before: str = "2025-04-01"
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tieout.catalog import ready_made
 from tieout.functions.dates import format_period
 from tieout.operators.summarize import BY_PRACTITIONER, period_totals
 from tieout.sources.lines import read_lines
@@ -81,6 +82,7 @@ def forecast_charges(totals: DataFrame, last_month: str, horizon: int = 3) -> Da
     )
 
 
+@ready_made
 def forecast_monthly_totals(spark: SparkSession, data_dir: str, last_month: str = "2025-09") -> DataFrame:
     """Each practitioner's expected charges in the three months after ``last_month``."""
     totals = period_totals(read_lines(spark, data_dir), BY_PRACTITIONER)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.catalog import ready_made
 from tieout.config import check_threshold
 from tieout.functions.amounts import measure_totals, prefixed, total
 from tieout.functions.comparison import (
@@ -88,6 +89,7 @@ class StoredLedger:
         return self._table.read().where(~F.col("is_delete")).drop("changed_at", "is_delete")
 
 
+@ready_made
 def apply_ledger_changes(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
@@ -98,6 +100,7 @@ def apply_ledger_changes(
     return stored.entries()
 
 
+@ready_made
 def ledger_history(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Write every version that corrections gave a key, with the span of time in which it held."""
     changes = read_table(spark, data_dir, "ledger_changes").drop("received_at").distinct()
@@ -120,6 +123,7 @@ def ledger_history(spark: SparkSession, data_dir: str, destination: str | None =
     return publish(history, "ledger-history", destination)
 
 
+@ready_made
 def reconcile_as_of_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's exact reconciliation as it stood at its close, and the charges that came later."""
     in_time = F.col("received_at") < month_close("line_date")
@@ -135,6 +139,7 @@ def reconcile_as_of_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select(*totals.columns, *prefixed("ledger"), status)
 
 
+@ready_made
 def report_changes_between_runs(
     spark: SparkSession, data_dir: str, threshold: float = THRESHOLD
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.catalog import ready_made
 from tieout.functions.amounts import DIFFERENCE, MEASURES, prefixed
 from tieout.functions.keys import concat_key, split_key
 from tieout.sinks.tables import write_table
@@ -14,6 +15,7 @@ from tieout.sources.tables import read_table
 from tieout.storage import concurrently, new_folder
 
 
+@ready_made
 def duplicate_ledger_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys with several entries, which multiply report rows, and how far their amounts differ."""
     keyed = read_table(spark, data_dir, "ledger_entries").where(F.isnotnull("matchkey"))
@@ -35,6 +37,7 @@ def duplicate_ledger_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.where(F.col("entries") > 1)
 
 
+@ready_made
 def convert_ledger_keys(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

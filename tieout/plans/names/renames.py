@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.catalog import ready_made
 from tieout.functions.amounts import MEASURES, TOTAL, prefixed, total
 from tieout.functions.comparison import booking_status, is_exact
 from tieout.operators.joins import join_skewed
@@ -54,11 +55,13 @@ def _extend(paths: DataFrame) -> DataFrame:
     )
 
 
+@ready_made
 def resolve_folder_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name that each renamed or merged folder goes by now."""
     return current_names(read_table(spark, data_dir, "folder_renames"))
 
 
+@ready_made
 def reconcile_renamed_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact reconciliation under current names, so months sent under old ones find entries."""
     names = resolve_folder_renames(spark, data_dir).withColumnRenamed("old_name", "practitioner")

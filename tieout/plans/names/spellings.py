@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.catalog import ready_made
 from tieout.functions.keys import concat_key, split_key
 from tieout.functions.text import folded
 from tieout.operators.graph import group_linked
@@ -59,6 +60,7 @@ def key_suggestions(totals: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+@ready_made
 def suggest_key_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger key that was probably meant, for each total that has no entry."""
     totals = read_totals(spark, data_dir, BY_PRACTITIONER)
@@ -80,6 +82,7 @@ def name_clusters(names: DataFrame) -> DataFrame:
     )
 
 
+@ready_made
 def practitioner_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names in folders and ledger keys, grouped by the practitioner they probably mean."""
     folders = [

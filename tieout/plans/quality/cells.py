@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.catalog import ready_made
 from tieout.functions.amounts import MEASURES, amount_failed, per_measure
 from tieout.functions.comparison import any_of
 from tieout.functions.dates import NAMED_MONTH, format_period
@@ -15,6 +16,7 @@ from tieout.sources.lines import read_lines
 LINE_KEY = ("source_system", "file_id", "row_no")
 
 
+@ready_made
 def date_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct date cell per system, how it is read, and the lines and files that have it."""
     cells = read_lines(spark, data_dir).where(F.isnotnull("date_cell"))
@@ -35,11 +37,13 @@ def undated_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+@ready_made
 def dropped_lines(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Write the lines that fall out of the totals for want of a date, with the money on them."""
     return publish(undated_lines(read_lines(spark, data_dir)), "dropped-lines", destination)
 
 
+@ready_made
 def failed_amounts(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Write the amount cells that hold text, such as ``$1,200``, and so add nothing to a total."""
     lines = read_lines(spark, data_dir, ["b", "d"]).where(any_of(map(amount_failed, MEASURES)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tieout.catalog import ready_made
 from tieout.functions.amounts import (
     MEASURES,
     TOTAL,
@@ -70,12 +71,14 @@ def prove_totals(lines: DataFrame, summary: DataFrame) -> DataFrame:
     return proof.drop("summarized")
 
 
+@ready_made
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prove that what came in equals the monthly totals plus what was dropped."""
     lines = read_lines(spark, data_dir)
     return prove_totals(lines, period_totals(lines))
 
 
+@ready_made
 def footer_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ``Total`` footer beside the sum of its file's dated lines, to catch cut or misread files."""
     file = ["source_system", "file_id"]
@@ -133,6 +136,7 @@ def monetary_unit_sample(lines: DataFrame, interval: int, start: int) -> DataFra
     )
 
 
+@ready_made
 def audit_sample_lines(
     spark: SparkSession, data_dir: str, interval: int = 25_000, start: int = 12_500
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from tieout.catalog import ready_made
 from tieout.functions.amounts import DIFFERENCE, MEASURES, UNITS, or_zero, per_measure, prefixed
 from tieout.functions.comparison import all_of, any_of, is_exact
 from tieout.functions.keys import concat_key
@@ -54,6 +55,7 @@ def _lines_of(differences: DataFrame, lines: DataFrame) -> DataFrame:
     return join_skewed(differences, placed, ["practitioner", "period_start"], sizes=differences)
 
 
+@ready_made
 def timing_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Differences that the next month reverses exactly: amounts booked in the wrong period."""
     differences = _by_measure(_differences(read_lines(spark, data_dir), read_entries(spark, data_dir)))
@@ -67,6 +69,7 @@ def timing_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@ready_made
 def explain_by_single_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each difference in system a, how many of the month's lines have just that amount."""
     lines = read_lines(spark, data_dir, ["a"])
@@ -152,6 +155,7 @@ def _first_triple(amounts: np.ndarray, difference: np.ndarray) -> list[list[int]
     return triples[(amounts[triples].sum(axis=1) == difference).all(axis=1)][:1].tolist()
 
 
+@ready_made
 def explain_by_line_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three lines of system a that together make a month's whole difference from the ledger."""
     return explaining_sets(read_lines(spark, data_dir, ["a"]), read_entries(spark, data_dir))

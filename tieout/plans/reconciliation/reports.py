@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tieout.catalog import ready_made
 from tieout.functions.amounts import DIFFERENCE, MEASURES, TOTAL, or_zero, prefixed
 from tieout.functions.comparison import (
     MISMATCH,
@@ -34,17 +35,20 @@ def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ledger_entries")
 
 
+@ready_made
 def reconcile_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monthly total that has a ledger entry, and whether the two agree to the last digit."""
     totals, ledger = read_totals(spark, data_dir), read_entries(spark, data_dir)
     return exact_report(totals, ledger, keep=["source_system"])
 
 
+@ready_made
 def reconcile_tolerance(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Every monthly total against the ledger, a ``Mismatch`` if off by over ``threshold`` percent."""
     return tolerance_report(read_totals(spark, data_dir), read_entries(spark, data_dir), threshold)
 
 
+@ready_made
 def reconcile_strict(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """The strict tolerance report. ``false_match`` says why the default rule would pass a failure."""
     totals, ledger = read_totals(spark, data_dir), read_entries(spark, data_dir)
@@ -61,6 +65,7 @@ def reconcile_strict(spark: SparkSession, data_dir: str, threshold: float = THRE
     return report.withColumn("false_match", false_match).drop("concat_key", "memo", "comment")
 
 
+@ready_made
 def reconcile_across_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months billed through several systems, compared as one total since keys name no system."""
     combined = read_totals(spark, data_dir).groupBy("practitioner", "period").agg(
@@ -74,6 +79,7 @@ def reconcile_across_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select(*shared.columns, *prefixed("ledger"), *prefixed("diff"), status)
 
 
+@ready_made
 def reconcile_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Differences added up through each year, so that amounts booked a month off cancel out."""
     booked = read_entries(spark, data_dir).groupBy("matchkey")

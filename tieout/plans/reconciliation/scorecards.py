@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tieout.catalog import ready_made
 from tieout.config import check_threshold
 from tieout.functions.amounts import DIFFERENCE, MEASURES, TOTAL, or_zero, prefixed, total
 from tieout.functions.comparison import all_of, is_close, is_exact, within_tolerance
@@ -22,6 +23,7 @@ def _compared(spark: SparkSession, data_dir: str, how: str = "left") -> DataFram
     return compare(read_totals(spark, data_dir), read_entries(spark, data_dir), how)
 
 
+@ready_made
 def ledger_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key in the exports, the ledger or both. No report mentions the ledger-only keys."""
     totals = read_totals(spark, data_dir).select(concat_key().alias("concat_key"), "charges")
@@ -43,6 +45,7 @@ def ledger_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@ready_made
 def threshold_sweep(
     spark: SparkSession, data_dir: str, thresholds: Sequence[int] = (0, 1, 5, 10, 25, 50, 100)
 ) -> DataFrame:
@@ -62,6 +65,7 @@ def threshold_sweep(
     )
 
 
+@ready_made
 def match_rate_rollup(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Match rates by system and month, with ``ALL`` for subtotals both ways and the grand total."""
     check_threshold(threshold)
@@ -81,6 +85,7 @@ def match_rate_rollup(spark: SparkSession, data_dir: str, threshold: float = THR
     )
 
 
+@ready_made
 def top_discrepancies(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The largest money differences of each month, as a work list.
 
@@ -101,6 +106,7 @@ def top_discrepancies(spark: SparkSession, data_dir: str, places: int = 10) -> D
     )
 
 
+@ready_made
 def mismatch_streaks(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Runs of two or more calendar months in which a practitioner was out of tolerance."""
     check_threshold(threshold)

@@ -20,6 +20,10 @@ def _with_dependencies(name: str) -> list[str]:
     return [*(dependency for one in used for dependency in _with_dependencies(one)), name]
 
 
+def has_sql(name: str) -> bool:
+    return name in _statements()
+
+
 def load_sql(name: str) -> str:
     """``<name>.sql`` as one statement, after the files that its ``-- uses:`` line names."""
     parts = (f"{one} AS (\n{_statements()[one]}\n)" for one in dict.fromkeys(_with_dependencies(name)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.catalog import ready_made
 from tieout.functions.amounts import MEASURES, prefixed
 from tieout.functions.dates import NAMED_MONTH
 from tieout.functions.keys import concat_key
@@ -23,52 +24,62 @@ from tieout.sources.lines import read_lines
 _ROW = ("source_system", "concat_key")
 
 
+@ready_made
 def build_match_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key under which each total is looked up in the ledger."""
     return read_totals(spark, data_dir).select(*BY_SYSTEM, "period", concat_key().alias("concat_key"))
 
 
+@ready_made
 def join_ledger_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each total beside each of its entries. Unmatched rows of either side vanish."""
     return join_ledger(read_totals(spark, data_dir), read_entries(spark, data_dir), "inner")
 
 
+@ready_made
 def join_ledger_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each total beside each of its entries, or beside nulls if it has none."""
     return join_ledger(read_totals(spark, data_dir), read_entries(spark, data_dir), "left")
 
 
+@ready_made
 def measure_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total minus ledger amount, for each measure of each report row."""
     return with_differences(join_ledger_left(spark, data_dir)).select(*_ROW, *prefixed("diff"))
 
 
+@ready_made
 def percent_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those differences in percent of the totals."""
     rated = with_percentages(with_differences(join_ledger_left(spark, data_dir)))
     return rated.select(*_ROW, *prefixed("diff"), *prefixed("pct"))
 
 
+@ready_made
 def status_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact status beside the differences that decide it."""
     return reconcile_exact(spark, data_dir).select(*_ROW, *prefixed("diff"), "match_status")
 
 
+@ready_made
 def status_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tolerance status beside the percentages that decide it."""
     return reconcile_tolerance(spark, data_dir).select(*_ROW, *prefixed("pct"), "match_status")
 
 
+@ready_made
 def project_exact_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven columns that a workbook of the exact report shows."""
     return exact_report(read_totals(spark, data_dir), read_entries(spark, data_dir))
 
 
+@ready_made
 def add_comment_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end of each tolerance report row: its status and an empty comment to fill in."""
     return reconcile_tolerance(spark, data_dir).select(*_ROW, "match_status", "comment")
 
 
+@ready_made
 def order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals with their ``position`` in a workbook: by system, practitioner and period as text.
 

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.catalog import ready_made
 from tieout.config import SystemConfig
 from tieout.functions import dates
 from tieout.functions.dates import NAMED_MONTH
@@ -33,6 +34,7 @@ def _tagged(rows: DataFrame, system: SystemConfig) -> DataFrame:
     return rows.select(F.lit(system.name).alias("source_system"), "*")
 
 
+@ready_made
 def select_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
     """System a's lines with only the mapped cells, in mapping order and still under their own names."""
     system = LOADED_SYSTEMS["a"]
@@ -40,6 +42,7 @@ def select_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.toDF("file_id", "row_no", *system.columns)
 
 
+@ready_made
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same cells under their output names, with the folder as the practitioner."""
     system = LOADED_SYSTEMS["a"]
@@ -47,17 +50,20 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return mapped.withColumnRenamed(system.period_column(), "date_cell")
 
 
+@ready_made
 def clean_month_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month cells of the monthly reports, before and after ``_`` is read as ``-``."""
     cleaned = dates.clean_month_text(F.col("date_cell")).alias("cleaned")
     return read_lines(spark, data_dir, MONTHLY_SYSTEMS).select(*LINE_KEY, "date_cell", cleaned)
 
 
+@ready_made
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's date cell and the date read from it."""
     return read_lines(spark, data_dir).select(*LINE_KEY, "date_cell", "line_date")
 
 
+@ready_made
 def format_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's month in the two styles that ledgers use."""
     return read_lines(spark, data_dir).select(
@@ -67,6 +73,7 @@ def format_period(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@ready_made
 def resolve_period_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's period, and whether its system takes that from ``Date Post`` or from ``Month``."""
 
@@ -78,6 +85,7 @@ def resolve_period_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_by_name(map(periods, LOADED_SYSTEMS.values()))
 
 
+@ready_made
 def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """System a's standardized lines that have a practitioner and a period, and so reach a total."""
     system = LOADED_SYSTEMS["a"]
@@ -86,26 +94,31 @@ def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize.drop_null_keys(labelled, ["practitioner", "period"])
 
 
+@ready_made
 def aggregate_configured(spark: SparkSession, data_dir: str) -> DataFrame:
     """System a under configured sums, which drop the name column that they do not list."""
     return summarize_table(spark, data_dir, CONFIGURED_SUMS)
 
 
+@ready_made
 def aggregate_default_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """System c with no reducers and no date format: every column summed per spelling of a month."""
     return summarize_table(spark, data_dir, replace(LOADED_SYSTEMS["c"], date_format=None))
 
 
+@ready_made
 def aggregate_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """System e with no reducers and no ``Month`` column: its lines ungrouped, undated ones too."""
     return summarize_table(spark, data_dir, LOADED_SYSTEMS["e"])
 
 
+@ready_made
 def aggregate_named_reducers(spark: SparkSession, data_dir: str) -> DataFrame:
     """System e with another reducer for each of its columns."""
     return summarize_table(spark, data_dir, NAMED_REDUCERS)
 
 
+@ready_made
 def union_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summaries of systems a to d as one table, with nulls for the columns a system lacks."""
     systems = (CONFIGURED_SUMS, LOADED_SYSTEMS["b"], LOADED_SYSTEMS["c"], LOADED_D_AS_DELIVERED)

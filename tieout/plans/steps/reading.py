@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.catalog import ready_made
 from tieout.functions.amounts import MEASURES
 from tieout.operators.file_audits import found_headers, missing_columns
 from tieout.operators.standardize import map_columns
@@ -38,51 +39,60 @@ def _lines(exports: DataFrame) -> DataFrame:
     )
 
 
+@ready_made
 def scan_source_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that lie directly in a practitioner's folder of a known system."""
     files = export_tree.with_folders(_files(spark, data_dir).drop("file_bytes"))
     return files.where(export_tree.is_in_practitioner_folder() & F.col("source_system").isin(*SYSTEMS))
 
 
+@ready_made
 def skip_lock_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those files without the lock files that an open editor leaves beside a workbook."""
     return scan_source_tree(spark, data_dir).where(~export_tree.is_lock_file())
 
 
+@ready_made
 def filter_extensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The remaining files whose suffix makes them exports."""
     return skip_lock_files(spark, data_dir).where(export_tree.has_export_suffix())
 
 
+@ready_made
 def add_folder_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file with the name of its folder, which for an export is the practitioner."""
     return _files(spark, data_dir).select("file_path", export_tree.path_segment(1).alias("folder_name"))
 
 
+@ready_made
 def add_parent_folder(spark: SparkSession, data_dir: str, levels_up: int = 2) -> DataFrame:
     """Every file with the folder above its own, which for an export is the source system."""
     parent = export_tree.path_segment(levels_up).alias("parent_folder")
     return _files(spark, data_dir).select("file_path", parent)
 
 
+@ready_made
 def reject_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export with the number of lines it gives, and the reason if it is rejected whole."""
     files = file_records(_headers_only(spark, data_dir))
     return files.select("file_path", F.col("line_count").alias("lines"), "reason")
 
 
+@ready_made
 def audit_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row 1 of every readable export as it was found, its cells joined by ``|``."""
     files = readable_files(_headers_only(spark, data_dir))
     return files.select("file_path", F.array_join("raw_headers", "|", "").alias("raw_headers"))
 
 
+@ready_made
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a header with its normalized form and the number of files that use it."""
     headers = found_headers(_headers_only(spark, data_dir), FILE_SYSTEMS.values())
     return headers.groupBy("raw_header", "header").agg(F.count("*").alias("files"))
 
 
+@ready_made
 def audit_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mapped header that some exports lack, with the number of those files and their lines."""
     missing = missing_columns(_headers_only(spark, data_dir), FILE_SYSTEMS.values())
@@ -91,16 +101,19 @@ def audit_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@ready_made
 def scan_xlsx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed lines of all workbook exports."""
     return _lines(stored_exports(spark, data_dir, ".xlsx"))
 
 
+@ready_made
 def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed lines of all CSV and TSV exports."""
     return _lines(stored_exports(spark, data_dir, ".csv", ".tsv"))
 
 
+@ready_made
 def union_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of system a's exports as one table, aligned by header, with nulls for absent columns."""
     system = FILE_SYSTEMS["a"]
@@ -108,6 +121,7 @@ def union_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_columns(rows, system).withColumnRenamed(system.period_column(), "date_cell")
 
 
+@ready_made
 def scan_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of all ledger workbooks, as reconciliation gets them."""
     return read_ledger(read_table(spark, data_dir, "ledger_files")).drop("file_path", "row_no")

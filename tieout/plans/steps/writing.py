@@ -6,6 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.catalog import ready_made
 from tieout.config import EXACT, MONTH, POSTING_DATE, TOLERANCE, JobConfig
 from tieout.functions.amounts import AMOUNT, DIFFERENCE, MEASURES, TOTAL, ddl, prefixed
 from tieout.operators.reconcile import exact_report
@@ -30,6 +31,7 @@ def _run(spark: SparkSession, data_dir: str, output_dir: str | None, **settings)
     return run_job_on_tables(spark, config, tables, read_entries(spark, data_dir))
 
 
+@ready_made
 def write_staged_summary(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
@@ -37,6 +39,7 @@ def write_staged_summary(
     return publish(aggregate_configured(spark, data_dir), "staged-summary", destination)
 
 
+@ready_made
 def scan_staged_summary(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
@@ -46,12 +49,14 @@ def scan_staged_summary(
     return exact_report(staged, read_entries(spark, data_dir))
 
 
+@ready_made
 def standardize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The staged summaries of systems a to d, each made as its config asks."""
     systems = (CONFIGURED_SUMS, *(LOADED_SYSTEMS[name] for name in "bcd"))
     return conform(spark, SUMMARY, *_run(spark, data_dir, output_dir, systems=systems).totals.values())
 
 
+@ready_made
 def write_combined_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -64,12 +69,14 @@ def write_combined_summary(
     return conform(spark, schema, combined)
 
 
+@ready_made
 def union_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One exact report of the systems that can be reconciled, which leaves out d."""
     run = _run(spark, data_dir, output_dir, reconcile=EXACT, combined_output_path="report")
     return conform(spark, EXACT_REPORT, run.report)
 
 
+@ready_made
 def write_reconciliation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.catalog import ready_made
 from tieout.functions.amounts import MEASURES, TOTAL
 from tieout.operators.summarize import BY_SYSTEM, period_totals
 from tieout.sinks.incremental import KeyedTable
@@ -48,6 +49,7 @@ def merge_batch(summary: KeyedTable, batch: int, totals: DataFrame) -> None:
     add_to_table(summary, f"batch-{batch}", numbered, combine)
 
 
+@ready_made
 def merge_summary_batches(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:

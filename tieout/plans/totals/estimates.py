@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.catalog import ready_made
 from tieout.functions.amounts import AMOUNT, MEASURES, UNITS, per_measure
 from tieout.operators.summarize import period_totals
 from tieout.sources.lines import read_lines
@@ -17,6 +18,7 @@ _QUANTILE_SKETCH_SIZE = 16_384
 _DISTINCT_SKETCH_BITS = 15
 
 
+@ready_made
 def approx_amount_quantiles(
     spark: SparkSession, data_dir: str, percentiles: Sequence[int] = (1, 25, 50, 75, 99)
 ) -> DataFrame:
@@ -48,6 +50,7 @@ def approx_amount_quantiles(
     )
 
 
+@ready_made
 def approx_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct patient accounts per system by month, by year and overall (``ALL``).
 

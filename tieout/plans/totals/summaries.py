@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.catalog import ready_made
 from tieout.config import MONTH, SystemConfig
 from tieout.functions.amounts import MEASURES, TOTAL
 from tieout.functions.dates import NAMED_MONTH, format_period
@@ -51,6 +52,7 @@ def summarize_table(spark: SparkSession, data_dir: str, system: SystemConfig) ->
     return summarize(standardized, system, period).withColumnRenamed(period, "period")
 
 
+@ready_made
 def standardize_lines(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
@@ -70,11 +72,13 @@ def standardize_lines(
     return publish(standardized, "standardized-lines", destination, partition_by="source_system")
 
 
+@ready_made
 def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charges, payments, adjustments and lines per system, practitioner and month."""
     return period_totals(read_lines(spark, data_dir)).drop("period_start")
 
 
+@ready_made
 def default_sum_summary(
     spark: SparkSession, data_dir: str, system: SystemConfig = LOADED_SYSTEMS["b"]
 ) -> DataFrame:
@@ -82,6 +86,7 @@ def default_sum_summary(
     return summarize_table(spark, data_dir, system)
 
 
+@ready_made
 def reducers_basic(
     spark: SparkSession, data_dir: str, system: SystemConfig = BASIC_REDUCERS
 ) -> DataFrame:
@@ -89,6 +94,7 @@ def reducers_basic(
     return summarize_table(spark, data_dir, system)
 
 
+@ready_made
 def reducers_distribution(
     spark: SparkSession, data_dir: str, system: SystemConfig = DISTRIBUTION_REDUCERS
 ) -> DataFrame:
@@ -96,6 +102,7 @@ def reducers_distribution(
     return summarize_table(spark, data_dir, system).withColumnRenamed("payments_count", "n")
 
 
+@ready_made
 def totals_by_period_grain(
     spark: SparkSession, data_dir: str, date_formats: Sequence[str] = (DAY, NAMED_MONTH, "%Y")
 ) -> DataFrame:
@@ -115,6 +122,7 @@ def totals_by_period_grain(
     )
 
 
+@ready_made
 def filter_not_empty(
     spark: SparkSession, data_dir: str, system: SystemConfig = LOADED_D_AS_DELIVERED
 ) -> DataFrame:

@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tieout.catalog import ready_made
 from tieout.functions.amounts import DIFFERENCE, MEASURES, TOTAL, UNITS, measure_totals
-from tieout.functions.dates import clean_month_text, format_period, month_index, parse_date
-from tieout.operators.standardize import evaluated_once
+from tieout.functions.dates import clean_month_text, format_period, month_index
+from tieout.operators.dating import read_dates
 from tieout.operators.summarize import BY_PRACTITIONER, BY_SYSTEM, period_totals
 from tieout.plans.totals.summaries import DAY
 from tieout.profiles import DAILY_SYSTEMS, MONTHLY_SYSTEMS
@@ -21,6 +22,7 @@ _SCORE_SCALE = 0.6745
 _SCORE_LIMIT = 3.5
 
 
+@ready_made
 def month_to_date_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each practitioner's amounts from the first of the month through every day with lines."""
     daily = period_totals(read_lines(spark, data_dir, DAILY_SYSTEMS), date_format=DAY)
@@ -33,6 +35,7 @@ def month_to_date_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@ready_made
 def receivable_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each practitioner's open balance by month: charges in, payments and adjustments out."""
     totals = period_totals(read_lines(spark, data_dir), BY_PRACTITIONER)
@@ -47,6 +50,7 @@ def receivable_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@ready_made
 def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of months without any line of a practitioner, between months that have some."""
     present = period_totals(read_lines(spark, data_dir), BY_PRACTITIONER, aggregates=[])
@@ -60,6 +64,7 @@ def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.where(F.col("months") > 0)
 
 
+@ready_made
 def unusual_months(spark: SparkSession, data_dir: str, least_months: int = 6) -> DataFrame:
     """Months whose charges lie far from the practitioner's median, as after a doubled export.
 
@@ -84,16 +89,14 @@ def unusual_months(spark: SparkSession, data_dir: str, least_months: int = 6) ->
     )
 
 
+@ready_made
 def posting_month_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money that changes month when system a is dated by accounting month, not by posting."""
-    accounting_date = parse_date(clean_month_text(F.col("month_text")))
-    lines = read_lines(spark, data_dir, ["a"], keep=["month_text"]).select(
-        "practitioner",
-        *MEASURES,
-        F.trunc("line_date", "month").alias("posted"),
-        evaluated_once(F.trunc(accounting_date, "month")).alias("accounting"),
+    lines = read_lines(spark, data_dir, ["a"], keep=["month_text"])
+    months = read_dates(lines, "booked_on", clean_month_text(F.col("month_text"))).withColumns(
+        {"posted": F.trunc("line_date", "month"), "accounting": F.trunc("booked_on", "month")}
     )
-    shifted = lines.where(F.col("posted") != F.col("accounting"))
+    shifted = months.where(F.col("posted") != F.col("accounting"))
     periods = (format_period(month).alias(f"{month}_period") for month in ("posted", "accounting"))
     return (
         shifted.groupBy("practitioner", "posted", "accounting")
@@ -102,6 +105,7 @@ def posting_month_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@ready_made
 def latest_export_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the monthly reports, where the newest export of a month replaces the others."""
     per_file = period_totals(

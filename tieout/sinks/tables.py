@@ -17,7 +17,7 @@ from tieout.sinks.workbooks import write_workbooks
 from tieout.sources.workbooks import read_workbooks
 from tieout.storage import literal_path, new_folder
 
-# RFC 4180 quoting, with white space and the difference between null and empty text preserved.
+# RFC 4180 quoting, with white space preserved.
 _CSV_OPTIONS = {
     "format": "csv",
     "header": True,
@@ -42,7 +42,9 @@ def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     """Read what ``write_table`` wrote. Types come from the schema and are never inferred."""
     if is_workbook(path):
         return read_workbooks(spark, path, schema, with_places=False)
-    stored = spark.read.load(literal_path(path), schema=schema, **_format_options(path))
+    # With the default marker for null, the CSV reader would take quoted empty text for one too.
+    reader = spark.read.schema(schema).option("nullValue", "\0")
+    stored = reader.load(literal_path(path), **_format_options(path))
     return stored.select(*map(column, schema.names))
 
 

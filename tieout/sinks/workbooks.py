@@ -21,7 +21,7 @@ _ROWS_AT_ONCE = 4096
 
 
 def _build_workbook(rows: pa.Table) -> pa.Table:
-    cells = rows.sort_by("_position").drop_columns(["_workbook", "_position"])
+    cells = pa.Table.from_struct_array(rows.sort_by("_position")["cells"])
 
     def sheet_rows():
         yield cells.column_names
@@ -59,7 +59,7 @@ def write_workbooks(
     numbered = in_order(rows.withColumns(ties), [], [*order_by, *ties], {"_position": F.lit(1)})
     workbook = F.expr(f"(_position - 1) div {rows_per_workbook} + 1").alias("_workbook")
     (
-        numbered.select(*shown, "_position", workbook)
+        numbered.select(F.struct(*shown).alias("cells"), "_position", workbook)
         .groupBy("_workbook")
         .applyInArrow(_build_workbook, "workbook bigint, content binary")
         .select("workbook", F.col("content").cast("string"))

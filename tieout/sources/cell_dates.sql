@@ -2,16 +2,18 @@
 -- uses: line_cells
 SELECT text, CASE
     WHEN regexp_matches(text, '(^|[-/ ])0000($|[-/])') THEN NULL
-    WHEN text ~ '\d{4}-\d\d?-\d\d?([ T]([01]?\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?'
-        THEN try_strptime(regexp_extract(text, '^[\d-]+'), '%Y-%m-%d')
-    WHEN text ~ '\d\d?/\d\d?/\d{4}' THEN try_strptime(text, '%m/%d/%Y')
-    WHEN text ~ '\d\d?-\d\d?-\d{4}' THEN try_strptime(text, '%m-%d-%Y')
-    WHEN text ~ '\d{4}/\d\d?/\d\d?' THEN try_strptime(text, '%Y/%m/%d')
-    WHEN text ~ '\d\d?-[A-Za-z]{3}-\d{4}' THEN try_strptime(text, '%d-%b-%Y')
-    WHEN text ~ '\d{4}-\d\d?' THEN try_strptime(text, '%Y-%m')
-    WHEN text ~ '\d\d?-\d{4}' THEN try_strptime(text, '%m-%Y')
-    WHEN text ~ '[A-Za-z]+[- ]\d{4}' THEN try_strptime(replace(text, ' ', '-'), ['%B-%Y', '%b-%Y'])
-    WHEN text ~ '\d{4}-[A-Za-z]+' THEN try_strptime(text, ['%Y-%B', '%Y-%b'])
+    WHEN regexp_full_match(
+        text, '\d{4}-\d\d?-\d\d?([ T]([01]?\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?'
+    ) THEN try_strptime(regexp_extract(text, '^[\d-]+'), '%Y-%m-%d')
+    WHEN regexp_full_match(text, '\d\d?/\d\d?/\d{4}') THEN try_strptime(text, '%m/%d/%Y')
+    WHEN regexp_full_match(text, '\d\d?-\d\d?-\d{4}') THEN try_strptime(text, '%m-%d-%Y')
+    WHEN regexp_full_match(text, '\d{4}/\d\d?/\d\d?') THEN try_strptime(text, '%Y/%m/%d')
+    WHEN regexp_full_match(text, '\d\d?-[A-Za-z]{3}-\d{4}') THEN try_strptime(text, '%d-%b-%Y')
+    WHEN regexp_full_match(text, '\d{4}-\d\d?') THEN try_strptime(text, '%Y-%m')
+    WHEN regexp_full_match(text, '\d\d?-\d{4}') THEN try_strptime(text, '%m-%Y')
+    WHEN regexp_full_match(text, '[A-Za-z]+[- ]\d{4}')
+        THEN try_strptime(replace(text, ' ', '-'), ['%B-%Y', '%b-%Y'])
+    WHEN regexp_full_match(text, '\d{4}-[A-Za-z]+') THEN try_strptime(text, ['%Y-%B', '%Y-%b'])
 END::DATE AS date
 FROM (
     SELECT DISTINCT

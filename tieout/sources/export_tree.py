@@ -1,17 +1,12 @@
-"""Finding the exports in a tree of ``<system>/<practitioner>/<file>``.
-
-A tree is handled as a *file table*: ``file_path`` below the root, ``modified_at``, ``file_bytes``.
-"""
+"""Finding the exports in the file table of a tree of ``<system>/<practitioner>/<file>``."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.storage import Folder, literal_path
-
 # The suffixes of exports, in this case only, and the prefix of an editor's lock files.
 EXPORT_SUFFIXES = (".xlsx", ".xls", ".csv", ".tsv")
 LOCK_PREFIX = "~$"
@@ -19,25 +14,6 @@ LOCK_PREFIX = "~$"
 EXPORT = "export"
 
 
-def read_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The file table of a folder, or of a single file.
-
-    Paths come from the listing, so a filter on them drops files before they are opened. Spark's
-    listing omits empty files and names that start with ``_`` or ``.``.
-    """
-    folder = Folder(spark, root)
-    root_depth = folder.depth() - folder.is_file()
-    encoded = F.regexp_replace(
-        "_metadata.file_path", f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{root_depth}}}/", ""
-    )
-    files = spark.read.format("binaryFile").load(literal_path(root), recursiveFileLookup=True)
-    return files.select(
-        F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_path"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
 def path_segment(levels_up: int) -> Column:
     """The file's name at 0, its folder at 1, the folder above at 2; null beyond the root."""
     return F.try_element_at(F.split("file_path", "/"), F.lit(-1 - levels_up))

@@ -4,7 +4,7 @@ Python only splits a file into text cells and says whether it is readable. That
 in parallel, and gives a frame of *sheets*, on which all further work is native. A file has one
 row there for each block of its lines, and at least one:
 
-- the file table's columns but ``file_bytes``, and ``block_no``, from 0;
+- the file table's columns but its content, and ``block_no``, from 0;
 - ``reason`` and ``error``: why the file cannot be read, or null. Such a file has no lines at all;
 - ``raw_headers`` and ``headers``: row 1 as it is, and normalized with null for a blank;
 - ``line_count``: the lines of the whole file;
@@ -32,12 +32,14 @@ from tieout.functions.text import is_filled, normalize_header
 from tieout.operators.joins import estimated_bytes
 from tieout.operators.standardize import ROLE_CELLS, alike, read_cells, union_by_name
 from tieout.sources.export_tree import select_exports
-from tieout.storage import materialize
+from tieout.sources.folders import Fetcher
+from tieout.storage import materialize, spread
 from tieout.xlsx import DAMAGE, read_first_sheet
 
 # What source systems write, exactly so, in a cell that has no value.
 NULL_TOKENS = frozenset({"", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None"})
 
+_CONTENT = ("file_bytes", "root")
 _ORIGIN = ("source_system", "file_path", "practitioner")
 _DELIMITERS = {"csv": ",", "tsv": "\t"}
 _BLOCK_LINES = 4096
@@ -143,13 +145,15 @@ def _read_sheet(rows: Rows, options: _Options) -> tuple[dict, list[pa.Array]]:
 
 
 def _decode_files(batches: Iterable[pa.RecordBatch], options: _Options) -> Iterator[pa.RecordBatch]:
+    fetcher = Fetcher()
     for batch in batches:
-        passed = batch.drop_columns("file_bytes")
+        passed = batch.select([name for name in batch.schema.names if name not in _CONTENT])
         pending, pending_lines = [], 0
-        for index, (path, content) in enumerate(zip(batch["file_path"], batch["file_bytes"])):
+        for index, path in enumerate(batch["file_path"].to_pylist()):
             try:
-                rows = _file_rows(path.as_py(), content.as_py())
-                facts, blocks = _read_sheet(rows, options)
+                facts, blocks = _read_sheet(_file_rows(path, fetcher.content(batch, index)), options)
+            except (FileNotFoundError, PermissionError) as error:
+                facts, blocks = {"reason": "not_accessible", "error": str(error), "line_count": 0}, []
             except _Unreadable as rejection:
                 facts, blocks = dict(zip(("reason", "error"), rejection.args), line_count=0), []
             for block_no, lines in enumerate(blocks or [pa.array([], _LINE)]):
@@ -188,10 +192,12 @@ def read_sheets(
         exact_headers: Accept headers that are equal once normalized, as they will be read raw.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(files) < cores * _SMALL_TASK_BYTES:
+    if "file_bytes" not in files.columns:
+        files = spread(files, "file_path")
+    elif estimated_bytes(files) < cores * _SMALL_TASK_BYTES:
         # Spark would scan so few bytes in a task or two, but decoding them is worth every core.
         files = files.repartition(cores, "file_path")
-    passed = [field for field in files.schema if field.name != "file_bytes"]
+    passed = [field for field in files.schema if field.name not in _CONTENT]
     schema = StructType([*passed, *from_arrow_schema(_BLOCK.append(_LINES))])
     options = _Options(wanted, null_tokens, exact_headers)
     return files.mapInArrow(partial(_decode_files, options=options), schema)

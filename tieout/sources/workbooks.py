@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 from tieout.config import LedgerConfig
 from tieout.functions.amounts import MEASURES, parse_amount, prefixed
 from tieout.functions.text import normalize_header
-from tieout.sources.export_tree import has_export_suffix, is_lock_file, read_tree
+from tieout.sources.export_tree import has_export_suffix, is_lock_file, path_segment
+from tieout.sources.folders import read_files
 from tieout.sources.sheets import cells_by_header, file_records, read_sheets
 from tieout.storage import materialize
 
@@ -36,11 +37,11 @@ def read_ledger(
 ) -> DataFrame:
     """The entries of all ledger workbooks in a file table, with ``file_path`` and ``row_no``.
 
-    Headers must match exactly, in any order. Lock files and files that are not sheets are passed
-    over. Raises ``LedgerError``, naming the file, before any entry is used.
+    Headers must match exactly, in any order. Lock files, resource forks and files that are not
+    sheets are passed over. Raises ``LedgerError``, naming the file, before any entry is used.
     """
     columns = {**config.columns, **config.optional_columns}
-    workbooks = files.where(has_export_suffix() & ~is_lock_file()).select("file_path", "file_bytes")
+    workbooks = files.where(has_export_suffix() & ~is_lock_file() & ~path_segment(0).startswith("._"))
     wanted = set(map(normalize_header, columns))
     sheets = materialize(read_sheets(workbooks, wanted, exact_headers=True), "ledger")
     if problem := file_records(sheets).agg(F.min(_problem(config.columns))).first()[0]:
@@ -63,7 +64,7 @@ def read_workbooks(
     Types come from ``schema`` and no text is taken for null, so names like ``007`` and ``NA``
     survive.
     """
-    files = read_tree(spark, path).where(F.col("file_path").endswith(".xlsx") & ~is_lock_file())
+    files = read_files(spark, path).where(F.col("file_path").endswith(".xlsx") & ~is_lock_file())
     sheets = read_sheets(files.drop("modified_at"), null_tokens=(), exact_headers=True)
     problem = _problem(schema.names)
     checked = sheets.withColumns(

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import quote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,18 @@ def materialize(frame: DataFrame, name: str, partition_by: str | None = None) ->
     return read_parquet(frame.sparkSession, path, frame.schema)
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that are small but stand for much work over all tasks.
+
+    Left to itself, adaptive execution would judge them by their bytes and merge them into a few.
+    """
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors while several actions use it. A lost part is recomputed."""
@@ -92,6 +105,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def uri(self) -> str:
+        absolute = self._files.makeQualified(self._path).toUri()
+        return f"{absolute.getScheme()}://{absolute.getAuthority() or ''}{quote(absolute.getPath())}"
+
     def depth(self) -> int:
         """The number of segments in the absolute path."""
         return self._files.makeQualified(self._path).depth()

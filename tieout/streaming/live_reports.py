@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.catalog import ready_made
 from tieout.config import check_threshold
 from tieout.functions.amounts import AMOUNT, DIFFERENCE, MEASURES, TOTAL, ddl, or_zero, prefixed
 from tieout.functions.comparison import is_exact, match_status, within_tolerance
@@ -54,6 +55,7 @@ def start_tolerance_report(
     return StreamingJob([reporting, auditing], report)
 
 
+@ready_made
 def stream_reconcile_tolerance(
     spark: SparkSession, data_dir: str, folder: str | None = None, threshold: float = THRESHOLD
 ) -> DataFrame:
@@ -93,6 +95,7 @@ def start_correction_check(
     return StreamingJob([query], table)
 
 
+@ready_made
 def stream_reconcile_two_feeds(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:

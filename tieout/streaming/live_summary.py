@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.catalog import ready_made
 from tieout.config import SystemConfig
 from tieout.functions.amounts import MEASURES, measure_totals
 from tieout.operators.file_audits import REJECTION_SCHEMA, rejections
@@ -52,6 +53,7 @@ def start_file_summary(
     return StreamingJob([for_each_batch(files, handle, folder, trigger)], summary)
 
 
+@ready_made
 def stream_export_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The monthly summary of the stored export files, built up as if they were arriving."""
 

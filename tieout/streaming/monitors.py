@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tieout.catalog import ready_made
 from tieout.functions.amounts import MEASURES, TOTAL, amount_failed, total
 from tieout.functions.comparison import any_of
 from tieout.functions.dates import format_period, month_close
@@ -54,6 +55,7 @@ def start_resent_alerts(
     return StreamingJob([keep_current(resent, alerts, folder, trigger)], alerts)
 
 
+@ready_made
 def stream_resent_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The postings of system a that came in several files, found as if the files were arriving."""
     alerts = replay_lines(spark, data_dir, ["a"], start_resent_alerts, folder, POSTING_COLUMNS)
@@ -77,6 +79,7 @@ def start_intake_quality(
     return StreamingJob([keep_current(days, counts, folder, trigger)], counts)
 
 
+@ready_made
 def stream_intake_quality(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The daily quality of the stored lines, counted as if they were arriving."""
     return replay_lines(spark, data_dir, SYSTEMS, start_intake_quality, folder)
@@ -135,6 +138,7 @@ def start_upload_sessions(
     return StreamingJob([for_each_batch(needed, handle, folder, trigger)], sessions)
 
 
+@ready_made
 def stream_upload_sessions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The upload sessions of system a's stored lines, found as if they were arriving."""
     return replay_lines(spark, data_dir, ["a"], start_upload_sessions, folder)
