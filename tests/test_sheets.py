@@ -66,10 +66,14 @@ def test_delimited_records_keep_their_numbers_and_their_text(spark):
     assert cells(spark, "x.csv", content) == expected
 
 
-def test_a_long_file_comes_in_blocks_and_a_long_cell_comes_whole(spark):
+@pytest.mark.parametrize("name", ["x.tsv", "x.xlsx"])
+def test_a_long_file_comes_in_blocks_and_a_long_cell_comes_whole(spark, name):
     note = "n" * 300_000
-    content = "\n".join(["a", *map(str, range(10_000)), note]).encode()
-    sheets = read_sheets(file_table(spark, {"x.tsv": content}))
+    texts = ["a", *map(str, range(10_000)), note]
+    rows = "".join(f'<row><c t="s"><v>{at}</v></c></row>' for at in range(len(texts)))
+    book = workbook_of(rows, strings="".join(f"<si><t>{text}</t></si>" for text in texts))
+    content = book if name.endswith(".xlsx") else "\n".join(texts).encode()
+    sheets = read_sheets(file_table(spark, {name: content}))
     assert sheets.count() > 1
     assert_rows(file_records(sheets).select("line_count"), [(10_001,)])
     expected = [(number + 2, str(number)) for number in range(10_000)] + [(10_002, note)]
@@ -115,15 +119,17 @@ def test_no_corruption_of_a_workbook_fails_the_job(spark):
 
 
 def test_a_folder_gives_the_same_exports_as_its_file_table(spark, tmp_path):
-    exports = ["b/Dr A+B/a.xlsx", "b/100% Cl\xednica/a%20b [1].csv", "b/007/a.tsv", "b/x=1/a.xls"]
-    exports += ["b/007/_draft.csv", "b/007/._fork.xlsx", "b/_Unit/a.csv", "b/007/10:30.csv"]
+    exports = ["b/Dr A+B/a.csv", "b/100% Cl\xednica/a%20b [1].csv", "b/007/a.tsv", "b/x=1/a.csv"]
+    exports += ["b/007/_draft.csv", "b/007/._fork.csv", "b/_Unit/a.csv", "b/007/10:30.csv"]
     others = ["b/P/~$a.xlsx", "b/P/notes.txt", "b/P/A.XLSX", "b/a.xlsx", "b/P/old/a.csv", "z/P/a.csv"]
     files = {path: path.encode() for path in exports + others} | {"b/P/empty.csv": b""}
-    expected = [(path, *path.split("/")[:2], files[path]) for path in [*exports, "b/P/empty.csv"]]
+    expected = [(path, *path.split("/")[:2], path) for path in exports]
+    expected += [("b/P/empty.csv", "b", "P", "empty_file")]
     root = write_tree(tmp_path / "in [2025]", files)
     for table in (file_table(spark, files), read_tree(spark, root), read_tree(spark, f"file:{root}/")):
-        found = select_exports(table, ["b"])
-        assert_rows(found.select("file_path", "source_system", "practitioner", "file_bytes"), expected)
+        found = read_sheets(select_exports(table, ["b"]))
+        content = F.coalesce("reason", F.array_join("raw_headers", ""))
+        assert_rows(found.select("file_path", "source_system", "practitioner", content), expected)
 
 
 def test_sparks_own_listing_keeps_awkward_names_intact(spark, tmp_path):
@@ -164,6 +170,14 @@ def test_every_output_format_returns_each_value_unchanged(spark, tmp_path, name)
     assert set(write_table(table, str(tmp_path / name), order_by=["Dr. Name"]).collect()) == set(rows)
 
 
+@pytest.mark.parametrize("name", ["notes", "notes/old.xlsx", "folder.xlsx"])
+def test_a_destination_with_other_files_in_it_is_left_alone(spark, tmp_path, name):
+    files = {"notes/old.xlsx": b"kept", "folder.xlsx/mine.txt": b"kept"}
+    with pytest.raises(FileExistsError, match="left alone"):
+        write_table(spark.range(3), f"{write_tree(tmp_path, files)}/{name}", order_by=["id"])
+    assert {path: (tmp_path / path).read_bytes() for path in files} == files
+
+
 def test_workbooks_fill_in_order_and_a_second_run_leaves_nothing_stale(spark_at_scale, tmp_path):
     path = tmp_path / "report.xlsx"
     for count, names in ((25, ["1", "2", "3"]), (10, ["1"]), (0, [])):

@@ -67,7 +67,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
-    except (ConfigError, LedgerError, FileNotFoundError) as error:
+    except (ConfigError, LedgerError, FileExistsError, FileNotFoundError) as error:
         print(f"tieout: {error}", file=sys.stderr)
         return 1
     return 0

@@ -111,13 +111,22 @@ def _aggregate(
     aggregates = [F.count("*").alias("_rows")]
     for source, reducer, output in reductions:
         if reducer in ORDERED_AGGREGATES:
-            reduced = ORDERED_AGGREGATES[reducer](column(source), F.struct(*map(column, order_by)))
+            reduced = ORDERED_AGGREGATES[reducer](column(source), _position(rows, order_by))
         else:
             reduced = AGGREGATES[reducer](column(source))
         aggregates.append(reduced.alias(output))
     return rows.groupBy(*map(column, keys)).agg(*aggregates)
 
 
+def _position(rows: DataFrame, order_by: Sequence[str]) -> Column:
+    """One value that orders the rows. A file id and row number are packed into one number, since
+    with a struct Spark has to sort the rows instead of aggregating them in a hash table."""
+    order = [column(name) for name in order_by]
+    if [kind for _, kind in rows.select(*order).dtypes] == ["bigint", "int"]:
+        return order[0].cast("decimal(19,0)") * 2**32 + order[1]
+    return F.struct(*order)
+
+
 def _sum_with_text(
     rows: DataFrame,
     keys: Sequence[str],

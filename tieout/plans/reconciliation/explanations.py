@@ -20,7 +20,7 @@ from tieout.operators.reconcile import sole_entries, with_differences
 from tieout.operators.summarize import BY_PRACTITIONER, period_totals
 from tieout.plans.reconciliation.reports import read_entries
 from tieout.sources.lines import read_lines
-from tieout.storage import materialize
+from tieout.storage import materialize, spread
 
 _TOTAL = ["practitioner", "period"]
 
@@ -127,7 +127,8 @@ def _fitting_triples(candidates: DataFrame) -> DataFrame:
         return F.array(*((F.col(name) * UNITS).try_cast("bigint") for name in names))
 
     gathered = (
-        candidates.groupBy(*_TOTAL, *prefixed("diff"))
+        spread(candidates, *_TOTAL)
+        .groupBy(*_TOTAL, *prefixed("diff"))
         .agg(F.sort_array(F.collect_list(F.struct("line", units(MEASURES).alias("units")))).alias("all"))
         .where(F.size("all") >= 3)
     )

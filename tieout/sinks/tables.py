@@ -15,7 +15,7 @@ from tieout.config import SHEET_ROWS
 from tieout.functions.text import column
 from tieout.sinks.workbooks import write_workbooks
 from tieout.sources.workbooks import read_workbooks
-from tieout.storage import literal_path, new_folder
+from tieout.storage import literal_path, new_folder, overwriting
 
 # RFC 4180 quoting, with white space preserved.
 _CSV_OPTIONS = {
@@ -65,8 +65,7 @@ def write_table(
     if is_workbook(path):
         write_workbooks(rows, path, order_by, rows_per_workbook, omit)
     else:
-        writer = written.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.save(path, partitionBy=partition_by, **_format_options(path))
+        overwriting(written, path).save(path, partitionBy=partition_by, **_format_options(path))
     return read_output(rows.sparkSession, path, written.schema)
 
 

@@ -13,24 +13,17 @@ from pyspark.sql import functions as F
 from tieout.config import SHEET_ROWS
 from tieout.functions.text import column
 from tieout.operators.ordering import in_order
-from tieout.storage import Folder, concurrently
+from tieout.storage import Folder, concurrently, overwriting
 from tieout.xlsx import write_sheet
 
 _LINE_END = "\n"
-_ROWS_AT_ONCE = 4096
 
 
 def _build_workbook(rows: pa.Table) -> pa.Table:
     cells = pa.Table.from_struct_array(rows.sort_by("_position")["cells"])
-
-    def sheet_rows():
-        yield cells.column_names
-        for batch in cells.to_batches(_ROWS_AT_ONCE):
-            yield from zip(*(values.to_pylist() for values in batch.columns))
-
     # The text writer ends each value with a line end. Declared as the archive's comment and left
     # off here, that byte completes the file instead of trailing it.
-    content = write_sheet(sheet_rows(), cells.num_columns, _LINE_END.encode())[: -len(_LINE_END)]
+    content = write_sheet(cells, _LINE_END.encode())[: -len(_LINE_END)]
     return pa.table({"workbook": rows["_workbook"][:1], "content": [content]})
 
 
@@ -58,16 +51,13 @@ def write_workbooks(
     ties = {"_content": F.xxhash64(*shown), "_partition": F.spark_partition_id()}
     numbered = in_order(rows.withColumns(ties), [], [*order_by, *ties], {"_position": F.lit(1)})
     workbook = F.expr(f"(_position - 1) div {rows_per_workbook} + 1").alias("_workbook")
-    (
+    workbooks = (
         numbered.select(F.struct(*shown).alias("cells"), "_position", workbook)
         .groupBy("_workbook")
         .applyInArrow(_build_workbook, "workbook bigint, content binary")
         .select("workbook", F.col("content").cast("string"))
-        .write.mode("overwrite")
-        .options(partitionOverwriteMode="static", compression="none", lineSep=_LINE_END)
-        .partitionBy("workbook")
-        .text(path)
     )
+    overwriting(workbooks, path).partitionBy("workbook").text(path, "none", _LINE_END)
 
     folder = Folder(rows.sparkSession, path)
     name = posixpath.basename(path.rstrip("/")).removesuffix(".xlsx")

@@ -12,7 +12,7 @@ from typing import TypeVar
 from urllib.parse import quote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 T = TypeVar("T")
@@ -99,8 +99,8 @@ class Folder:
     def _child(self, name: str):
         return self._path_class(f"{self._path.toString()}/{name}")
 
-    def exists(self) -> bool:
-        return self._files.exists(self._path)
+    def exists(self, name: str = "") -> bool:
+        return self._files.exists(self._child(name))
 
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
@@ -115,10 +115,8 @@ class Folder:
 
     def names(self, subfolder: str = "") -> list[str]:
         """The names in the folder or in one of its subfolders; none if that does not exist."""
-        path = self._child(subfolder)
-        if not self._files.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(path))
+        entries = self._files.listStatus(self._child(subfolder)) if self.exists(subfolder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def touch(self, name: str) -> None:
         """Create an empty file that must not exist yet."""
@@ -133,6 +131,22 @@ class Folder:
         self._files.delete(self._child(name), True)
 
 
+def overwriting(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``, finished or not, and nothing else.
+
+    Spark would empty any folder that it is told to overwrite. A path that holds what no Spark job
+    wrote, as a mistyped destination may, raises ``FileExistsError`` instead.
+    """
+    folder = Folder(rows.sparkSession, path)
+    if folder.is_file() or not (folder.exists("_SUCCESS") or all(map(_is_sparks, folder.names()))):
+        raise FileExistsError(f"{path} is not the output of an earlier run and is left alone")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
+def _is_sparks(name: str) -> bool:
+    return re.match(r"_temporary$|\.spark-staging-|\.?part-\d|\w+=", name) is not None
+
+
 class Passes:
     """Stores the state of an iterative job after each pass, keeping only the last two states."""
 

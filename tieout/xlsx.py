@@ -8,12 +8,14 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
-from decimal import Decimal
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 # What reading raises when the bytes are not a whole workbook.
 DAMAGE = (
     zipfile.BadZipFile,
@@ -32,6 +34,8 @@ _FORMAT_DECORATION = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED = re.compile(r"_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
 _NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9a-fA-F]{4})")
 _MAX_COLUMNS = 16_384
+_CHUNK_BYTES = 8192
+_ROWS_AT_ONCE = 4096
 
 
 def read_first_sheet(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
@@ -50,31 +54,30 @@ def read_first_sheet(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
     strings = [_text(si, ns) for si in _elements(archive, parts.get("sharedStrings"), f"{ns}si")]
     date_styles = _date_styles(archive.read(parts["styles"]), ns) if "styles" in parts else ()
 
-    row_no, value_tag, places = 0, f"{ns}v", {}
-    for row in _elements(archive, parts[sheet_ids[0]], f"{ns}row"):
+    row_no, cell_tag, value_tag, places = 0, f"{ns}c", f"{ns}v", {}
+    for row in _elements(archive, parts[sheet_ids[0]], f"{ns}sheetData/{ns}row"):
         row_no = int(row.get("r") or row_no + 1)
         cells: list[str | None] = []
-        for cell in row.findall(f"{ns}c"):
+        for cell in row.findall(cell_tag):
             kind, value = cell.get("t", "n"), cell.findtext(value_tag) or None
             if kind == "inlineStr":
-                value = "".join(_text(inline, ns) for inline in cell)
+                inline = cell.find(f"{ns}is")
+                value = None if inline is None else _text(inline, ns)
             elif value is None or kind == "e":
                 value = None
+            elif kind == "n":
+                value = _date_text(value, is_1904) if cell.get("s", "0") in date_styles else value
             elif kind == "s":
                 value = strings[int(value)]
             elif kind == "b":
                 value = "TRUE" if value in ("1", "true") else "FALSE"
             elif kind == "d":
                 value = value[:19].replace("T", " ").removesuffix(" 00:00:00")
-            elif kind == "n" and cell.get("s", "0") in date_styles:
-                value = _date_text(value, is_1904)
-            if letters := cell.get("r", "").rstrip("0123456789"):
-                if letters not in places:
-                    places[letters] = _column_index(letters)
-                cells += [None] * (places[letters] + 1 - len(cells))
-                cells[places[letters]] = value
-            else:
-                cells.append(value)
+            letters = cell.get("r", "").rstrip("0123456789")
+            if letters and places.get(letters) != len(cells):
+                places[letters] = _column_index(letters, at_least=len(cells))
+                cells += [None] * (places[letters] - len(cells))
+            cells.append(value)
         yield row_no, cells
 
 
@@ -89,18 +92,31 @@ def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return parts
 
 
-def _elements(archive: zipfile.ZipFile, part: str | None, tag: str) -> Iterator:
-    """Stream one kind of element out of a part, so that its whole tree is never in memory."""
-    if part is not None:
-        for _, element in ElementTree.iterparse(archive.open(part)):
-            if element.tag == tag:
-                yield element
-                element.clear()
+def _elements(archive: zipfile.ZipFile, part: str | None, path: str) -> Iterator:
+    """Stream the elements at a path out of a part, so that its whole tree is never in memory.
+
+    ``iterparse`` would do the same, at the cost of a Python call for every element inside them.
+    """
+    if part is None:
+        return
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+    with archive.open(part) as xml:
+        while chunk := xml.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            if len(chunk) == _CHUNK_BYTES and (complete := document.findall(f"*/{path}")[:-1]):
+                yield from complete
+                parent = document.find(f"*/{path}/..")
+                del parent[: list(parent).index(complete[-1]) + 1]
+    parser.close()
+    yield from document.findall(f"*/{path}")
 
 
 def _text(item: ElementTree.Element, ns: str) -> str:
     """A string, plain or in runs, without its phonetic guides."""
-    text = "".join(piece.findtext(f"{ns}t", "") for piece in (item, *item.findall(f"{ns}r")))
+    text = item.findtext(ns + "t", "")
+    for run in item.findall(ns + "r"):
+        text += run.findtext(ns + "t", "")
     return _ESCAPED.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
 
@@ -125,12 +141,12 @@ def _date_text(serial: str, is_1904: bool) -> str:
     return moment.isoformat(" ").removesuffix(" 00:00:00")
 
 
-def _column_index(letters: str) -> int:
+def _column_index(letters: str, at_least: int) -> int:
     number = 0
     for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
-    if not 0 < number <= _MAX_COLUMNS:
-        raise ValueError(f"there is no column {letters!r}")
+    if not at_least < number <= _MAX_COLUMNS:
+        raise ValueError(f"column {letters!r} is out of order or does not exist")
     return number - 1
 
 
@@ -172,36 +188,56 @@ _FIXED_PARTS = {
 }
 
 
-def write_sheet(rows: Iterable[Sequence[object]], width: int, comment: bytes = b"") -> bytes:
-    """A workbook with the rows as its only sheet. The same rows always give the same bytes.
+def write_sheet(table: pa.Table, comment: bytes = b"") -> bytes:
+    """A workbook with the table, below its header, as the only sheet. Equal tables give equal bytes.
 
-    Numbers become numeric cells, None an empty cell, and all else, infinity too, text.
+    Numbers become numeric cells, nulls empty cells, and all else, infinity too, text.
     ``comment`` becomes the archive's comment, which is the end of the file.
     """
-    letters = [_column_letters(index) for index in range(width)]
+    header = [pa.array([name]) for name in table.column_names]
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as archive:
         archive.comment = comment
         for name, xml in _FIXED_PARTS.items():
             with archive.open(name, "w") as part:
                 part.write((_DECLARATION + xml).encode())
-        with archive.open("xl/worksheets/sheet1.xml", "w") as sheet:
+        is_huge = table.nbytes + 90 * table.num_rows * table.num_columns > zipfile.ZIP64_LIMIT
+        with archive.open("xl/worksheets/sheet1.xml", "w", force_zip64=is_huge) as sheet:
             sheet.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-            for row_no, row in enumerate(rows, 1):
-                cells = "".join(_cell_xml(f"{at}{row_no}", value) for at, value in zip(letters, row))
-                sheet.write(f'<row r="{row_no}">{cells}</row>'.encode())
+            sheet.write(_rows_xml(header, 1))
+            for start in range(0, table.num_rows, _ROWS_AT_ONCE):
+                sheet.write(_rows_xml(table.slice(start, _ROWS_AT_ONCE).columns, start + 2))
             sheet.write(b"</sheetData></worksheet>")
     return content.getvalue()
 
 
-def _cell_xml(place: str, value: object) -> str:
-    if value is None:
-        return ""
-    if isinstance(value, bool):
-        return f'<c r="{place}" t="b"><v>{value:d}</v></c>'
-    if isinstance(value, Decimal):
-        return f'<c r="{place}"><v>{value:f}</v></c>'
-    if isinstance(value, (int, float)) and math.isfinite(value):
-        return f'<c r="{place}"><v>{value!r}</v></c>'
-    text = _NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", escape(str(value)))
-    return f'<c r="{place}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+def _joined(*pieces: str | pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(*pieces, "")
+
+
+def _rows_xml(columns: Sequence[pa.Array], first_row_no: int) -> bytes:
+    numbers = pa.array(range(first_row_no, first_row_no + len(columns[0]))).cast(pa.string())
+    cells = (
+        _joined(f'<c r="{_column_letters(at)}', numbers, '"', _cell_ends(values)).fill_null("")
+        for at, values in enumerate(columns)
+    )
+    return "".join(_joined('<row r="', numbers, '">', *cells, "</row>").to_pylist()).encode()
+
+
+def _cell_ends(values: pa.Array) -> pa.Array:
+    """The XML of each cell from after its place on; null for a null."""
+    kind, text = values.type, values.cast(pa.string())
+    if pa.types.is_boolean(kind):
+        return pc.if_else(values, ' t="b"><v>1</v></c>', ' t="b"><v>0</v></c>')
+    if pa.types.is_integer(kind) or pa.types.is_decimal(kind):
+        return _joined("><v>", text, "</v></c>")
+    if pc.any(pc.match_substring_regex(text, r"[&<>\x00-\x1f\x{fffe}\x{ffff}]|_x")).as_py():
+        text = pa.array([one and _escaped(one) for one in text.to_pylist()], pa.string())
+    inline = _joined(' t="inlineStr"><is><t xml:space="preserve">', text, "</t></is></c>")
+    if pa.types.is_floating(kind):
+        return pc.if_else(pc.is_finite(values), _joined("><v>", text, "</v></c>"), inline)
+    return inline
+
+
+def _escaped(text: str) -> str:
+    return _NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", escape(text))
