@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import frame
-from tieout.functions.amounts import parse_amount
+from tieout.functions.amounts import parse_accounting_amount, parse_amount
 from tieout.functions.dates import clean_month_text, format_period, parse_date, spark_date_format
 from tieout.functions.keys import concat_key, split_key
 from tieout.functions.text import folded, is_filled, normalize_header
@@ -81,6 +81,13 @@ def test_other_text_is_no_amount(spark):
     assert read(spark, parse_amount, cells) == dict.fromkeys(cells)
 
 
+def test_accounting_notation_is_read_only_where_its_meaning_is_certain(spark):
+    expected = dict.fromkeys(["$1,200.00", " 1,200 ", "$1200"], 1200)
+    expected |= dict.fromkeys(["(45.00)", "($45)", "45.00-", "45 CR", "$-45", "-$45"], -45)
+    expected |= dict.fromkeys(["12,50", "-45 CR", "(45", "1,20,000", "$", "NaN", None])
+    assert read(spark, parse_accounting_amount, expected) == expected
+
+
 def test_a_cell_of_any_white_space_is_blank(spark):
     expected = {None: False, "": False, " \t\xa0\N{IDEOGRAPHIC SPACE}": False, " x": True, "0": True}
     assert read(spark, is_filled, expected) == expected

@@ -25,7 +25,8 @@ def test_a_batch_replaces_all_rows_of_its_keys(spark, tmp_path, compact_after):
         ([("b", 8)], [("a", 5), ("b", 8), ("c", 7), ("c", 7)]),
     ]
     for number, (rows, expected) in enumerate(steps):
-        table, batch = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_after), frame(spark, schema, rows)
+        table = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_after)
+        batch = frame(spark, schema, rows)
         table.replace(f"step-{number}", batch, removed=batch.value.isNull())
         table.replace("step-0", frame(spark, schema, [("a", 99)]))
         assert_rows(table.read(), [*expected, (None, 4)])
@@ -54,8 +55,9 @@ def test_an_older_change_neither_overwrites_nor_revives_a_key(spark, tmp_path):
         full = [(n, key, amount is None, amount, None, None, day, day) for n, key, amount, day in rows]
         return frame(spark, SCHEMAS["ledger_changes"], full)
 
-    newer = changes((5, "kept", 50, "2025-02-01"), (6, "deleted", None, "2025-02-01"))
-    older = changes((4, "kept", 40, "2025-02-01"), (9, "deleted", 90, "2025-01-01"), (7, "new", 70, "2025-01-01"))
+    early, late = "2025-01-01", "2025-02-01"
+    newer = changes((5, "kept", 50, late), (6, "deleted", None, late))
+    older = changes((4, "kept", 40, late), (9, "deleted", 90, early), (7, "new", 70, early))
     opening = frame(spark, SCHEMAS["ledger_entries"], [("kept", 1), ("kept", 2), ("deleted", 3), (None, 4)])
     for delivery in (newer, older, newer.union(older)):
         ledger = StoredLedger(spark, str(tmp_path))

@@ -10,8 +10,9 @@ import pytest
 from tests.support import assert_rows, file_table, frame, workbook, write_tree
 from tieout import JobConfig, LedgerConfig
 from tieout.__main__ import main
-from tieout.plans.job import run_job
-from tieout.profiles import FILE_SYSTEMS
+from tieout.plans.job import run_job, run_job_on_tables
+from tieout.profiles import FILE_SYSTEMS, SUM_MEASURES
+from tieout.sources.delimited import read_uniform_exports
 from tieout.sources.tables import SCHEMAS
 from tieout.sources.workbooks import LedgerError
 from tieout.xlsx import read_first_sheet
@@ -48,8 +49,8 @@ def test_the_example_config_runs_from_the_command_line(spark, tmp_path, capsys):
     report = sheet(out / "report.xlsx" / "report-00001.xlsx")
     assert [(r["concat_key"], r["charges"], r["pct_charges"], r["match_status"]) for r in report] == [
         ("007_2025-01", "0.0000", "inf", "Mismatch"),
-        ("Dr A+B_2025-01", "150.0000", "0.0", "Match"),
-        ("NA_2025-02", "10.0000", "0.0", "Match"),
+        ("Dr A+B_2025-01", "150.0000", "0", "Match"),
+        ("NA_2025-02", "10.0000", "0", "Match"),
     ]
     assert report[1]["db_practice_name"] == "AcmeZ" and "source_system" not in report[1]
     summary = sheet(out / "summary.xlsx" / "summary-00001.xlsx")
@@ -60,6 +61,8 @@ def test_the_example_config_runs_from_the_command_line(spark, tmp_path, capsys):
         return spark.read.parquet(str(out / "audit" / name)).select("file_path", *columns)
 
     assert_rows(audit("rejected_files", "reason"), [("b/Dr A+B/cut.xlsx", "damaged_workbook")])
+    assert_rows(audit("dropped_lines", "row_no", "reason"), [("b/Dr A+B/1.xlsx", 3, "footer")])
+    assert_rows(audit("failed_amounts", "cell_text"), [("b/007/1.tsv", "$1,200")])
     missing = [("b/Dr A+B/2.csv", "adjustments"), ("b/007/1.tsv", "adjustments"), ("b/007/1.tsv", "name")]
     assert_rows(audit("missing_columns", "role"), missing)
     assert ("b/Dr A+B/2.csv", " CHARGES ", "charges") in audit("headers", "raw_header", "role").collect()
@@ -95,6 +98,29 @@ def test_systems_that_cannot_be_reconciled_do_not_stop_the_rest_and_a_rerun_doub
         assert sorted(path.name for path in (tmp_path / "staging").iterdir()) == ["b", "x", "y"]
 
 
+def test_a_measure_that_no_export_has_can_be_compared_as_zero(spark, tmp_path):
+    files = file_table(spark, {"b/P/1.xlsx": workbook(B[:3], ["2025-01-05", 1, 2])})
+    ledger = frame(spark, SCHEMAS["ledger_entries"], [("P_2025-01", 1, 2, 0)])
+    report = run_job(spark, job(tmp_path, require_measures=False), files, ledger).report
+    assert_rows(report.select("adjustments", "match_status"), [(0, "Match")])
+
+
+def test_large_delimited_exports_are_read_natively_if_their_headers_agree(spark, tmp_path):
+    header = b"Transaction Date,CHARGES,Payments\n"
+    files = {"b/A+B 1%/1.csv": header + b'1/5/2025,"1.5",NA\n', "b/A+B 1%/2.csv": header + b"2025_01,2,3"}
+    files |= dict.fromkeys(["b/A+B 1%/~$1.csv", "b/3.csv"], header + b"2025-01,9,9")
+    system = replace(FILE_SYSTEMS["b"], aggregate_functions=SUM_MEASURES)
+
+    def summary(tree: dict):
+        table = read_uniform_exports(spark, write_tree(tmp_path / "in", tree), "b")
+        config = JobConfig([system], output_directory=str(tmp_path / "out"))
+        return run_job_on_tables(spark, config, {"b": table}).summaries["b"]
+
+    assert_rows(summary(files), [("A+B 1%", "2025-01", 3.5, 3, 0)])
+    with pytest.raises(Exception, match="header does not conform"):
+        summary({"b/Z/1.csv": b"Transaction Date,Payments,CHARGES\n2025-01,1,2"})
+
+
 def test_nothing_but_audits_is_written_without_a_readable_export(spark, tmp_path):
     ledger = frame(spark, SCHEMAS["ledger_entries"], [])
     run = run_job(spark, job(tmp_path, combined_summary_path="all"), file_table(spark, {}), ledger)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from datetime import date
 from decimal import Decimal
 from itertools import combinations
@@ -88,7 +89,9 @@ def test_explaining_sets_are_exact_and_as_small_as_any(spark_at_scale):
     found = explaining_sets(lines_of_a(spark_at_scale, rows), ledger).collect()
 
     assert len({(row.file_id, row.row_no) for row in found}) == len(found)
-    sets = {row.file_id: [lines[r.file_id][r.row_no] for r in found if r.file_id == row.file_id] for row in found}
+    sets = defaultdict(list)
+    for row in found:
+        sets[row.file_id].append(lines[row.file_id][row.row_no])
     assert {number: (sums(own), len(own)) for number, own in sets.items()} == wanted
     assert all(row.set_size == len(sets[row.file_id]) for row in found)
     assert {size for _, size in wanted.values()} == {1, 2, 3}
@@ -102,7 +105,8 @@ def test_causes_are_mostly_right_and_ignore_the_notes_they_predict(spark, tmp_pa
     assert all(0 < row.confidence <= 1 for row in rows)
     assert_rows(spark.read.parquet(str(tmp_path / "accuracy")).agg(F.sum("right")), [(right,)])
 
-    hidden = F.when(F.col("noted_at") >= "2025-09-01", F.concat("cause", F.lit("?"))).otherwise(F.col("cause"))
+    is_asked = (F.col("noted_at") >= "2025-09-01") & F.isnotnull("cause")
+    hidden = F.when(is_asked, "hidden").otherwise(F.col("cause"))
     notes = read_table(spark, folder, "review_notes").withColumn("cause", hidden).drop("comment_text")
     lines, ledger = read_lines(spark, folder).repartition(5), read_table(spark, folder, "ledger_entries")
     again = predict_causes(lines, ledger, notes.repartition(3), "2025-09-01", str(tmp_path))
@@ -130,7 +134,8 @@ def test_a_renamed_header_keeps_its_suggestion_and_is_proposed_as_a_mapping(spar
     files = [export(f"old {n}", "2025-01-01", "Transaction Date", n) for n in range(1, 20)]
     files += [export("new", "2025-06-01", "Transaction Date", 7), export("odd", "2025-06-01", "When", 7)]
     found = suggest_column_roles(spark, write_tables(tmp_path, export_files=files), str(tmp_path / "out"))
-    assert_rows(found.groupBy("column_no", "suggested_role", "confidence").count().select("count"), [(2,)] * 4)
+    alike = found.groupBy("column_no", "suggested_role", "confidence").count()
+    assert_rows(alike.select("count"), [(2,)] * 4)
     proposed = spark.read.parquet(str(tmp_path / "out" / "proposed_mappings"))
     assert_rows(proposed.select("source_system", "header", "suggested_role"), [("b", "When", "date")])
 
@@ -145,7 +150,8 @@ def test_forecasts_beat_repeating_the_last_month(spark):
 def test_forecasts_are_finite_and_blind_to_later_months(spark):
     schema = "practitioner string, period_start date, charges decimal(28,4)"
     past = [("zero", date(2025, 9, 1), 0), ("gone", date(2025, 8, 1), 5), ("credit", date(2025, 9, 1), -40)]
-    past += [("steady", date(2025, month, 1), 100) for month in range(1, 10)] + [("steady", date(1900, 1, 1), 1)]
+    past += [("steady", date(2025, month, 1), 100) for month in range(1, 10)]
+    past += [("steady", date(1900, 1, 1), 1)]
     for later in ([], [("steady", date(2025, 10, 1), 9_000)]):
         found = forecast_charges(frame(spark, schema, past + later), "2025-09", horizon=1)
         actual = 9_000 if later else None

@@ -16,7 +16,7 @@ from tieout.sinks.workbooks import write_workbooks
 from tieout.sources.export_tree import select_exports
 from tieout.sources.folders import read_files, read_tree
 from tieout.sources.sheets import file_records, read_sheets, sheet_cells
-from tieout.sources.workbooks import LedgerError, read_ledger, read_workbooks
+from tieout.sources.workbooks import LedgerError, ledger_files, read_ledger, read_workbooks
 
 LEDGER_HEADER = ["Matchkey", "Ledger_Charges", "Ledger_Payments", "Ledger_Adjustments"]
 HEADER_ROW = '<row r="1"><c r="A1" t="inlineStr"><is><t>when</t></is></c></row>'
@@ -146,11 +146,11 @@ def test_a_file_that_is_gone_when_its_turn_comes_is_rejected(spark, tmp_path):
     assert_rows(rejected.select("reason"), [("not_accessible",)])
 
 
-def test_ledger_headers_must_match_exactly(spark):
+def test_ledger_headers_must_match_exactly(spark, tmp_path):
     header = ["matchkey ", *reversed(LEDGER_HEADER)]
     files = {"l.xlsx": workbook(header, ["x", 3, "text", 1.5, " K "], ["x"]), "~$l.xlsx": b"lock"}
     expected = [("l.xlsx", 2, " K ", Decimal("1.5"), None, 3, None), ("l.xlsx", 3, *[None] * 5)]
-    assert_rows(read_ledger(file_table(spark, files)), expected)
+    assert_rows(read_ledger(ledger_files(spark, write_tree(tmp_path, files))), expected)
 
 
 @pytest.mark.parametrize("content", [b"not a workbook", workbook(["matchkey", *LEDGER_HEADER[1:]])])

@@ -49,7 +49,8 @@ def test_sliced_windows_give_the_values_of_whole_ones(spark_at_scale, group):
         F.lag(value).over(window),
         F.lead(value).over(window),
     )
-    sliced = in_order(rows, group, ["id"], {"n": F.lit(1), "s": value}, {"t": value}, {"p": value}, {"f": value})
+    sums = {"number": F.lit(1), "sum": value}
+    sliced = in_order(rows, group, ["id"], sums, {"all": value}, {"before": value}, {"after": value})
     assert_rows(sliced, whole.collect())
 
 
@@ -74,7 +75,8 @@ def test_components_of_chains_stars_and_loops(spark):
 def test_pairs_come_once_when_groups_are_cut_into_blocks(spark_at_scale, monkeypatch):
     monkeypatch.setattr(pairs, "BLOCK_FILES", 4)
     groups = {"big": range(20), "small": range(18, 21), "alone": [30]}
-    holdings = frame(spark_at_scale, "key string, file_id bigint", [(k, f) for k in groups for f in groups[k]])
+    held = [(key, file) for key, files in groups.items() for file in files]
+    holdings = frame(spark_at_scale, "key string, file_id bigint", held)
     expected = [(key, *pair) for key, files in groups.items() for pair in combinations(files, 2)]
     assert_rows(pairs.sharing_pairs(holdings, ["key"]), expected)
 

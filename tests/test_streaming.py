@@ -72,15 +72,15 @@ def test_a_key_follows_both_feeds_and_leaves_when_it_has_neither(inbox):
     def start():
         return start_correction_check(inbox.lines(), inbox.stream("ledger_changes"), inbox.folder)
 
-    def change(number: int, key: str, is_delete: bool, day: str):
-        return number, key, is_delete, 20, 0, 0, day, day
+    def change(number: int, key: str, is_delete: bool, month: int):
+        return number, key, is_delete, 20, 0, 0, datetime(2025, month, 1), datetime(2025, 5, 1)
 
     inbox.deliver("export_a", line())
-    inbox.deliver("ledger_changes", change(1, "P_2025-01", False, "2025-03-01"), change(2, "X", False, "2025-03-01"))
+    inbox.deliver("ledger_changes", change(1, "P_2025-01", False, 3), change(2, "X", False, 3))
     found = start().finish().select("concat_key", "match_status")
     assert_rows(found, [("P_2025-01", "Mismatch"), ("X", "Ledger_only")])
     inbox.deliver("export_a", line(2))
-    inbox.deliver("ledger_changes", change(3, "P_2025-01", True, "2025-02-01"), change(4, "X", True, "2025-04-01"))
+    inbox.deliver("ledger_changes", change(3, "P_2025-01", True, 2), change(4, "X", True, 4))
     assert_rows(resumed(start).select("concat_key", "change_id", "match_status"), [("P_2025-01", 1, "Match")])
 
 
@@ -122,7 +122,7 @@ def test_a_late_file_restates_its_month_and_a_bad_one_is_quarantined(inbox):
         return start_file_summary(inbox.stream("export_files"), inbox.folder)
 
     content = b"Transaction Date,Charges\n2020-01-05,10\n2020-01-06,1"
-    inbox.deliver("export_files", ("b/P/1.csv", "2025-01-01", content), ("b/P/~$1.csv", "2025-01-01", content))
+    inbox.deliver("export_files", *((path, "2025-01-01", content) for path in ("b/P/1.csv", "b/P/~$1.csv")))
     start().finish()
     inbox.deliver("export_files", ("b/P/2.csv", "2024-01-01", content), ("b/P/3.csv", "2025-01-01", b""))
     assert_rows(resumed(start), [("b", "P", "2020-01", 22, 0, 0, 4, 2)])

@@ -108,7 +108,11 @@ def test_headers_that_are_equal_once_normalized_are_refused(table):
 
 @pytest.mark.parametrize(
     ("label", "expected"),
-    [("%B", {"January": 2, "March": 1}), ("%Y", {"2024": 1, "2025": 2}), ("%d/%Y", {"05/2024": 1, "05/2025": 2})],
+    [
+        ("%B", {"January": 2, "March": 1}),
+        ("%Y", {"2024": 1, "2025": 2}),
+        ("%d/%Y", {"05/2024": 1, "05/2025": 2}),
+    ],
 )
 def test_the_label_sets_the_grain(spark, label, expected):
     days = [(date(2024, 1, 5),), (date(2025, 1, 5),), (date(2025, 3, 5),), (None,)]

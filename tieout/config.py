@@ -280,11 +280,14 @@ class JobConfig:
         percentage_threshold: The inclusive tolerance, in percent of the total.
         strict: Fail missing entries, null ledger amounts and large differences on negative totals.
         measures: The amounts to compare.
+        require_measures: Leave out of the report a system whose exports all lack a measure's
+            header. Otherwise that measure is compared as 0.
         ledger: The workbooks to compare with.
         combined_summary_path: Where to write all summaries as one table, if anywhere.
         combined_output_path: Where the report goes.
         report_headers: Report column to the name it is written under, where the two differ.
         audit_folder: Where rejected files, headers and the run's status go.
+        audit_lines: Also write there the undated lines and the cells that hold no amount.
         rows_per_workbook: How many rows fill one workbook of an ``.xlsx`` destination.
     """
 
@@ -295,11 +298,13 @@ class JobConfig:
     percentage_threshold: float | None = None
     strict: bool = False
     measures: Sequence[str] = MEASURES
+    require_measures: bool = True
     ledger: LedgerConfig = field(default_factory=LedgerConfig)
     combined_summary_path: str | None = None
     combined_output_path: str | None = None
     report_headers: Mapping[str, str] = field(default_factory=dict)
     audit_folder: str | None = None
+    audit_lines: bool = False
     rows_per_workbook: int = SHEET_ROWS
 
     def __post_init__(self) -> None:

@@ -48,6 +48,17 @@ def parse_amount(cell: Column, amount_type: str = AMOUNT) -> Column:
     )
 
 
+def parse_accounting_amount(cell: Column) -> Column:
+    """The amount in ``$1,200.00``, or the negative one in ``(45.00)``, ``45.00-`` or ``45.00 CR``.
+
+    Null for anything else, such as ``12,50`` or ``-45.00 CR``, where the meaning is not certain.
+    """
+    text, number = trimmed(cell), r"(?:\d{1,3}(?:,\d{3})+|\d+)(?:\.\d+)?"
+    size = F.regexp_replace(text, r"[^\d.]", "").try_cast(AMOUNT)
+    negative = rf"^(?:(?:-\$?|\$-){number}|\(\$?{number}\)|\$?{number}(?:-| ?CR))\z"
+    return F.when(text.rlike(rf"^\$?{number}\z"), size).when(text.rlike(negative), -size)
+
+
 def amount_failed(measure: str) -> Column:
     """Whether a line's cell for the measure holds something that is no amount."""
     return F.isnull(measure) & is_filled(F.col(f"{measure}_cell"))

@@ -69,5 +69,5 @@ def within_two_edits(names: DataFrame, other_names: DataFrame) -> DataFrame:
     other_keys = _lookup_keys(theirs).toDF("other_id", "key").hint("merge")
     met = _lookup_keys(ours).join(other_keys, "key").drop("key").distinct()
     named = met.join(ours, "id").join(theirs.toDF("other_name", "other_id"), "other_id")
-    measured = named.select("name", "other_name").withColumn("distance", F.levenshtein("name", "other_name", _MAX_EDITS))
-    return measured.where(F.col("distance") >= 0)
+    distance = F.levenshtein("name", "other_name", _MAX_EDITS).alias("distance")
+    return named.select("name", "other_name", distance).where(F.col("distance") >= 0)

@@ -59,15 +59,23 @@ class LineStore:
         """
         run_no = run_no or len(self._log.batches) + 1
         exports = select_exports(files, [system.name for system in self._systems])
-        listed = exports.select("file_path", "modified_at")
-        new = materialize(listed.join(self.handled_files(), "file_path", "left_anti"), "new-files")
-        count, oldest = new.agg(F.count("*"), F.min("modified_at").cast("string")).first()
+        handled = self.handled_files().select("file_path", "run_no")
+        listed = exports.select("file_path", "modified_at").join(handled, "file_path", "left")
+        listed, is_new = materialize(listed, "listing"), F.isnull("run_no")
+        oldest_new = F.min(F.when(is_new, F.col("modified_at")))
+        newest_handled = F.max(F.when(~is_new, F.col("modified_at")))
+        count, since, overlap = listed.agg(
+            F.count_if(is_new), oldest_new.cast("string"), newest_handled >= oldest_new
+        ).first()
         if not count:
             return 0
 
-        # The bound reaches the scan, which then skips the bytes of older files.
-        recent = files.where(F.col("modified_at") >= F.lit(oldest).cast("timestamp_ntz"))
-        sheets = store_sheets(read_exports(recent.join(new, "file_path", "left_semi"), self._systems))
+        # The bound reaches the scan, which skips older files. Only if a file came out of order
+        # does the content have to pass through a join.
+        new = files.where(F.col("modified_at") >= F.lit(since).cast("timestamp_ntz"))
+        if overlap:
+            new = new.join(materialize(listed.where(is_new), "new-files"), "file_path", "left_semi")
+        sheets = store_sheets(read_exports(new, self._systems))
         parts = {
             "lines": sheet_lines(sheets, self._systems),
             "handled": file_records(sheets),

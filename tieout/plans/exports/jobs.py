@@ -84,6 +84,7 @@ ADDED_SYSTEM_JOB = JobConfig.from_dict(
         },
         "reconcile": TOLERANCE,
         "percentage_threshold": THRESHOLD,
+        "require_measures": False,
         "combined_output_path": "reports/system_e.parquet",
         "audit_folder": "audit",
     }

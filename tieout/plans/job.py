@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from tieout.config import EXACT, ConfigError, JobConfig, SystemConfig
 from tieout.functions.text import column, normalize_header
 from tieout.operators.file_audits import found_headers, missing_columns, rejections
+from tieout.operators.line_audits import failed_cells, undated_lines
 from tieout.operators.reconcile import exact_report, tolerance_report
 from tieout.operators.standardize import source_rows, standardize, union_by_name
 from tieout.operators.summarize import period_totals, summarize
 from tieout.sinks.tables import is_workbook, write_table
 from tieout.sources.folders import read_tree
 from tieout.sources.sheets import file_records, read_exports, sheet_lines, sheet_rows, store_sheets
-from tieout.sources.workbooks import LedgerError, read_ledger
+from tieout.sources.workbooks import ledger_files, read_ledger
 from tieout.storage import concurrently, new_folder
 
 _log = logging.getLogger(__name__)
@@ -45,7 +46,7 @@ class JobResult:
         totals: The same with ``source_system``, and keys named ``practitioner`` and ``period``.
         combined_summary: None unless it is configured and some system has a summary.
         report: None unless the job reconciles and some system is ready.
-        audits: For a run over files: ``rejected_files``, ``headers``, ``missing_columns``, ``status``.
+        audits: For a run over files, the tables in the audit folder by name.
     """
 
     outcomes: Mapping[str, str]
@@ -72,15 +73,18 @@ class _Intake:
     def period(self) -> str | None:
         return self.system.period_column(self.present)
 
-    def outcome(self, measures: Sequence[str]) -> str:
+    def outcome(self, config: JobConfig) -> str:
         if self.rows is None:
             return NO_DATA
         if self.period is None:
             return NO_PERIOD
-        amounts = self.present.intersection(self.system.amount_columns)
+        amounts = set(self.system.amount_columns)
+        if config.require_measures:
+            amounts &= self.present
         if reductions := self.system.reductions:
             amounts = {output for source, _, output in reductions if source in amounts}
-        return READY if amounts >= set(map(self.system.measure_column, measures)) else NO_MEASURES
+        needed = map(self.system.measure_column, config.measures)
+        return READY if amounts.issuperset(needed) else NO_MEASURES
 
 
 def run_job(
@@ -102,7 +106,7 @@ def run_job(
     """
     if not isinstance(exports, DataFrame):
         config = replace(config, root_directory=exports or config.root_directory)
-        exports = _read_configured_tree(spark, config.root_directory, "root_directory")
+        exports = read_tree(spark, _required(config.root_directory, "root_directory"))
     entries = _ledger_entries(spark, config, ledger)
     sheets = store_sheets(read_exports(exports, config.systems))
     stock = _take_stock(sheets, config.systems)
@@ -123,6 +127,10 @@ def run_job(
         "missing_columns": partial(missing_columns, sheets, config.systems),
         "status": partial(_status, sheets, config, intakes, stock),
     }
+    if config.audit_lines:
+        lines = sheet_lines(sheets, config.systems)
+        audits["dropped_lines"] = partial(undated_lines, lines)
+        audits["failed_amounts"] = partial(failed_cells, lines)
 
     def write_audit(name: str) -> DataFrame:
         return write_table(audits[name](), f"{folder}/{name}")
@@ -156,10 +164,10 @@ def run_job_on_tables(
     return _stage_and_reconcile(spark, config, intakes, entries)
 
 
-def _read_configured_tree(spark: SparkSession, path: str | None, setting: str) -> DataFrame:
+def _required(path: str | None, setting: str) -> str:
     if not path:
         raise ConfigError(f"the config has no {setting} and none was given")
-    return read_tree(spark, path)
+    return path
 
 
 def _ledger_entries(
@@ -169,9 +177,7 @@ def _ledger_entries(
         return None
     if not isinstance(ledger, DataFrame):
         config = replace(config, ledger=replace(config.ledger, path=ledger or config.ledger.path))
-        ledger = _read_configured_tree(spark, config.ledger.path, "ledger path")
-        if ledger.isEmpty():
-            raise LedgerError(f"{config.ledger.path} is empty")
+        ledger = ledger_files(spark, _required(config.ledger.path, "ledger path"))
     if "matchkey" in ledger.columns:
         return ledger
     return read_ledger(ledger, config.ledger, config.measures).drop("file_path", "row_no")
@@ -200,7 +206,7 @@ def _status(
     facts = {
         "source_system": [system.name for system in config.systems],
         **{name: [found[name] for found in stock] for name in counts},
-        "outcome": [intake.outcome(config.measures) for intake in intakes],
+        "outcome": [intake.outcome(config) for intake in intakes],
     }
     months = period_totals(sheet_lines(sheets, config.systems)).groupBy("source_system")
     dated = months.agg(F.sum("lines").alias("dated_lines"), F.count("*").alias("summary_rows"))
@@ -211,7 +217,7 @@ def _status(
 def _stage_and_reconcile(
     spark: SparkSession, config: JobConfig, intakes: Sequence[_Intake], ledger: DataFrame | None
 ) -> JobResult:
-    outcomes = {intake.system.name: intake.outcome(config.measures) for intake in intakes}
+    outcomes = {intake.system.name: intake.outcome(config) for intake in intakes}
     _log.info("outcome by system: %s", outcomes)
     staged = [intake for intake in intakes if intake.rows is not None]
     names = [intake.system.name for intake in staged]

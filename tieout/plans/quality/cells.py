@@ -1,4 +1,4 @@
-"""The cells that could not be read, which the totals would otherwise lose in silence."""
+"""The cells of the loaded lines that could not be read, and the money that is in them."""
 
 from __future__ import annotations
 
@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.catalog import ready_made
-from tieout.functions.amounts import MEASURES, amount_failed, per_measure
-from tieout.functions.comparison import any_of
+from tieout.functions.amounts import parse_accounting_amount, total
 from tieout.functions.dates import NAMED_MONTH, format_period
-from tieout.functions.text import is_filled, is_footer
+from tieout.operators.line_audits import failed_cells, undated_lines
+from tieout.profiles import TEXT_AMOUNT_SYSTEMS
 from tieout.sinks.tables import publish
 from tieout.sources.lines import read_lines
 
-LINE_KEY = ("source_system", "file_id", "row_no")
-
 
 @ready_made
 def date_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,15 +26,6 @@ def date_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def undated_lines(lines: DataFrame) -> DataFrame:
-    """The lines without a date, with their amounts and the reason."""
-    cell = F.col("date_cell")
-    reason = F.when(~is_filled(cell), "blank_date").when(is_footer(cell), "footer")
-    return lines.where(F.isnull("line_date")).select(
-        *LINE_KEY, "practitioner", cell, reason.otherwise("bad_date").alias("reason"), *MEASURES
-    )
-
-
 @ready_made
 def dropped_lines(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Write the lines that fall out of the totals for want of a date, with the money on them."""
@@ -46,11 +35,24 @@ def dropped_lines(spark: SparkSession, data_dir: str, destination: str | None =
 @ready_made
 def failed_amounts(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Write the amount cells that hold text, such as ``$1,200``, and so add nothing to a total."""
-    lines = read_lines(spark, data_dir, ["b", "d"]).where(any_of(map(amount_failed, MEASURES)))
-    cells = lines.select(
-        "*", per_measure(lambda m: {"cell_text": F.col(f"{m}_cell"), "failed": amount_failed(m)})
-    )
-    failed = cells.where("failed").select(
-        *LINE_KEY, "measure", "practitioner", format_period("line_date").alias("period"), "cell_text"
-    )
+    failed = failed_cells(read_lines(spark, data_dir, TEXT_AMOUNT_SYSTEMS))
     return publish(failed, "failed-amounts", destination)
+
+
+@ready_made
+def recoverable_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each total would gain if its failed cells were read as accountants write amounts.
+
+    No total is changed. A difference from the ledger of just this size needs no other explanation.
+    """
+    failed = failed_cells(read_lines(spark, data_dir, TEXT_AMOUNT_SYSTEMS))
+    return (
+        failed.where(F.isnotnull("period"))
+        .withColumn("amount", parse_accounting_amount(F.col("cell_text")))
+        .groupBy("source_system", "practitioner", "period", "measure")
+        .agg(
+            F.count("*").alias("failed_cells"),
+            F.count("amount").alias("recovered_cells"),
+            total("amount").alias("recovered_amount"),
+        )
+    )

@@ -22,8 +22,7 @@ from tieout.functions.text import is_footer
 from tieout.operators.joins import join_skewed
 from tieout.operators.ordering import in_order, stretch_of
 from tieout.operators.summarize import period_totals
-from tieout.plans.quality.cells import LINE_KEY
-from tieout.sources.lines import read_lines
+from tieout.sources.lines import LINE_KEY, read_lines
 from tieout.storage import materialize
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tieout.catalog import ready_made
 from tieout.config import check_threshold
-from tieout.functions.amounts import DIFFERENCE, MEASURES, TOTAL, or_zero, prefixed, total
+from tieout.functions.amounts import DIFFERENCE, MEASURES, TOTAL, or_zero, per_measure, prefixed, total
 from tieout.functions.comparison import all_of, is_close, is_exact, within_tolerance
 from tieout.functions.dates import month_index
-from tieout.functions.keys import concat_key
+from tieout.functions.keys import concat_key, split_key
 from tieout.operators.reconcile import compare
 from tieout.operators.standardize import union_by_name
 from tieout.plans.reconciliation.reports import read_entries, read_totals
@@ -45,6 +45,40 @@ def ledger_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@ready_made
+def ledger_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A statement per month and measure that leads from all that was exported to all that is booked.
+
+    ``exported`` - ``not_booked`` + ``repeated_keys`` + ``differences`` + ``not_exported`` equals
+    ``booked``. The middle two are what the ledger has in excess on keys with several entries and
+    with one. Entries whose key names no month are under the period ``unknown``.
+    """
+    totals = read_totals(spark, data_dir).withColumn("matchkey", concat_key())
+    entries = read_entries(spark, data_dir).withColumn("is_entry", F.lit(True))
+    keys = union_by_name([totals, entries]).groupBy("matchkey").agg(
+        F.max("period").alias("period"),
+        F.count("is_entry").alias("entries"),
+        *(total(name).cast(TOTAL).alias(name) for name in (*MEASURES, *prefixed("ledger"))),
+    )
+    month = F.coalesce("period", split_key(F.col("matchkey"))["period"], F.lit("unknown"))
+    sides = per_measure(lambda m: {"exported": F.col(m), "booked": F.col(f"ledger_{m}")})
+    exported, booked, count = F.col("exported"), F.col("booked"), F.col("entries")
+    has_lines = F.isnotnull("period")
+    items = {
+        "exported": exported,
+        "not_booked": F.when(count == 0, exported),
+        "repeated_keys": F.when(has_lines & (count > 1), booked - exported),
+        "differences": F.when(has_lines & (count == 1), booked - exported),
+        "not_exported": F.when(~has_lines, booked),
+        "booked": booked,
+    }
+    return (
+        keys.select("matchkey", "period", "entries", sides)
+        .groupBy(month.alias("period"), "measure")
+        .agg(*(total(amount).cast(DIFFERENCE).alias(name) for name, amount in items.items()))
+    )
+
+
 @ready_made
 def threshold_sweep(
     spark: SparkSession, data_dir: str, thresholds: Sequence[int] = (0, 1, 5, 10, 25, 50, 100)

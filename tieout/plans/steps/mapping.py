@@ -13,10 +13,9 @@ from tieout.functions import dates
 from tieout.functions.dates import NAMED_MONTH
 from tieout.operators import summarize
 from tieout.operators.standardize import map_columns, standardize, union_by_name
-from tieout.plans.quality.cells import LINE_KEY
 from tieout.plans.totals.summaries import read_source_rows, summarize_table
 from tieout.profiles import LOADED_D_AS_DELIVERED, LOADED_SYSTEMS, MONTHLY_SYSTEMS, SUM_MEASURES
-from tieout.sources.lines import read_lines
+from tieout.sources.lines import LINE_KEY, read_lines
 
 CONFIGURED_SUMS = replace(LOADED_SYSTEMS["a"], aggregate_functions=SUM_MEASURES)
 NAMED_REDUCERS = replace(

@@ -15,6 +15,7 @@ from tieout.functions.dates import ISO_MONTH
 SYSTEMS = ("a", "b", "c", "d", "e")
 DAILY_SYSTEMS = ("a", "b", "e")
 MONTHLY_SYSTEMS = ("c", "d")
+TEXT_AMOUNT_SYSTEMS = ("b", "d")
 
 # The tolerance of the ready-made jobs, in percent.
 THRESHOLD = 25

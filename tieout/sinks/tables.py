@@ -7,6 +7,7 @@ Parquet. As always with Spark, the name is that of a folder of files.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from tieout.config import SHEET_ROWS
 from tieout.functions.text import column
 from tieout.sinks.workbooks import write_workbooks
+from tieout.sources.sheets import DELIMITERS
 from tieout.sources.workbooks import read_workbooks
 from tieout.storage import literal_path, new_folder, overwriting
 
@@ -26,15 +28,18 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_DELIMITERS = {".csv": ",", ".tsv": "\t"}
+
+
+def _suffix(path: str) -> str:
+    return PurePosixPath(path).suffix.removeprefix(".")
 
 
 def is_workbook(path: str) -> bool:
-    return path.rstrip("/").endswith(".xlsx")
+    return _suffix(path) == "xlsx"
 
 
 def _format_options(path: str) -> dict[str, object]:
-    delimiter = _DELIMITERS.get(path.rstrip("/")[-4:])
+    delimiter = DELIMITERS.get(_suffix(path))
     return {**_CSV_OPTIONS, "sep": delimiter} if delimiter else {"format": "parquet"}
 
 

@@ -25,6 +25,11 @@ _log = logging.getLogger(__name__)
 _ENTRY = "file_path string, modified_at timestamp_ntz, is_folder boolean"
 
 
+def decoded_path(uri: Column) -> Column:
+    """Undo the percent-encoding of ``_metadata.file_path``, in which ``+`` is no space."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def read_files(spark: SparkSession, root: str) -> DataFrame:
     """The file table of a folder or of one file, from Spark's ``binaryFile`` source.
 
@@ -35,7 +40,7 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
     encoded = F.regexp_replace("_metadata.file_path", above, "")
     files = spark.read.format("binaryFile").load(literal_path(root), recursiveFileLookup=True)
     return files.select(
-        F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_path"),
+        decoded_path(encoded).alias("file_path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
         F.col("content").alias("file_bytes"),
     )

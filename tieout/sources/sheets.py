@@ -38,10 +38,10 @@ from tieout.xlsx import DAMAGE, read_first_sheet
 
 # What source systems write, exactly so, in a cell that has no value.
 NULL_TOKENS = frozenset({"", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None"})
+DELIMITERS = {"csv": ",", "tsv": "\t"}
 
 _CONTENT = ("file_bytes", "root")
 _ORIGIN = ("source_system", "file_path", "practitioner")
-_DELIMITERS = {"csv": ",", "tsv": "\t"}
 _BLOCK_LINES = 4096
 _SMALL_TASK_BYTES = 32 << 20
 _MAX_ROW_NO = 2**31 - 1
@@ -110,8 +110,8 @@ def _file_rows(path: str, content: bytes) -> Rows:
         raise _Unreadable("empty_file", "the file has no bytes")
     if suffix == "xls":
         raise _Unreadable("legacy_format", "binary .xls is not read; save the file as .xlsx")
-    if suffix in _DELIMITERS:
-        return _delimited_rows(content, _DELIMITERS[suffix])
+    if suffix in DELIMITERS:
+        return _delimited_rows(content, DELIMITERS[suffix])
     return _workbook_rows(content)
 
 

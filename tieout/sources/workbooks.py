@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 from tieout.config import LedgerConfig
 from tieout.functions.amounts import MEASURES, parse_amount, prefixed
 from tieout.functions.text import normalize_header
-from tieout.sources.export_tree import has_export_suffix, is_lock_file, path_segment
-from tieout.sources.folders import read_files
+from tieout.sources.export_tree import is_lock_file, path_segment
+from tieout.sources.folders import read_files, read_tree
 from tieout.sources.sheets import cells_by_header, file_records, read_sheets
 from tieout.storage import materialize
 
@@ -32,18 +32,26 @@ def _problem(required: Sequence[str]) -> Column:
     return F.concat("file_path", F.lit(": "), F.coalesce("error", lacks))
 
 
+def ledger_files(spark: SparkSession, path: str) -> DataFrame:
+    """The file table of the sheets at a path, without lock files and resource forks."""
+    is_sheet = path_segment(0).rlike(r"(?is)^(?!\._).*\.(xlsx|xls|csv|tsv)\z")
+    files = read_tree(spark, path).where(is_sheet & ~is_lock_file())
+    if files.isEmpty():
+        raise LedgerError(f"{path} holds no ledger")
+    return files
+
+
 def read_ledger(
     files: DataFrame, config: LedgerConfig = LedgerConfig(), measures: Sequence[str] = MEASURES
 ) -> DataFrame:
     """The entries of all ledger workbooks in a file table, with ``file_path`` and ``row_no``.
 
-    Headers must match exactly, in any order. Lock files, resource forks and files that are not
-    sheets are passed over. Raises ``LedgerError``, naming the file, before any entry is used.
+    Headers must match exactly, in any order. Raises ``LedgerError``, naming the file, before any
+    entry is used.
     """
     columns = {**config.columns, **config.optional_columns}
-    workbooks = files.where(has_export_suffix() & ~is_lock_file() & ~path_segment(0).startswith("._"))
     wanted = set(map(normalize_header, columns))
-    sheets = materialize(read_sheets(workbooks, wanted, exact_headers=True), "ledger")
+    sheets = materialize(read_sheets(files, wanted, exact_headers=True), "ledger")
     if problem := file_records(sheets).agg(F.min(_problem(config.columns))).first()[0]:
         raise LedgerError(problem)
 

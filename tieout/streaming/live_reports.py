@@ -13,11 +13,11 @@ from tieout.functions.amounts import AMOUNT, DIFFERENCE, MEASURES, TOTAL, ddl, o
 from tieout.functions.comparison import is_exact, match_status, within_tolerance
 from tieout.functions.dates import format_period
 from tieout.functions.keys import concat_key
+from tieout.operators.line_audits import undated_lines
 from tieout.operators.reconcile import compare, with_differences
 from tieout.operators.standardize import union_by_name
 from tieout.operators.summarize import period_totals
 from tieout.plans.ledger.corrections import change_record
-from tieout.plans.quality.cells import undated_lines
 from tieout.plans.reconciliation.reports import read_entries
 from tieout.plans.totals.batches import SUMMARY_KEYS
 from tieout.profiles import SYSTEMS, THRESHOLD

@@ -30,7 +30,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, folder: str) ->
     if len(table.inputFiles()) < BATCHES:
         landing = BatchLog(spark, f"{folder}/landing/{name}")
         if not landing.batches:
-            files = BATCHES * math.ceil(estimated_bytes(table) / _TASK_BYTES)
+            files = BATCHES * (1 + estimated_bytes(table) // _TASK_BYTES)
             landing.commit("copy", {name: table.repartition(files, table.columns[0])})
         path = landing.path_of(landing.batches[0], name)
         table = read_parquet(spark, path, SCHEMAS[name])
