@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, file_table, frame, workbook, write_tree
+from tests.support import assert_rows, data_dir, file_table, frame, workbook, write_tree
 from tieout import JobConfig, LedgerConfig
 from tieout.__main__ import main
 from tieout.plans.job import run_job, run_job_on_tables
@@ -73,6 +73,13 @@ def test_the_command_line_names_a_missing_folder(spark, tmp_path, capsys):
     assert "nowhere does not exist" in capsys.readouterr().err
 
 
+def test_a_ready_made_job_takes_parameters_from_the_command_line(spark, tmp_path, capsys):
+    out = str(tmp_path / "out")
+    assert main(["job", "top_discrepancies", data_dir("sf0.001"), "--set", "places=2", "--output", out]) == 0
+    assert_rows(spark.read.parquet(out).select("place").distinct(), [(1,), (2,)])
+    assert main(["list"]) == 0 and "top_discrepancies" in capsys.readouterr().out
+
+
 def job(tmp_path: Path, **settings) -> JobConfig:
     systems = [replace(FILE_SYSTEMS["b"], name=n, staging_folder=f"staging/{n}") for n in "bxyz"]
     defaults = {"reconcile": "exact", "combined_output_path": "report", "audit_folder": "audit"}

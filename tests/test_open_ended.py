@@ -151,7 +151,7 @@ def test_forecasts_are_finite_and_blind_to_later_months(spark):
     schema = "practitioner string, period_start date, charges decimal(28,4)"
     past = [("zero", date(2025, 9, 1), 0), ("gone", date(2025, 8, 1), 5), ("credit", date(2025, 9, 1), -40)]
     past += [("steady", date(2025, month, 1), 100) for month in range(1, 10)]
-    past += [("steady", date(1900, 1, 1), 1)]
+    past += [(name, date(1900, 1, 1), 1) for name in ("steady", "stray")]
     for later in ([], [("steady", date(2025, 10, 1), 9_000)]):
         found = forecast_charges(frame(spark, schema, past + later), "2025-09", horizon=1)
         actual = 9_000 if later else None

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
 from collections.abc import Sequence
 
@@ -29,8 +30,17 @@ def _run(arguments: argparse.Namespace) -> None:
         print(f"Report: {config.destination(config.combined_output_path)}")
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    """Split ``name=value``, reading the value as JSON if it is that and as text otherwise."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _job(arguments: argparse.Namespace) -> None:
-    result = ready_made_jobs()[arguments.name](_session(), arguments.data_dir)
+    result = ready_made_jobs()[arguments.name](_session(), arguments.data_dir, **dict(arguments.set))
     if arguments.output:
         write_table(result, arguments.output, order_by=result.columns)
     else:
@@ -57,6 +67,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=ready_made_jobs(), metavar="name")
     job.add_argument("data_dir")
     job.add_argument("--output", help="the table to overwrite; without it, some rows are shown")
+    job.add_argument(
+        "--set", type=_parameter, action="append", default=[], help="a parameter of the job, as name=value"
+    )
     job.set_defaults(command=_job)
 
     commands.add_parser("list", help="list the ready-made jobs").set_defaults(command=_list)

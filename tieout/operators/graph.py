@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tieout.operators.joins import join_skewed
@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.toDF("node", "component")
 
 
-def _flaws(edges: DataFrame):
+def _flaws(edges: DataFrame) -> Row:
     """Whether some node has edges both up and down, or several down. If none has, all are stars."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("down", "node"))
     nodes = ends.groupBy("node").agg(F.sum("down").alias("down"), F.count("*").alias("edges"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.catalog import ready_made
@@ -48,7 +48,7 @@ def overlapping_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     holdings = shared_holdings(read_postings(spark, data_dir)).drop("first_file_id")
     holdings = materialize(holdings, "holdings")
 
-    def overlap(lines):
+    def overlap(lines: Column) -> tuple[Column, Column]:
         charges = total(lines.cast("decimal(19,0)") * F.col("charges")).cast(TOTAL)
         return F.sum(lines).alias("shared_lines"), charges.alias("shared_charges")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from tieout.storage import materialize, new_folder
 _UNKNOWN = -1e9
 
 
-def _count(conditions) -> Column:
+def _count(conditions: Iterable[Column]) -> Column:
     return sum(condition.eqNullSafe(True).cast("int") for condition in conditions)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.catalog import ready_made
@@ -40,13 +40,13 @@ def forecast_charges(totals: DataFrame, last_month: str, horizon: int = 3) -> Da
         }
     )
 
-    def relative(value):
+    def relative(value: Column) -> Column:
         ratio = F.coalesce(F.try_divide(value, F.col("usual")), F.lit(1.0))
         return F.least(F.greatest(ratio, F.lit(1 / _CLIP)), F.lit(_CLIP))
 
-    def weighted_mean(value, prior: int = 0):
+    def weighted_mean(value: Column, prior: int = 0) -> Column:
         weighted, weights = (F.sum(v.cast(_EXACT)).cast("double") for v in (weight * value, weight))
-        return (weighted + prior) / (weights + prior)
+        return F.try_divide(weighted + prior, weights + prior)
 
     # At most twelve rows.
     seasons = F.broadcast(

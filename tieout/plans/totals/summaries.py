@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,11 +54,14 @@ def summarize_table(spark: SparkSession, data_dir: str, system: SystemConfig) ->
 
 @ready_made
 def standardize_lines(
-    spark: SparkSession, data_dir: str, destination: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    configs: Mapping[str, SystemConfig] = LOADED_SYSTEMS,
 ) -> DataFrame:
     """Store every line of the five systems, typed and keyed, in one table split by system."""
-    lines = read_lines(spark, data_dir).withColumn("period", format_period("line_date"))
-    standardized = lines.select(
+    lines = read_lines(spark, data_dir, list(configs), configs=configs)
+    standardized = lines.withColumn("period", format_period("line_date")).select(
         "source_system",
         "file_id",
         "row_no",

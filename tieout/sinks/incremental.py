@@ -51,13 +51,19 @@ class BatchLog:
     def path_of(self, batch: Batch, name: str) -> str:
         return f"{self._path}/{batch.folder}/{name}"
 
-    def commit(self, label: str, tables: Mapping[str, DataFrame], is_whole: bool = False) -> None:
+    def commit(
+        self, label: str, tables: Mapping[str, DataFrame], is_whole: bool = False, rows_per_file: int = 0
+    ) -> None:
+        """Write the tables side by side, then the marker. With ``rows_per_file`` 0, files have any size."""
         if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"a batch label must be usable as a file name, unlike {label!r}")
         kind = "whole" if is_whole else "part"
         batch = self._parse(f"{len(self.batches) + 1:010d}-{kind}-{uuid.uuid4().hex[:8]}-{label}")
-        writes = (partial(t.write.parquet, self.path_of(batch, name)) for name, t in tables.items())
-        concurrently(self.spark, writes)
+
+        def write(name: str) -> None:
+            tables[name].write.option("maxRecordsPerFile", rows_per_file).parquet(self.path_of(batch, name))
+
+        concurrently(self.spark, (partial(write, name) for name in tables))
         self._folder.touch(f"{_MARKERS}/{batch.folder}")
         self.batches.append(batch)
 

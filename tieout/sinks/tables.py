@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tieout.config import SHEET_ROWS
 from tieout.functions.text import column
 from tieout.sinks.workbooks import write_workbooks
-from tieout.sources.sheets import DELIMITERS
+from tieout.sources.decoding import DELIMITERS
 from tieout.sources.workbooks import read_workbooks
 from tieout.storage import literal_path, new_folder, overwriting
 

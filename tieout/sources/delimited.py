@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.text import column
+from tieout.sources.decoding import DELIMITERS, NULL_TOKENS
 from tieout.sources.export_tree import LOCK_PREFIX
 from tieout.sources.folders import decoded_path
-from tieout.sources.sheets import DELIMITERS, NULL_TOKENS
 from tieout.storage import literal_path
 
 

@@ -22,6 +22,8 @@ from tieout.storage import Folder, literal_path, materialize, spread
 
 _log = logging.getLogger(__name__)
 
+CONTENT_COLUMNS = ("file_bytes", "root")
+
 _ENTRY = "file_path string, modified_at timestamp_ntz, is_folder boolean"
 
 

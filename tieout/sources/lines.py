@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.config import SystemConfig
 from tieout.operators.standardize import source_rows, to_lines
 from tieout.profiles import LOADED_SYSTEMS, SYSTEMS
 from tieout.sources.tables import read_table
@@ -18,17 +19,25 @@ def export_table(system: str) -> str:
     return f"export_{system}"
 
 
-def loaded_lines(tables: Mapping[str, DataFrame], keep: Sequence[str] = ()) -> DataFrame:
+def loaded_lines(
+    tables: Mapping[str, DataFrame],
+    keep: Sequence[str] = (),
+    configs: Mapping[str, SystemConfig] = LOADED_SYSTEMS,
+) -> DataFrame:
     """The lines of batch or streaming tables, keyed by system, with ``received_at`` and ``keep``."""
-    systems = [(LOADED_SYSTEMS[name], table) for name, table in tables.items()]
+    systems = [(configs[name], table) for name, table in tables.items()]
     return to_lines(
         [(system, source_rows(table, system, ["received_at", *keep])) for system, table in systems]
     )
 
 
 def read_lines(
-    spark: SparkSession, data_dir: str, systems: Iterable[str] = SYSTEMS, keep: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    systems: Iterable[str] = SYSTEMS,
+    keep: Sequence[str] = (),
+    configs: Mapping[str, SystemConfig] = LOADED_SYSTEMS,
 ) -> DataFrame:
     """The lines of the given systems' stored tables."""
     tables = {name: read_table(spark, data_dir, export_table(name)) for name in systems}
-    return loaded_lines(tables, keep)
+    return loaded_lines(tables, keep, configs)

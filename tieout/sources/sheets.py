@@ -13,15 +13,9 @@ row there for each block of its lines, and at least one:
 
 from __future__ import annotations
 
-import csv
-import io
-from collections import Counter
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import partial
-from itertools import accumulate, chain, islice
-from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -31,150 +25,13 @@ from tieout.config import SystemConfig
 from tieout.functions.text import is_filled, normalize_header
 from tieout.operators.joins import estimated_bytes
 from tieout.operators.standardize import ROLE_CELLS, alike, read_cells, union_by_name
+from tieout.sources.decoding import DECODED, NULL_TOKENS, Options, decode_files
 from tieout.sources.export_tree import select_exports
-from tieout.sources.folders import Fetcher
+from tieout.sources.folders import CONTENT_COLUMNS
 from tieout.storage import materialize, spread
-from tieout.xlsx import DAMAGE, read_first_sheet
 
-# What source systems write, exactly so, in a cell that has no value.
-NULL_TOKENS = frozenset({"", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None"})
-DELIMITERS = {"csv": ",", "tsv": "\t"}
-
-_CONTENT = ("file_bytes", "root")
 _ORIGIN = ("source_system", "file_path", "practitioner")
-_BLOCK_LINES = 4096
 _SMALL_TASK_BYTES = 32 << 20
-_MAX_ROW_NO = 2**31 - 1
-
-_TEXTS = pa.list_(pa.string())
-_LINE = pa.struct([("row_no", pa.int32()), ("cells", _TEXTS)])
-_BLOCK = pa.schema(
-    [
-        ("block_no", pa.int32()),
-        ("reason", pa.string()),
-        ("error", pa.string()),
-        ("raw_headers", _TEXTS),
-        ("headers", _TEXTS),
-        ("line_count", pa.int64()),
-    ]
-)
-_LINES = pa.field("lines", pa.list_(_LINE))
-
-Rows = Iterator[tuple[int, list[str | None]]]
-
-
-class _Options(NamedTuple):
-    wanted: Collection[str] | None
-    null_tokens: Collection[str]
-    exact_headers: bool
-
-
-class _Unreadable(Exception):
-    """Carries the reason and the error of a file that is rejected."""
-
-
-def _workbook_rows(content: bytes) -> Rows:
-    try:
-        last = 0
-        for row_no, cells in read_first_sheet(content):
-            if not last < row_no <= _MAX_ROW_NO:
-                raise ValueError(f"row {row_no} follows row {last}")
-            last = row_no
-            yield row_no, cells
-    except DAMAGE as error:
-        raise _Unreadable("damaged_workbook", repr(error)) from None
-
-
-def _delimited_rows(content: bytes, delimiter: str) -> Rows:
-    try:
-        content.decode("utf-8")
-    except UnicodeDecodeError as error:
-        raise _Unreadable("not_utf8", str(error)) from None
-    csv.field_size_limit(2**31 - 1)
-    text = io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline="")
-    # The added empty line comes back as an empty last record, unless an open quote swallows it.
-    records = csv.reader(chain(text, ["\n"]), delimiter=delimiter)
-    for row_no, record in enumerate(records, 1):
-        if row_no == 1:
-            width = len(record)
-        if len(record) > width:
-            raise _Unreadable("bad_record", f"record {row_no} is longer than the header")
-        yield row_no, record
-    if record:
-        raise _Unreadable("bad_record", f"a quote in record {row_no} is never closed")
-
-
-def _file_rows(path: str, content: bytes) -> Rows:
-    suffix = path.rpartition(".")[2]
-    if not content:
-        raise _Unreadable("empty_file", "the file has no bytes")
-    if suffix == "xls":
-        raise _Unreadable("legacy_format", "binary .xls is not read; save the file as .xlsx")
-    if suffix in DELIMITERS:
-        return _delimited_rows(content, DELIMITERS[suffix])
-    return _workbook_rows(content)
-
-
-def _read_sheet(rows: Rows, options: _Options) -> tuple[dict, list[pa.Array]]:
-    """Read a file to its end before giving anything out, so that a bad one gives no lines."""
-    first_row_no, first_cells = next(rows, (1, []))
-    raw_headers = first_cells if first_row_no == 1 else []
-    headers = [normalize_header(header) for header in raw_headers]
-    wanted, nulls = options.wanted, {None, *options.null_tokens}
-    is_wanted = [wanted is None or header in wanted for header in headers]
-
-    def values(cells: list[str | None]) -> list[str | None]:
-        if wanted is None:
-            return [None if cell in nulls else cell for cell in cells]
-        return [cell if keep and cell not in nulls else None for cell, keep in zip(cells, is_wanted)]
-
-    lines = (row for row in rows if not nulls.issuperset(row[1]))
-    line_count, blocks = 0, []
-    while block := list(islice(lines, _BLOCK_LINES)):
-        line_count += len(block)
-        if wanted is None or wanted:
-            blocks.append(pa.array([(row_no, values(cells)) for row_no, cells in block], _LINE))
-
-    counts = Counter(filter(None, headers))
-    if not counts:
-        raise _Unreadable("no_header", "row 1 holds no header")
-    clashes = [header for header, count in counts.items() if count > 1]
-    if clashes and not options.exact_headers:
-        raise _Unreadable("header_clash", f"several headers read as {clashes}")
-    return {"raw_headers": raw_headers, "headers": headers, "line_count": line_count}, blocks
-
-
-def _decode_files(batches: Iterable[pa.RecordBatch], options: _Options) -> Iterator[pa.RecordBatch]:
-    fetcher = Fetcher()
-    for batch in batches:
-        passed = batch.select([name for name in batch.schema.names if name not in _CONTENT])
-        pending, pending_lines = [], 0
-        for index, path in enumerate(batch["file_path"].to_pylist()):
-            try:
-                facts, blocks = _read_sheet(_file_rows(path, fetcher.content(batch, index)), options)
-            except (FileNotFoundError, PermissionError) as error:
-                facts, blocks = {"reason": "not_accessible", "error": str(error), "line_count": 0}, []
-            except _Unreadable as rejection:
-                facts, blocks = dict(zip(("reason", "error"), rejection.args), line_count=0), []
-            for block_no, lines in enumerate(blocks or [pa.array([], _LINE)]):
-                pending.append((index, {**facts, "block_no": block_no}, lines))
-                pending_lines += len(lines)
-                if pending_lines >= _BLOCK_LINES:
-                    yield _to_batch(passed, pending)
-                    pending, pending_lines = [], 0
-        if pending:
-            yield _to_batch(passed, pending)
-
-
-def _to_batch(files: pa.RecordBatch, blocks: list[tuple[int, dict, pa.Array]]) -> pa.RecordBatch:
-    indexes, facts, lines = zip(*blocks)
-    offsets = pa.array(accumulate(map(len, lines), initial=0), pa.int32())
-    columns = [
-        *files.take(list(indexes)).columns,
-        *pa.RecordBatch.from_pylist(list(facts), _BLOCK).columns,
-        pa.ListArray.from_arrays(offsets, pa.concat_arrays(lines)),
-    ]
-    return pa.record_batch(columns, names=[*files.schema.names, *_BLOCK.names, _LINES.name])
 
 
 def read_sheets(
@@ -197,10 +54,10 @@ def read_sheets(
     elif estimated_bytes(files) < cores * _SMALL_TASK_BYTES:
         # Spark would scan so few bytes in a task or two, but decoding them is worth every core.
         files = files.repartition(cores, "file_path")
-    passed = [field for field in files.schema if field.name not in _CONTENT]
-    schema = StructType([*passed, *from_arrow_schema(_BLOCK.append(_LINES))])
-    options = _Options(wanted, null_tokens, exact_headers)
-    return files.mapInArrow(partial(_decode_files, options=options), schema)
+    passed = [field for field in files.schema if field.name not in CONTENT_COLUMNS]
+    schema = StructType([*passed, *from_arrow_schema(DECODED)])
+    options = Options(wanted, null_tokens, exact_headers)
+    return files.mapInArrow(partial(decode_files, options=options), schema)
 
 
 def read_exports(files: DataFrame, systems: Sequence[SystemConfig]) -> DataFrame:

@@ -18,20 +18,20 @@ from tieout.streaming.runner import StreamingJob, default_settings
 BATCHES = 3
 
 _TASK_BYTES = 128 << 20
+_SMALL_FILE_ROWS = 25_000
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, folder: str) -> DataFrame:
     """A stored table as a stream that delivers its files in ``BATCHES`` parts.
 
-    A table of enough files is streamed from where it lies. One of fewer is first copied, unchanged,
-    into more files under ``folder``.
+    A table of enough files is streamed from where it lies. One of fewer is first copied, unchanged
+    and without a shuffle, into smaller files under ``folder``.
     """
     path, table = table_path(data_dir, name), read_table(spark, data_dir, name)
     if len(table.inputFiles()) < BATCHES:
         landing = BatchLog(spark, f"{folder}/landing/{name}")
         if not landing.batches:
-            files = BATCHES * (1 + estimated_bytes(table) // _TASK_BYTES)
-            landing.commit("copy", {name: table.repartition(files, table.columns[0])})
+            landing.commit("copy", {name: table}, rows_per_file=_rows_per_file(table))
         path = landing.path_of(landing.batches[0], name)
         table = read_parquet(spark, path, SCHEMAS[name])
     per_batch = math.ceil(len(table.inputFiles()) / BATCHES)
@@ -39,6 +39,13 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, folder: str) ->
     return reader.parquet(literal_path(path))
 
 
+def _rows_per_file(table: DataFrame) -> int:
+    """Few enough that each batch has a file for every core, unless that would make them tiny."""
+    batch_rows = math.ceil(table.count() / BATCHES)
+    files = min(table.sparkSession.sparkContext.defaultParallelism, 1 + batch_rows // _SMALL_FILE_ROWS)
+    return math.ceil(batch_rows / files)
+
+
 def replay(
     spark: SparkSession,
     data_dir: str,
