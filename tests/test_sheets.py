@@ -172,7 +172,7 @@ def test_every_output_format_returns_each_value_unchanged(spark, tmp_path, name)
 
 @pytest.mark.parametrize("name", ["notes", "notes/old.xlsx", "folder.xlsx"])
 def test_a_destination_with_other_files_in_it_is_left_alone(spark, tmp_path, name):
-    files = {"notes/old.xlsx": b"kept", "folder.xlsx/mine.txt": b"kept"}
+    files = {"notes/old.xlsx": b"kept", "folder.xlsx/mine.xlsx": b"kept", "folder.xlsx/_SUCCESS": b""}
     with pytest.raises(FileExistsError, match="left alone"):
         write_table(spark.range(3), f"{write_tree(tmp_path, files)}/{name}", order_by=["id"])
     assert {path: (tmp_path / path).read_bytes() for path in files} == files

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.amounts import prefixed
 from tieout.operators.joins import join_skewed
 from tieout.storage import materialize, spread
 
@@ -76,19 +77,20 @@ class Twins:
         A stand-in paired with itself gives the pairs within its group. Columns in ``carry`` are
         added for both files, in no particular order.
         """
-        members = self._members.select("stand_in", _own_block().alias("block"), "file_id", *carry)
-        blocks = self.stand_ins.select(F.col("file_id").alias("stand_in"), _each_block().alias("block"))
-        tiles = (
-            pairs.withColumnsRenamed({"file_id": "stand_in", "other_file_id": "other_stand_in"})
-            .join(blocks, "stand_in")
-            .join(_as_other(blocks), "other_stand_in")
+        blocks = self._members.groupBy("stand_in", _own_block().alias("block")).agg(
+            F.collect_list(F.struct("file_id", *carry)).alias("files")
+        )
+        named = pairs.withColumnsRenamed({"file_id": "stand_in", "other_file_id": "other_stand_in"})
+        halves = join_skewed(blocks, materialize(named, "pairs"), ["stand_in"])
+        tiles = join_skewed(_as_other(blocks), halves, ["other_stand_in"])
+        files = (
+            spread(tiles, "stand_in", "block", "other_stand_in", "other_block")
+            .select("*", F.inline("files"))
+            .select("*", F.inline("other_files").alias(*prefixed("other", ["file_id", *carry])))
         )
-        ours, theirs = ["stand_in", "block"], ["other_stand_in", "other_block"]
-        files = spread(tiles, *ours).join(members, ours)
-        files = spread(files, *theirs).join(_as_other(members), theirs)
         one, other = F.col("file_id"), F.col("other_file_id")
         return (
             files.where((F.col("stand_in") != F.col("other_stand_in")) | (one < other))
             .withColumns({"file_id": F.least(one, other), "other_file_id": F.greatest(one, other)})
-            .drop(*ours, *theirs)
+            .select(*pairs.columns, *carry, *prefixed("other", carry))
         )

@@ -63,7 +63,7 @@ def overlapping_exports(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("file_id", "other_file_id")
         .agg(*overlap(F.least("lines", "other_lines")))
     )
-    return twins.expand(within.union(between)).select(*within.columns)
+    return twins.expand(within.union(between))
 
 
 @ready_made

@@ -219,22 +219,22 @@ def _stage_and_reconcile(
 ) -> JobResult:
     outcomes = {intake.system.name: intake.outcome(config) for intake in intakes}
     _log.info("outcome by system: %s", outcomes)
-    staged = [intake for intake in intakes if intake.rows is not None]
-    names = [intake.system.name for intake in staged]
-    summaries = concurrently(spark, (partial(_stage_summary, config, intake) for intake in staged))
-    tagged = [_tagged(*pair, place) for place, pair in enumerate(zip(summaries, staged))]
-    ready = [
-        _as_totals(summary, intake, config.measures)
-        for summary, intake in zip(tagged, staged)
-        if outcomes[intake.system.name] == READY
-    ]
-    combined_summary, report = concurrently(
-        spark,
-        [partial(_write_combined_summary, config, tagged), partial(_write_report, config, ready, ledger)],
-    )
-    totals = [_as_totals(*pair, config.measures).drop(*_ORDER) for pair in zip(tagged, staged)]
+    with_data = {intake.system.name: intake for intake in intakes if intake.rows is not None}
+    staged = concurrently(spark, (partial(_stage_summary, config, intake) for intake in with_data.values()))
+    summaries = dict(zip(with_data, staged))
+
+    tagged = {name: _tagged(summaries[name], intake, config) for name, intake in with_data.items()}
+    totals = {name: _as_totals(tagged[name], intake, config) for name, intake in with_data.items()}
+    ready = [rows for name, rows in totals.items() if outcomes[name] == READY]
+    combine = partial(_write_combined_summary, config, list(tagged.values()))
+    combined_summary, report = concurrently(spark, [combine, partial(_write_report, config, ready, ledger)])
     return JobResult(
-        outcomes, dict(zip(names, summaries)), dict(zip(names, totals)), combined_summary, report, {}
+        outcomes=outcomes,
+        summaries=summaries,
+        totals={name: rows.drop(*_ORDER) for name, rows in totals.items()},
+        combined_summary=combined_summary,
+        report=report,
+        audits={},
     )
 
 
@@ -248,15 +248,17 @@ def _stage_summary(config: JobConfig, intake: _Intake) -> DataFrame:
     )
 
 
-def _tagged(summary: DataFrame, intake: _Intake, place: int) -> DataFrame:
+def _tagged(summary: DataFrame, intake: _Intake, config: JobConfig) -> DataFrame:
+    """Add the system's name, and the columns that order it among the other systems' summaries."""
+    system = intake.system
     period = column(intake.period) if intake.period else F.lit("")
-    order = (F.lit(place), column(intake.system.entity_column), period)
-    system = F.lit(intake.system.name).alias("source_system")
-    return summary.select(system, "*", *(value.alias(name) for value, name in zip(order, _ORDER)))
+    order = (F.lit(config.systems.index(system)), column(system.entity_column), period)
+    named = summary.select(F.lit(system.name).alias("source_system"), "*")
+    return named.withColumns(dict(zip(_ORDER, order)))
 
 
-def _as_totals(summary: DataFrame, intake: _Intake, measures: Sequence[str]) -> DataFrame:
-    names = intake.system.standard_names(measures, intake.period)
+def _as_totals(summary: DataFrame, intake: _Intake, config: JobConfig) -> DataFrame:
+    names = intake.system.standard_names(config.measures, intake.period)
     return summary.toDF(*(names.get(name, name) for name in summary.columns))
 
 

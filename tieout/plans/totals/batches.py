@@ -24,7 +24,7 @@ def add_to_table(
 ) -> None:
     """Combine one batch's totals with the stored rows of the same keys, at most once per label."""
     if not table.has(label):
-        touched = table.read().join(totals, table.keys, "left_semi")
+        touched = table.read(only=totals)
         both = totals.select(*touched.columns).union(touched)
         table.replace(label, both.groupBy(*table.keys).agg(*combine))
 

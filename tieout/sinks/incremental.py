@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tieout.operators.joins import join_skewed
 from tieout.storage import Folder, concurrently, literal_path
@@ -67,7 +68,7 @@ class BatchLog:
         self._folder.touch(f"{_MARKERS}/{batch.folder}")
         self.batches.append(batch)
 
-    def read(self, name: str, schema: str, batches: Sequence[Batch] | None = None) -> DataFrame:
+    def read(self, name: str, schema: StructType | str, batches: Sequence[Batch] | None = None) -> DataFrame:
         """The rows of one table in the given batches, or in all."""
         chosen = self.batches if batches is None else batches
         paths = [literal_path(self.path_of(batch, name)) for batch in chosen]
@@ -96,7 +97,8 @@ class KeyedTable:
     ):
         self.keys = list(keys)
         self._log = BatchLog(spark, path)
-        self._stored_schema = f"{schema}, _batch bigint, _removed boolean"
+        self._columns = StructType.fromDDL(schema).names
+        self._stored_schema = StructType.fromDDL(f"{schema}, _batch bigint, _removed boolean")
         self._compact_after = compact_after
 
     def has(self, label: str) -> bool:
@@ -115,17 +117,25 @@ class KeyedTable:
     def _stored(self, batches: Sequence[Batch]) -> DataFrame:
         return self._log.read("rows", self._stored_schema, batches)
 
-    def read(self) -> DataFrame:
-        """The table as of the last committed batch."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table as of the last committed batch.
+
+        Args:
+            only: A frame with the keys that are wanted. Other rows are dropped as they are scanned.
+        """
+
+        def wanted(batches: Sequence[Batch]) -> DataFrame:
+            stored = self._stored(batches)
+            return stored if only is None else stored.join(only, self.keys, "left_semi")
+
         whole, recent = self._current()
-        rows = self._stored(whole + recent)
+        rows = wanted(whole + recent)
         if recent:
-            latest = self._stored(recent).groupBy(*self.keys).agg(F.max("_batch").alias("_latest"))
+            latest = wanted(recent).groupBy(*self.keys).agg(F.max("_batch").alias("_latest"))
             rows = join_skewed(latest, rows, self.keys, keep="many").where(
                 F.isnull("_latest") | (F.col("_batch") == F.col("_latest"))
             )
-        columns = self._stored([]).columns[:-2]
-        return rows.where(~F.col("_removed")).select(*columns)
+        return rows.where(~F.col("_removed")).select(*self._columns)
 
     def replace(self, label: str, rows: DataFrame, removed: Column | None = None) -> None:
         """Apply a batch, unless one of this label was applied before.
@@ -144,5 +154,5 @@ class KeyedTable:
             "_batch": F.lit(self.version + 1),
             "_removed": F.lit(False) if removed is None else removed,
         }
-        typed = (F.col(field.name).cast(field.dataType) for field in self._stored([]).schema)
+        typed = (F.col(field.name).cast(field.dataType) for field in self._stored_schema)
         self._log.commit(label, {"rows": rows.withColumns(marks).select(*typed)}, is_whole)

@@ -19,6 +19,9 @@ T = TypeVar("T")
 
 _CONCURRENT_JOBS = 8
 
+# What a write leaves in its folder: markers, hidden side files, parts, partitions and workbooks.
+_OUTPUT_NAME = re.compile(r"_SUCCESS|_temporary|\..*|part-\d.*|\w+=.*|.*-\d{5,}\.xlsx")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
@@ -134,19 +137,15 @@ class Folder:
 def overwriting(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier output at ``path``, finished or not, and nothing else.
 
-    Spark would empty any folder that it is told to overwrite. A path that holds what no Spark job
-    wrote, as a mistyped destination may, raises ``FileExistsError`` instead.
+    Spark would empty any folder that it is told to overwrite. A path that holds anything else,
+    such as a mistyped destination or a report saved beside ours, raises ``FileExistsError`` instead.
     """
     folder = Folder(rows.sparkSession, path)
-    if folder.is_file() or not (folder.exists("_SUCCESS") or all(map(_is_sparks, folder.names()))):
-        raise FileExistsError(f"{path} is not the output of an earlier run and is left alone")
+    if folder.is_file() or not all(map(_OUTPUT_NAME.fullmatch, folder.names())):
+        raise FileExistsError(f"{path} holds more than the output of an earlier run and is left alone")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
-def _is_sparks(name: str) -> bool:
-    return re.match(r"_temporary$|\.spark-staging-|\.?part-\d|\w+=", name) is not None
-
-
 class Passes:
     """Stores the state of an iterative job after each pass, keeping only the last two states."""
 

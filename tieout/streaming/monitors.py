@@ -131,8 +131,7 @@ def start_upload_sessions(
 
     def handle(arrived: DataFrame, label: str) -> None:
         with cached(_bursts(arrived, gap)) as bursts:
-            known = sessions.read().join(bursts, "practitioner", "left_semi")
-            sessions.replace(label, _join_up(bursts.union(known), gap))
+            sessions.replace(label, _join_up(bursts.union(sessions.read(only=bursts)), gap))
 
     needed = lines.select("practitioner", "received_at", "line_date", "charges")
     return StreamingJob([for_each_batch(needed, handle, folder, trigger)], sessions)
