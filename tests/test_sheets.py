@@ -4,19 +4,28 @@ from __future__ import annotations
 
 import random
 import zipfile
+from collections import defaultdict
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.brute_force import amount_of, date_of
 from tests.support import assert_rows, file_table, frame, workbook, workbook_of, write_tree
+from tieout.functions.amounts import MEASURES
 from tieout.operators.file_audits import rejections
+from tieout.operators.summarize import period_totals
+from tieout.profiles import FILE_SYSTEMS
 from tieout.sinks.tables import write_table
 from tieout.sinks.workbooks import write_workbooks
 from tieout.sources.export_tree import select_exports
 from tieout.sources.folders import read_files, read_tree
-from tieout.sources.sheets import file_records, read_sheets, sheet_cells
+from tieout.sources.sheets import file_records, read_exports, read_sheets, sheet_cells, sheet_lines
 from tieout.sources.workbooks import LedgerError, ledger_files, read_ledger, read_workbooks
+from tieout.storage import Folder
 
 LEDGER_HEADER = ["Matchkey", "Ledger_Charges", "Ledger_Payments", "Ledger_Adjustments"]
 HEADER_ROW = '<row r="1"><c r="A1" t="inlineStr"><is><t>when</t></is></c></row>'
@@ -80,6 +89,29 @@ def test_a_long_file_comes_in_blocks_and_a_long_cell_comes_whole(spark, name):
     assert_rows(sheet_cells(sheets).select("row_no", "cell_text"), expected)
 
 
+_CELL = st.decimals(-(10**9), 10**9, places=4).map(str) | st.sampled_from(["", "$5"])
+_LINE = st.tuples(st.sampled_from(["2025-01-31", "Jan_2025", "2/1/2025", "Total"]), _CELL, _CELL, _CELL)
+
+
+@settings(max_examples=6, deadline=None, database=None)
+@given(st.lists(_LINE, min_size=20), st.integers(1, 6), st.randoms(use_true_random=False))
+def test_totals_do_not_depend_on_files_formats_or_column_order(spark, lines, parts, chance):
+    system, files = FILE_SYSTEMS["b"], {}
+    for part in range(parts):
+        order = chance.sample(range(4), 4)
+        rows = [[row[at] for at in order] for row in [list(system.columns), *lines[part::parts]]]
+        formats = {"xlsx": workbook(*rows), "csv": "\n".join(map(",".join, rows)).encode()}
+        suffix = chance.choice(sorted(formats))
+        files[f"b/P/{part}.{suffix}"] = formats[suffix]
+    expected = defaultdict(lambda: [0, 0, 0])
+    for cell, *amounts in lines:
+        if day := date_of(cell, underscores=True):
+            month = expected[f"{day:%Y-%m}"]
+            month[:] = (known + (amount_of(new) or 0) for known, new in zip(month, amounts))
+    totals = period_totals(sheet_lines(read_exports(file_table(spark, files), [system]), [system]))
+    assert_rows(totals.select("period", *MEASURES), [(month, *sums) for month, sums in expected.items()])
+
+
 def test_a_bad_file_gives_its_first_reason_and_no_lines(spark):
     # Each of these files is broken on purpose.
     good = workbook(["Charges"], [1])
@@ -190,6 +222,19 @@ def test_workbooks_fill_in_order_and_a_second_run_leaves_nothing_stale(spark_at_
         assert_rows(read_workbooks(spark_at_scale, str(path), rows.select("n").schema), expected)
 
 
+def test_workbooks_read_back_whole_after_a_stop_and_fail_if_one_is_damaged(spark, tmp_path):
+    rows, path = spark.range(5), tmp_path / "r.xlsx"
+    with patch.object(Folder, "rename", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        write_workbooks(rows, str(path), ["id"], rows_per_workbook=2)
+    found = read_workbooks(spark, str(path), rows.schema)
+    assert_rows(found, [(n // 2 + 1, n % 2 + 2, n) for n in range(5)])
+
+    write_workbooks(rows, str(path), ["id"], rows_per_workbook=2)
+    (path / "r-00002.xlsx").write_bytes(b"damaged on purpose")
+    with pytest.raises(Exception, match="r-00002.xlsx: BadZipFile"):
+        read_workbooks(spark, str(path), rows.schema).collect()
+
+
 def test_a_written_workbook_has_numeric_text_and_empty_cells(spark, tmp_path):
     schema = "name string, amount decimal(18,4), missing double, rate double"
     rows = frame(spark, schema, [("007", "1.5", None, float("inf"))])

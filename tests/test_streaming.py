@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_rows, frame, stopping
+from tests.support import arrow_table, assert_rows, frame, stopping, write_tree
 from tieout.functions.signatures import POSTING_COLUMNS
+from tieout.sources.folders import watch_files
 from tieout.sources.lines import loaded_lines
 from tieout.sources.tables import SCHEMAS
 from tieout.streaming.live_reports import start_correction_check, start_tolerance_report
@@ -127,3 +129,12 @@ def test_a_late_file_restates_its_month_and_a_bad_one_is_quarantined(inbox):
     inbox.deliver("export_files", ("b/P/2.csv", "2024-01-01", content), ("b/P/3.csv", "2025-01-01", b""))
     assert_rows(resumed(start), [("b", "P", "2020-01", 22, 0, 0, 4, 2)])
     assert_rows(open_quarantine(inbox.spark, inbox.folder).read().select("file_path"), [("b/P/3.csv",)])
+
+
+def test_a_watched_folder_feeds_the_summary_whatever_the_age_of_its_files(inbox):
+    for count in (1, 2):
+        path = f"b/A+B/{count}.csv"
+        root = write_tree(inbox.root / "in", {path: b"Transaction Date,Charges\n2020-01-05,10"})
+        os.utime(f"{root}/{path}", (0, datetime(2025 - count, 1, 1).timestamp()))
+        summary = start_file_summary(watch_files(inbox.spark, root), inbox.folder).finish()
+        assert_rows(summary.select("practitioner", "charges", "files"), [("A+B", 10 * count, count)])

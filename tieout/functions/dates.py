@@ -45,7 +45,7 @@ _FIELDS = {
     "M": r"(\d\d?)",
     "d": r"(\d\d?)",
     "MMM": f"(?i:{'|'.join(_SHORT_NAMES)})",
-    "MMMM": f"(?i:{'|'.join(MONTH_NAMES + _SHORT_NAMES)})",
+    "MMMM": "(?i:" + "|".join(f"{name[:3]}(?:{name[3:]})?" for name in MONTH_NAMES) + ")",
 }
 
 
@@ -81,6 +81,16 @@ def _rewrite_rule(patterns: Sequence[str]) -> tuple[str, str]:
     return rf"^{PADDING}(?:{'|'.join(alternatives)}){PADDING}\z", "-".join(groups.values())
 
 
+def _common_spellings(cell: Column, patterns: Sequence[str]) -> Column:
+    """The first branches of the rewrite, for the spellings that most cells have and substrings can do."""
+    iso = F.when(cell.rlike(rf"^{_YEAR}-\d\d?-\d\d?{_TIME}\z"), cell)
+    if set(patterns[:2]) != {"M/d/yyyy", "M-d-yyyy"}:
+        return iso
+    month_and_day = F.substring_index(F.replace(cell, F.lit("/"), F.lit("-")), "-", 2)
+    is_month_first = cell.rlike(rf"^\d\d?([-/])\d\d?\1{_YEAR}\z")
+    return iso.when(is_month_first, F.concat_ws("-", F.substring(cell, -4, 4), month_and_day))
+
+
 def parse_date(cell: Column, patterns: Sequence[str] = DATE_PATTERNS) -> Column:
     """The date that a text cell spells, or null. Each value is read by itself.
 
@@ -89,7 +99,7 @@ def parse_date(cell: Column, patterns: Sequence[str] = DATE_PATTERNS) -> Column:
     exception per miss.
     """
     numeric, numeric_order = _rewrite_rule(["yyyy-M-d", *(p for p in patterns if "MMM" not in p)])
-    iso = F.when(cell.rlike(rf"^{_YEAR}-\d\d?-\d\d?{_TIME}\z"), cell).when(
+    iso = _common_spellings(cell, patterns).when(
         cell.rlike(numeric), F.rtrim(F.regexp_replace(cell, numeric, numeric_order), F.lit("-"))
     )
     if spelled_out := [pattern for pattern in patterns if "MMM" in pattern]:

@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_EXAMPLES_PER_TASK = 250_000
+_EXAMPLES_PER_TASK = 25_000
 
 
 def train_classifier(

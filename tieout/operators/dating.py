@@ -28,7 +28,7 @@ def read_dates(
 
     Billions of lines spell only some thousands of dates. For a large input, the usual spellings
     of the last ten years' days are therefore read once and broadcast, and only the other cells are
-    parsed line by line. That changes no result and takes a quarter of the time.
+    parsed line by line. That changes no result.
     """
     value, rows = finish(parse_date(F.col("_text"), patterns)), rows.withColumn("_text", cell)
     spark = rows.sparkSession

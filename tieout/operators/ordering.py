@@ -47,7 +47,9 @@ def in_order(
     sliced = materialize(
         rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()),
         "sorted-slices",
-    ).withColumn("_group", F.struct(F.isnotnull("_slice"), *group))
+    )
+    # As fields of a struct, null keys join to each other. The first field only keeps it from being empty.
+    sliced = sliced.withColumn("_group", F.struct(F.isnotnull("_slice"), *group))
 
     position = F.struct(*order)
     pieces = sliced.groupBy("_group", "_slice").agg(

@@ -6,6 +6,7 @@ Parquet. As always with Spark, the name is that of a folder of files.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from pathlib import PurePosixPath
 
@@ -17,7 +18,9 @@ from tieout.functions.text import column
 from tieout.sinks.workbooks import write_workbooks
 from tieout.sources.decoding import DELIMITERS
 from tieout.sources.workbooks import read_workbooks
-from tieout.storage import literal_path, new_folder, overwriting
+from tieout.storage import Folder, literal_path, new_folder, overwriting
+
+_log = logging.getLogger(__name__)
 
 # RFC 4180 quoting, with white space preserved.
 _CSV_OPTIONS = {
@@ -74,6 +77,12 @@ def write_table(
     return read_output(rows.sparkSession, path, written.schema)
 
 
+def warn_if_left_over(spark: SparkSession, path: str) -> None:
+    """Point out an earlier run's output at a path for which this run has nothing to write."""
+    if Folder(spark, path).exists():
+        _log.warning("%s is from an earlier run; this run has no data for it", path)
+
+
 def publish(
     rows: DataFrame, name: str, destination: str | None, partition_by: str | None = None
 ) -> DataFrame:

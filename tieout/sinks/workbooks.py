@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tieout.config import SHEET_ROWS
 from tieout.functions.text import column
 from tieout.operators.ordering import in_order
-from tieout.storage import Folder, concurrently, overwriting
+from tieout.storage import Folder, concurrently, overwriting, spread
 from tieout.xlsx import write_sheet
 
 _LINE_END = "\n"
@@ -51,8 +51,9 @@ def write_workbooks(
     ties = {"_content": F.xxhash64(*shown), "_partition": F.spark_partition_id()}
     numbered = in_order(rows.withColumns(ties), [], [*order_by, *ties], {"_position": F.lit(1)})
     workbook = F.expr(f"(_position - 1) div {rows_per_workbook} + 1").alias("_workbook")
+    placed = numbered.select(F.struct(*shown).alias("cells"), "_position", workbook)
     workbooks = (
-        numbered.select(F.struct(*shown).alias("cells"), "_position", workbook)
+        spread(placed, "_workbook")
         .groupBy("_workbook")
         .applyInArrow(_build_workbook, "workbook bigint, content binary")
         .select("workbook", F.col("content").cast("string"))

@@ -15,8 +15,9 @@ from functools import partial
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tieout.storage import Folder, literal_path, materialize, spread
 
@@ -37,10 +38,21 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
 
     That source omits empty files and names that start with ``_`` or ``.``.
     """
-    folder = Folder(spark, root)
+    return _binary_files(spark.read, Folder(spark, root), root)
+
+
+def watch_files(spark: SparkSession, root: str) -> DataFrame:
+    """``read_files`` as a stream of the files that appear in a folder. Move them in when complete."""
+    schema = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+    # By default a file would be ignored if it is dated a week before the newest one.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return _binary_files(reader, Folder(spark, root), root)
+
+
+def _binary_files(reader: DataFrameReader | DataStreamReader, folder: Folder, root: str) -> DataFrame:
     above = f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{folder.depth() - folder.is_file()}}}/"
     encoded = F.regexp_replace("_metadata.file_path", above, "")
-    files = spark.read.format("binaryFile").load(literal_path(root), recursiveFileLookup=True)
+    files = reader.format("binaryFile").load(literal_path(root), recursiveFileLookup=True)
     return files.select(
         decoded_path(encoded).alias("file_path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),

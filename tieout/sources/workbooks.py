@@ -72,15 +72,14 @@ def read_workbooks(
     Types come from ``schema`` and no text is taken for null, so names like ``007`` and ``NA``
     survive.
     """
-    files = read_files(spark, path).where(F.col("file_path").endswith(".xlsx") & ~is_lock_file())
-    sheets = read_sheets(files.drop("modified_at"), null_tokens=(), exact_headers=True)
+    # A write that was stopped before it had named its files left the rest in numbered folders.
+    number = F.regexp_extract("file_path", r"(?<=^workbook=)\d+|\d{5,}(?=\.xlsx\z)", 0).try_cast("int")
+    files = read_files(spark, path).select("file_path", "file_bytes", number.alias("workbook_no"))
+    written = files.where(F.isnotnull("workbook_no") & ~is_lock_file())
+    sheets = read_sheets(written, null_tokens=(), exact_headers=True)
     problem = _problem(schema.names)
-    checked = sheets.withColumns(
-        {
-            "lines": F.when(problem.isNull(), F.col("lines")).otherwise(F.raise_error(problem)),
-            "workbook_no": F.regexp_extract("file_path", r"(\d+)\.xlsx\z", 1).try_cast("int"),
-        }
-    )
+    whole = F.when(problem.isNull(), F.col("lines")).otherwise(F.raise_error(problem))
+    checked = sheets.withColumn("lines", whole)
     rows, cells = cells_by_header(checked, schema.names, ["workbook_no"], exact=True)
     typed = (cell.cast(field.dataType).alias(field.name) for cell, field in zip(cells, schema))
     return rows.select(*(["workbook_no", "row_no"] if with_places else []), *typed)

@@ -19,8 +19,8 @@ T = TypeVar("T")
 
 _CONCURRENT_JOBS = 8
 
-# What a write leaves in its folder: markers, hidden side files, parts, partitions and workbooks.
-_OUTPUT_NAME = re.compile(r"_SUCCESS|_temporary|\..*|part-\d.*|\w+=.*|.*-\d{5,}\.xlsx")
+# What a write leaves in its folder: markers, checksums, parts, partitions and workbooks.
+_OUTPUT_NAME = re.compile(r"_SUCCESS|_temporary|\.spark-staging.*|\..*\.crc|part-\d.*|\w+=.*|.*-\d{5,}\.xlsx")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -74,9 +74,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame on the executors while several actions use it. A lost part is recomputed."""
+    """Keep a frame on the executors while several plans use it. A lost part is recomputed.
+
+    It is computed at once, so that those plans know its true size.
+    """
     try:
-        yield frame.persist()
+        frame.persist().count()
+        yield frame
     finally:
         frame.unpersist()
 

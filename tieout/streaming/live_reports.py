@@ -13,6 +13,7 @@ from tieout.functions.amounts import AMOUNT, DIFFERENCE, MEASURES, TOTAL, ddl, o
 from tieout.functions.comparison import is_exact, match_status, within_tolerance
 from tieout.functions.dates import format_period
 from tieout.functions.keys import concat_key
+from tieout.operators.joins import fits_broadcast
 from tieout.operators.line_audits import undated_lines
 from tieout.operators.reconcile import compare, with_differences
 from tieout.operators.standardize import union_by_name
@@ -46,7 +47,10 @@ def start_tolerance_report(
     status = match_status(within_tolerance(threshold))
 
     def report_rows(totals: DataFrame) -> DataFrame:
-        return compare(totals, ledger).withColumn("match_status", status)
+        # A small batch picks its entries out during the scan, so that the ledger is not shuffled.
+        keys = totals.select(concat_key().alias("matchkey"))
+        entries = ledger.join(keys, "matchkey", "left_semi") if fits_broadcast(keys) else ledger
+        return compare(totals, entries).withColumn("match_status", status)
 
     reporting = keep_current(period_totals(lines), report, folder, trigger, report_rows)
     auditing = undated_lines(lines).writeStream.trigger(**trigger).start(

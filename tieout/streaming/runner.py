@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tieout.sinks.incremental import KeyedTable
+from tieout.storage import cached
 
 # The keyword arguments of DataStreamWriter.trigger.
 Trigger = Mapping[str, object]
@@ -90,7 +91,10 @@ def keep_current(
         if table.has(label):
             # The table got this batch just before a stop, but the state must still take it in.
             changed.write.format("noop").mode("append").save()
+        elif derive is None:
+            table.replace(label, changed, removed)
         else:
-            table.replace(label, derive(changed) if derive else changed, removed)
+            with cached(changed):
+                table.replace(label, derive(changed), removed)
 
     return for_each_batch(aggregate, handle, folder, trigger)
