@@ -142,6 +142,16 @@ def test_a_bad_ledger_stops_the_run_before_any_output_is_touched(spark, tmp_path
     assert not list(tmp_path.iterdir())
 
 
+def test_the_tolerance_report_keeps_every_ledger_column(spark, tmp_path):
+    header = b"Matchkey,Ledger_Charges,Ledger_Payments,Ledger_Adjustments,Acct. No,Charges,MATCHKEY"
+    ledger = file_table(spark, {"l.csv": header + b"\n007_2025-01,0,5,0,0042,see memo,old"})
+    config = job(tmp_path, reconcile="tolerance", percentage_threshold=0)
+    report = run_job(spark, config, file_table(spark, EXPORTS), ledger).report
+    (row,) = report.where("practitioner = '007'").collect()
+    shown = ("Acct. No", "Charges_y", "MATCHKEY_", "charges", "match_status")
+    assert [row[name] for name in shown] == ["0042", "see memo", "old", 0, "Match"]
+
+
 def test_measures_ledger_headers_and_report_headers_come_from_the_config(spark, tmp_path):
     config = job(
         tmp_path,

@@ -247,7 +247,7 @@ class LedgerConfig:
     """Where the ledger workbooks lie, and which of their headers, spelled exactly, are read.
 
     ``columns`` must give ``matchkey`` and ``ledger_<measure>`` for each measure. Workbooks may
-    lack ``optional_columns``, which are carried into the tolerance report as text.
+    lack ``optional_columns``. The tolerance report carries those, and any others, as text.
     """
 
     path: str | None = None

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.amounts import or_zero
 from tieout.functions.text import column
-from tieout.storage import materialize
+from tieout.storage import materialize, shuffle_partitions
 
 
 def stretch_of(row_no: Column | str) -> Column:
@@ -81,8 +81,10 @@ def in_order(
         **{n: _neighbour(F.lag(F.array(v)).over(within), carry[n]) for n, v in previous.items()},
         **{n: _neighbour(F.lead(F.array(v)).over(within), carry[n]) for n, v in following.items()},
     }
+    # Each slice goes to the task of its own number. Hashing would give some tasks several slices.
     return (
-        sliced.join(F.broadcast(carries), ["_group", "_slice"], "left")
+        sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+        .join(F.broadcast(carries), ["_group", "_slice"], "left")
         .withColumns(added)
         .drop("_group", "_slice", "_carried")
     )

@@ -20,6 +20,8 @@ from tieout.functions.keys import concat_key
 from tieout.functions.text import column
 from tieout.operators.joins import join_skewed
 
+_KEYS = ("source_system", "practitioner", "period", "concat_key")
+
 # The order of the amounts in the exact report.
 _EXACT_AMOUNTS = (
     "charges",
@@ -36,12 +38,14 @@ def join_ledger(
 ) -> DataFrame:
     """Give each total its ``concat_key`` and pair it with every entry booked under that key.
 
-    A column name on both sides gets ``_x`` on the total's and ``_y`` on the entry's.
+    A column name on both sides gets ``_y`` on the entry's and, unless it is a key or a measure,
+    ``_x`` on the total's.
     """
     keyed = totals.withColumn("concat_key", concat_key())
     ours, theirs = keyed.columns, ledger.columns
     if clashes := {name.lower() for name in ours} & {name.lower() for name in theirs}:
-        ours = [f"{n}_x" if n.lower() in clashes - {"concat_key"} else n for n in ours]
+        fixed = {*_KEYS, *(name for name in ours if f"ledger_{name}" in theirs)}
+        ours = [f"{n}_x" if n.lower() in clashes - fixed else n for n in ours]
         theirs = [f"{n}_y" if n.lower() in clashes - {"matchkey"} else n for n in theirs]
         keyed, ledger = keyed.toDF(*ours), ledger.toDF(*theirs)
     entries = ledger.where(F.isnotnull("matchkey")).withColumn("concat_key", F.col("matchkey"))

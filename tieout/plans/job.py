@@ -180,7 +180,8 @@ def _ledger_entries(
         ledger = ledger_files(spark, _required(config.ledger.path, "ledger path"))
     if "matchkey" in ledger.columns:
         return ledger
-    return read_ledger(ledger, config.ledger, config.measures).drop("file_path", "row_no")
+    entries = read_ledger(ledger, config.ledger, config.measures, keep_others=config.reconcile != EXACT)
+    return entries.drop("file_path", "row_no")
 
 
 def _take_stock(sheets: DataFrame, systems: Sequence[SystemConfig]) -> list[Row]:

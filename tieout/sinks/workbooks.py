@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tieout.config import SHEET_ROWS
 from tieout.functions.text import column
 from tieout.operators.ordering import in_order
-from tieout.storage import Folder, concurrently, overwriting, spread
+from tieout.storage import Folder, concurrently, overwriting, shuffle_partitions
 from tieout.xlsx import write_sheet
 
 _LINE_END = "\n"
@@ -50,12 +50,12 @@ def write_workbooks(
     # The hash makes the order of ties repeatable. The partition lets equal rows be cut apart.
     ties = {"_content": F.xxhash64(*shown), "_partition": F.spark_partition_id()}
     numbered = in_order(rows.withColumns(ties), [], [*order_by, *ties], {"_position": F.lit(1)})
-    workbook = F.expr(f"(_position - 1) div {rows_per_workbook} + 1").alias("_workbook")
+    workbook = F.expr(f"int((_position - 1) div {rows_per_workbook} + 1)").alias("_workbook")
     placed = numbered.select(F.struct(*shown).alias("cells"), "_position", workbook)
     workbooks = (
-        spread(placed, "_workbook")
+        placed.repartitionById(shuffle_partitions(rows.sparkSession), "_workbook")
         .groupBy("_workbook")
-        .applyInArrow(_build_workbook, "workbook bigint, content binary")
+        .applyInArrow(_build_workbook, "workbook int, content binary")
         .select("workbook", F.col("content").cast("string"))
     )
     overwriting(workbooks, path).partitionBy("workbook").text(path, "none", _LINE_END)

@@ -6,7 +6,7 @@ make differences disappear.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +14,12 @@ from pyspark.sql.types import StructType
 
 from tieout.config import LedgerConfig
 from tieout.functions.amounts import MEASURES, parse_amount, prefixed
-from tieout.functions.text import normalize_header
+from tieout.functions.text import is_filled, normalize_header
 from tieout.sources.export_tree import is_lock_file, path_segment
 from tieout.sources.folders import read_files, read_tree
 from tieout.sources.sheets import cells_by_header, file_records, read_sheets
 from tieout.storage import materialize
+from tieout.xlsx import MAX_COLUMNS
 
 
 class LedgerError(ValueError):
@@ -42,18 +43,26 @@ def ledger_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_ledger(
-    files: DataFrame, config: LedgerConfig = LedgerConfig(), measures: Sequence[str] = MEASURES
+    files: DataFrame,
+    config: LedgerConfig = LedgerConfig(),
+    measures: Sequence[str] = MEASURES,
+    keep_others: bool = False,
 ) -> DataFrame:
     """The entries of all ledger workbooks in a file table, with ``file_path`` and ``row_no``.
 
     Headers must match exactly, in any order. Raises ``LedgerError``, naming the file, before any
     entry is used.
+
+    Args:
+        keep_others: Also give the columns that the config does not name, as text under their headers.
     """
     columns = {**config.columns, **config.optional_columns}
-    wanted = set(map(normalize_header, columns))
+    wanted = None if keep_others else set(map(normalize_header, columns))
     sheets = materialize(read_sheets(files, wanted, exact_headers=True), "ledger")
     if problem := file_records(sheets).agg(F.min(_problem(config.columns))).first()[0]:
         raise LedgerError(problem)
+    if keep_others:
+        columns = _with_other_columns(sheets, columns)
 
     entries, cells = cells_by_header(sheets, list(columns), ["file_path"], exact=True)
     amounts = prefixed("ledger", measures)
@@ -64,6 +73,24 @@ def read_ledger(
     return entries.select("file_path", "row_no", *typed)
 
 
+def _with_other_columns(sheets: DataFrame, columns: Mapping[str, str]) -> dict[str, str]:
+    """Map every further header to itself, followed by as many ``_`` as make its name a new one."""
+    found = file_records(sheets).select(F.explode("raw_headers").alias("header"))
+    headers = found.where(is_filled(F.col("header"))).distinct().orderBy("header").take(MAX_COLUMNS + 1)
+    if len(headers) > MAX_COLUMNS:
+        raise LedgerError("the ledger workbooks have more different headers than one sheet can hold")
+    columns = dict(columns)
+    taken = {name.lower() for name in ("file_path", "row_no", "source_system", *columns.values())}
+    for (header,) in headers:
+        if header not in columns:
+            name = header
+            while name.lower() in taken:
+                name += "_"
+            taken.add(name.lower())
+            columns[header] = name
+    return columns
+
+
 def read_workbooks(
     spark: SparkSession, path: str, schema: StructType, with_places: bool = True
 ) -> DataFrame:

@@ -16,6 +16,8 @@ from xml.sax.saxutils import escape
 import pyarrow as pa
 import pyarrow.compute as pc
 
+MAX_COLUMNS = 16_384
+
 # What reading raises when the bytes are not a whole workbook.
 DAMAGE = (
     zipfile.BadZipFile,
@@ -33,7 +35,6 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED = re.compile(r"_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
 _NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9a-fA-F]{4})")
-_MAX_COLUMNS = 16_384
 _CHUNK_BYTES = 8192
 _ROWS_AT_ONCE = 4096
 
@@ -145,7 +146,7 @@ def _column_index(letters: str, at_least: int) -> int:
     number = 0
     for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
-    if not at_least < number <= _MAX_COLUMNS:
+    if not at_least < number <= MAX_COLUMNS:
         raise ValueError(f"column {letters!r} is out of order or does not exist")
     return number - 1
 
