@@ -57,6 +57,7 @@ def test_a_faulty_system_is_refused(system, problem):
         ({"reconcile": "exact", "combined_output_path": "r", "ledger": {"columns": {}}}, "matchkey"),
         ({"combined_summary_path": "staging"}, "overlap"),
         ({"root_directory": "/data/in", "combined_summary_path": "/data"}, "would replace"),
+        ({"root_directory": "/in", "combined_summary_path": "/in/b/all.xlsx"}, "would be read"),
         ({"rows_per_workbook": 2_000_000}, "rows_per_workbook"),
     ],
 )
@@ -65,6 +66,12 @@ def test_a_faulty_job_is_refused(job, problem):
         build(**job)
 
 
+def test_a_file_that_is_not_json_is_refused(tmp_path):
+    (tmp_path / "job.json").write_text("{systems}")
+    with pytest.raises(ConfigError, match="job.json is not JSON"):
+        JobConfig.from_file(tmp_path / "job.json")
+
+
 def test_systems_inherit_the_shared_settings_unless_they_have_their_own():
     system = build({"text_reducer": "last"}, text_reducer="first", default_sum=False).systems[0]
     assert (system.text_reducer, system.default_sum) == ("last", False)

@@ -11,7 +11,7 @@ import posixpath
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, fields
-from itertools import combinations
+from itertools import combinations, product
 from pathlib import Path
 from typing import Any
 
@@ -335,7 +335,11 @@ class JobConfig:
     @classmethod
     def from_file(cls, path: str | Path, **overrides: Any) -> JobConfig:
         """Read a JSON config. Keyword arguments replace its top-level settings."""
-        return cls.from_dict({**json.loads(Path(path).read_text(encoding="utf-8")), **overrides})
+        try:
+            settings = json.loads(Path(path).read_text(encoding="utf-8-sig"))
+        except json.JSONDecodeError as error:
+            raise ConfigError(f"{path} is not JSON: {error}") from None
+        return cls.from_dict({**settings, **overrides})
 
     def destination(self, path: str) -> str:
         """Resolve a configured destination against ``output_directory``."""
@@ -369,7 +373,7 @@ class JobConfig:
             _require(not unmapped, f"ledger: no header is mapped to {unmapped}")
 
     def _check_destinations(self) -> None:
-        """Outputs are overwritten, so none may hold another output or an input."""
+        """No output may hold another or an input, nor lie where the next run would read it."""
         for system in self.systems:
             _require(
                 system.staging_folder and (system.output_filename or "").strip("./"),
@@ -383,9 +387,12 @@ class JobConfig:
                 not (_holds(one, other) or _holds(other, one)),
                 f"the destinations {one} and {other} overlap",
             )
-        for output in outputs:
-            for source in filter(None, (self.root_directory, self.ledger.path)):
-                _require(not _holds(output, source), f"writing {output} would replace {source}")
+        sources = [self.ledger.path] if self.ledger.path else []
+        if self.root_directory:
+            sources += [posixpath.join(self.root_directory, system.name) for system in self.systems]
+        for output, source in product(outputs, sources):
+            _require(not _holds(output, source), f"writing {output} would replace {source}")
+            _require(not _holds(source, output), f"{output} would be read as input from {source}")
 
 
 def _holds(folder: str, path: str) -> bool:

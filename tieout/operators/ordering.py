@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.amounts import or_zero
 from tieout.functions.text import column
-from tieout.storage import materialize, shuffle_partitions
+from tieout.storage import materialize
 
 
 def stretch_of(row_no: Column | str) -> Column:
@@ -83,7 +83,7 @@ def in_order(
     }
     # Each slice goes to the task of its own number. Hashing would give some tasks several slices.
     return (
-        sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+        sliced.repartitionById(len(sliced.inputFiles()) or 1, "_slice")
         .join(F.broadcast(carries), ["_group", "_slice"], "left")
         .withColumns(added)
         .drop("_group", "_slice", "_carried")
