@@ -69,6 +69,18 @@ def test_hashing_finds_the_pairs_that_comparing_all_files_does(tables):
     assert_rows(near_duplicate_exports(*tables), exact)
 
 
+def test_lines_that_every_file_has_neither_make_nor_hide_a_pair(spark, tmp_path):
+    common = [1, 2, 3, 4]
+    files = {number: [*common, 100 + number, 200 + number] for number in range(60)}
+    files |= {70: [*common, *range(10, 14)], 71: [*common, *range(10, 16)], 72: common, 73: common}
+    rows = [
+        (number, at, f"P{number}", "2025-02-01", "2025-01-05", 10, None, None, None, None, account)
+        for number, accounts in files.items()
+        for at, account in enumerate(accounts)
+    ]
+    assert_rows(near_duplicate_exports(spark, write_tables(tmp_path, export_a=rows)), [(70, 71, 0.8, False)])
+
+
 def test_explaining_sets_are_exact_and_as_small_as_any(spark_at_scale):
     chance, lines, entries, wanted = random.Random(4), {}, [], {}
 

@@ -40,13 +40,18 @@ def _as_other(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return frame.toDF(*(name if name in keep else f"other_{name}" for name in frame.columns))
 
 
+def recurring(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key another row has too, with the ``count`` of rows that have it."""
+    sizes = rows.groupBy(*key).count().where(F.col("count") > 1)
+    return join_skewed(sizes, rows, key, sizes=sizes)
+
+
 def sharing_pairs(holdings: DataFrame, key: Sequence[str]) -> DataFrame:
     """Join rows of different files that have the same key, the larger ``file_id`` as ``other_*``.
 
     ``holdings`` has one row per key and file, and should hold one file per set of twins.
     """
-    sizes = holdings.groupBy(*key).count().where(F.col("count") > 1)
-    shared = join_skewed(sizes, holdings, key, sizes=sizes)
+    shared = recurring(holdings, key)
     rows = shared.select("*", _own_block().alias("_row"), _each_block().alias("_column"))
     columns = shared.select("*", _each_block().alias("_row"), _own_block().alias("_column"))
     tile = [*key, "_row", "_column"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tieout.catalog import ready_made
 from tieout.functions.signatures import CONTENT, DIGEST, digest, has_signature
 from tieout.operators.joins import join_skewed
-from tieout.operators.pairs import Twins, fingerprint, sharing_pairs
+from tieout.operators.pairs import Twins, fingerprint, recurring, sharing_pairs
 from tieout.plans.copies.overlaps import read_postings
 from tieout.sources.tables import read_table
 from tieout.storage import materialize
@@ -55,30 +55,40 @@ def similar_files(
     )
     twins = Twins(sketches.where(F.col("size") >= least_lines).join(owners, "file_id"))
 
+    between = _similar_pairs(twins.stand_ins, contents, threshold)
+    within = twins.stand_ins.where(F.col("count") > 1).select("file_id", "file_id", F.lit(1.0))
+    same = (F.col("practitioner") == F.col("other_practitioner")).alias("same_practitioner")
+    return twins.expand(between.union(within), carry=["practitioner"]).select(*between.columns, same)
+
+
+def _similar_pairs(files: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
+    """The similar pairs among files of which no two have the same lines.
+
+    Lines that nearly every file has would put ever more dissimilar files in one band. But a file
+    can only reach the threshold if that share of its lines recurs in other files, so the rest are
+    ruled out before any pair is formed.
+    """
     size, other_size = F.col("size"), F.col("other_size")
-    banded = twins.stand_ins.select("file_id", "size", F.explode("bands").alias("band"))
+    banded = files.select("file_id", "size", F.explode("bands").alias("band"))
+    suspects = materialize(recurring(banded, ["band"]).select("file_id", "size").distinct(), "suspects")
+    sizes = suspects.withColumnRenamed("size", "count")
+    their_lines = materialize(join_skewed(suspects, contents, ["file_id"], sizes=sizes), "contents")
+    shared = materialize(recurring(their_lines, DIGEST).drop("count"), "shared-lines")
+    eligible = shared.groupBy("file_id", "size").count().where(F.col("count") / size >= threshold)
     proposed = (
-        sharing_pairs(banded, ["band"])
+        sharing_pairs(materialize(banded.join(eligible, "file_id", "left_semi"), "bands"), ["band"])
         .where(F.least(size, other_size) / F.greatest(size, other_size) >= threshold)
-        .drop("band")
+        .select("file_id", "other_file_id")
         .distinct()
     )
-    proposed = materialize(proposed, "proposed-pairs")
-    sizes = twins.stand_ins.select("file_id", size.alias("count"))
-    ours = join_skewed(proposed, contents, ["file_id"], sizes=sizes)
-    others = proposed.select(F.col("other_file_id").alias("file_id")).distinct()
-    theirs = join_skewed(others, contents, ["file_id"], sizes=sizes)
-    common = ours.join(theirs.toDF("other_file_id", *DIGEST), ["other_file_id", *DIGEST])
-    similarity = (F.count("*") / (size + other_size - F.count("*"))).alias("similarity")
-    between = (
+    others = shared.withColumnsRenamed({"file_id": "other_file_id", "size": "other_size"})
+    common = join_skewed(proposed, shared, ["file_id"]).join(others, ["other_file_id", *DIGEST])
+    return (
         common.groupBy("file_id", "other_file_id", size, other_size)
-        .agg(similarity)
+        .agg((F.count("*") / (size + other_size - F.count("*"))).alias("similarity"))
         .where(F.col("similarity") >= threshold)
         .drop("size", "other_size")
     )
-    within = twins.stand_ins.where(F.col("count") > 1).select("file_id", "file_id", F.lit(1.0))
-    same = (F.col("practitioner") == F.col("other_practitioner")).alias("same_practitioner")
-    return twins.expand(between.union(within), carry=["practitioner"]).select(*between.columns, same)
 
 
 @ready_made
