@@ -23,7 +23,7 @@ def ready_made(job: Job) -> Job:
 
 def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
     """All marked jobs, by name."""
-    for module in pkgutil.walk_packages([str(Path(__file__).parent)], "tieout."):
-        if module.name.startswith(("tieout.plans.", "tieout.streaming.")):
+    for package in ("plans", "streaming"):
+        for module in pkgutil.walk_packages([str(Path(__file__).parent / package)], f"tieout.{package}."):
             importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from urllib.parse import quote
 
@@ -18,6 +19,10 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 _CONCURRENT_JOBS = 8
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The folder of the innermost ``scratch`` block.
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 # What a write leaves in its folder: markers, checksums, parts, partitions and workbooks.
 _OUTPUT_NAME = re.compile(r"_SUCCESS|_temporary|\.spark-staging.*|\..*\.crc|part-\d.*|\w+=.*|.*-\d{5,}\.xlsx")
@@ -39,6 +44,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tieout/{name}-{uuid.uuid4().hex}"
 
 
+def _table_folder(spark: SparkSession, name: str) -> str:
+    block = _scratch_folder.get()
+    return f"{block}/{name}-{uuid.uuid4().hex}" if block else new_folder(spark, name)
+
+
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would take ``[2025]`` in a name for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -55,11 +65,31 @@ def materialize(frame: DataFrame, name: str, partition_by: str | None = None) ->
     The result is computed once however many plans use it, outlives any executor, and has a true
     size by which later joins can choose their strategy.
     """
-    path = new_folder(frame.sparkSession, name)
+    path = _table_folder(frame.sparkSession, name)
     frame.write.parquet(path, partitionBy=partition_by)
     return read_parquet(frame.sparkSession, path, frame.schema)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove, when the block ends, the intermediate tables that were written within it.
+
+    This yields ``keep``, a ``materialize`` for what has to outlive the block. Within the block,
+    Spark also drops each step's shuffle files as soon as the step is written, instead of whenever
+    garbage is next collected.
+    """
+    outside, folder = copy_context(), _table_folder(spark, "scratch")
+    released = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    token = _scratch_folder.set(folder)
+    try:
+        yield lambda frame, name: outside.copy().run(materialize, frame, name)
+    finally:
+        _scratch_folder.reset(token)
+        spark.conf.set(_RELEASE_SHUFFLES, released)
+        Folder(spark, folder).remove_own("")
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal rows that are small but stand for much work over all tasks.
 
@@ -88,7 +118,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one's last tasks do not idle the rest."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = (inheritable_thread_target(spark)(action) for action in actions)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]
 
 
@@ -155,7 +186,7 @@ class Passes:
 
     def __init__(self, spark: SparkSession, name: str):
         self._spark = spark
-        self._path = new_folder(spark, name)
+        self._path = _table_folder(spark, name)
         self._count = 0
 
     def store(self, state: DataFrame) -> DataFrame:
