@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from tieout.llm import secret_scan, warc
 from tieout.llm.decontamination import flag_contaminated
+from tieout.llm.html_templates import extract_main_text
+from tieout.llm.jaccard import JaccardJoin, group_near_duplicates
 from tieout.llm.language import fit_language_model, identify_languages
+from tieout.llm.line_dedup import remove_repeated_lines
 from tieout.llm.packing import cut_into_pieces, pack_pieces
 from tieout.llm.quality import apply_quality_rules
 from tieout.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -44,6 +47,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_quality_rules(_texts(spark, data_dir)).drop("text")
 
 
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains benchmark items, as they are or with other values, and which."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
@@ -80,6 +88,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat earlier ones, and how many those were."""
+    return remove_repeated_lines(_texts(spark, data_dir))
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages and read them back: each one's record type, and its payload's size and digest."""
     archives = warc.write_archives(read_corpus_table(spark, data_dir, "pages"), new_folder(spark, "warc"))
@@ -105,3 +118,8 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _texts(spark, data_dir), _in_fold(2, 4)
     model = fit_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents link that share 85 percent of their 4-word shingles."""
+    return group_near_duplicates(_texts(spark, data_dir), JaccardJoin(words=4, percent=85)).drop("text")
