@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tests.awkward import write_awkward_tables
 from tests.support import assert_rows, data_dir, duck, frame, lines_of_a, write_tables
+from tieout.functions.amounts import MEASURES
+from tieout.operators.triples import search_tiles
 from tieout.plans.copies.revisions import near_duplicate_exports
 from tieout.plans.learning.causes import predict_causes, predict_mismatch_cause
 from tieout.plans.learning.column_roles import suggest_column_roles
@@ -109,6 +111,26 @@ def test_explaining_sets_are_exact_and_as_small_as_any(spark_at_scale):
     assert {size for _, size in wanted.values()} == {1, 2, 3}
 
 
+def test_three_lines_are_found_in_totals_of_any_size(spark_at_scale):
+    chance, rows, entries, expected = random.Random(6), [], [], []
+    for size in (501, 5_000):
+        amounts = [[chance.randrange(1, 10**7) for _ in range(3)] for _ in range(size)]
+        missed = chance.sample(range(size), 3)
+        rows += [(size, at, f"P{size}", "2025-02-01", "2025-01", *row) for at, row in enumerate(amounts)]
+        booked = zip(*(row for at, row in enumerate(amounts) if at not in missed))
+        entries.append((f"P{size}_2025-01", *map(sum, booked)))
+        expected += [(size, at, f"P{size}", "2025-01", 3) for at in missed]
+    ledger = frame(spark_at_scale, SCHEMAS["ledger_entries"], entries)
+    assert_rows(explaining_sets(lines_of_a(spark_at_scale, rows), ledger), expected)
+
+
+def test_a_large_total_is_searched_in_small_tiles_on_several_tasks(spark_at_scale):
+    amounts = (f"{value} AS {name}" for m in MEASURES for value, name in (("id", m), (7_000, f"diff_{m}")))
+    tiles = search_tiles(spark_at_scale.range(5_000).selectExpr("1 AS total", "id AS line", *amounts), ["total"])
+    sizes, tasks = zip(*tiles.select(F.size("all"), F.spark_partition_id()).collect())
+    assert max(sizes) < 1_600 and len(set(tasks)) > 1
+
+
 def test_causes_are_mostly_right_and_ignore_the_notes_they_predict(spark, tmp_path):
     folder = data_dir("sf0.01")
     rows = predict_mismatch_cause(spark, folder, str(tmp_path)).collect()

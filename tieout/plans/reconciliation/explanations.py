@@ -5,28 +5,23 @@ These use only totals with exactly one ledger entry, since the difference is amb
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
 from tieout.catalog import ready_made
-from tieout.functions.amounts import DIFFERENCE, MEASURES, UNITS, or_zero, per_measure, prefixed
+from tieout.functions.amounts import DIFFERENCE, MEASURES, or_zero, per_measure, prefixed
 from tieout.functions.comparison import all_of, any_of, is_exact
 from tieout.functions.keys import concat_key
 from tieout.operators.joins import join_skewed
 from tieout.operators.reconcile import sole_entries, with_differences
 from tieout.operators.summarize import BY_PRACTITIONER, period_totals
+from tieout.operators.triples import fitting_triples
 from tieout.plans.reconciliation.reports import read_entries
 from tieout.sources.lines import read_lines
-from tieout.storage import materialize, spread
+from tieout.storage import materialize, scratch
 
 _TOTAL = ["practitioner", "period"]
 
-# Arbitrary odd weights that fold a line's three amounts into one number, in a way that sums keep.
-_WEIGHTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
-
 
 def _differences(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     """The practitioner-months that differ from their only entry in some measure."""
@@ -89,30 +84,28 @@ def explain_by_single_line(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def explaining_sets(lines: DataFrame, ledger: DataFrame, triples_up_to: int = 500) -> DataFrame:
-    """A smallest set of each differing total's lines that equals the difference in every measure.
+def explaining_sets(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """A smallest set of up to three of a total's lines that equals its difference in every measure.
 
-    Sets of one and two are found in totals of any size, the second line by an equi-join on what
-    the first leaves to explain. Searching sets of three takes quadratic time, and among many
-    lines some three fit by chance, so they are sought in totals of up to ``triples_up_to`` lines.
+    Totals of any size are searched. The second line of a pair comes from an equi-join on what the
+    first leaves to explain, and only totals that no pair explains are searched for three.
     """
     known = _differences(lines, ledger).dropna(subset=prefixed("diff"))
-    members = _lines_of(materialize(known, "differences"), lines)
-    # No smallest set has a line without money, or more than three lines of the same amounts.
-    copy_no = F.row_number().over(Window.partitionBy(*_TOTAL, *MEASURES).orderBy("line"))
-    useful = members.where(any_of(F.col(m) != 0 for m in MEASURES)).withColumn("copy_no", copy_no)
-    candidates = materialize(useful.where(F.col("copy_no") <= 3), "candidate-lines")
-
-    fits_alone = all_of(F.col(measure) == F.col(f"diff_{measure}") for measure in MEASURES)
-    found = (
-        candidates.where(fits_alone)
-        .select(*_TOTAL, F.array("line").alias("lines"))
-        .union(_fitting_pairs(candidates))
-        .union(_fitting_triples(candidates.where(F.col("count") <= triples_up_to)))
-    )
-    smallest = F.min(F.struct(F.size("lines").alias("size"), "lines")).alias("set")
-    chosen = found.groupBy(*_TOTAL).agg(smallest)
-    return chosen.select(F.inline("set.lines"), *_TOTAL, F.col("set.size").alias("set_size"))
+    with scratch(lines.sparkSession) as keep:
+        members = _lines_of(materialize(known, "differences"), lines).drop("count")
+        # No smallest set has a line without money, or more than three lines of the same amounts.
+        copy_no = F.row_number().over(Window.partitionBy(*_TOTAL, *MEASURES).orderBy("line"))
+        useful = members.where(any_of(F.col(m) != 0 for m in MEASURES)).withColumn("copy_no", copy_no)
+        candidates = materialize(useful.where(F.col("copy_no") <= 3), "candidate-lines")
+
+        fits_alone = all_of(F.col(measure) == F.col(f"diff_{measure}") for measure in MEASURES)
+        singles = candidates.where(fits_alone).select(*_TOTAL, F.array("line").alias("lines"))
+        small = materialize(singles.union(_fitting_pairs(candidates)), "small-sets")
+        found = small.union(fitting_triples(candidates.join(small, _TOTAL, "left_anti"), _TOTAL))
+        smallest = F.min(F.struct(F.size("lines").alias("size"), "lines")).alias("set")
+        chosen = found.groupBy(*_TOTAL).agg(smallest)
+        sets = chosen.select(F.inline("set.lines"), *_TOTAL, F.col("set.size").alias("set_size"))
+        return keep(sets, "explaining-sets")
 
 
 def _fitting_pairs(candidates: DataFrame) -> DataFrame:
@@ -122,40 +115,6 @@ def _fitting_pairs(candidates: DataFrame) -> DataFrame:
     return paired.select(*_TOTAL, F.array("first", "line").alias("lines"))
 
 
-def _fitting_triples(candidates: DataFrame) -> DataFrame:
-    def units(names: list[str]) -> Column:
-        return F.array(*((F.col(name) * UNITS).try_cast("bigint") for name in names))
-
-    gathered = (
-        spread(candidates, *_TOTAL)
-        .groupBy(*_TOTAL, *prefixed("diff"))
-        .agg(F.sort_array(F.collect_list(F.struct("line", units(MEASURES).alias("units")))).alias("all"))
-        .where(F.size("all") >= 3)
-    )
-    search = F.arrow_udf(_search_triples, ArrayType(ArrayType(IntegerType())))
-    found = gathered.withColumn("places", F.explode(search("all.units", units(prefixed("diff")))))
-    return found.select(*_TOTAL, F.transform("places", lambda at: F.get("all.line", at)).alias("lines"))
-
-
-def _search_triples(totals: pa.Array, differences: pa.Array) -> pa.Array:
-    """For each total, a list of at most one triple of positions whose amounts give its difference."""
-    found = [
-        [] if None in difference else _first_triple(np.array(amounts), np.array(difference))
-        for amounts, difference in zip(totals.to_pylist(), differences.to_pylist())
-    ]
-    return pa.array(found, pa.list_(pa.list_(pa.int32())))
-
-
-def _first_triple(amounts: np.ndarray, difference: np.ndarray) -> list[list[int]]:
-    keys = amounts.view(np.uint64) @ _WEIGHTS
-    order = np.argsort(keys, kind="stable")
-    first, second = np.triu_indices(len(keys), 1)
-    wanted = difference.view(np.uint64) @ _WEIGHTS - keys[first] - keys[second]
-    third = order[np.searchsorted(keys[order], wanted, side="right") - 1]
-    triples = np.column_stack([first, second, third])[(keys[third] == wanted) & (third > second)]
-    return triples[(amounts[triples].sum(axis=1) == difference).all(axis=1)][:1].tolist()
-
-
 @ready_made
 def explain_by_line_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three lines of system a that together make a month's whole difference from the ledger."""
