@@ -41,6 +41,8 @@ _ARROW_TYPES = {
 
 
 def data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -115,9 +117,11 @@ def stopping(after_commit: bool = False) -> Iterator[None]:
     touch = Folder.touch
 
     def stop(folder: Folder, name: str) -> None:
-        if after_commit:
+        is_commit = name.startswith("_batches/")
+        if after_commit or not is_commit:
             touch(folder, name)
-        raise InterruptedError("stopped by the test")
+        if is_commit:
+            raise InterruptedError("stopped by the test")
 
     with patch.object(Folder, "touch", stop), pytest.raises(Exception, match="stopped by the test"):
         yield

@@ -136,6 +136,16 @@ def test_nothing_but_audits_is_written_without_a_readable_export(spark, tmp_path
     assert_rows(run.audits["status"], [(name, 0, 0, 0, 0, 0, "no_data") for name in "bxyz"])
 
 
+def test_a_rerun_without_data_leaves_no_old_summary_or_report(spark, tmp_path, capsys):
+    ledger, out = write_tree(tmp_path / "ledger", {"l.xlsx": LEDGER}), tmp_path / "out"
+    for run, files in enumerate([EXPORTS, {"d/P/1.csv": EXPORTS["d/P/1.csv"]}]):
+        exports = write_tree(tmp_path / f"in-{run}", files)
+        assert main(["run", EXAMPLE, "--exports", exports, "--ledger", ledger, "--output", str(out)]) == run
+    assert "nothing was reconciled" in capsys.readouterr().err
+    outputs = [*out.glob("staging/*"), out / "summary.xlsx", out / "report.xlsx"]
+    assert {folder.name for folder in outputs if list(folder.glob("[!._]*"))} == {"d.csv", "summary.xlsx"}
+
+
 def test_a_bad_ledger_stops_the_run_before_any_output_is_touched(spark, tmp_path):
     with pytest.raises(LedgerError, match="l.xlsx"):
         run_job(spark, job(tmp_path), file_table(spark, EXPORTS), file_table(spark, {"l.xlsx": b"x"}))

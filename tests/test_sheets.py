@@ -210,6 +210,30 @@ def test_a_destination_with_other_files_in_it_is_left_alone(spark, tmp_path, nam
     assert {path: (tmp_path / path).read_bytes() for path in files} == files
 
 
+@pytest.mark.parametrize("foreign", ["ledger-20250131.xlsx", "year=2024/part-0.parquet", "part-0.parquet"])
+@pytest.mark.parametrize("name", ["out", "out.xlsx"])
+def test_data_that_only_looks_like_an_output_is_left_alone(spark, tmp_path, name, foreign):
+    rows = spark.range(3).withColumn("system", F.lit("a"))
+    write_table(rows, str(tmp_path / "ours" / name), "system", ["id"])
+    for folder in (tmp_path / "ours" / name, tmp_path / "theirs" / name):
+        with pytest.raises(FileExistsError, match="left alone"):
+            write_table(rows, write_tree(folder, {foreign: b"kept"}), "system", ["id"])
+        assert (folder / foreign).read_bytes() == b"kept"
+
+
+def test_tasks_name_their_workbooks_and_an_overlong_cell_fails_without_a_partial_file(spark, tmp_path):
+    def write(length: int) -> None:
+        rows = frame(spark, "id int, names string", [(1, "short"), (2, "\U0001f3e5" + "x" * (length - 2))])
+        with patch.object(Folder, "rename", side_effect=AssertionError):
+            write_workbooks(rows, str(tmp_path / "r.xlsx"), ["id"])
+
+    with pytest.raises(Exception, match="column 'names' has a text of more than 32767"):
+        write(32_768)
+    assert [entry.name for entry in tmp_path.glob("r.xlsx/*")] == ["_tieout"]
+    write(32_767)
+    assert sorted(entry.name for entry in tmp_path.glob("r.xlsx/*")) == ["_SUCCESS", "_tieout", "r-00001.xlsx"]
+
+
 def test_workbooks_fill_in_order_and_a_second_run_leaves_nothing_stale(spark_at_scale, tmp_path):
     path = tmp_path / "report.xlsx"
     for count, names in ((25, ["1", "2", "3"]), (10, ["1"]), (0, [])):
@@ -224,10 +248,13 @@ def test_workbooks_fill_in_order_and_a_second_run_leaves_nothing_stale(spark_at_
 
 def test_workbooks_read_back_whole_after_a_stop_and_fail_if_one_is_damaged(spark, tmp_path):
     rows, path = spark.range(5), tmp_path / "r.xlsx"
-    with patch.object(Folder, "rename", side_effect=InterruptedError), pytest.raises(InterruptedError):
+    with patch.object(Folder, "arrow_uri", return_value=None):
+        with patch.object(Folder, "rename", side_effect=InterruptedError), pytest.raises(InterruptedError):
+            write_workbooks(rows, str(path), ["id"], rows_per_workbook=2)
+        found = read_workbooks(spark, str(path), rows.schema)
+        assert_rows(found, [(n // 2 + 1, n % 2 + 2, n) for n in range(5)])
         write_workbooks(rows, str(path), ["id"], rows_per_workbook=2)
-    found = read_workbooks(spark, str(path), rows.schema)
-    assert_rows(found, [(n // 2 + 1, n % 2 + 2, n) for n in range(5)])
+    assert sorted(entry.name for entry in path.glob("[!._]*")) == [f"r-0000{n}.xlsx" for n in (1, 2, 3)]
 
     write_workbooks(rows, str(path), ["id"], rows_per_workbook=2)
     (path / "r-00002.xlsx").write_bytes(b"damaged on purpose")

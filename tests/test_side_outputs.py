@@ -38,6 +38,12 @@ def test_outputs_are_split_by_system_and_a_system_without_lines_gets_none(spark,
     assert [path.name for path in out.glob("lines/[!._]*")] == ["source_system=a"]
 
 
+def test_a_system_that_lost_its_lines_loses_its_workbooks(spark, tmp_path):
+    for run, lines in enumerate([LINES, []]):
+        stage_summary_workbooks(spark, write_tables(tmp_path / str(run), export_a=lines), str(tmp_path / "out"))
+    assert not list(tmp_path.glob("out/*/*/*/*.xlsx"))
+
+
 def test_an_unsupported_date_format_is_refused_before_reading(spark, tmp_path):
     with pytest.raises(ValueError, match="unsupported directive"):
         totals_by_period_grain(spark, str(tmp_path / "nowhere"), ["%Y-%U"])

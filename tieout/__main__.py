@@ -17,6 +17,10 @@ from tieout.sinks.tables import write_table
 from tieout.sources.workbooks import LedgerError
 
 
+class NothingReconciled(RuntimeError):
+    """A run that was asked for a report and could not make one."""
+
+
 def _session() -> SparkSession:
     return SparkSession.builder.appName("tieout").getOrCreate()
 
@@ -28,6 +32,8 @@ def _run(arguments: argparse.Namespace) -> None:
     result.audits["status"].orderBy("source_system").show(len(config.systems), truncate=False)
     if result.report is not None:
         print(f"Report: {config.destination(config.combined_output_path)}")
+    elif config.reconcile:
+        raise NothingReconciled("no system is ready, so nothing was reconciled and there is no report")
 
 
 def _parameter(text: str) -> tuple[str, object]:
@@ -80,7 +86,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
-    except (ConfigError, LedgerError, FileExistsError, FileNotFoundError) as error:
+    except (ConfigError, LedgerError, NothingReconciled, FileExistsError, FileNotFoundError) as error:
         print(f"tieout: {error}", file=sys.stderr)
         return 1
     return 0

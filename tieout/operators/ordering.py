@@ -17,6 +17,21 @@ def stretch_of(row_no: Column | str) -> Column:
     return F.shiftright(row_no, 16)
 
 
+def numbered(rows: DataFrame, order_by: Sequence[Column], name: str) -> DataFrame:
+    """Number the whole table from 0 in ascending order, nulls first, with one shuffle of its rows.
+
+    Each sorted slice numbers its own rows, and the slices' offsets, one row each, are broadcast.
+    """
+    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    places = {"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    sliced = materialize(ordered.withColumns(places), "sorted-slices")
+    slices = sliced.groupBy("_slice").agg(F.count("*").alias("count"), F.max(name).alias("last"))
+    through = F.sum("count").over(Window.partitionBy(F.isnull("_slice")).orderBy("_slice"))
+    offsets = slices.select("_slice", (through - 1 - F.col("last")).alias("_offset"))
+    placed = sliced.join(F.broadcast(offsets), "_slice")
+    return placed.withColumn(name, F.col(name) + F.col("_offset")).drop("_slice", "_offset")
+
+
 def in_order(
     rows: DataFrame,
     partition_by: Sequence[str],

@@ -18,7 +18,7 @@ from tieout.operators.line_audits import failed_cells, undated_lines
 from tieout.operators.reconcile import exact_report, tolerance_report
 from tieout.operators.standardize import source_rows, standardize, union_by_name
 from tieout.operators.summarize import period_totals, summarize
-from tieout.sinks.tables import is_workbook, warn_if_left_over, write_table
+from tieout.sinks.tables import is_workbook, withdraw_output, write_table
 from tieout.sources.folders import read_tree
 from tieout.sources.sheets import file_records, read_exports, sheet_lines, sheet_rows, store_sheets
 from tieout.sources.workbooks import ledger_files, read_ledger
@@ -223,7 +223,7 @@ def _stage_and_reconcile(
     with_data = {intake.system.name: intake for intake in intakes if intake.rows is not None}
     for system in config.systems:
         if system.name not in with_data:
-            warn_if_left_over(spark, config.staging_path(system))
+            withdraw_output(spark, config.staging_path(system))
     staged = concurrently(spark, (partial(_stage_summary, config, intake) for intake in with_data.values()))
     summaries = dict(zip(with_data, staged))
 
@@ -232,6 +232,9 @@ def _stage_and_reconcile(
     ready = [rows for name, rows in totals.items() if outcomes[name] == READY]
     combine = partial(_write_combined_summary, config, list(tagged.values()))
     combined_summary, report = concurrently(spark, [combine, partial(_write_report, config, ready, ledger)])
+    for output, path in ((combined_summary, config.combined_summary_path), (report, config.combined_output_path)):
+        if output is None and path:
+            withdraw_output(spark, config.destination(path), "source_system")
     return JobResult(
         outcomes=outcomes,
         summaries=summaries,

@@ -6,7 +6,7 @@ Parquet. As always with Spark, the name is that of a folder of files.
 
 from __future__ import annotations
 
-import logging
+import re
 from collections.abc import Sequence
 from pathlib import PurePosixPath
 
@@ -15,12 +15,10 @@ from pyspark.sql.types import StructType
 
 from tieout.config import SHEET_ROWS
 from tieout.functions.text import column
-from tieout.sinks.workbooks import write_workbooks
+from tieout.sinks.workbooks import workbook_names, write_workbooks
 from tieout.sources.decoding import DELIMITERS
 from tieout.sources.workbooks import read_workbooks
-from tieout.storage import Folder, literal_path, new_folder, overwriting
-
-_log = logging.getLogger(__name__)
+from tieout.storage import Folder, claim_output, literal_path, new_folder
 
 # RFC 4180 quoting, with white space preserved.
 _CSV_OPTIONS = {
@@ -46,6 +44,12 @@ def _format_options(path: str) -> dict[str, object]:
     return {**_CSV_OPTIONS, "sep": delimiter} if delimiter else {"format": "parquet"}
 
 
+def _data_names(path: str, partition_by: str | None) -> str:
+    if is_workbook(path):
+        return workbook_names(path)
+    return rf"{re.escape(partition_by)}=.*" if partition_by else r"part-\d.*"
+
+
 def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what ``write_table`` wrote. Types come from the schema and are never inferred."""
     if is_workbook(path):
@@ -73,14 +77,15 @@ def write_table(
     if is_workbook(path):
         write_workbooks(rows, path, order_by, rows_per_workbook, omit)
     else:
-        overwriting(written, path).save(path, partitionBy=partition_by, **_format_options(path))
+        claim_output(rows.sparkSession, path, _data_names(path, partition_by))
+        written.write.save(path, mode="append", partitionBy=partition_by, **_format_options(path))
     return read_output(rows.sparkSession, path, written.schema)
 
 
-def warn_if_left_over(spark: SparkSession, path: str) -> None:
-    """Point out an earlier run's output at a path for which this run has nothing to write."""
+def withdraw_output(spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    """Overwrite with nothing an earlier run's output for which this run has no rows, if there is one."""
     if Folder(spark, path).exists():
-        _log.warning("%s is from an earlier run; this run has no data for it", path)
+        claim_output(spark, path, _data_names(path, partition_by))
 
 
 def publish(

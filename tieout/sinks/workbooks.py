@@ -3,28 +3,37 @@
 from __future__ import annotations
 
 import posixpath
+import re
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.config import SHEET_ROWS
 from tieout.functions.text import column
-from tieout.operators.ordering import in_order
-from tieout.storage import Folder, concurrently, overwriting, shuffle_partitions
+from tieout.operators.ordering import numbered
+from tieout.storage import Folder, claim_output, concurrently, scratch, shuffle_partitions
 from tieout.xlsx import write_sheet
 
 _LINE_END = "\n"
+_DRAFTS = "_temporary"
 
 
-def _build_workbook(rows: pa.Table) -> pa.Table:
-    cells = pa.Table.from_struct_array(rows.sort_by("_position")["cells"])
-    # The text writer ends each value with a line end. Declared as the archive's comment and left
-    # off here, that byte completes the file instead of trailing it.
-    content = write_sheet(cells, _LINE_END.encode())[: -len(_LINE_END)]
-    return pa.table({"workbook": rows["_workbook"][:1], "content": [content]})
+def _stem(path: str) -> str:
+    return posixpath.basename(path.rstrip("/")).removesuffix(".xlsx")
+
+
+def _file_name(path: str, number: int) -> str:
+    return f"{_stem(path)}-{number:05d}.xlsx"
+
+
+def workbook_names(path: str) -> str:
+    """A pattern for the names that ``write_workbooks`` gives in this folder."""
+    return rf"{re.escape(_stem(path))}-\d{{5,}}\.xlsx|workbook=\d+"
 
 
 def write_workbooks(
@@ -36,9 +45,9 @@ def write_workbooks(
 ) -> None:
     """Overwrite the folder ``path`` with ``<name>-00001.xlsx`` and on, named after the folder.
 
-    Each workbook is filled before the next begins, and no rows give no workbook. The files go
-    through Spark's own file writer, so they reach any file system, a failed or repeated task
-    leaves no partial file, and nothing of an earlier run remains.
+    Each workbook is filled before the next begins, and no rows give no workbook. A failed or
+    repeated task leaves no partial workbook, nothing of an earlier run remains, and ``_SUCCESS``
+    appears once all are there.
 
     Args:
         order_by: Ascending, nulls first.
@@ -46,28 +55,65 @@ def write_workbooks(
     """
     if not 0 < rows_per_workbook <= SHEET_ROWS:
         raise ValueError(f"a workbook holds between 1 and {SHEET_ROWS} rows below its header")
+    spark = rows.sparkSession
     shown = [column(name) for name in rows.columns if name not in omit]
     # The hash makes the order of ties repeatable. The partition lets equal rows be cut apart.
     ties = {"_content": F.xxhash64(*shown), "_partition": F.spark_partition_id()}
-    numbered = in_order(rows.withColumns(ties), [], [*order_by, *ties], {"_position": F.lit(1)})
-    workbook = F.expr(f"int((_position - 1) div {rows_per_workbook} + 1)").alias("_workbook")
-    placed = numbered.select(F.struct(*shown).alias("cells"), "_position", workbook)
-    workbooks = (
-        placed.repartitionById(shuffle_partitions(rows.sparkSession), "_workbook")
-        .groupBy("_workbook")
-        .applyInArrow(_build_workbook, "workbook int, content binary")
-        .select("workbook", F.col("content").cast("string"))
-    )
-    overwriting(workbooks, path).partitionBy("workbook").text(path, "none", _LINE_END)
-
-    folder = Folder(rows.sparkSession, path)
-    name = posixpath.basename(path.rstrip("/")).removesuffix(".xlsx")
-    written = [entry for entry in folder.names() if entry.startswith("workbook=")]
-    concurrently(rows.sparkSession, (partial(_give_name, folder, one, name) for one in written))
-
-
-def _give_name(folder: Folder, partition: str, name: str) -> None:
-    """Move a workbook out of the partition folder in which this run's write has just put it."""
-    (part,) = (entry for entry in folder.names(partition) if entry.startswith("part-"))
-    folder.rename(f"{partition}/{part}", f"{name}-{int(partition.partition('=')[2]):05d}.xlsx")
-    folder.remove_own(partition)
+    workbook = F.expr(f"int(_position div {rows_per_workbook} + 1)").alias("_workbook")
+    with scratch(spark):
+        workbooks = (
+            numbered(rows.withColumns(ties), [column(name) for name in (*order_by, *ties)], "_position")
+            .select(F.struct(*shown).alias("cells"), "_position", workbook)
+            .repartitionById(shuffle_partitions(spark), "_workbook")
+            .groupBy("_workbook")
+        )
+        claim_output(spark, path, workbook_names(path))
+        if uri := Folder(spark, path).arrow_uri():
+            _save_in_tasks(spark, workbooks, path, uri)
+        else:
+            _save_through_hadoop(spark, workbooks, path)
+
+
+def _content(rows: pa.Table) -> bytes:
+    return write_sheet(pa.Table.from_struct_array(rows.sort_by("_position")["cells"]), _LINE_END.encode())
+
+
+def _save_in_tasks(spark: SparkSession, workbooks: GroupedData, path: str, uri: str) -> None:
+    """A task writes a draft and renames it when complete. A repeated task writes the same bytes."""
+
+    def save(rows: pa.Table) -> pa.Table:
+        files, root = FileSystem.from_uri(uri)
+        files.create_dir(f"{root}/{_DRAFTS}")
+        draft = f"{root}/{_DRAFTS}/{uuid.uuid4().hex}"
+        with files.open_output_stream(draft) as file:
+            file.write(_content(rows))
+        files.move(draft, f"{root}/{_file_name(path, rows['_workbook'][0].as_py())}")
+        return rows.select(["_workbook"])[:1]
+
+    folder = Folder(spark, path)
+    try:
+        workbooks.applyInArrow(save, "_workbook int").write.format("noop").mode("append").save()
+    finally:
+        folder.remove_own(_DRAFTS)
+    folder.touch("_SUCCESS")
+
+
+def _save_through_hadoop(spark: SparkSession, workbooks: GroupedData, path: str) -> None:
+    """For file systems that Arrow cannot open: Spark's text writer, and then a rename per workbook."""
+
+    def build(rows: pa.Table) -> pa.Table:
+        # The text writer ends each value with a line end. Declared as the archive's comment and left
+        # off here, that byte completes the file instead of trailing it.
+        return pa.table({"workbook": rows["_workbook"][:1], "content": [_content(rows)[: -len(_LINE_END)]]})
+
+    built = workbooks.applyInArrow(build, "workbook int, content binary")
+    texts = built.withColumn("content", F.col("content").cast("string"))
+    texts.write.mode("append").partitionBy("workbook").text(path, "none", _LINE_END)
+    folder = Folder(spark, path)
+
+    def give_name(partition: str) -> None:
+        (part,) = (entry for entry in folder.names(partition) if entry.startswith("part-"))
+        folder.rename(f"{partition}/{part}", _file_name(path, int(partition.partition("=")[2])))
+        folder.remove_own(partition)
+
+    concurrently(spark, (partial(give_name, one) for one in folder.names() if one.startswith("workbook=")))

@@ -12,8 +12,11 @@ from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 T = TypeVar("T")
@@ -24,8 +27,9 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # The folder of the innermost ``scratch`` block.
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
-# What a write leaves in its folder: markers, checksums, parts, partitions and workbooks.
-_OUTPUT_NAME = re.compile(r"_SUCCESS|_temporary|\.spark-staging.*|\..*\.crc|part-\d.*|\w+=.*|.*-\d{5,}\.xlsx")
+# The file that marks a folder as an output, and what a write leaves there besides data.
+_OUTPUT_MARK = "_tieout"
+_BOOKKEEPING = rf"{_OUTPUT_MARK}|_SUCCESS|_temporary|\.spark-staging.*|\..*\.crc"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -127,6 +131,7 @@ class Folder:
     """A folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -147,14 +152,27 @@ class Folder:
         absolute = self._files.makeQualified(self._path).toUri()
         return f"{absolute.getScheme()}://{absolute.getAuthority() or ''}{quote(absolute.getPath())}"
 
+    def arrow_uri(self) -> str | None:
+        """The URI by which tasks can reach the folder through Arrow, if Arrow knows its file system."""
+        uri = re.sub("^s3[an]:", "s3:", self.uri())
+        try:
+            files, path = FileSystem.from_uri(uri)
+            files.get_file_info(path)
+        except (OSError, pa.ArrowException):
+            return None
+        return uri
+
     def depth(self) -> int:
         """The number of segments in the absolute path."""
         return self._files.makeQualified(self._path).depth()
 
     def names(self, subfolder: str = "") -> list[str]:
         """The names in the folder or in one of its subfolders; none if that does not exist."""
-        entries = self._files.listStatus(self._child(subfolder)) if self.exists(subfolder) else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        if not self.exists(subfolder):
+            return []
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._child(subfolder)))
+        listed = self._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\0")
+        return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
 
     def touch(self, name: str) -> None:
         """Create an empty file that must not exist yet."""
@@ -169,16 +187,24 @@ class Folder:
         self._files.delete(self._child(name), True)
 
 
-def overwriting(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output at ``path``, finished or not, and nothing else.
+def claim_output(spark: SparkSession, path: str, data_names: str) -> None:
+    """Make ``path`` an empty output folder, in place of an earlier output there, finished or not.
 
-    Spark would empty any folder that it is told to overwrite. A path that holds anything else,
-    such as a mistyped destination or a report saved beside ours, raises ``FileExistsError`` instead.
+    Spark would empty any folder that it is told to overwrite. So an output is marked before it gets
+    any data, and a path raises ``FileExistsError`` if it holds data without the mark, like a mistyped
+    destination, or anything unlike the pattern ``data_names``, like a report saved beside ours.
     """
-    folder = Folder(rows.sparkSession, path)
-    if folder.is_file() or not all(map(_OUTPUT_NAME.fullmatch, folder.names())):
+    folder = Folder(spark, path)
+    names = folder.names()
+    expected = f"{_BOOKKEEPING}|{data_names}" if _OUTPUT_MARK in names else _BOOKKEEPING
+    if folder.is_file() or not all(re.fullmatch(expected, name) for name in names):
         raise FileExistsError(f"{path} holds more than the output of an earlier run and is left alone")
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if names:
+        # Without rows, a partitioned write leaves no file at all.
+        nothing = spark.range(0).withColumn("part", F.lit(0)).write.partitionBy("part").mode("overwrite")
+        nothing.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        nothing.option("partitionOverwriteMode", "static").parquet(path)
+    folder.touch(_OUTPUT_MARK)
 
 
 class Passes:

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 MAX_COLUMNS = 16_384
+MAX_CELL_LENGTH = 32_767
 
 # What reading raises when the bytes are not a whole workbook.
 DAMAGE = (
@@ -195,6 +196,8 @@ def write_sheet(table: pa.Table, comment: bytes = b"") -> bytes:
     Numbers become numeric cells, nulls empty cells, and all else, infinity too, text.
     ``comment`` becomes the archive's comment, which is the end of the file.
     """
+    for name, values in zip(table.column_names, table.columns):
+        _check_lengths(name, values)
     header = [pa.array([name]) for name in table.column_names]
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as archive:
@@ -212,6 +215,17 @@ def write_sheet(table: pa.Table, comment: bytes = b"") -> bytes:
     return content.getvalue()
 
 
+def _check_lengths(name: str, values: pa.ChunkedArray) -> None:
+    """Spreadsheet programs would cut a longer text, which they measure in UTF-16 units."""
+    if pa.types.is_string(values.type) or pa.types.is_large_string(values.type):
+        for text in values.filter(pc.greater(pc.binary_length(values), MAX_CELL_LENGTH)):
+            if len(text.as_py().encode("utf-16-le")) > 2 * MAX_CELL_LENGTH:
+                raise ValueError(
+                    f"column {name!r} has a text of more than {MAX_CELL_LENGTH} characters, which no workbook "
+                    'cell can hold; set text_reducer to "first" or write another format'
+                )
+
+
 def _joined(*pieces: str | pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(*pieces, "")
 
