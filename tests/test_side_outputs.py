@@ -8,7 +8,8 @@ from tests.support import assert_rows, lines_of_a, write_tables
 from tieout.operators.summarize import period_totals
 from tieout.plans.ledger.keys import convert_ledger_keys
 from tieout.plans.quality.controls import ControlTotalError, prove_totals
-from tieout.plans.reconciliation.publishing import stage_summary_workbooks
+from tieout.plans.reconciliation.publishing import carry_comments_forward, stage_summary_workbooks
+from tieout.plans.reconciliation.reports import reconcile_tolerance
 from tieout.plans.totals.summaries import standardize_lines, totals_by_period_grain
 
 LINES = [(1, 2, "P", "2025-02-01", "2025-01-05", 10), (1, 3, "Q", "2025-02-01", "2025-01-05", 5)]
@@ -44,6 +45,13 @@ def test_a_system_that_lost_its_lines_loses_its_workbooks(spark, tmp_path):
     assert not list(tmp_path.glob("out/*/*/*/*.xlsx"))
 
 
+def test_the_commented_report_applies_the_tolerance_without_rounding(spark, tmp_path):
+    lines, entries = [(*LINES[0][:5], 400_000_000)], [("P_2025-01", "299999999.9999", 0, 0)]
+    folder = write_tables(tmp_path, export_a=lines, ledger_entries=entries)
+    assert carry_comments_forward(spark, folder).first().match_status == "Mismatch"
+    assert reconcile_tolerance(spark, folder).first().match_status == "Match"
+
+
 def test_an_unsupported_date_format_is_refused_before_reading(spark, tmp_path):
     with pytest.raises(ValueError, match="unsupported directive"):
         totals_by_period_grain(spark, str(tmp_path / "nowhere"), ["%Y-%U"])
