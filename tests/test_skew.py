@@ -14,7 +14,7 @@ from tieout.operators import pairs
 from tieout.operators.graph import connected_components
 from tieout.operators.joins import join_skewed
 from tieout.operators.ordering import in_order
-from tieout.operators.spelling import one_edit_links, within_two_edits
+from tieout.operators.spelling import long_candidates, one_edit_links, within_two_edits
 
 
 def skewed(spark):
@@ -85,6 +85,18 @@ def test_pairs_come_once_when_groups_are_cut_into_blocks(spark_at_scale, monkeyp
     assert_rows(found, [p for p in combinations(range(40), 2) if {p[0] % 3, p[1] % 3} in ({0}, {0, 2})])
 
 
+def test_revisions_of_one_file_meet_once_for_all_the_lines_that_none_changed(spark):
+    lines = spark.range(200 * 100).selectExpr("id div 100 AS file_id", "if(id % 100 < 97, id % 100, -id) AS key")
+    met = pairs.sharing_pairs(pairs.merge_alike(lines, ["key"]), ["key"])
+    assert_rows(met.groupBy("weight").count(), [(97, 200 * 199 // 2)])
+
+
+def test_long_names_with_one_prefix_are_compared_on_all_tasks(spark):
+    names = spark.range(600).selectExpr("repeat('x', 100) || md5(string(id)) AS name", "xxhash64(name) AS id")
+    per_task = [row[1] for row in long_candidates(names, names).groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 3
+
+
 def edit_distance(one: str, other: str) -> int:
     row = list(range(len(other) + 1))
     for at, letter in enumerate(one, 1):
@@ -105,7 +117,7 @@ def typos(chance: random.Random, name: str) -> str:
 def names() -> list[str]:
     chance = random.Random(2)
     long = "".join(chance.choices("abcdef", k=300))
-    stems = ["", "ab", "aaaa", "dr ames", "dr amos"] * 3 + [long[:254], long[:256], long]
+    stems = ["", "ab", "aaaa", "dr ames", "dr amos"] * 3 + [long[:size] for size in (46, 48, 50, 254, 256, 300)]
     return sorted({typos(chance, stem) for stem in stems for _ in range(4)})
 
 

@@ -46,6 +46,28 @@ def recurring(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return join_skewed(sizes, rows, key, sizes=sizes)
 
 
+def merge_alike(
+    holdings: DataFrame, key: Sequence[str], alike: Sequence[str] = (), add_up: Sequence[str] = ()
+) -> DataFrame:
+    """Let one key stand for all that the same files hold, with their number as its ``weight``.
+
+    Revisions of a file then meet once for all the lines that none of them changed. Keys of a single
+    file are left out.
+
+    Args:
+        alike: Columns that must also agree, file by file, for keys to be merged.
+        add_up: Columns with one value per key, which become sums over the merged keys.
+    """
+    keys = holdings.groupBy(*key, *add_up).agg(
+        fingerprint("file_id", *alike).alias("holders"), F.count("*").alias("count")
+    )
+    merged = keys.where(F.col("count") > 1).groupBy("holders", "count").agg(
+        F.min(F.struct(*key)).alias("key"), F.count("*").alias("weight"), *(F.sum(n).alias(n) for n in add_up)
+    )
+    merged = materialize(merged.select("key.*", "count", "weight", *add_up), "merged-keys")
+    return materialize(join_skewed(merged, holdings.drop(*add_up), key, sizes=merged).drop("count"), "holdings")
+
+
 def sharing_pairs(holdings: DataFrame, key: Sequence[str]) -> DataFrame:
     """Join rows of different files that have the same key, the larger ``file_id`` as ``other_*``.
 

@@ -6,15 +6,19 @@ neighbours. Both functions are exact, and both take frames with one column of di
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.storage import spread
+from tieout.operators.joins import join_skewed
+from tieout.storage import materialize, spread
 
 _MAX_EDITS = 2
-# The deletions from a name grow with the square of its length. Names longer than three of these
-# windows, which no folder name is, are found through the window that two edits must leave whole.
-_WINDOW = 85
+# The deletions from a name grow with the square of its length. Names from this length on are found
+# through the one of their three segments that two edits must leave whole.
+_LONG = 48
+BLOCK_NAMES = 256
 
 
 def _places(text: str, first: Column) -> Column:
@@ -42,32 +46,58 @@ def one_edit_links(names: DataFrame) -> DataFrame:
     return distinct.where(F.levenshtein("name", "other_name", 1) >= 0)
 
 
-def _lookup_keys(names: DataFrame) -> DataFrame:
-    """The ``id`` of each name with every ``key`` under which a name two edits away is filed too."""
-    names, long = spread(names, "id"), (_MAX_EDITS + 1) * _WINDOW
-    deletions = (
-        names.where(F.length("name") < long + _MAX_EDITS)
+def _deletion_keys(names: DataFrame) -> DataFrame:
+    """The ``id`` of each short name with every ``key`` under which a name two edits away is filed too."""
+    return (
+        spread(names.where(F.length("name") < _LONG + _MAX_EDITS), "id")
         .withColumn("first", _places("name", F.lit(1)))
         .withColumn("rest", _without("name", "first"))
         .withColumn("second", _places("rest", F.col("first")))
         .select("id", F.xxhash64(_without("rest", "second")).alias("key"))
     )
-    shifts = range(-_MAX_EDITS, _MAX_EDITS + 1)
-    starts = [start + by for start in range(1, long, _WINDOW) for by in shifts if start + by > 0]
-    windows = (
-        names.where(F.length("name") >= long)
-        .withColumn("start", F.explode(F.lit(starts)))
-        .select("id", F.xxhash64(F.substring("name", F.col("start"), _WINDOW)).alias("key"))
-    )
-    return deletions.union(windows)
+
+
+def _short_candidates(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    # The optimizer's estimate ignores the explosion into keys and could choose to broadcast them.
+    other_keys = _deletion_keys(theirs).toDF("other_id", "key").hint("merge")
+    met = _deletion_keys(ours).join(other_keys, "key").drop("key").distinct()
+    return met.join(ours, "id").join(theirs.toDF("other_name", "other_id"), "other_id")
+
+
+def _segment_keys(names: DataFrame, edits: int) -> DataFrame:
+    """Each long name with a ``key`` for all that can be a segment of a name ``edits`` away.
+
+    Some whole segment has no more edits before it than segments, and likewise after it (Li et al.,
+    "Pass-Join", 2011), which bounds how far it can have moved.
+    """
+    keys, near = [], range(-edits, edits + 1)
+    for growth, number, shift in product(near, range(_MAX_EDITS + 1), near):
+        if abs(shift) <= number and abs(growth - shift) <= _MAX_EDITS - number:
+            length = f"(length(name) - ({growth}))"
+            start, end = (f"{length} * {at} div {_MAX_EDITS + 1}" for at in (number, number + 1))
+            keys.append(f"xxhash64({length}, {number}, substr(name, {start} + {shift + 1}, {end} - {start}))")
+    listed = F.expr(f"array_distinct(array({', '.join(keys)}))")
+    return names.where(F.length("name") >= _LONG).withColumn("key", F.explode(listed))
+
+
+def long_candidates(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """The long names that meet on a segment. Where many do, blocks of both sides meet in tiles."""
+    probes, segments = _segment_keys(ours, _MAX_EDITS), _segment_keys(theirs, 0)
+    sizes = materialize(probes.union(segments).groupBy("key").count().where("count > 1"), "segment-sizes")
+    blocks = F.ceil(F.col("count") / BLOCK_NAMES)
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        places = F.pmod("id", blocks).alias(own), F.explode(F.sequence(F.lit(0), blocks - 1)).alias(other)
+        placed = join_skewed(sizes, side, ["key"], sizes=sizes).select("key", "name", *places)
+        return spread(placed, "key", "row", "column")
+
+    columns = tiled(segments, "column", "row").withColumnRenamed("name", "other_name")
+    return tiled(probes, "row", "column").join(columns.hint("merge"), ["key", "row", "column"])
 
 
 def within_two_edits(names: DataFrame, other_names: DataFrame) -> DataFrame:
     """Every ``name`` and ``other_name`` at an edit ``distance`` of at most two code points."""
-    ours, theirs = (n.toDF("name").withColumn("id", F.xxhash64("name")) for n in (names, other_names))
-    # The optimizer's estimate ignores the explosion into keys and could choose to broadcast them.
-    other_keys = _lookup_keys(theirs).toDF("other_id", "key").hint("merge")
-    met = _lookup_keys(ours).join(other_keys, "key").drop("key").distinct()
-    named = met.join(ours, "id").join(theirs.toDF("other_name", "other_id"), "other_id")
-    distance = F.levenshtein("name", "other_name", _MAX_EDITS).alias("distance")
-    return named.select("name", "other_name", distance).where(F.col("distance") >= 0)
+    sides = [side.toDF("name").withColumn("id", F.xxhash64("name")) for side in (names, other_names)]
+    short, long = (find(*sides).select("name", "other_name") for find in (_short_candidates, long_candidates))
+    measured = short.union(long).withColumn("distance", F.levenshtein("name", "other_name", _MAX_EDITS))
+    return measured.where(F.col("distance") >= 0).distinct()

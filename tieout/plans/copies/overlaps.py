@@ -11,13 +11,13 @@ from tieout.functions.comparison import booking_status, is_exact
 from tieout.functions.signatures import DIGEST, POSTING_COLUMNS, SIGNATURE, digest, has_signature
 from tieout.operators.graph import group_linked
 from tieout.operators.joins import join_skewed
-from tieout.operators.pairs import Twins, fingerprint, sharing_pairs
+from tieout.operators.pairs import Twins, fingerprint, merge_alike, sharing_pairs
 from tieout.operators.reconcile import compare
 from tieout.operators.summarize import BY_PRACTITIONER, period_totals
 from tieout.plans.reconciliation.reports import read_entries
 from tieout.sources.lines import read_lines
 from tieout.sources.tables import read_table
-from tieout.storage import materialize
+from tieout.storage import materialize, scratch
 
 
 def read_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,30 +42,34 @@ def shared_holdings(lines: DataFrame) -> DataFrame:
     return held.groupBy(*DIGEST, "first_file_id", "file_id", "charges").agg(F.count("*").alias("lines"))
 
 
-@ready_made
-def overlapping_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of files that share lines, with the number of those and the charges counted twice."""
-    holdings = shared_holdings(read_postings(spark, data_dir)).drop("first_file_id")
-    holdings = materialize(holdings, "holdings")
+def _overlapping_pairs(lines: DataFrame) -> DataFrame:
+    holdings = materialize(shared_holdings(lines).drop("first_file_id"), "holdings")
 
-    def overlap(lines: Column) -> tuple[Column, Column]:
-        charges = total(lines.cast("decimal(19,0)") * F.col("charges")).cast(TOTAL)
-        return F.sum(lines).alias("shared_lines"), charges.alias("shared_charges")
+    def overlap(copies: Column, signatures: Column) -> tuple[Column, Column]:
+        charges = total(copies.cast("decimal(19,0)") * F.col("charges")).cast(TOTAL)
+        return F.sum(copies * signatures).alias("shared_lines"), charges.alias("shared_charges")
 
     content = fingerprint(*DIGEST, "lines").alias("fingerprint")
-    twins = Twins(holdings.groupBy("file_id").agg(content, *overlap(F.col("lines"))))
+    twins = Twins(holdings.groupBy("file_id").agg(content, *overlap(F.col("lines"), F.lit(1))))
     within = twins.stand_ins.where(F.col("count") > 1).select(
         "file_id", F.col("file_id").alias("other_file_id"), "shared_lines", "shared_charges"
     )
-    distinct = join_skewed(twins.stand_ins.select("file_id"), holdings, ["file_id"])
+    distinct = materialize(join_skewed(twins.stand_ins.select("file_id"), holdings, ["file_id"]), "holdings")
     between = (
-        sharing_pairs(materialize(distinct, "holdings"), DIGEST)
+        sharing_pairs(merge_alike(distinct, DIGEST, alike=["lines"], add_up=["charges"]), DIGEST)
         .groupBy("file_id", "other_file_id")
-        .agg(*overlap(F.least("lines", "other_lines")))
+        .agg(*overlap(F.least("lines", "other_lines"), F.col("weight")))
     )
     return twins.expand(within.union(between))
 
 
+@ready_made
+def overlapping_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of files that share lines, with the number of those and the charges counted twice."""
+    with scratch(spark) as keep:
+        return keep(_overlapping_pairs(read_postings(spark, data_dir)), "overlapping-exports")
+
+
 @ready_made
 def export_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of files tied by shared lines, directly or through others, to be cleaned up together."""

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tieout.catalog import ready_made
 from tieout.functions.signatures import CONTENT, DIGEST, digest, has_signature
 from tieout.operators.joins import join_skewed
-from tieout.operators.pairs import Twins, fingerprint, recurring, sharing_pairs
+from tieout.operators.pairs import Twins, fingerprint, merge_alike, recurring, sharing_pairs
 from tieout.plans.copies.overlaps import read_postings
 from tieout.sources.tables import read_table
-from tieout.storage import materialize
+from tieout.storage import materialize, scratch
 
 _HASHES_PER_BAND = 4
 # The chance that a pair exactly at the threshold shares no band. It falls fast above it.
@@ -66,26 +66,28 @@ def _similar_pairs(files: DataFrame, contents: DataFrame, threshold: float) -> D
 
     Lines that nearly every file has would put ever more dissimilar files in one band. But a file
     can only reach the threshold if that share of its lines recurs in other files, so the rest are
-    ruled out before any pair is formed.
+    ruled out before any pair is formed. Bands and lines that the same files have count once.
     """
     size, other_size = F.col("size"), F.col("other_size")
     banded = files.select("file_id", "size", F.explode("bands").alias("band"))
     suspects = materialize(recurring(banded, ["band"]).select("file_id", "size").distinct(), "suspects")
     sizes = suspects.withColumnRenamed("size", "count")
     their_lines = materialize(join_skewed(suspects, contents, ["file_id"], sizes=sizes), "contents")
-    shared = materialize(recurring(their_lines, DIGEST).drop("count"), "shared-lines")
-    eligible = shared.groupBy("file_id", "size").count().where(F.col("count") / size >= threshold)
+    shared, lines = merge_alike(their_lines, DIGEST), F.sum("weight")
+    shares = shared.groupBy("file_id", "size").agg((lines / size).alias("share"))
+    eligible = shares.where(F.col("share") >= threshold)
+    bands = materialize(banded.join(eligible, "file_id", "left_semi"), "bands")
     proposed = (
-        sharing_pairs(materialize(banded.join(eligible, "file_id", "left_semi"), "bands"), ["band"])
+        sharing_pairs(merge_alike(bands, ["band"]), ["band"])
         .where(F.least(size, other_size) / F.greatest(size, other_size) >= threshold)
         .select("file_id", "other_file_id")
         .distinct()
     )
-    others = shared.withColumnsRenamed({"file_id": "other_file_id", "size": "other_size"})
+    others = shared.drop("weight").withColumnsRenamed({"file_id": "other_file_id", "size": "other_size"})
     common = join_skewed(proposed, shared, ["file_id"]).join(others, ["other_file_id", *DIGEST])
     return (
         common.groupBy("file_id", "other_file_id", size, other_size)
-        .agg((F.count("*") / (size + other_size - F.count("*"))).alias("similarity"))
+        .agg((lines / (size + other_size - lines)).alias("similarity"))
         .where(F.col("similarity") >= threshold)
         .drop("size", "other_size")
     )
@@ -96,4 +98,5 @@ def near_duplicate_exports(spark: SparkSession, data_dir: str, threshold: float
     """Pairs of system a's files that are mostly the same, and whether they lie in one folder."""
     owners = read_table(spark, data_dir, "export_a").groupBy("file_id")
     owners = owners.agg(F.min("practitioner").alias("practitioner"))
-    return similar_files(read_postings(spark, data_dir), owners, threshold)
+    with scratch(spark) as keep:
+        return keep(similar_files(read_postings(spark, data_dir), owners, threshold), "similar-exports")
