@@ -56,6 +56,21 @@ def test_any_day_survives_any_spelling_with_or_without_the_calendar(spark, spark
         assert len(found) == len(expected) and dict(found) == expected
 
 
+def test_patterns_may_have_times_padded_fields_and_short_years(spark):
+    patterns = ["M/d/yyyy H:mm", "M/d/yy", "yyyyMMdd", "dd.MM.yyyy hh:mm:ss a", "ddMMMyy", "yyyyMMdd'T'HHmm"]
+    cells = ["1/15/2025 9:30", "1/15/25", "20250115", "15.01.2025 09:30:00 pm", "15JAN25", "20250115T0930"]
+    expected = dict.fromkeys(cells, date(2025, 1, 15)) | {"1/2/69": date(1969, 1, 2), "1/2/68": date(2068, 1, 2)}
+    expected |= dict.fromkeys(["1/15/2025 24:00", "2025115", "20250230", "5.1.2025 09:30:00 pm"])
+    assert read(spark, lambda cell: parse_date(cell, patterns), expected) == expected
+
+
+@pytest.mark.parametrize("label", ["%Y-%W", "week %W of %Y", "%-d/%-m/%Y"])
+def test_week_and_unpadded_labels_agree_with_strftime(spark, label):
+    days = [date(year, month, day) for year in (2023, 2024, 2025) for month in (1, 12) for day in range(1, 32)]
+    expected = {day.isoformat(): day.strftime(label) for day in days}
+    assert read(spark, lambda cell: format_period(cell.cast("date"), label), expected) == expected
+
+
 @pytest.mark.parametrize("label", ["%Y-%m", "%B_%Y", "%d %b '%y", "day %j of %Y", "%Y%m", "%Y%%'"])
 def test_period_labels_agree_with_strftime(spark, label):
     labels = read(spark, lambda cell: format_period(cell.cast("date"), label), ["2025-04-09"])

@@ -31,7 +31,8 @@ def build(system: dict | None = None, **job) -> JobConfig:
         ({"add_columns": {}}, "no practitioner column"),
         ({"add_columns": {"Practitioner Name": "file_name"}}, "cannot fill"),
         ({"date_format": "%Y-%U"}, "unsupported directive"),
-        ({"date_patterns": ["d/M/yy"]}, "date pattern"),
+        ({"date_patterns": ["d/M/yyy"]}, "date pattern"),
+        ({"date_patterns": ["yyyyMd"]}, "date pattern"),
         ({"aggregate_functions": {"charges": "mode"}}, "unknown reducer"),
         ({"aggregate_functions": {"payments": "sum"}}, "not a column"),
         ({"aggregate_functions": {"DBPracticeName": "mean"}}, "cannot reduce the text"),

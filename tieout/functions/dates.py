@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ MONTH_NAMES = (
 
 # The spellings accepted after yyyy-M-d, in the order in which they are tried. MMM is a month name
 # of three letters, MMMM one in full or of three letters. Without a day, the first is meant.
+# Configured patterns may use all of _FIELDS.
 DATE_PATTERNS = (
     "M/d/yyyy",
     "M-d-yyyy",
@@ -36,31 +38,49 @@ CLOSING_DAY = 16
 
 # The strftime directives that a period label may use, with their Spark equivalents.
 _DIRECTIVES = {"Y": "yyyy", "y": "yy", "m": "MM", "B": "MMMM", "b": "MMM", "d": "dd", "j": "DDD"}
+_DIRECTIVES |= {"-m": "M", "-d": "d", "-j": "D"}
+# Spark has no pattern for weeks. This character keeps the place of %W until the number is put in.
+_WEEK = "\0"
 
 _SHORT_NAMES = [name[:3] for name in MONTH_NAMES]
 _YEAR = r"(?!0000)\d{4}"
 _TIME = r"(?:[ T](?:[01]?\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)?"
 _FIELDS = {
     "yyyy": f"({_YEAR})",
+    "yy": r"(\d\d)",
     "M": r"(\d\d?)",
+    "MM": r"(\d\d)",
     "d": r"(\d\d?)",
+    "dd": r"(\d\d)",
     "MMM": f"(?i:{'|'.join(_SHORT_NAMES)})",
     "MMMM": "(?i:" + "|".join(f"{name[:3]}(?:{name[3:]})?" for name in MONTH_NAMES) + ")",
+    # A time of day must be valid, and is then ignored.
+    "H": r"(?:[01]?\d|2[0-3])",
+    "HH": r"(?:[01]\d|2[0-3])",
+    "h": "(?:0?[1-9]|1[0-2])",
+    "hh": "(?:0[1-9]|1[0-2])",
+    "mm": r"[0-5]\d",
+    "ss": r"[0-5]\d(?:\.\d+)?",
+    "a": "(?i:[ap]m)",
+    "T": "T",
 }
+_NUMBERS = {"yyyy", "yy", "M", "MM", "d", "dd"}
 
 
 def _tokens(pattern: str) -> list[str]:
-    return re.findall(r"[A-Za-z]+|[^A-Za-z]+", pattern)
+    return [found[0] for found in re.finditer(r"([A-Za-z])\1*|[^A-Za-z]+", pattern.replace("'T'", "T"))]
 
 
 def check_date_pattern(pattern: str) -> None:
     """Raise ``ValueError`` unless the pattern has one year, one month and at most one day."""
-    fields = [token for token in _tokens(pattern) if token.isascii() and token.isalpha()]
-    initials = "".join(sorted(field[0] for field in fields))
-    if not set(fields) <= set(_FIELDS) or initials not in ("My", "Mdy"):
+    tokens = _tokens(pattern)
+    fields = [token for token in tokens if token.isascii() and token.isalpha()]
+    initials = "".join(sorted(field[0] for field in fields if field[0] in "yMd"))
+    is_ambiguous = any({*pair} <= _NUMBERS and {*pair} & {"M", "d"} for pair in pairwise(tokens))
+    if not set(fields) <= set(_FIELDS) or initials not in ("My", "Mdy") or is_ambiguous:
         raise ValueError(
-            f"date pattern {pattern!r} must be yyyy, one of M, MMM or MMMM and optionally d, "
-            "with separators between them"
+            f"date pattern {pattern!r} must have a year, a month and optionally a day and a time, "
+            f"made of {', '.join(_FIELDS)}, with separators around M and d"
         )
 
 
@@ -70,12 +90,12 @@ def _rewrite_rule(patterns: Sequence[str]) -> tuple[str, str]:
     Groups of the alternatives that did not match are empty, so the replacement can name them all.
     An absent day and a month that is spelled out leave their places empty.
     """
-    alternatives, groups, count = [], {"yyyy": "", "M": "", "d": ""}, 0
+    alternatives, groups, count = [], {"y": "", "M": "", "d": ""}, 0
     for pattern in patterns:
         tokens = _tokens(pattern)
-        for token in filter(groups.__contains__, tokens):
+        for token in filter(_NUMBERS.__contains__, tokens):
             count += 1
-            groups[token] += f"${count}"
+            groups[token[0]] += f"${count}"
         spelling = "".join(_FIELDS.get(token) or re.escape(token) for token in tokens)
         alternatives.append(spelling + (_TIME if pattern == "yyyy-M-d" else ""))
     return rf"^{PADDING}(?:{'|'.join(alternatives)}){PADDING}\z", "-".join(groups.values())
@@ -96,16 +116,23 @@ def parse_date(cell: Column, patterns: Sequence[str] = DATE_PATTERNS) -> Column:
 
     ``yyyy-M-d``, with or without a time of day, is always accepted. Every other spelling is
     rewritten to it and cast once. Trying ``try_to_date`` pattern by pattern would cost a JVM
-    exception per miss.
+    exception per miss. Years of two digits are read as 1969 to 2068.
     """
+
+    def rewritten(rule: str, order: str) -> Column:
+        text = F.regexp_replace(cell, rule, order)
+        if any("yy" in _tokens(pattern) for pattern in patterns):
+            return F.regexp_replace(F.regexp_replace(text, r"^(?=(69|[7-9]\d)-)", "19"), r"^(?=\d\d-)", "20")
+        return text
+
     numeric, numeric_order = _rewrite_rule(["yyyy-M-d", *(p for p in patterns if "MMM" not in p)])
     iso = _common_spellings(cell, patterns).when(
-        cell.rlike(numeric), F.rtrim(F.regexp_replace(cell, numeric, numeric_order), F.lit("-"))
+        cell.rlike(numeric), F.rtrim(rewritten(numeric, numeric_order), F.lit("-"))
     )
     if spelled_out := [pattern for pattern in patterns if "MMM" in pattern]:
         named, named_order = _rewrite_rule(spelled_out)
         month = month_number(F.regexp_extract(cell, "[A-Za-z]{3}", 0)).cast("string")
-        numbered = F.overlay(F.regexp_replace(cell, named, named_order), month, len("yyyy-M"), 0)
+        numbered = F.overlay(rewritten(named, named_order), month, len("yyyy-M"), 0)
         iso = iso.when(cell.rlike(named), F.rtrim(numbered, F.lit("-")))
     return iso.try_cast("date")
 
@@ -122,12 +149,14 @@ def month_number(name: Column) -> Column:
 
 def spark_date_format(date_format: str) -> str:
     """Translate a strftime format to a Spark pattern; raise ``ValueError`` if there is none."""
-    pieces = re.findall(r"(?:[^%]|%%)+|%.?", date_format, flags=re.DOTALL)
+    pieces = re.findall(r"(?:[^%]|%%)+|%-?.?", date_format, flags=re.DOTALL)
     pattern = ""
     for piece in pieces:
         if not piece.startswith("%") or piece.startswith("%%"):
             literal = piece.replace("%%", "%").replace("'", "''")
             pattern += f"'{literal}'" if literal.strip("'") else literal
+        elif piece == "%W":
+            pattern += _WEEK
         elif piece[1:] not in _DIRECTIVES or pattern.endswith(_DIRECTIVES[piece[1:]][0]):
             raise ValueError(f"date format {date_format!r} has an unsupported directive {piece!r}")
         else:
@@ -138,12 +167,16 @@ def spark_date_format(date_format: str) -> str:
 
 
 def _directives(date_format: str) -> set[str]:
-    return set(re.findall("%(.)", date_format)) - {"%"}
+    return set(re.findall("%-?(.)", date_format)) - {"%"}
 
 
 def format_period(date: Column | str, date_format: str = ISO_MONTH) -> Column:
     """The label of the period that holds the date, such as ``2025-01`` or ``January_2025``."""
-    return F.date_format(date, spark_date_format(date_format))
+    label = F.date_format(date, spark_date_format(date_format))
+    if "W" not in _directives(date_format):
+        return label
+    mondays_so_far = F.floor((F.dayofyear(date) + 6 - F.weekday(date)) / 7)
+    return F.replace(label, F.lit(_WEEK), F.lpad(mondays_so_far.cast("string"), 2, "0"))
 
 
 def period_start(date: Column, date_format: str) -> Column | None:
@@ -153,7 +186,7 @@ def period_start(date: Column, date_format: str) -> Column | None:
     """
     shown = _directives(date_format)
     has_month = bool(shown & set("mBb"))
-    if "Y" not in shown or ("d" in shown and not has_month):
+    if "Y" not in shown or "W" in shown or ("d" in shown and not has_month):
         return None
     return date if shown & set("dj") else F.trunc(date, "month" if has_month else "year")
 

@@ -45,7 +45,7 @@ def _usual_spellings(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
     formats = {
         variant
         for pattern in ("yyyy-M-d", *patterns)
-        if re.fullmatch(r"[-/., \w]+", pattern)
+        if re.fullmatch(r"[-/., _yMd]+", pattern)
         for variant in (pattern, re.sub(r"\b([Md])\b", r"\1\1", pattern), pattern.replace("MMMM", "MMM"))
     }
     day = F.date_sub(F.lit(date.today() + timedelta(days=31)), F.col("id").cast("int"))
