@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from tests.support import assert_rows, data_dir, file_table, frame, workbook, write_tree
-from tieout import JobConfig, LedgerConfig
+from tieout import JobConfig, LedgerConfig, SystemConfig
 from tieout.__main__ import main
 from tieout.plans.job import run_job, run_job_on_tables
 from tieout.profiles import FILE_SYSTEMS, SUM_MEASURES
@@ -61,7 +62,8 @@ def test_the_example_config_runs_from_the_command_line(spark, tmp_path, capsys):
         return spark.read.parquet(str(out / "audit" / name)).select("file_path", *columns)
 
     assert_rows(audit("rejected_files", "reason"), [("b/Dr A+B/cut.xlsx", "damaged_workbook")])
-    assert_rows(audit("dropped_lines", "row_no", "reason"), [("b/Dr A+B/1.xlsx", 3, "footer")])
+    dropped = [("b/Dr A+B/1.xlsx", 3, "footer"), ("d/P/1.csv", 3, "filtered")]
+    assert_rows(audit("dropped_lines", "row_no", "reason"), dropped)
     assert_rows(audit("failed_amounts", "cell_text"), [("b/007/1.tsv", "$1,200")])
     missing = [("b/Dr A+B/2.csv", "adjustments"), ("b/007/1.tsv", "adjustments"), ("b/007/1.tsv", "name")]
     assert_rows(audit("missing_columns", "role"), missing)
@@ -128,6 +130,43 @@ def test_large_delimited_exports_are_read_natively_if_their_headers_agree(spark,
         summary({"b/Z/1.csv": b"Transaction Date,Payments,CHARGES\n2025-01,1,2"})
 
 
+def test_a_config_can_ask_for_the_native_reader_and_for_its_own_date_spellings(spark, tmp_path):
+    header = b"Transaction Date,Charges,Practitioner Name\n"
+    files = {
+        "b/A+B/1.csv": header + b"1/15/2025 9:30,1,w\nNA,,\n1/15/25,2,x\nTotal,3,\n",
+        "b/A+B/2.csv": header + b"20250115,4,y\n",
+        "b/A+B/3.csv": header,
+        "b/A+B/_4.csv": header + b"01/15/2025,8,z\n",
+        "b/_Q/1.csv": header + b"20250115,16,\n",
+        "b/A+B/5.xlsx": workbook(B, ["2025-01-15", 32]),
+    }
+    settings = json.loads(Path(EXAMPLE).read_text())
+    patterns = ["M/d/yyyy H:mm", "M/d/yy", "yyyyMMdd", "MM/dd/yyyy"]
+    system = settings["systems"]["b"] | {"uniform_delimited": True, "date_patterns": patterns}
+    (tmp_path / "job.json").write_text(json.dumps(settings | {"reconcile": None, "systems": {"b": system}}))
+    command = ["run", str(tmp_path / "job.json"), "--output", str(tmp_path / "out"), "--exports"]
+
+    assert main([*command, write_tree(tmp_path / "in", files)]) == 0
+    summary = sheet(tmp_path / "out" / "summary.xlsx" / "summary-00001.xlsx")
+    assert [(row["charges"], row.get("db_practice_name")) for row in summary] == [("47.0000", "wxyz"), ("16.0000", None)]
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/audit/status"), [("b", 6, 0, 7, 6, 2, "ready")])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/audit/dropped_lines").select("row_no"), [(5,)])
+    with pytest.raises(Exception, match="header does not conform"):
+        main([*command, write_tree(tmp_path / "in", {"b/Z/1.csv": b"Charges,Transaction Date,Notes\n1,2,3"})])
+
+
+def test_the_audits_account_for_every_line_and_cell_under_the_period_that_the_job_uses(spark, tmp_path):
+    names = ("Date Post", "Month", "Who", "Charge", "Payer")
+    system = SystemConfig("x", dict(zip(names, names)), "staging", "x", "%Y-%m", entity_column="Who")
+    files = {"x/P/1.csv": b'Month,Who,Charge,Payer\n2025_01,A,"$1,200",Acme\n2025_01,A,5,\n2025_01,,7,\nsoon,A,9,'}
+    config = JobConfig([system], output_directory=str(tmp_path), audit_lines=True, count_dated_lines=True)
+    run = run_job(spark, config, file_table(spark, files))
+    assert_rows(run.summaries["x"].select("Who", "Month", "Charge"), [("A", "2025-01", 5)])
+    assert_rows(run.audits["dropped_lines"].select("row_no", "reason"), [(4, "no_practitioner"), (5, "bad_date")])
+    assert_rows(run.audits["failed_amounts"].select("measure", "cell_text"), [("Charge", "$1,200"), ("Payer", "Acme")])
+    assert run.audits["status"].first().dated_lines == 3
+
+
 def test_nothing_but_audits_is_written_without_a_readable_export(spark, tmp_path):
     ledger = frame(spark, SCHEMAS["ledger_entries"], [])
     run = run_job(spark, job(tmp_path, combined_summary_path="all"), file_table(spark, {}), ledger)

@@ -6,8 +6,11 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.support import assert_rows
-from tieout.storage import Passes, materialize, shared_folder
+from tests.support import assert_rows, file_table
+from tieout import JobConfig
+from tieout.plans.job import run_job
+from tieout.profiles import FILE_SYSTEMS
+from tieout.storage import Passes, materialize, scratch, shared_folder
 
 
 @pytest.fixture
@@ -32,6 +35,21 @@ def test_an_iterative_job_keeps_only_its_last_two_passes(session, tmp_path):
     assert sorted(path.name for path in tmp_path.glob("tieout/*/*")) == ["pass-3", "pass-4"]
 
 
+def test_only_what_a_scratch_block_keeps_outlives_it(session, tmp_path):
+    with scratch(session) as keep:
+        with scratch(session) as keep_for_now:
+            halfway = keep_for_now(materialize(session.range(2), "first"), "second")
+        result = keep(halfway, "result")
+    assert_rows(result, [(0,), (1,)])
+    assert [path.name.partition("-")[0] for path in tmp_path.glob("tieout/*")] == ["result"]
+
+
+def test_a_job_leaves_no_copy_of_its_input(session, tmp_path):
+    config = JobConfig([FILE_SYSTEMS["b"]], output_directory=str(tmp_path / "out"), audit_folder="audit")
+    run = run_job(session, config, file_table(session, {"b/P/1.csv": b"Transaction Date\n2025-01"}))
+    assert run.summaries["b"].count() == 1 and not list(tmp_path.glob("tieout/*"))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

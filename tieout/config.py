@@ -10,7 +10,7 @@ import math
 import posixpath
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass, field, fields, replace
 from itertools import combinations, product
 from pathlib import Path
 from typing import Any
@@ -102,6 +102,9 @@ class SystemConfig:
         amount_type: A decimal type, or ``double``.
         default_sum: Whether to total a system that has a ``Month`` column but no reducers.
         text_reducer: What that default does with text: ``sum`` joins it up, ``first`` keeps one.
+        uniform_delimited: Promise that all CSV exports have one header, as have all TSV exports,
+            and that no field spans lines. Spark's own reader then splits them over tasks, and a
+            malformed one fails the run instead of being rejected.
     """
 
     name: str
@@ -119,6 +122,7 @@ class SystemConfig:
     amount_type: str = AMOUNT
     default_sum: bool = True
     text_reducer: str = "sum"
+    uniform_delimited: bool = False
 
     def __post_init__(self) -> None:
         try:
@@ -186,6 +190,16 @@ class SystemConfig:
         names = set(self.columns.values() if present is None else present)
         return next((name for name in PERIOD_COLUMNS if name in names), None)
 
+    def dated_by(self, period: str | None) -> SystemConfig:
+        """This system without the mapped ``Date Post`` that its exports turned out to lack."""
+        if period in (None, self.period_column()):
+            return self
+        return replace(self, columns={h: name for h, name in self.columns.items() if name != POSTING_DATE})
+
+    def is_grouped(self, period: str | None) -> bool:
+        """Whether the summary has a row per practitioner and period, rather than per line."""
+        return bool(self.aggregate_functions) or (self.default_sum and period == MONTH)
+
     def standard_names(self, measures: Sequence[str], period: str | None = None) -> dict[str, str]:
         """Output name to the name under which reconciliation knows the column."""
         return {
@@ -287,7 +301,9 @@ class JobConfig:
         combined_output_path: Where the report goes.
         report_headers: Report column to the name it is written under, where the two differ.
         audit_folder: Where rejected files, headers and the run's status go.
-        audit_lines: Also write there the undated lines and the cells that hold no amount.
+        audit_lines: Also write there the lines that reach no summary and the cells that hold no amount.
+        count_dated_lines: Give the status each system's dated lines and their practitioner-months.
+            That takes another pass over the lines, so by default they are null.
         rows_per_workbook: How many rows fill one workbook of an ``.xlsx`` destination.
     """
 
@@ -305,6 +321,7 @@ class JobConfig:
     report_headers: Mapping[str, str] = field(default_factory=dict)
     audit_folder: str | None = None
     audit_lines: bool = False
+    count_dated_lines: bool = False
     rows_per_workbook: int = SHEET_ROWS
 
     def __post_init__(self) -> None:

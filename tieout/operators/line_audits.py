@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.config import SystemConfig
 from tieout.functions.amounts import MEASURES, amount_failed, per_measure
 from tieout.functions.comparison import any_of
 from tieout.functions.dates import format_period
-from tieout.functions.text import is_filled, is_footer
-from tieout.operators.standardize import position_columns
+from tieout.functions.text import column, is_filled, is_footer
+from tieout.operators.standardize import cell_text, label_period, map_columns, passes_filters, position_columns
+
+
+def _why_undated(cell: Column) -> Column:
+    return F.when(~is_filled(cell), "blank_date").when(is_footer(cell), "footer").otherwise("bad_date")
 
 
 def undated_lines(lines: DataFrame) -> DataFrame:
     """The lines without a date, with their amounts and the reason."""
     cell = F.col("date_cell")
-    reason = F.when(~is_filled(cell), "blank_date").when(is_footer(cell), "footer")
     return lines.where(F.isnull("line_date")).select(
         "source_system",
         *position_columns(lines),
         "practitioner",
         cell,
-        reason.otherwise("bad_date").alias("reason"),
+        _why_undated(cell).alias("reason"),
         *MEASURES,
     )
 
@@ -38,3 +42,61 @@ def failed_cells(lines: DataFrame) -> DataFrame:
         format_period("line_date").alias("period"),
         "cell_text",
     )
+
+
+def _beside_source(rows: DataFrame, system: SystemConfig, period: str | None) -> DataFrame:
+    """All source rows as a job standardizes them, with their texts by output name in ``_source``."""
+    texts = F.struct(*(cell_text(header).alias(name) for header, name in system.mapping.items()))
+    source = F.struct("source_system", texts.alias("texts"), passes_filters(system).alias("passes"))
+    return label_period(map_columns(rows, system, source.alias("_source")), system, period)
+
+
+def left_out_rows(rows: DataFrame, system: SystemConfig, period: str | None) -> DataFrame:
+    """Exactly those source rows that are not in the system's summary, with the reason.
+
+    Args:
+        period: The period column that the exports really have, if any.
+    """
+    key, practitioner = period or system.period_column(), column(system.entity_column)
+    cell = F.col("_source.texts")[key] if key else F.lit(None).cast("string")
+    reason = F.when(~F.col("_source.passes"), "filtered")
+    if system.is_grouped(period):
+        reason = reason.when(column(key).isNull(), _why_undated(cell)).when(practitioner.isNull(), "no_practitioner")
+
+    def amount(measure: str) -> Column:
+        name = system.measure_column(measure)
+        return (column(name) if name in system.amount_columns else F.lit(None).cast(system.amount_type)).alias(measure)
+
+    listed = _beside_source(rows, system, key).select(
+        "_source.source_system",
+        *position_columns(rows),
+        practitioner.alias("practitioner"),
+        cell.alias("date_cell"),
+        reason.alias("reason"),
+        *map(amount, MEASURES),
+    )
+    return listed.where(F.isnotnull("reason"))
+
+
+def unreadable_amounts(rows: DataFrame, system: SystemConfig, period: str | None) -> DataFrame:
+    """The filled cells that became null, in all mapped columns that the system does not declare as text."""
+    key = period or system.period_column()
+    measures = {system.measure_column(measure): measure for measure in MEASURES}
+
+    def cell(name: str) -> Column:
+        text = F.col("_source.texts")[name]
+        failed = is_filled(text) & column(name).isNull() & F.lit(name in system.amount_columns)
+        return F.when(failed, F.struct(F.lit(measures.get(name, name)).alias("measure"), text.alias("cell_text")))
+
+    failed = F.inline(F.array_compact(F.array(*map(cell, system.columns.values()))))
+    return (
+        _beside_source(rows, system, key)
+        .where("_source.passes")
+        .select(
+            "_source.source_system",
+            *position_columns(rows),
+            column(system.entity_column).alias("practitioner"),
+            (column(key) if key else F.lit(None).cast("string")).alias("period"),
+            failed,
+        )
+    )

@@ -12,12 +12,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tieout.config import FOLDER_NAME, MONTH, SystemConfig
 from tieout.functions.amounts import MEASURES, parse_amount
+from tieout.functions.comparison import all_of
 from tieout.functions.dates import clean_month_text, format_period
 from tieout.functions.text import column, is_filled, normalize_header, quoted
 from tieout.operators.dating import read_dates
@@ -74,14 +75,21 @@ def _numeric_headers(rows: DataFrame) -> set[str]:
     return {cell.name for cell in cells if isinstance(cell.dataType, NumericType)}
 
 
+def passes_filters(system: SystemConfig) -> Column:
+    """Whether a source row meets the system's ``not_empty`` conditions."""
+    return all_of([F.lit(True), *(is_filled(cell_text(header)) for header in system.filter_conditions)])
+
+
+def cell_text(header: str | None) -> Column:
+    """A source row's cell under a header; null if there is no header."""
+    return F.expr(_cell(header))
+
+
 def apply_filters(rows: DataFrame, system: SystemConfig) -> DataFrame:
-    """Keep the source rows that pass the system's ``not_empty`` conditions."""
-    for header in system.filter_conditions:
-        rows = rows.where(is_filled(F.expr(_cell(header))))
-    return rows
+    return rows.where(passes_filters(system)) if system.filter_conditions else rows
 
 
-def map_columns(rows: DataFrame, system: SystemConfig) -> DataFrame:
+def map_columns(rows: DataFrame, system: SystemConfig, *beside: Column) -> DataFrame:
     """Keep the mapped cells under their output names, typed, and add the folder columns.
 
     All are renamed at once, so one header's output name may be another's header. A folder column
@@ -97,7 +105,7 @@ def map_columns(rows: DataFrame, system: SystemConfig) -> DataFrame:
             values[name] = parse_amount(F.expr(_cell(header)), system.amount_type)
     for name, folder in system.add_columns.items():
         values[name] = F.col("practitioner" if folder == FOLDER_NAME else "source_system")
-    return rows.select(*position_columns(rows), *(v.alias(name) for name, v in values.items()))
+    return rows.select(*position_columns(rows), *(v.alias(name) for name, v in values.items()), *beside)
 
 
 def label_period(mapped: DataFrame, system: SystemConfig, period: str | None) -> DataFrame:

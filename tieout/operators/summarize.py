@@ -61,16 +61,13 @@ def summarize(standardized: DataFrame, system: SystemConfig, period: str | None)
         period: The period column that the exports really have, if any.
     """
     keys = [system.entity_column, period or system.period_column()]
-    if system.aggregate_functions:
-        reductions = system.reductions
-    elif system.default_sum and period == MONTH:
-        reductions = [
-            Reduction(name, "sum" if name in system.amount_columns else system.text_reducer, name)
-            for name in system.output_columns
-            if name not in keys
-        ]
-    else:
+    if not system.is_grouped(period):
         return standardized.select(*map(column, system.output_columns))
+    reductions = system.reductions or [
+        Reduction(name, "sum" if name in system.amount_columns else system.text_reducer, name)
+        for name in system.output_columns
+        if name not in keys
+    ]
     return reduce_groups(standardized, keys, reductions, position_columns(standardized))
 
 

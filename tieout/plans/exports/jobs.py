@@ -100,6 +100,7 @@ STATUS_JOB = JobConfig(
         replace(FILE_SYSTEMS["e"], aggregate_functions=SUM_MEASURES),
         replace(FILE_SYSTEMS["b"], name="f", staging_folder="staging/f"),
     ),
+    count_dated_lines=True,
     audit_folder="audit",
 )
 ALL_SYSTEMS_JOB = JobConfig(

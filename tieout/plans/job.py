@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from tieout.config import EXACT, ConfigError, JobConfig, SystemConfig
 from tieout.functions.text import column, normalize_header
 from tieout.operators.file_audits import found_headers, missing_columns, rejections
-from tieout.operators.line_audits import failed_cells, undated_lines
+from tieout.operators.line_audits import left_out_rows, unreadable_amounts
 from tieout.operators.reconcile import exact_report, tolerance_report
 from tieout.operators.standardize import source_rows, standardize, union_by_name
 from tieout.operators.summarize import period_totals, summarize
 from tieout.sinks.tables import is_workbook, withdraw_output, write_table
+from tieout.sources.delimited import is_uniform, uniform_sheets
 from tieout.sources.folders import read_tree
 from tieout.sources.sheets import file_records, read_exports, sheet_lines, sheet_rows, store_sheets
 from tieout.sources.workbooks import ledger_files, read_ledger
-from tieout.storage import concurrently, new_folder
+from tieout.storage import concurrently, new_folder, scratch
 
 _log = logging.getLogger(__name__)
 
@@ -104,11 +105,25 @@ def run_job(
         ledger: A workbook, a folder or a file table of them, or a frame of entries; by default
             the config's ledger path.
     """
-    if not isinstance(exports, DataFrame):
-        config = replace(config, root_directory=exports or config.root_directory)
-        exports = read_tree(spark, _required(config.root_directory, "root_directory"))
-    entries = _ledger_entries(spark, config, ledger)
-    sheets = store_sheets(read_exports(exports, config.systems))
+    with scratch(spark):
+        if isinstance(exports, DataFrame):
+            sheets = read_exports(exports, config.systems)
+        else:
+            config = replace(config, root_directory=exports or config.root_directory)
+            sheets = _folder_sheets(spark, _required(config.root_directory, "root_directory"), config.systems)
+        inputs = partial(store_sheets, sheets), partial(_ledger_entries, spark, config, ledger)
+        return _run_on_sheets(spark, config, *concurrently(spark, inputs))
+
+
+def _folder_sheets(spark: SparkSession, root: str, systems: Sequence[SystemConfig]) -> DataFrame:
+    files = read_tree(spark, root)
+    decoded = read_exports(files.where(~is_uniform(systems)), systems)
+    return union_by_name([decoded, *uniform_sheets(files, root, systems)])
+
+
+def _run_on_sheets(
+    spark: SparkSession, config: JobConfig, sheets: DataFrame, entries: DataFrame | None
+) -> JobResult:
     stock = _take_stock(sheets, config.systems)
     intakes = [
         _Intake(
@@ -127,10 +142,13 @@ def run_job(
         "missing_columns": partial(missing_columns, sheets, config.systems),
         "status": partial(_status, sheets, config, intakes, stock),
     }
+
+    def of_all_systems(audit: Callable[..., DataFrame]) -> DataFrame:
+        return union_by_name(audit(sheet_rows(sheets, one.system), one.system, one.period) for one in intakes)
+
     if config.audit_lines:
-        lines = sheet_lines(sheets, config.systems)
-        audits["dropped_lines"] = partial(undated_lines, lines)
-        audits["failed_amounts"] = partial(failed_cells, lines)
+        audits["dropped_lines"] = partial(of_all_systems, left_out_rows)
+        audits["failed_amounts"] = partial(of_all_systems, unreadable_amounts)
 
     def write_audit(name: str) -> DataFrame:
         return write_table(audits[name](), f"{folder}/{name}")
@@ -159,9 +177,10 @@ def run_job_on_tables(
         headers = frozenset(map(normalize_header, table.columns))
         return _Intake(system, source_rows(table, system), headers)
 
-    entries = _ledger_entries(spark, config, ledger)
-    intakes = concurrently(spark, (partial(intake, system) for system in config.systems))
-    return _stage_and_reconcile(spark, config, intakes, entries)
+    with scratch(spark):
+        entries = _ledger_entries(spark, config, ledger)
+        intakes = concurrently(spark, (partial(intake, system) for system in config.systems))
+        return _stage_and_reconcile(spark, config, intakes, entries)
 
 
 def _required(path: str | None, setting: str) -> str:
@@ -202,17 +221,21 @@ def _take_stock(sheets: DataFrame, systems: Sequence[SystemConfig]) -> list[Row]
 def _status(
     sheets: DataFrame, config: JobConfig, intakes: Sequence[_Intake], stock: Sequence[Row]
 ) -> DataFrame:
-    """A row per configured system, down to its dated lines and their practitioner-months."""
+    """A row per configured system, if asked down to its dated lines and their practitioner-months."""
     counts = ("exports", "rejected", "lines")
     facts = {
         "source_system": [system.name for system in config.systems],
         **{name: [found[name] for found in stock] for name in counts},
         "outcome": [intake.outcome(config) for intake in intakes],
     }
-    months = period_totals(sheet_lines(sheets, config.systems)).groupBy("source_system")
-    dated = months.agg(F.sum("lines").alias("dated_lines"), F.count("*").alias("summary_rows"))
-    status = sheets.sparkSession.createDataFrame(pa.table(facts)).join(dated, "source_system", "left")
-    return status.fillna(0).select("source_system", *counts, "dated_lines", "summary_rows", "outcome")
+    status, dated = sheets.sparkSession.createDataFrame(pa.table(facts)), ("dated_lines", "summary_rows")
+    if config.count_dated_lines:
+        lines = sheet_lines(sheets, [intake.system.dated_by(intake.period) for intake in intakes])
+        months = period_totals(lines).groupBy("source_system").agg(F.sum("lines"), F.count("*"))
+        status = status.join(months.toDF("source_system", *dated), "source_system", "left").fillna(0)
+    else:
+        status = status.withColumns(dict.fromkeys(dated, F.when(F.col("lines") == 0, F.col("lines"))))
+    return status.select("source_system", *counts, *dated, "outcome")
 
 
 def _stage_and_reconcile(

@@ -1,34 +1,92 @@
-"""CSV and TSV exports that are too large for one task each, read by Spark's own CSV source."""
+"""CSV and TSV exports that are too large for one task each, read by Spark's own CSV source.
+
+Files are split over tasks and never pass through Python. In return, a system's files of one suffix
+must all have the same header, and no field may span lines. A file that breaks these rules fails the
+job instead of shifting amounts.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.text import column
+from tieout.config import SystemConfig
+from tieout.functions.text import column, normalize_header
 from tieout.sources.decoding import DELIMITERS, NULL_TOKENS
-from tieout.sources.export_tree import LOCK_PREFIX
+from tieout.sources.export_tree import is_lock_file, path_segment, select_exports, with_folders
 from tieout.sources.folders import decoded_path
-from tieout.storage import literal_path
+from tieout.storage import literal_path, materialize
 
 
-def read_uniform_exports(spark: SparkSession, root: str, system: str, suffix: str = "csv") -> DataFrame:
-    """One system's delimited exports as a table for ``run_job_on_tables``.
-
-    Files are split over tasks and never pass through Python. In return, all must have the same
-    header, no field may span lines, and rows have no position, which rules out the reducers that
-    need one. A file that breaks the first two rules fails the job instead of shifting amounts.
-    """
+def _records(spark: SparkSession, root: str, system: str, suffix: str) -> tuple[DataFrame, list[str]]:
+    """Each record's ``file_path``, its ``split`` of the file and its ``cells``; and the header."""
     table = spark.read.csv(
-        f"{literal_path(f'{root}/{system}')}/*/*.{suffix}",
+        f"{literal_path(f'{root}/{system}')}/[^_.]*/*.{suffix}",
         sep=DELIMITERS[suffix],
         header=True,
         enforceSchema=False,
         escape='"',
         mode="FAILFAST",
     )
-    segments = F.split(decoded_path(F.col("_metadata.file_path")), "/")
-    cells = (F.when(~column(n).isin(*NULL_TOKENS), column(n)).alias(n) for n in table.columns)
-    return table.where(~F.element_at(segments, -1).startswith(LOCK_PREFIX)).select(
-        F.element_at(segments, -2).alias("practitioner"), *cells
+    cells = (F.when(~column(name).isin(*NULL_TOKENS), column(name)) for name in table.columns)
+    records = table.select(
+        F.substring_index(decoded_path(F.col("_metadata.file_path")), "/", -3).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.array(*cells).cast("array<string>").alias("cells"),
+    )
+    return records.where(~is_lock_file()), table.columns
+
+
+def read_uniform_exports(spark: SparkSession, root: str, system: str, suffix: str = "csv") -> DataFrame:
+    """One system's delimited exports as a table for ``run_job_on_tables``, in a single pass.
+
+    Rows have no position, which rules out the reducers that need one, and Spark does not see names
+    that start with ``_`` or ``.``. The system setting ``uniform_delimited`` has neither limit.
+    """
+    records, header = _records(spark, root, system, suffix)
+    cells = (F.col("cells")[at].alias(name) for at, name in enumerate(header))
+    return records.select(path_segment(1).alias("practitioner"), *cells)
+
+
+def is_uniform(systems: Sequence[SystemConfig]) -> Column:
+    """Whether ``uniform_sheets`` reads a file. Names that Spark would hide are left to the decoder."""
+    is_visible = F.col("file_path").rlike(r"(?s)^[^/]+/[^_./][^/]*/[^_./][^/]*\.[ct]sv\z")
+    return is_visible & path_segment(2).isin([system.name for system in systems if system.uniform_delimited])
+
+
+def uniform_sheets(files: DataFrame, root: str, systems: Sequence[SystemConfig]) -> list[DataFrame]:
+    """The sheets of the ``is_uniform`` exports in the file table of ``root``. Empty rows are not numbered."""
+    if not any(system.uniform_delimited for system in systems):
+        return []
+    exports = select_exports(files.where(is_uniform(systems)), [system.name for system in systems])
+    kind = F.array("source_system", F.substring_index("file_path", ".", -1))
+    return [
+        _as_sheets(exports.where(kind == F.lit(found)), *_records(files.sparkSession, root, *found))
+        for (found,) in exports.select(kind).distinct().collect()
+    ]
+
+
+def _as_sheets(exports: DataFrame, records: DataFrame, header: Sequence[str]) -> DataFrame:
+    """A block without lines for each file, and one for each line, numbered from its split's offset."""
+    normalized = list(map(normalize_header, header))
+    if len(set(normalized)) < len(header):
+        raise ValueError(f"several of the headers {header} are equal once normalized")
+    records = materialize(records.withColumn("id", F.monotonically_increasing_id()), "records")
+    is_line = F.exists("cells", F.isnotnull)
+    splits = records.groupBy("file_path", "split").agg(
+        F.count("*").alias("count"), F.count_if(is_line).alias("line_count"), F.max("id").alias("last")
+    )
+    through = F.sum("count").over(Window.partitionBy("file_path").orderBy("split"))
+    splits = materialize(splits.withColumn("offset", 1 + through - F.col("last")), "splits")
+
+    row_no = (F.col("id") + F.col("offset")).cast("int")
+    lines = records.join(splits, ["file_path", "split"]).select(
+        "file_path", row_no.alias("block_no"), F.array(F.struct(row_no.alias("row_no"), "cells")).alias("lines")
+    )
+    sizes = exports.join(splits, "file_path", "left").groupBy("file_path").agg(
+        F.lit(0).alias("block_no"), F.coalesce(F.sum("line_count"), F.lit(0)).alias("line_count")
     )
+    headers = {"raw_headers": F.lit(list(header)), "headers": F.lit(normalized)}
+    return with_folders(sizes.unionByName(lines, allowMissingColumns=True)).withColumns(headers)
