@@ -82,7 +82,7 @@ def _as_sheets(exports: DataFrame, records: DataFrame, header: Sequence[str]) ->
     splits = materialize(splits.withColumn("offset", 1 + through - F.col("last")), "splits")
 
     row_no = (F.col("id") + F.col("offset")).cast("int")
-    lines = records.join(splits, ["file_path", "split"]).select(
+    lines = records.where(is_line).join(splits, ["file_path", "split"]).select(
         "file_path", row_no.alias("block_no"), F.array(F.struct(row_no.alias("row_no"), "cells")).alias("lines")
     )
     sizes = exports.join(splits, "file_path", "left").groupBy("file_path").agg(

@@ -171,7 +171,7 @@ class Folder:
         if not self.exists(subfolder):
             return []
         paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._child(subfolder)))
-        listed = self._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\0")
+        listed = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
 
     def touch(self, name: str) -> None:
