@@ -38,3 +38,11 @@ def test_monthly_totals_read_five_columns_and_shuffle_only_partial_sums(spark, p
 
 def test_the_work_list_is_cut_before_a_month_is_gathered(spark, plan_of):
     assert "row_number(), 10, Partial" in plan_of(spark, "top_discrepancies")
+
+
+@pytest.mark.parametrize("name", ["reconcile_tolerance", "reconcile_as_of_close"])
+def test_a_large_ledger_is_shuffled_once_for_its_join(spark_at_scale, plan_of, name):
+    plan = plan_of(spark_at_scale, name)
+    # The date calendar, the partial sums, and the two sides of the join.
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 4
+    assert len(re.findall(r"\(\d+\) Scan parquet", plan)) == 6

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import Literal
 
@@ -13,6 +14,7 @@ from tieout.storage import shuffle_partitions
 
 ROWS_PER_TASK_SETTING = "spark.tieout.skew.rowsPerTask"
 _ROWS_PER_TASK = 200_000
+_SKETCH_KEYS = 10_000
 
 _JOIN_TYPES = {"matched": "inner", "few": "left", "many": "right"}
 
@@ -41,8 +43,8 @@ def join_skewed(
     the other side comes straight from an aggregate, and those are the joins this library needs.
     So the largest keys are found first, at most one per shuffle partition. Their rows in ``many``
     are dealt over several tasks and their rows in ``few`` are copied to each. Any key that is not
-    among them holds less than an average partition. If a side is small enough for Spark to
-    broadcast, nothing is shuffled and the join is left plain.
+    among them holds less than an average partition. If there is no large key, or a side is small
+    enough for Spark to broadcast, the join is left plain.
 
     Args:
         keep: Whose unmatched rows stay, as in a left or right outer join.
@@ -52,27 +54,35 @@ def join_skewed(
     if (keep != "many" and fits_broadcast(many)) or (keep != "few" and fits_broadcast(few)):
         return few.join(many, on, how)
 
-    tasks = shuffle_partitions(many.sparkSession)
-    rows_per_task = int(many.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK)))
-    hot = F.broadcast(
-        (many.groupBy(*on).count() if sizes is None else sizes)
-        .where(F.col("count") > rows_per_task)
-        .orderBy(F.desc("count"), *on)
-        .limit(tasks)
-        .select(*on, F.least(F.ceil(F.col("count") / rows_per_task), F.lit(tasks)).alias("_salts"))
-    )
+    tasks, key = shuffle_partitions(many.sparkSession), F.xxhash64(*(F.col(n).cast("string") for n in on))
+    hot = _hot_keys(many, key, sizes, tasks)
+    if not hot:
+        return few.join(many, on, how)
+    salts = F.try_element_at(F.expr(f"map({', '.join(f'{one}L, {count}' for one, count in hot.items())})"), key)
 
     # Salting by input partition, not at random, sends a row to the same task when it is redone.
-    salts = F.when(any_of(map(F.isnull, on)), tasks).otherwise(F.coalesce("_salts", F.lit(1)))
-    dealt = (
-        many.join(hot, on, "left")
-        .withColumns({"_salt": F.spark_partition_id() % salts, "_found": F.lit(True)})
-        .drop("_salts")
-    )
-    copied = few.join(hot, on, "left").withColumn(
+    dealt = many.withColumns({"_salt": F.spark_partition_id() % F.coalesce(salts, F.lit(1)), "_found": F.lit(True)})
+    copied = few.withColumn("_salts", salts).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
     )
     joined = copied.join(dealt, [*on, "_salt"], how)
     if keep == "few":
-        joined = joined.where(F.isnull("_salts") | F.isnotnull("_found"))
+        # A hot key has partners, though maybe not under every salt, unless it is null.
+        is_unmatched = F.isnull("_salts") | (any_of(map(F.isnull, on)) & (F.col("_salt") == 0))
+        joined = joined.where(is_unmatched | F.isnotnull("_found"))
     return joined.drop("_salt", "_salts", "_found")
+
+
+def _hot_keys(many: DataFrame, key: Column, sizes: DataFrame | None, tasks: int) -> dict[int, int]:
+    """The hashes of at most ``tasks`` large keys, each with the number of tasks that it is worth.
+
+    A mergeable sketch finds them without shuffling the keys. Its errors cannot change the join's rows.
+    """
+    rows_per_task = int(many.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK)))
+    if sizes is None:
+        sketch = f"approx_top_k(key, {min(tasks, _SKETCH_KEYS)}, {_SKETCH_KEYS})"
+        largest = many.select(key.alias("key")).agg(F.expr(sketch)).collect()[0][0]
+    else:
+        large = sizes.where(F.col("count") > rows_per_task).select(key, "count")
+        largest = large.orderBy(F.desc("count")).take(tasks)
+    return {one: min(math.ceil(count / rows_per_task), tasks) for one, count in largest if count > rows_per_task}

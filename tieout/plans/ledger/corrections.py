@@ -134,7 +134,7 @@ def reconcile_as_of_close(spark: SparkSession, data_dir: str) -> DataFrame:
     month = parse_date(F.substring_index("matchkey", "_", -1), ["yyyy-M"])
     changes = read_table(spark, data_dir, "ledger_changes")
     known = changes.where(F.col("changed_at") < month_close(month))
-    report = compare(totals, corrected(read_entries(spark, data_dir), known))
+    report = compare(totals, materialize(corrected(read_entries(spark, data_dir), known), "ledger-at-close"))
     status = booking_status(is_exact()).alias("match_status")
     return report.select(*totals.columns, *prefixed("ledger"), status)
 
