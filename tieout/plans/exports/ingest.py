@@ -14,10 +14,11 @@ from tieout.functions.amounts import AMOUNT
 from tieout.operators.file_audits import REJECTION_SCHEMA, rejections
 from tieout.profiles import FILE_SYSTEMS
 from tieout.sinks.incremental import BatchLog
+from tieout.sources.decoding import NOT_ACCESSIBLE
 from tieout.sources.export_tree import modified_before, select_exports
 from tieout.sources.sheets import file_records, read_exports, sheet_lines, store_sheets
 from tieout.sources.tables import read_table
-from tieout.storage import materialize, new_folder
+from tieout.storage import materialize, new_folder, scratch
 
 _SCHEMAS = {
     "lines": f"""file_path string, row_no int, source_system string, practitioner string,
@@ -32,7 +33,7 @@ class LineStore:
     """The lines loaded so far, the files they came from, and the files that could not be read.
 
     A run commits its part of all three at once. One that stops midway has committed nothing, and
-    the next run finds the same files new.
+    the next run finds the same files new. A file that was out of reach stays new until it is read.
     """
 
     def __init__(self, spark: SparkSession, path: str, systems: Sequence[SystemConfig]):
@@ -46,7 +47,11 @@ class LineStore:
         return self._read("handled")
 
     def quarantine(self) -> DataFrame:
-        return self._read("quarantine")
+        """Each file whose latest attempt failed."""
+        failed = self._read("quarantine")
+        attempts = failed.unionByName(self.handled_files(), allowMissingColumns=True)
+        latest = attempts.groupBy("file_path").agg(F.max("run_no").alias("run_no"))
+        return failed.join(latest, ["file_path", "run_no"], "left_semi").select(*failed.columns)
 
     def _read(self, name: str) -> DataFrame:
         return self._log.read(name, _SCHEMAS[name])
@@ -57,7 +62,10 @@ class LineStore:
         Args:
             run_no: What to stamp on the rows; by default one more than the runs that loaded any.
         """
-        run_no = run_no or len(self._log.batches) + 1
+        with scratch(self._log.spark):
+            return self._load_new(files, run_no or len(self._log.batches) + 1)
+
+    def _load_new(self, files: DataFrame, run_no: int) -> int:
         exports = select_exports(files, [system.name for system in self._systems])
         handled = self.handled_files().select("file_path", "run_no")
         listed = exports.select("file_path", "modified_at").join(handled, "file_path", "left")
@@ -78,7 +86,7 @@ class LineStore:
         sheets = store_sheets(read_exports(new, self._systems))
         parts = {
             "lines": sheet_lines(sheets, self._systems),
-            "handled": file_records(sheets),
+            "handled": file_records(sheets).where(~F.col("reason").eqNullSafe(NOT_ACCESSIBLE)),
             "quarantine": rejections(sheets),
         }
         stamped = {

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Collection, Iterable, Iterator
 from itertools import accumulate, chain, islice
 from typing import NamedTuple
@@ -18,12 +19,15 @@ from tieout.xlsx import DAMAGE, read_first_sheet
 # What source systems write, exactly so, in a cell that has no value.
 NULL_TOKENS = frozenset({"", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None"})
 DELIMITERS = {"csv": ",", "tsv": "\t"}
+# The one reason for rejecting a file that may have passed by the next run.
+NOT_ACCESSIBLE = "not_accessible"
 
 # Spark reads thousands of stored rows at once, so a row may hold only few lines. Arrow is fastest
 # on many, so lines are converted and sent in chunks of many blocks.
 _BLOCK_LINES = 64
 _CHUNK_LINES = 128 * _BLOCK_LINES
 _MAX_ROW_NO = 2**31 - 1
+_CHECKED_BYTES = 1 << 20
 
 _TEXTS = pa.list_(pa.string())
 _LINE = pa.struct([("row_no", pa.int32()), ("cells", _TEXTS)])
@@ -134,7 +138,7 @@ def _file_rows(fetcher: Fetcher, files: pa.RecordBatch, index: int) -> Rows:
     try:
         content = fetcher.content(files, index)
     except (FileNotFoundError, PermissionError) as error:
-        raise _Unreadable("not_accessible", str(error)) from None
+        raise _Unreadable(NOT_ACCESSIBLE, str(error)) from None
     if not content:
         raise _Unreadable("empty_file", "the file has no bytes")
     if suffix == "xls":
@@ -158,7 +162,8 @@ def _workbook_rows(content: bytes) -> Rows:
 
 def _delimited_rows(content: bytes, delimiter: str) -> Rows:
     try:
-        content.decode("utf-8")
+        pieces = (content[at : at + _CHECKED_BYTES] for at in range(0, len(content), _CHECKED_BYTES))
+        deque(codecs.iterdecode(pieces, "utf-8"), maxlen=0)
     except UnicodeDecodeError as error:
         raise _Unreadable("not_utf8", str(error)) from None
     csv.field_size_limit(2**31 - 1)
