@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, file_table, frame, lines_of_a, stopping, write_tree
 from tieout.operators.summarize import period_totals
@@ -10,7 +11,7 @@ from tieout.plans.exports.ingest import LineStore
 from tieout.plans.ledger.corrections import StoredLedger
 from tieout.plans.totals.batches import merge_batch, open_summary
 from tieout.profiles import FILE_SYSTEMS
-from tieout.sinks.incremental import KeyedTable
+from tieout.sinks.incremental import KeyedTable, part_of
 from tieout.sources.folders import read_tree
 from tieout.sources.tables import SCHEMAS
 
@@ -32,6 +33,18 @@ def test_a_batch_replaces_all_rows_of_its_keys(spark, tmp_path, compact_after):
         assert_rows(table.read(), [*expected, (None, 4)])
 
 
+def test_a_batch_reads_and_compacts_only_the_parts_of_its_keys(spark, tmp_path):
+    def table() -> KeyedTable:
+        return KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], 2, part_of("id", 8))
+
+    table().replace("all", spark.range(100).withColumn("value", F.lit(0)))
+    for value in (1, 2):
+        assert len(table().read(only=spark.range(1)).inputFiles()) == value
+        table().replace(f"one-{value}", spark.range(1).withColumn("value", F.lit(value)))
+    assert len(list(tmp_path.glob("*-whole-*/rows/_part=*"))) == 1
+    assert_rows(table().read(), [(key, 0 if key else 2) for key in range(100)])
+
+
 def test_a_stopped_merge_leaves_the_summary_readable_and_can_be_repeated(spark, tmp_path):
     def merge(batch: int, *dates: str):
         lines = lines_of_a(spark, [(batch, 2, "P", "2025-01-01", date, 10) for date in dates])
@@ -84,3 +97,13 @@ def test_each_file_is_loaded_once_even_if_a_run_is_stopped(spark, tmp_path, as_f
     assert_rows(store().lines().select("charges", "run_no"), [(1, 1), (2, 2), (3, 2)])
     assert_rows(store().quarantine().select("file_path", "reason"), [("b/P/bad.csv", "empty_file")])
     assert store().handled_files().count() == 3
+
+
+def test_a_file_that_was_out_of_reach_is_loaded_once_it_is_there(spark, tmp_path):
+    store = LineStore(spark, str(tmp_path / "store"), [FILE_SYSTEMS["b"]])
+    files = read_tree(spark, write_tree(tmp_path / "in", {"b/P/1.csv": b"Charges\n1"}))
+    store.ingest(files.withColumn("root", F.lit((tmp_path / "unmounted").as_uri())))
+    assert_rows(store.quarantine().select("reason"), [("not_accessible",)])
+    assert [store.ingest(files) for _ in range(2)] == [1, 0]
+    assert_rows(store.lines().select("charges", "run_no"), [(1, 2)])
+    assert store.quarantine().isEmpty()

@@ -138,3 +138,15 @@ def test_a_watched_folder_feeds_the_summary_whatever_the_age_of_its_files(inbox)
         os.utime(f"{root}/{path}", (0, datetime(2025 - count, 1, 1).timestamp()))
         summary = start_file_summary(watch_files(inbox.spark, root), inbox.folder).finish()
         assert_rows(summary.select("practitioner", "charges", "files"), [("A+B", 10 * count, count)])
+
+
+def test_a_watched_folder_loses_no_file_for_its_name_and_doubles_none_after_a_stop(inbox):
+    files = dict.fromkeys(["b/P/1.csv", "b/P/_jan.csv", "b/_Q/1.csv"], b"Transaction Date,Charges\n2020-01-05,10")
+    root = write_tree(inbox.root / "in", files | {"b/P/empty.csv": b""})
+
+    def start():
+        return start_file_summary(watch_files(inbox.spark, root), inbox.folder)
+
+    for summary in (resumed(start), start().finish()):
+        assert_rows(summary.select("practitioner", "charges"), [("P", 20), ("_Q", 10)])
+    assert_rows(open_quarantine(inbox.spark, inbox.folder).read().select("reason"), [("empty_file",)])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tieout.catalog import ready_made
 from tieout.functions.amounts import MEASURES, TOTAL
 from tieout.operators.summarize import BY_SYSTEM, period_totals
-from tieout.sinks.incremental import KeyedTable
+from tieout.sinks.incremental import KeyedTable, part_of
 from tieout.sources.lines import read_lines
 from tieout.storage import materialize, new_folder
 
@@ -29,10 +29,14 @@ def add_to_table(
         table.replace(label, both.groupBy(*table.keys).agg(*combine))
 
 
+def monthly_table(spark: SparkSession, path: str, schema: str) -> KeyedTable:
+    """A table by system, practitioner and period, of which a batch touches only its own months."""
+    return KeyedTable(spark, path, schema, SUMMARY_KEYS, part=part_of("period"))
+
+
 def open_summary(spark: SparkSession, path: str) -> KeyedTable:
     """The summary stored at a path; empty if there is none yet."""
-    schema = f"{SUMMARY_SCHEMA}, first_batch int, last_batch int"
-    return KeyedTable(spark, path, schema, SUMMARY_KEYS)
+    return monthly_table(spark, path, f"{SUMMARY_SCHEMA}, first_batch int, last_batch int")
 
 
 def merge_batch(summary: KeyedTable, batch: int, totals: DataFrame) -> None:

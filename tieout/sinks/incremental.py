@@ -21,6 +21,16 @@ from tieout.operators.joins import join_skewed
 from tieout.storage import Folder, concurrently, literal_path
 
 _MARKERS = "_batches"
+_PARTS = 256
+
+
+def part_of(value: Column | str, parts: int = _PARTS) -> Column:
+    """The column ``_part``: one of a bounded number of folders, the same for equal values."""
+    return F.pmod(F.xxhash64(value), F.lit(parts)).alias("_part")
+
+
+def parts_in(rows: DataFrame, part: Column) -> list[int]:
+    return [row[0] for row in rows.select(part).distinct().collect()]
 
 
 class Batch(NamedTuple):
@@ -40,6 +50,7 @@ class BatchLog:
         self._path = path.rstrip("/")
         self._folder = Folder(spark, path)
         self.batches = [self._parse(marker) for marker in self._folder.names(_MARKERS)]
+        self._labels = {batch.label for batch in self.batches}
 
     @staticmethod
     def _parse(marker: str) -> Batch:
@@ -47,26 +58,37 @@ class BatchLog:
         return Batch(int(number), kind == "whole", label, marker)
 
     def has(self, label: str) -> bool:
-        return any(batch.label == label for batch in self.batches)
+        return label in self._labels
 
     def path_of(self, batch: Batch, name: str) -> str:
         return f"{self._path}/{batch.folder}/{name}"
 
+    def parts_of(self, batch: Batch, name: str) -> list[int]:
+        """The values of ``_part`` in one of a batch's tables."""
+        names = self._folder.names(f"{batch.folder}/{name}")
+        return [int(one.partition("=")[2]) for one in names if one.startswith("_part=")]
+
     def commit(
         self, label: str, tables: Mapping[str, DataFrame], is_whole: bool = False, rows_per_file: int = 0
     ) -> None:
-        """Write the tables side by side, then the marker. With ``rows_per_file`` 0, files have any size."""
+        """Write the tables side by side, then the marker.
+
+        A table with a column ``_part`` gets a folder per part. With ``rows_per_file`` 0, files have any size.
+        """
         if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"a batch label must be usable as a file name, unlike {label!r}")
         kind = "whole" if is_whole else "part"
         batch = self._parse(f"{len(self.batches) + 1:010d}-{kind}-{uuid.uuid4().hex[:8]}-{label}")
 
         def write(name: str) -> None:
-            tables[name].write.option("maxRecordsPerFile", rows_per_file).parquet(self.path_of(batch, name))
+            rows = tables[name]
+            writer = rows.hint("rebalance", "_part").write.partitionBy("_part") if "_part" in rows.columns else rows.write
+            writer.option("maxRecordsPerFile", rows_per_file).parquet(self.path_of(batch, name))
 
         concurrently(self.spark, (partial(write, name) for name in tables))
         self._folder.touch(f"{_MARKERS}/{batch.folder}")
         self.batches.append(batch)
+        self._labels.add(label)
 
     def read(self, name: str, schema: StructType | str, batches: Sequence[Batch] | None = None) -> DataFrame:
         """The rows of one table in the given batches, or in all."""
@@ -78,13 +100,15 @@ class BatchLog:
 class KeyedTable:
     """A table in which each batch replaces all rows of the keys that it names.
 
-    A batch writes only its own rows, and reading lays the recent batches over the last whole copy.
-    After ``compact_after`` batches a new whole copy is written. Folders numbered below the latest
-    whole copy are no longer read, and may be archived.
+    Rows are stored in parts, and a batch reads and writes only the parts of its own keys. Reading
+    lays a part's recent batches over its last whole copy. After ``compact_after`` batches have
+    touched a part, a new whole copy of that part alone is written.
 
     Args:
         schema: The columns, as DDL.
         keys: A row with a null key can be loaded but is never replaced.
+        part: A ``part_of`` the keys, best one that a batch has few values of, such as their month.
+            It must stay the same for the life of the table. By default there is a single part.
     """
 
     def __init__(
@@ -94,12 +118,22 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         compact_after: int = 16,
+        part: Column | None = None,
     ):
         self.keys = list(keys)
         self._log = BatchLog(spark, path)
         self._columns = StructType.fromDDL(schema).names
         self._stored_schema = StructType.fromDDL(f"{schema}, _batch bigint, _removed boolean")
         self._compact_after = compact_after
+        self._part = F.lit(0) if part is None else part
+        # For each part, the batches that hold its current rows. The first is a whole copy of it.
+        self._live: dict[int, list[Batch]] = {}
+        for batch in self._log.batches:
+            self._take_in(batch)
+
+    def _take_in(self, batch: Batch) -> None:
+        for part in self._log.parts_of(batch, "rows"):
+            self._live[part] = [batch] if batch.is_whole else [*self._live.get(part, []), batch]
 
     def has(self, label: str) -> bool:
         """Whether the batch of this label was applied."""
@@ -110,27 +144,26 @@ class KeyedTable:
         """The number of batches written so far."""
         return len(self._log.batches)
 
-    def _current(self) -> tuple[list[Batch], list[Batch]]:
-        whole = [batch for batch in self._log.batches if batch.is_whole][-1:]
-        return whole, self._log.batches[whole[0].number if whole else 0 :]
-
-    def _stored(self, batches: Sequence[Batch]) -> DataFrame:
-        return self._log.read("rows", self._stored_schema, batches)
-
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The table as of the last committed batch.
 
         Args:
-            only: A frame with the keys that are wanted. Other rows are dropped as they are scanned.
+            only: A frame with the keys that are wanted. Other parts than theirs are not opened.
         """
+        is_selective = only is not None and len(self._live) > 1
+        return self._read(parts_in(only, self._part) if is_selective else list(self._live), only)
+
+    def _read(self, parts: Sequence[int], only: DataFrame | None = None) -> DataFrame:
+        def paths(skipped: int) -> list[str]:
+            live = ((batch, part) for part in parts for batch in self._live.get(part, [])[skipped:])
+            return [literal_path(self._log.path_of(batch, f"rows/_part={part}")) for batch, part in live]
 
-        def wanted(batches: Sequence[Batch]) -> DataFrame:
-            stored = self._stored(batches)
+        def wanted(folders: Sequence[str]) -> DataFrame:
+            stored = self._log.spark.read.schema(self._stored_schema).parquet(*folders)
             return stored if only is None else stored.join(only, self.keys, "left_semi")
 
-        whole, recent = self._current()
-        rows = wanted(whole + recent)
-        if recent:
+        rows = wanted(paths(0))
+        if recent := paths(1):
             latest = wanted(recent).groupBy(*self.keys).agg(F.max("_batch").alias("_latest"))
             rows = join_skewed(latest, rows, self.keys, keep="many").where(
                 F.isnull("_latest") | (F.col("_batch") == F.col("_latest"))
@@ -145,14 +178,15 @@ class KeyedTable:
         """
         if self.has(label):
             return
-        self._write(label, rows, removed, is_whole=self.version == 0)
-        if len(self._current()[1]) >= self._compact_after:
-            self._write(label, self.read(), None, is_whole=True)
+        self._write(label, rows, removed, is_whole=False)
+        if crowded := [part for part, batches in self._live.items() if len(batches) > self._compact_after]:
+            self._write(label, self._read(crowded), None, is_whole=True)
 
     def _write(self, label: str, rows: DataFrame, removed: Column | None, is_whole: bool) -> None:
         marks = {
             "_batch": F.lit(self.version + 1),
             "_removed": F.lit(False) if removed is None else removed,
         }
-        typed = (F.col(field.name).cast(field.dataType) for field in self._stored_schema)
-        self._log.commit(label, {"rows": rows.withColumns(marks).select(*typed)}, is_whole)
+        typed = rows.withColumns(marks).select(*(F.col(f.name).cast(f.dataType) for f in self._stored_schema))
+        self._log.commit(label, {"rows": typed.withColumn("_part", self._part)}, is_whole)
+        self._take_in(self._log.batches[-1])

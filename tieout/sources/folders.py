@@ -6,24 +6,21 @@ That has each file's ``file_path`` below the folder, its ``modified_at``, and ei
 
 from __future__ import annotations
 
-import logging
 import posixpath
-import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tieout.storage import Folder, literal_path, materialize, spread
 
-_log = logging.getLogger(__name__)
-
 CONTENT_COLUMNS = ("file_bytes", "root")
+WATCHED_ROOT = "watched_root"
+SKIP_HIDDEN_SETTING = "spark.tieout.files.skipHidden"
 
 _ENTRY = "file_path string, modified_at timestamp_ntz, is_folder boolean"
 
@@ -38,21 +35,10 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
 
     That source omits empty files and names that start with ``_`` or ``.``.
     """
-    return _binary_files(spark.read, Folder(spark, root), root)
-
-
-def watch_files(spark: SparkSession, root: str) -> DataFrame:
-    """``read_files`` as a stream of the files that appear in a folder. Move them in when complete."""
-    schema = "path string, modificationTime timestamp_ltz, length bigint, content binary"
-    # By default a file would be ignored if it is dated a week before the newest one.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return _binary_files(reader, Folder(spark, root), root)
-
-
-def _binary_files(reader: DataFrameReader | DataStreamReader, folder: Folder, root: str) -> DataFrame:
+    folder = Folder(spark, root)
     above = f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{folder.depth() - folder.is_file()}}}/"
     encoded = F.regexp_replace("_metadata.file_path", above, "")
-    files = reader.format("binaryFile").load(literal_path(root), recursiveFileLookup=True)
+    files = spark.read.format("binaryFile").load(literal_path(root), recursiveFileLookup=True)
     return files.select(
         decoded_path(encoded).alias("file_path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
@@ -60,24 +46,34 @@ def _binary_files(reader: DataFrameReader | DataStreamReader, folder: Folder, ro
     )
 
 
+def watch_files(spark: SparkSession, root: str) -> DataFrame:
+    """A stream that has a job look for new files in a folder at every trigger. Move them in when complete.
+
+    Spark's file source would omit empty files and names that start with ``_`` or ``.``. So each batch
+    only names the folder, in ``WATCHED_ROOT``, and the job lists it with ``read_tree``.
+    """
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return ticks.select(F.lit(root).alias(WATCHED_ROOT))
+
+
 def read_tree(spark: SparkSession, root: str) -> DataFrame:
     """The file table of a folder that people fill, with every file whatever its name or size.
 
     Tasks list the tree level by level, so no process holds the whole listing, and no content is
     read until a file is decoded. Times are in UTC. Where Arrow cannot open the folder's file
-    system, this warns and falls back on ``read_files``.
+    system, this raises ``OSError`` unless the session accepts what ``read_files`` omits.
     """
     folder = Folder(spark, root)
     if not folder.exists():
         raise FileNotFoundError(f"{root} does not exist")
     if folder.is_file():
         return read_files(spark, root)
-    uri = re.sub("^s3[an]:", "s3:", folder.uri())
-    try:
-        files, path = FileSystem.from_uri(uri)
-        files.get_file_info(path)
-    except (OSError, pa.ArrowException) as error:
-        _log.warning("empty and hidden files in %s will be missed: %s", root, error)
+    if not (uri := folder.arrow_uri()):
+        if spark.conf.get(SKIP_HIDDEN_SETTING, "false") != "true":
+            raise OSError(
+                f"Arrow cannot open {root}, and Spark would miss its empty files and names that start "
+                f"with _ or .; set {SKIP_HIDDEN_SETTING} to true to accept that"
+            )
         return read_files(spark, root)
 
     entries = spark.sql("SELECT '' AS file_path, NULL::timestamp_ntz AS modified_at, true AS is_folder")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.catalog import ready_made
@@ -16,16 +16,18 @@ from tieout.functions.keys import concat_key
 from tieout.operators.joins import fits_broadcast
 from tieout.operators.line_audits import undated_lines
 from tieout.operators.reconcile import compare, with_differences
-from tieout.operators.standardize import union_by_name
-from tieout.operators.summarize import period_totals
+from tieout.operators.standardize import position_columns, union_by_name
+from tieout.operators.summarize import BY_SYSTEM, period_totals
 from tieout.plans.ledger.corrections import change_record
 from tieout.plans.reconciliation.reports import read_entries
-from tieout.plans.totals.batches import SUMMARY_KEYS
+from tieout.plans.totals.batches import SUMMARY_KEYS, SUMMARY_SCHEMA, add_to_table, monthly_table
 from tieout.profiles import SYSTEMS, THRESHOLD
-from tieout.sinks.incremental import KeyedTable
+from tieout.sinks.incremental import KeyedTable, part_of, parts_in
+from tieout.sinks.tables import write_table
 from tieout.sources.lines import export_table
+from tieout.storage import cached, concurrently, materialize
 from tieout.streaming.replay import replay, replay_lines, streamed_lines
-from tieout.streaming.runner import UNTIL_CAUGHT_UP, StreamingJob, Trigger, keep_current
+from tieout.streaming.runner import UNTIL_CAUGHT_UP, StreamingJob, Trigger, for_each_batch, keep_current
 
 
 def start_tolerance_report(
@@ -37,26 +39,41 @@ def start_tolerance_report(
 ) -> StreamingJob:
     """Keep the tolerance report of streaming lines against a fixed ledger.
 
-    Each batch replaces the report rows of the totals it touched. Undated lines are appended to the
-    table ``undated_lines`` in the folder.
+    Each batch is read once, added to the stored totals, and replaces the report rows of the totals it
+    touched. The ledger is copied into parts by month at the start, and a batch opens only those of
+    its own months. Undated lines are appended to the table ``undated_lines`` in the folder.
     """
     check_threshold(threshold)
+    spark = lines.sparkSession
     schema = f"""{ddl(SUMMARY_KEYS, "string")}, {ddl(MEASURES, TOTAL)}, matchkey string,
         {ddl(prefixed("diff"), DIFFERENCE)}, match_status string"""
-    report = KeyedTable(lines.sparkSession, f"{folder}/report", schema, SUMMARY_KEYS)
-    status = match_status(within_tolerance(threshold))
+    report = monthly_table(spark, f"{folder}/report", schema)
+    summary = monthly_table(spark, f"{folder}/totals", SUMMARY_SCHEMA)
+    by_month = ledger.select("matchkey", *prefixed("ledger"), _month_part("matchkey"))
+    by_month = materialize(by_month.hint("rebalance", "_part"), "ledger-by-month", "_part")
+    sums = [F.sum(name).alias(name) for name in (*MEASURES, "lines")]
 
     def report_rows(totals: DataFrame) -> DataFrame:
+        entries = by_month.where(F.col("_part").isin(parts_in(totals, part_of("period"))))
         # A small batch picks its entries out during the scan, so that the ledger is not shuffled.
         keys = totals.select(concat_key().alias("matchkey"))
-        entries = ledger.join(keys, "matchkey", "left_semi") if fits_broadcast(keys) else ledger
-        return compare(totals, entries).withColumn("match_status", status)
+        entries = entries.join(keys, "matchkey", "left_semi") if fits_broadcast(keys) else entries
+        return compare(totals, entries).withColumn("match_status", match_status(within_tolerance(threshold)))
 
-    reporting = keep_current(period_totals(lines), report, folder, trigger, report_rows)
-    auditing = undated_lines(lines).writeStream.trigger(**trigger).start(
-        f"{folder}/undated_lines", "parquet", checkpointLocation=f"{folder}/undated_checkpoint"
-    )
-    return StreamingJob([reporting, auditing], report)
+    def handle(arrived: DataFrame, label: str) -> None:
+        with cached(arrived), cached(period_totals(arrived)) as added:
+            audit = partial(write_table, undated_lines(arrived), f"{folder}/undated_lines/batch={label}")
+            concurrently(spark, [audit, partial(add_to_table, summary, label, added, sums)])
+            with cached(summary.read(only=added)) as totals:
+                report.replace(label, report_rows(totals))
+
+    needed = lines.select(*BY_SYSTEM, *position_columns(lines), "date_cell", "line_date", *MEASURES)
+    return StreamingJob([for_each_batch(needed, handle, folder, trigger)], report)
+
+
+def _month_part(key: str) -> Column:
+    """The part of the month that a key ends in, which is that of the totals it can meet."""
+    return part_of(F.substring_index(key, "_", -1))
 
 
 @ready_made

@@ -12,14 +12,19 @@ from tieout.config import SystemConfig
 from tieout.functions.amounts import MEASURES, measure_totals
 from tieout.operators.file_audits import REJECTION_SCHEMA, rejections
 from tieout.operators.summarize import period_totals
-from tieout.plans.totals.batches import SUMMARY_KEYS, SUMMARY_SCHEMA, add_to_table
+from tieout.plans.totals.batches import SUMMARY_SCHEMA, add_to_table, monthly_table
 from tieout.profiles import FILE_SYSTEMS
-from tieout.sinks.incremental import KeyedTable
-from tieout.sources.sheets import read_exports, sheet_lines
-from tieout.storage import cached
+from tieout.sinks.incremental import BatchLog, KeyedTable
+from tieout.sources.decoding import NOT_ACCESSIBLE
+from tieout.sources.export_tree import select_exports
+from tieout.sources.folders import WATCHED_ROOT, read_tree
+from tieout.sources.sheets import read_exports, readable_files, sheet_lines
+from tieout.storage import cached, materialize, scratch
 from tieout.streaming.replay import replay
 from tieout.streaming.runner import UNTIL_CAUGHT_UP, StreamingJob, Trigger, for_each_batch
 
+_ARRIVAL = "file_path string"
+
 
 def open_quarantine(spark: SparkSession, folder: str) -> KeyedTable:
     """The exports that the job in a folder could not read."""
@@ -32,24 +37,50 @@ def start_file_summary(
     systems: Sequence[SystemConfig] = tuple(FILE_SYSTEMS.values()),
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingJob:
-    """Add each export in a streaming file table to the totals of its months, however old.
+    """Add each export in a streaming file table, or from ``watch_files``, to the totals of its months.
 
-    Files that are no exports are passed over, and unreadable ones are quarantined.
+    No file is too old. Files that are no exports are passed over, and unreadable ones are quarantined.
+    A watched file that was out of reach is tried again at each trigger.
     """
     spark = files.sparkSession
-    summary = KeyedTable(spark, f"{folder}/summary", f"{SUMMARY_SCHEMA}, files bigint", SUMMARY_KEYS)
+    summary = monthly_table(spark, f"{folder}/summary", f"{SUMMARY_SCHEMA}, files bigint")
     quarantine = open_quarantine(spark, folder)
+    arrivals = BatchLog(spark, f"{folder}/arrivals")
     # A file lies in one batch only, so the batches' distinct counts of files add up.
     counts = [F.count("*").alias("lines"), F.count_distinct("file_path").alias("files")]
     combine = [F.sum(name).alias(name) for name in (*MEASURES, "lines", "files")]
 
-    def handle(arrived: DataFrame, label: str) -> None:
+    def add(arrived: DataFrame, label: str, retried: DataFrame | None = None) -> None:
         with cached(read_exports(arrived, systems)) as sheets:
-            quarantine.replace(label, rejections(sheets))
+            verdicts = rejections(sheets)
+            if retried is not None:
+                recovered = retried.join(readable_files(sheets), "file_path", "left_semi")
+                verdicts = verdicts.unionByName(recovered, allowMissingColumns=True)
+            quarantine.replace(label, verdicts, removed=F.isnull("reason"))
             lines = sheet_lines(sheets, systems)
+            if retried is not None:
+                # After a stop, the quarantine may hold an earlier attempt's verdict, which decides what is retried.
+                lines = lines.join(out_of_reach(), "file_path", "left_anti")
             with cached(period_totals(lines, aggregates=[*measure_totals(), *counts])) as totals:
                 add_to_table(summary, label, totals, combine)
 
+    def out_of_reach() -> DataFrame:
+        return quarantine.read().where(F.col("reason") == NOT_ACCESSIBLE).select("file_path")
+
+    def look(tick: DataFrame, label: str) -> None:
+        """A batch's files are recorded first, so that it has the same ones when it is done again."""
+        with scratch(spark):
+            listed = select_exports(read_tree(spark, tick.collect()[0][0]), [one.name for one in systems])
+            if not arrivals.has(label):
+                done = arrivals.read("files", _ARRIVAL).join(out_of_reach(), "file_path", "left_anti")
+                new = materialize(listed.select("file_path").join(done, "file_path", "left_anti"), "new-files")
+                if new.isEmpty():
+                    return
+                arrivals.commit(label, {"files": new})
+            due = arrivals.read("files", _ARRIVAL, arrivals.batches[-1:])
+            add(listed.join(due, "file_path", "left_semi"), label, out_of_reach())
+
+    handle = look if WATCHED_ROOT in files.columns else add
     return StreamingJob([for_each_batch(files, handle, folder, trigger)], summary)
 
 

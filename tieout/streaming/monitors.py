@@ -12,8 +12,9 @@ from tieout.functions.amounts import MEASURES, TOTAL, amount_failed, total
 from tieout.functions.comparison import any_of
 from tieout.functions.dates import format_period, month_close
 from tieout.functions.signatures import DIGEST, POSTING_COLUMNS, SIGNATURE, digest, has_signature
+from tieout.operators.standardize import union_by_name
 from tieout.profiles import SYSTEMS
-from tieout.sinks.incremental import KeyedTable
+from tieout.sinks.incremental import KeyedTable, part_of
 from tieout.storage import cached
 from tieout.streaming.replay import replay_lines
 from tieout.streaming.runner import (
@@ -34,25 +35,32 @@ def start_resent_alerts(
     """Keep an alert for each signature that has arrived in two or more files, however far apart.
 
     A signature's files are counted, not listed: one operator lets through the first line of each
-    signature and file, and the aggregate counts those. No state row grows with its copies.
+    signature and file, and the aggregate counts those. No state row grows with its copies, and state
+    holds only digests. An alert changes only when one of its lines arrives, and takes its values from that.
     """
-    signed = lines.where(has_signature()).select(
-        *digest(SIGNATURE), *SIGNATURE, "file_id", "received_at"
-    )
-    firsts = signed.dropDuplicates([*DIGEST, "file_id"]).withColumn("is_file", F.lit(True))
-    signatures = (
-        firsts.union(signed.withColumn("is_file", F.lit(False)))
-        .groupBy(*DIGEST, *SIGNATURE)
+    signed = lines.where(has_signature()).select(*digest(SIGNATURE), *SIGNATURE, "file_id", "received_at")
+    digests = signed.drop(*SIGNATURE)
+    firsts = digests.dropDuplicates([*DIGEST, "file_id"]).withColumn("is_file", F.lit(True))
+    resent = (
+        firsts.union(digests.withColumn("is_file", F.lit(False)))
+        .groupBy(*DIGEST)
         .agg(
             F.count_if("is_file").alias("files"),
             F.count_if(~F.col("is_file")).alias("lines"),
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),
         )
+        .where(F.col("files") > 1)
     )
-    resent = signatures.where(F.col("files") > 1)
-    alerts = KeyedTable(lines.sparkSession, f"{folder}/alerts", resent.schema.toDDL(), DIGEST)
-    return StreamingJob([keep_current(resent, alerts, folder, trigger)], alerts)
+    both = union_by_name([signed.select(*DIGEST, *SIGNATURE), resent])
+
+    def with_values(batch: DataFrame) -> DataFrame:
+        counts = batch.where(F.isnotnull("files")).drop(*SIGNATURE)
+        values = batch.where(F.isnull("files")).select(*DIGEST, *SIGNATURE)
+        return values.join(counts, DIGEST).distinct()
+
+    alerts = KeyedTable(lines.sparkSession, f"{folder}/alerts", both.schema.toDDL(), DIGEST)
+    return StreamingJob([keep_current(both, alerts, folder, trigger, with_values)], alerts)
 
 
 @ready_made
@@ -120,14 +128,17 @@ def start_upload_sessions(
     folder: str,
     gap: timedelta = timedelta(minutes=30),
     trigger: Trigger = UNTIL_CAUGHT_UP,
+    parts: int = 32,
 ) -> StreamingJob:
     """Keep each practitioner's upload sessions, which a pause longer than ``gap`` ends.
 
     Spark's ``session_window`` either drops late lines or emits every session after every batch.
     Here a batch is merged with the stored sessions of its own practitioners, so a late line can
-    still join two of them, and the open sessions are in the table too.
+    still join two of them, and the open sessions are in the table too. The practitioners are stored
+    in ``parts`` folders, a number that a resumed job must keep, and a batch opens only those it needs.
     """
-    sessions = KeyedTable(lines.sparkSession, f"{folder}/sessions", _SESSION_SCHEMA, ["practitioner"])
+    part = part_of("practitioner", parts)
+    sessions = KeyedTable(lines.sparkSession, f"{folder}/sessions", _SESSION_SCHEMA, ["practitioner"], part=part)
 
     def handle(arrived: DataFrame, label: str) -> None:
         with cached(_bursts(arrived, gap)) as bursts:

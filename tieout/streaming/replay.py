@@ -16,26 +16,30 @@ from tieout.storage import concurrently, literal_path, new_folder, read_parquet
 from tieout.streaming.runner import StreamingJob, default_settings
 
 BATCHES = 3
+BATCH_BYTES_SETTING = "spark.tieout.replay.maxBatchBytes"
 
+_BATCH_BYTES = 16 << 30
 _TASK_BYTES = 128 << 20
 _SMALL_FILE_ROWS = 25_000
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, folder: str) -> DataFrame:
-    """A stored table as a stream that delivers its files in ``BATCHES`` parts.
+    """A stored table as a stream that delivers all its files, in ``BATCHES`` or more of bounded size.
 
     A table of enough files is streamed from where it lies. One of fewer is first copied, unchanged
     and without a shuffle, into smaller files under ``folder``.
     """
     path, table = table_path(data_dir, name), read_table(spark, data_dir, name)
-    if len(table.inputFiles()) < BATCHES:
+    if len(table._jdf.inputFiles()) < BATCHES:
         landing = BatchLog(spark, f"{folder}/landing/{name}")
         if not landing.batches:
             landing.commit("copy", {name: table}, rows_per_file=_rows_per_file(table))
         path = landing.path_of(landing.batches[0], name)
         table = read_parquet(spark, path, SCHEMAS[name])
-    per_batch = math.ceil(len(table.inputFiles()) / BATCHES)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)
+    most = int(spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES)))
+    # The slack keeps files of uneven size from making one more, nearly empty batch.
+    per_batch = min(math.ceil(1.2 * estimated_bytes(table) / BATCHES) or 1, most)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", per_batch)
     return reader.parquet(literal_path(path))
 
 
