@@ -62,17 +62,25 @@ def _windows(texts: DataFrame, width: Column, *carried: str) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> DataFrame:
-    # A copy all in lower or upper case shows no names, so each item is also filed without them.
-    spellings = benchmark.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text"))
+    # A copy all in one case shows no names, and one in title case nothing but names, so each item is
+    # filed in those spellings too. The latter must match word for word.
+    cases = F.explode(F.array("text", F.lower("text"), F.initcap("text")))
     items = (
-        spellings.distinct()
-        .select("item_id", F.xxhash64("text").alias("spelling"), _tokens(F.col("text")))
+        benchmark.select("item_id", F.col("text").alias("given"), cases.alias("text"))
+        .distinct()
+        .select(
+            "item_id",
+            F.xxhash64("text").alias("spelling"),
+            F.col("text").isin(F.col("given"), F.lower("given")).alias("may_vary"),
+            _tokens(F.col("text")),
+        )
         .withColumn("item_size", F.size("tokens"))
         .where(F.col("item_size") >= min_item_tokens)
     )
-    windows = _windows(items, F.least("item_size", F.lit(window)), "item_id", "spelling", "item_size")
+    windows = _windows(items, F.least("item_size", F.lit(window)), "item_id", "spelling", "item_size", "may_vary")
     literals = F.size(F.filter("template", lambda token: ~token.startswith("<")))
-    return windows.withColumn("is_telling", literals >= _MIN_LITERAL_SHARE * F.size("template")).withColumnsRenamed(
+    is_telling = literals >= _MIN_LITERAL_SHARE * F.size("template")
+    return windows.withColumn("may_vary", F.col("may_vary") & is_telling).withColumnsRenamed(
         {"start": "item_start", "template": "item_template", "tokens": "item_tokens"}
     )
 
@@ -109,7 +117,7 @@ def find_leaks(
     pair = ["document", "item_id", "spelling", "item_size"]
     # The windows of one occurrence of an item are all shifted by the same number of tokens.
     aligned = (
-        matches.where(F.col("is_telling") | is_verbatim)
+        matches.where(F.col("may_vary") | is_verbatim)
         .repartition("document", "item_id")
         .select(*pair, "start", "item_start", F.posexplode(F.arrays_zip("item_template", "item_tokens", "tokens")))
         .select(
