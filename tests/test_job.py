@@ -148,7 +148,8 @@ def test_a_config_can_ask_for_the_native_reader_and_for_its_own_date_spellings(s
 
     assert main([*command, write_tree(tmp_path / "in", files)]) == 0
     summary = sheet(tmp_path / "out" / "summary.xlsx" / "summary-00001.xlsx")
-    assert [(row["charges"], row.get("db_practice_name")) for row in summary] == [("47.0000", "wxyz"), ("16.0000", None)]
+    totals = [(row["charges"], row.get("db_practice_name")) for row in summary]
+    assert totals == [("47.0000", "wxyz"), ("16.0000", None)]
     assert_rows(spark.read.parquet(f"{tmp_path}/out/audit/status"), [("b", 6, 0, 7, 6, 2, "ready")])
     assert_rows(spark.read.parquet(f"{tmp_path}/out/audit/dropped_lines").select("row_no"), [(5,)])
     with pytest.raises(Exception, match="header does not conform"):

@@ -81,8 +81,9 @@ class BatchLog:
         batch = self._parse(f"{len(self.batches) + 1:010d}-{kind}-{uuid.uuid4().hex[:8]}-{label}")
 
         def write(name: str) -> None:
-            rows = tables[name]
-            writer = rows.hint("rebalance", "_part").write.partitionBy("_part") if "_part" in rows.columns else rows.write
+            writer = tables[name].write
+            if "_part" in tables[name].columns:
+                writer = tables[name].hint("rebalance", "_part").write.partitionBy("_part")
             writer.option("maxRecordsPerFile", rows_per_file).parquet(self.path_of(batch, name))
 
         concurrently(self.spark, (partial(write, name) for name in tables))
