@@ -97,7 +97,7 @@ def test_odd_pages(spark):
     assert extract_main_text(frame(spark, PAGES, [])).collect() == []
 
 
-@given(st.lists(st.sampled_from([*"<>/!-[&#;\"= x\n", "<p>", "</p>", "<li>", "<td>", "</div>", "<b>", "</b>", "<script>"])))
+@given(st.lists(st.sampled_from([*'<>/!-[&#;"= x\n', *"<p> </p> <li> <td> </div> <b> </b> <script>".split()])))
 def test_any_text_parses(parts):
     assert all(item.text for item in parse_page("".join(parts)) if isinstance(item, Block))
 

@@ -72,7 +72,8 @@ def test_a_large_group_is_compared_in_bounded_tiles(spark):
     members = spark.range(300).select("id", F.lit(1).alias("group"))
 
     def sizes(left: list, right: list) -> list[tuple]:
-        return [(max(len(left), len(right)), len(left) * (len(left) - 1) // 2 if right is left else len(left) * len(right))]
+        pairs = len(left) * (len(left) - 1) // 2 if right is left else len(left) * len(right)
+        return [(max(len(left), len(right)), pairs)]
 
     tiles = compare_blocks(in_blocks(members, "id", F.lit(1 / 30)), sizes, "largest int, pairs int").collect()
     assert max(row.largest for row in tiles) < 60 and sum(row.pairs for row in tiles) == 300 * 299 // 2

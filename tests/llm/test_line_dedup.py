@@ -62,7 +62,8 @@ def test_repeats_agree_with_comparing_all_lines(spark_at_scale, bound, block_lin
             expected.append((*place, *found[0][:2], bool(equal)))
     docs = documents(spark_at_scale, [(n, "\n".join(lines[5 * n : 5 * n + 5])) for n in range(40)]).repartition(3)
     repeats = find_repeated_lines(docs, bound, block_lines)
-    assert_rows(repeats.select("place.doc_id", "place.line_no", "earlier.doc_id", "earlier.line_no", "is_exact"), expected)
+    shown = ("place.doc_id", "place.line_no", "earlier.doc_id", "earlier.line_no", "is_exact")
+    assert_rows(repeats.select(*shown), expected)
 
 
 def test_odd_rows(spark):

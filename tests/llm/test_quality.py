@@ -48,7 +48,8 @@ def test_each_rule_names_itself(spark):
         None: " ".join(words),
     }
     found = apply_quality_rules(documents(spark, enumerate(cases.values()))).collect()
-    assert [(row.failed_rules, row.kept) for row in found] == [([name], False) if name else ([], True) for name in cases]
+    expected = [([name], False) if name else ([], True) for name in cases]
+    assert [(row.failed_rules, row.kept) for row in found] == expected
 
 
 def test_a_value_on_a_bound_passes_and_the_table_can_be_replaced(spark):

@@ -26,7 +26,8 @@ def test_pairs_are_learned_that_no_additive_model_can(spark):
     # Made-up slurs and groups: each slur offends only one group, so no single term tells anything.
     random = Random(1)
     picks = [(random.randrange(2), random.randrange(2)) for _ in range(800)]
-    texts = [f"{prose(n, 8)} {('blorp', 'snarg')[slur]} {('vexians', 'quolls')[group]}" for n, (slur, group) in enumerate(picks)]
+    slurs, groups = ("blorp", "snarg"), ("vexians", "quolls")
+    texts = [f"{prose(n, 8)} {slurs[slur]} {groups[group]}" for n, (slur, group) in enumerate(picks)]
     toxic = [int(slur == group) for slur, group in picks]
     docs, labels = documents(spark, enumerate(texts)), frame(spark, LABELS, enumerate(toxic[:600]))
 
@@ -55,6 +56,7 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels):
 
 def test_held_out_accuracy(spark):
     folder = data_dir("sf0.1")
-    rows = toxicity(spark, folder).where("held_out").join(read_corpus_table(spark, folder, "labels"), "doc_id").collect()
+    labels = read_corpus_table(spark, folder, "labels")
+    rows = toxicity(spark, folder).where("held_out").join(labels, "doc_id").collect()
     caught = sum(row.predicted and row.toxic for row in rows)
     assert caught > 0.85 * sum(row.toxic for row in rows) and caught > 0.9 * sum(row.predicted for row in rows)

@@ -66,8 +66,9 @@ def test_odd_pages_survive_the_round_trip(spark_at_scale, tmp_path):
     assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in tmp_path.glob("*/*"))
 
     records = resolve_revisits(read_archives(archives, split_bytes=20_000), "page_id", "payload")
+    payload = "string(coalesce(original.payload, payload))"
     assert_rows(
-        records.selectExpr("page_id", "url", "string(coalesce(original.payload, payload))", "original.page_id", "record_type"),
+        records.selectExpr("page_id", "url", payload, "original.page_id", "record_type"),
         [
             (page_id, url and url.replace("\r\n", "%0D%0A"), html or "", first, "revisit" if first else "response")
             for page_id, url, html, first in cases

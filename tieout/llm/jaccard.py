@@ -136,7 +136,8 @@ def _profiles(texts: DataFrame, join: JaccardJoin) -> DataFrame:
                 digest = memoryview(xxh3_128_digest(shingles)).cast("q")
                 yield document, *digest, size, shingles[: 2 * may_lack + 1].tobytes()
 
-    return materialize(map_rows(texts, profile, _PROFILE).withColumn("node", F.monotonically_increasing_id()), "profiles")
+    profiles = map_rows(texts, profile, _PROFILE).withColumn("node", F.monotonically_increasing_id())
+    return materialize(profiles, "profiles")
 
 
 def _possible_partners(profiles: DataFrame, nodes: DataFrame, join: JaccardJoin) -> DataFrame:

@@ -80,7 +80,8 @@ def find_repeated_lines(docs: DataFrame, bound: EditBound = EditBound(), block_l
 
 def _near_repeats(lines: DataFrame, n_lines: int, bound: EditBound, block_lines: int) -> DataFrame:
     # A line owns its probes under its even ``line_id``, and its own segments under the next number.
-    lines = lines.where(F.length("line") >= bound.chars_per_edit).withColumn("line_id", F.xxhash64("line").bitwiseAND(-2))
+    lines = lines.where(F.length("line") >= bound.chars_per_edit)
+    lines = lines.withColumn("line_id", F.xxhash64("line").bitwiseAND(-2))
 
     def keys(rows: Iterator) -> Iterator[tuple]:
         plans: dict[int, list] = {}

@@ -37,7 +37,8 @@ def overlaps(left: Sequence[bytes], right: Sequence[bytes]) -> tuple[np.ndarray,
     holders = np.repeat(np.arange(len(sets)), sizes)
     distinct, shingles = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_inverse=True)
 
-    on_left, on_right = (np.bincount(part, minlength=len(distinct)) for part in np.split(shingles, [sizes[:split].sum()]))
+    sides = np.split(shingles, [sizes[:split].sum()])
+    on_left, on_right = (np.bincount(side, minlength=len(distinct)) for side in sides)
     common = np.flatnonzero(on_left * on_right)
     held_by = np.zeros(len(distinct), np.uint64)
     np.add.at(held_by, shingles, np.random.PCG64(0).random_raw(len(sets))[holders])

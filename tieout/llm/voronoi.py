@@ -27,6 +27,7 @@ _TYPICAL_SET = 512
 # near no real pivot, which would otherwise lie in every window.
 _OUTER_DISTANCE = 0.6
 _ROUNDING = 1e-9
+_CELL = "group string, cell int, node long, n_shingles long, guest long"
 
 
 def join_regions(members: DataFrame, sets: DataFrame, percent: int, leaf_size: int, block_sets: int) -> DataFrame:
@@ -77,7 +78,7 @@ def _divide(members: DataFrame, sets: DataFrame, share: Column, radius: float, l
     placed = blocked.withColumnRenamed("block", "tile").withColumn("side", F.lit(-1))
     placed = placed.unionByName(pivots.withColumn("side", F.lit(1)), allowMissingColumns=True)
     assign = partial(_assign, radius=radius, level=level)
-    return materialize(map_tiles(placed, assign, "group string, cell int, node long, n_shingles long, guest long"), "cells")
+    return materialize(map_tiles(placed, assign, _CELL), "cells")
 
 
 def _distances(left: list, right: list) -> np.ndarray:
