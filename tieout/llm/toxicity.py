@@ -23,13 +23,14 @@ from tieout.storage import materialize, scratch
 
 _WORD = re.compile(r"\w+")
 _STEM_LENGTHS = (3, 5, 7)
-# The G statistic that a term which has nothing to do with the label exceeds once in 10,000 times.
-_SIGNIFICANT = 15.1
+# The G statistic that a term which has nothing to do with the label exceeds once in 1,000 times.
+_SIGNIFICANT = 10.8
 _BATCH = 256
 _STEPS = 1200
 _LEARNING_RATE = 0.5
 _FACTOR_RATE = 0.1
-_SPARSITY = 0.5
+_WEIGHT_DECAY = 1.0
+_CAUTION = 2.0
 _FACTOR_DECAY = 2.0
 _VERDICT = pa.struct({"score": pa.float64(), "predicted": pa.int32()})
 
@@ -142,11 +143,26 @@ def _vocabulary(examples: DataFrame, telling: int, common: int) -> np.ndarray:
     return np.unique(np.array([row.term for row in chosen.collect()], np.int32))
 
 
+def _prior_weights(texts: Sequence[np.ndarray], toxic: np.ndarray, size: int, bias: np.ndarray) -> np.ndarray:
+    """What each term says by itself, at the lower end of Wilson's interval.
+
+    Insults mostly come several to a text. Starting from 0 they would share the credit, and one alone
+    would not be enough.
+    """
+    terms = np.concatenate(texts)
+    holders = np.bincount(terms, minlength=size)
+    hits = np.bincount(terms, np.repeat(toxic, list(map(len, texts))), size)
+    margin = _CAUTION * np.sqrt(hits * (holders - hits) / holders + _CAUTION**2 / 4)
+    share = np.maximum((hits + _CAUTION**2 / 2 - margin) / (holders + _CAUTION**2), _chance(bias))
+    return np.log(share / (1 - share)) - bias
+
+
 def _train(vocabulary: np.ndarray, texts: Sequence[np.ndarray], toxic: np.ndarray, rank: int) -> ToxicityModel:
-    """Minimize the log loss by AdaGrad, with an L1 penalty on the weights and L2 on the factors."""
+    """Minimize the log loss by AdaGrad. L2 penalties pull factors to 0 and weights to their priors."""
     random, size = np.random.default_rng(0), len(vocabulary)
     bias = np.log([(toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5)])
-    weights, factors = np.zeros(size), random.normal(0, 0.1, (size, rank))
+    priors = _prior_weights(texts, toxic, size, bias)
+    weights, factors = priors.copy(), random.normal(0, 0.1, (size, rank))
     squares = [np.full_like(values, 1e-6) for values in (bias, weights, factors)]
 
     def descend(values: np.ndarray, gradient: np.ndarray, seen: np.ndarray, rate: float) -> np.ndarray:
@@ -166,7 +182,7 @@ def _train(vocabulary: np.ndarray, texts: Sequence[np.ndarray], toxic: np.ndarra
 
         descend(bias, errors.sum(keepdims=True), squares[0], _LEARNING_RATE)
         steps = descend(weights, errors @ present, squares[1], _LEARNING_RATE)
-        weights -= np.sign(weights) * np.minimum(np.abs(weights), steps * _SPARSITY / len(texts))
+        weights = priors + (weights - priors) / (1 + steps * _WEIGHT_DECAY / len(texts))
         scaled = errors * scale
         pulls = present.T @ (scaled[:, None] * sums) - (scaled @ present)[:, None] * factors
         descend(factors, pulls + factors * _FACTOR_DECAY / len(texts), squares[2], _FACTOR_RATE)
