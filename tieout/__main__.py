@@ -15,6 +15,7 @@ from tieout.config import ConfigError, JobConfig
 from tieout.plans.job import run_job
 from tieout.sinks.tables import write_table
 from tieout.sources.workbooks import LedgerError
+from tieout.storage import scratch
 
 
 class NothingReconciled(RuntimeError):
@@ -46,11 +47,13 @@ def _parameter(text: str) -> tuple[str, object]:
 
 
 def _job(arguments: argparse.Namespace) -> None:
-    result = ready_made_jobs()[arguments.name](_session(), arguments.data_dir, **dict(arguments.set))
-    if arguments.output:
-        write_table(result, arguments.output, order_by=result.columns)
-    else:
-        result.show()
+    spark = _session()
+    with scratch(spark):
+        result = ready_made_jobs()[arguments.name](spark, arguments.data_dir, **dict(arguments.set))
+        if arguments.output:
+            write_table(result, arguments.output, order_by=result.columns)
+        else:
+            result.show()
 
 
 def _list(arguments: argparse.Namespace) -> None:

@@ -54,17 +54,18 @@ def join_skewed(
     if (keep != "many" and fits_broadcast(many)) or (keep != "few" and fits_broadcast(few)):
         return few.join(many, on, how)
 
-    tasks, key = shuffle_partitions(many.sparkSession), F.xxhash64(*(F.col(n).cast("string") for n in on))
-    hot = _hot_keys(many, key, sizes, tasks)
+    key = F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in many.select(*on).schema))
+    hot = _hot_keys(many, key, sizes, shuffle_partitions(many.sparkSession))
     if not hot:
         return few.join(many, on, how)
-    salts = F.try_element_at(F.expr(f"map({', '.join(f'{one}L, {count}' for one, count in hot.items())})"), key)
+    listed = ", ".join(f"({one}L, {count})" for one, count in hot.items())
+    salts = F.broadcast(many.sparkSession.sql(f"SELECT * FROM VALUES {listed} AS hot(_key, _salts)"))
+    many, few = (side.withColumn("_key", key).join(salts, "_key", "left").drop("_key") for side in (many, few))
 
     # Salting by input partition, not at random, sends a row to the same task when it is redone.
-    dealt = many.withColumns({"_salt": F.spark_partition_id() % F.coalesce(salts, F.lit(1)), "_found": F.lit(True)})
-    copied = few.withColumn("_salts", salts).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
-    )
+    count = F.coalesce("_salts", F.lit(1))
+    dealt = many.withColumns({"_salt": F.spark_partition_id() % count, "_found": F.lit(True)}).drop("_salts")
+    copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
     joined = copied.join(dealt, [*on, "_salt"], how)
     if keep == "few":
         # A hot key has partners, though maybe not under every salt, unless it is null.
