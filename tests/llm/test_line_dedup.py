@@ -39,8 +39,8 @@ def test_the_banded_distance_and_the_filters_lose_no_match(text, changes, edits,
 
     bound, (shorter, longer) = EditBound(edits, 2), sorted((text, other), key=len)
     if 0 < true <= bound.edits(len(shorter)):
-        segments = {(shorter[start:end], seed) for start, end, seed, own in bound.substrings(len(shorter)) if own}
-        assert segments & {(longer[start:end], seed) for start, end, seed, _ in bound.substrings(len(longer))}
+        segments = {key for pairs in bound.keys([shorter]) for owner, key in pairs if owner % 2}
+        assert segments & {key for pairs in bound.keys(["x", longer]) for _, key in pairs}
 
 
 @pytest.mark.parametrize(("bound", "block_lines"), [(EditBound(), 1024), (EditBound(3, 6), 4)])

@@ -8,11 +8,19 @@ import numpy as np
 SKETCH_BITS_PER_EDIT = 4
 
 
+def pair_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash of each pair of adjacent characters."""
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    hashes = points[:-1] * np.uint64(0x10FFF1)
+    hashes += points[1:]
+    hashes *= np.uint64(0x9E3779B97F4A7C15)
+    hashes ^= hashes >> 32
+    return hashes
+
+
 def sketch(text: str) -> int:
     """64 bits, each the parity of the number of the text's character pairs that hash to it."""
-    points = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
-    bins = ((points[:-1] * np.uint64(0x10FFF1) + points[1:]) * np.uint64(0x9E3779B97F4A7C15)) >> 58
-    return int(np.bitwise_xor.reduce(np.uint64(1) << bins).astype(np.int64))
+    return int(np.bitwise_xor.reduce(np.uint64(1) << (pair_hashes(text) >> 58)).astype(np.int64))
 
 
 def within_edits(one: str, other: str, edits: int) -> bool:

@@ -9,23 +9,24 @@ are verified by their edit distance. Only hashes are shuffled until a line has m
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh64_intdigest
 
-from tieout.llm.batches import map_rows
+from tieout.llm.batches import in_chunks, map_rows
 from tieout.llm.documents import boxed, document_key, unboxed
-from tieout.llm.edit_distance import SKETCH_BITS_PER_EDIT, sketch, within_edits
+from tieout.llm.edit_distance import SKETCH_BITS_PER_EDIT, pair_hashes, sketch, within_edits
 from tieout.llm.shared_keys import shared_keys
 from tieout.llm.tiles import compare_blocks, in_blocks
 from tieout.storage import materialize, scratch
 
-_VISIBLE = r"[^ \t-\r]"
+_SPARK_SEED = 42
+_TEXT_AT_ONCE = 1 << 19
 _TYPICAL_LINE = 4096
 _PLACE = "struct<doc_id: long, text_hash: long, line_no: int>"
 
@@ -40,19 +41,36 @@ class EditBound:
     def edits(self, length: int) -> int:
         return min(self.max_edits, length // self.chars_per_edit)
 
-    def substrings(self, length: int) -> Iterator[tuple[int, int, int, bool]]:
-        """For a line of this length, each key's start, end and seed, and whether it is an own segment.
+    def keys(self, lines: list[str]) -> Iterator[np.ndarray]:
+        """Pairs of owner and key. A line owns probes under its even id, and its segments under the next number.
 
         Some kept segment always has no more edits before it than segments, and likewise after it,
-        which bounds how far it can have moved.
+        which bounds how far it can have moved. A substring is hashed as the sum of its character
+        pairs, and a line's id is its ``xxhash64`` in Spark without the last bit.
         """
-        for shorter in range(max(length - self.max_edits, 0), length + 1):
-            edits, growth = self.edits(shorter), length - shorter
-            for number in range(edits + 1 if edits and growth <= edits else 0):
-                start, end = (shorter * at // (edits + 1) for at in (number, number + 1))
-                after, seed = edits - number, shorter * (self.max_edits + 1) + number
-                for shift in range(max(-number, growth - after), min(number, growth + after) + 1):
-                    yield start + shift, end + shift, seed, growth == shift == 0
+        ids = np.array([xxh64_intdigest(line.encode(), _SPARK_SEED) for line in lines], np.uint64).view(np.int64) & -2
+        lengths = np.array(list(map(len, lines)), np.int64)
+        places, sums = np.cumsum(lengths) - lengths, np.cumsum(pair_hashes(" " + "".join(lines))).view(np.int64)
+        for edits in range(1, self.max_edits + 1):
+            for growth in range(edits + 1):
+                fits = np.minimum((lengths - growth) // self.chars_per_edit, self.max_edits) == edits
+                shorter = lengths[fits] - growth
+                for number in range(edits + 1):
+                    start, end = (places[fits] + shorter * at // (edits + 1) for at in (number, number + 1))
+                    after, label = edits - number, shorter * (self.max_edits + 1) + number
+                    for shift in range(max(-number, growth - after), min(number, growth + after) + 1):
+                        key = sums[end + shift - 1] - sums[start + shift] + label
+                        yield np.column_stack((ids[fits] + (growth == shift == 0), key))
+
+
+def _is_filled(line: Column) -> Column:
+    """Whether there is more than ASCII white space. The first byte usually tells."""
+    return (line >= "!") | line.rlike(r"[^ \t-\r]")
+
+
+def _keys_of_texts(rows: Iterator, bound: EditBound) -> Iterator[np.ndarray]:
+    for chunk in in_chunks(rows, _TEXT_AT_ONCE):
+        yield from bound.keys(list({line for (text,) in chunk for line in text.split("\n")}))
 
 
 def find_repeated_lines(docs: DataFrame, bound: EditBound = EditBound(), block_lines: int = 1024) -> DataFrame:
@@ -66,7 +84,7 @@ def find_repeated_lines(docs: DataFrame, bound: EditBound = EditBound(), block_l
         block_lines: Lines that meet on one key are compared in blocks of about this many.
     """
     parts = docs.select(document_key(), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = parts.where(F.col("line").rlike(_VISIBLE)).select(F.struct("document.*", "line_no").alias("place"), "line")
+    lines = parts.where(_is_filled(F.col("line"))).select(F.struct("document.*", "line_no").alias("place"), "line")
     with scratch(docs.sparkSession) as keep:
         # Two hashes, since 64 bits alone would confuse some of a hundred billion lines.
         digest = F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("check")
@@ -74,31 +92,14 @@ def find_repeated_lines(docs: DataFrame, bound: EditBound = EditBound(), block_l
         firsts = digests.groupBy("hash", "check").agg(F.min("place").alias("earlier"), F.count("*").alias("count"))
         exact = digests.join(materialize(firsts.where("count > 1"), "repeated-lines"), ["hash", "check"])
         exact = exact.where("earlier < place").select("place", "earlier", F.lit(True).alias("is_exact"))
-        near = _near_repeats(lines, digests.count(), bound, block_lines)
+        near = _near_repeats(docs, digests, bound, block_lines)
         return keep(exact.unionByName(near.withColumn("is_exact", F.lit(False))), "line-repeats")
 
 
-def _near_repeats(lines: DataFrame, n_lines: int, bound: EditBound, block_lines: int) -> DataFrame:
-    # A line owns its probes under its even ``line_id``, and its own segments under the next number.
-    lines = lines.where(F.length("line") >= bound.chars_per_edit)
-    lines = lines.withColumn("line_id", F.xxhash64("line").bitwiseAND(-2))
-
-    def keys(rows: Iterator) -> Iterator[tuple]:
-        plans: dict[int, list] = {}
-        for line_id, line in rows:
-            if len(line) not in plans:
-                plans[len(line)] = list(bound.substrings(len(line)))
-            probes, segments = found = set(), set()
-            for start, end, seed, is_segment in plans[len(line)]:
-                found[is_segment].add(xxh3_64_intdigest(line[start:end].encode(), seed))
-            yield line_id, array("Q", probes - segments).tobytes()
-            yield line_id + 1, array("Q", segments).tobytes()
-
-    def sketched(rows: Iterator) -> Iterator[tuple]:
-        return ((*row, sketch(row.line)) for row in rows)
-
-    keys_per_line = len(list(bound.substrings((bound.max_edits + 1) * bound.chars_per_edit)))
-    met = shared_keys(lines.select("line_id", "line"), n_lines * keys_per_line, keys).distinct()
+def _near_repeats(docs: DataFrame, digests: DataFrame, bound: EditBound, block_lines: int) -> DataFrame:
+    keys_per_line = sum(map(len, bound.keys(["x" * (bound.max_edits + 1) * bound.chars_per_edit])))
+    texts = docs.select("text").dropna()
+    met = shared_keys(texts, digests.count() * keys_per_line, partial(_keys_of_texts, bound=bound)).distinct()
     postings = met.select(
         F.col("key").alias("group"),
         F.col("owner").bitwiseAND(-2).alias("line_id"),
@@ -107,12 +108,7 @@ def _near_repeats(lines: DataFrame, n_lines: int, bound: EditBound, block_lines:
     postings = materialize(postings, "segment-postings")
     indexed = materialize(postings.where("is_segment").select("group").distinct(), "indexed-segments")
     postings = materialize(postings.join(indexed, "group", "left_semi"), "probed-segments")
-
-    # The distinct ids keep a line that many documents repeat from multiplying in this join.
-    candidates = lines.join(materialize(postings.select("line_id").distinct(), "candidate-ids"), "line_id")
-    candidates = candidates.groupBy("line_id", "line").agg(F.min("place").alias("place"))
-    candidates = map_rows(candidates, sketched, f"line_id long, line string, place {_PLACE}, sketch long")
-    members = postings.join(materialize(candidates, "candidate-lines"), "line_id")
+    members = postings.join(_first_lines(docs, digests, postings.select("line_id")), "line_id")
 
     def verify(left: list, right: list) -> Iterator[tuple]:
         yield from _first_matches(left, right, bound)
@@ -124,6 +120,30 @@ def _near_repeats(lines: DataFrame, n_lines: int, bound: EditBound, block_lines:
     return matches.groupBy("place").agg(F.min("earlier").alias("earlier"))
 
 
+def _first_lines(docs: DataFrame, digests: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The first ``place`` of each distinct line with a wanted ``line_id``, with its text and sketch."""
+    firsts = (
+        digests.withColumn("line_id", F.col("hash").bitwiseAND(-2))
+        .join(materialize(wanted.distinct(), "candidate-ids").hint("shuffle_hash"), "line_id")
+        .groupBy("line_id", "check")
+        .agg(F.min("place").alias("place"))
+        .groupBy(F.struct("place.doc_id", "place.text_hash").alias("document"))
+        .agg(F.collect_list(F.struct("line_id", "place")).alias("firsts"))
+    )
+
+    def cut_out(rows: Iterator) -> Iterator[tuple]:
+        for row in rows:
+            lines = row.text.split("\n")
+            for first in row.firsts:
+                line = lines[first["place"]["line_no"]]
+                yield first["line_id"], first["place"], line, sketch(line)
+
+    # A hash join spares sorting all texts, most of which it drops.
+    holders = docs.select(document_key(), "text").join(firsts.hint("shuffle_hash"), "document")
+    found = map_rows(holders, cut_out, f"line_id long, place {_PLACE}, line string, sketch long")
+    return materialize(found, "candidate-lines")
+
+
 def _order(row) -> tuple:
     doc_id, text_hash, line_no = row.place.values()
     return doc_id is not None, doc_id, text_hash, line_no
@@ -169,7 +189,7 @@ def remove_repeated_lines(docs: DataFrame, bound: EditBound = EditBound(), block
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
     added = {
         "text": F.coalesce(F.array_join(F.transform(staying, lambda at: lines[at]), "\n"), "row.text"),
-        "n_lines": count(F.size(F.filter(lines, lambda line: line.rlike(_VISIBLE)))),
+        "n_lines": count(F.size(F.filter(lines, _is_filled))),
         "n_exact": count(F.col("n_exact")),
         "n_near": count(F.size("removed") - F.col("n_exact")),
     }

@@ -20,8 +20,16 @@ _KEYS_AT_ONCE = 1 << 19
 _SEVERAL = np.iinfo(np.int64).min
 
 
+def packed_pairs(rows: Iterator) -> Iterator[np.ndarray]:
+    """Arrays of (owner, key) pairs, from rows of an owner and its keys as packed 64-bit integers."""
+    for chunk in in_chunks(rows, _KEYS_AT_ONCE):
+        owners, packed = zip(*chunk)
+        keys = np.frombuffer(b"".join(packed), np.int64)
+        yield np.column_stack((np.repeat(owners, [len(one) // 8 for one in packed]), keys))
+
+
 def shared_keys(
-    rows: DataFrame, n_keys: int, owned_keys: Callable[[Iterator], Iterator[tuple[int, bytes]]] = iter
+    rows: DataFrame, n_keys: int, pairs_of: Callable[[Iterator], Iterator[np.ndarray]] = packed_pairs
 ) -> DataFrame:
     """Each ``owner`` and ``key`` such that another owner holds that key too.
 
@@ -29,18 +37,14 @@ def shared_keys(
 
     Args:
         n_keys: About how many keys there are in all, by which they are dealt into bounded buckets.
-        owned_keys: Turns a partition's rows into owners, each with its keys as packed 64-bit
-            integers. By default the rows are such already.
+        pairs_of: Turns a partition's rows into arrays of (owner, key) pairs.
     """
     tasks = shuffle_partitions(rows.sparkSession)
     buckets = tasks * (n_keys // (tasks * _KEYS_AT_ONCE) + 1)
 
     def deal(partition: Iterator) -> Iterator[tuple]:
-        for chunk in in_chunks(owned_keys(partition), 8 * _KEYS_AT_ONCE):
-            owners, packed = zip(*chunk)
-            keys = np.frombuffer(b"".join(packed), np.int64)
-            holders = np.repeat(owners, [len(one) // 8 for one in packed])
-            shared, distinct = _compare(np.column_stack((holders, keys)))
+        for pairs in _gathered(pairs_of(partition)):
+            shared, distinct = _compare(pairs)
             yield from ((*part, True) for part in _by_bucket(shared, shared.sum(axis=1) % buckets))
             yield from ((*part, False) for part in _by_bucket(distinct, distinct[:, 1] % buckets))
 
@@ -52,6 +56,18 @@ def shared_keys(
     )
 
 
+def _gathered(arrays: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    held, size = [], 0
+    for pairs in arrays:
+        held.append(pairs)
+        size += len(pairs)
+        if size >= _KEYS_AT_ONCE:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if size:
+        yield np.concatenate(held)
+
+
 def _compare(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of owner and key whose key is shared, and each key once, with its owner or a mark."""
     if not len(pairs):
