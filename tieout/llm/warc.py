@@ -48,14 +48,16 @@ def write_archives(
     percent-encoded. Other columns are ignored, and no rows give no archive.
 
     Every attempt of a task writes under names of its own, and an archive gets its suffix once it
-    is complete. The returned table lists the archives of the successful attempts alone.
+    is complete. The returned table lists the archives of the successful attempts alone, so after a
+    lost executor it is to be preferred to a listing of the folder.
 
     Args:
         archive_bytes: A task begins a new archive after the record that reaches this size.
         captured_at: The date of all records; by default, now.
     """
     spark = pages.sparkSession
-    root = re.sub("^s3[an]:", "s3:", Folder(spark, folder).uri())
+    if not (root := Folder(spark, folder).arrow_uri()):
+        raise OSError(f"Arrow cannot open the file system of {folder}")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(rows: Iterator) -> Iterator[tuple]:
