@@ -30,6 +30,7 @@ LAYOUTS = {
     "table": "<table><tr><td>{menu}<td>{title}<br>{broken}<td>{advert}<tr><td>{legal}</table>",
     "divided": """<div class="k1">{menu}</div><div class="k2"><h1>{title}</h1>{divisions}</div>
         <div class="k3">{advert}</div><div class="k4">{legal}</div>""",
+    "shifting": "{notice}<div>{menu}</div><div><h1>{title}</h1>{paragraphs}</div><div>{advert}</div>",
 }
 
 
@@ -40,6 +41,7 @@ def page(layout: str, number: int) -> tuple[str, str]:
     body = LAYOUTS[layout].format(
         number=number,
         title=title,
+        notice=f"<div>{prose(500 + number, 9)}</div>" * (number % 2),
         paragraphs="".join(f"<p>{text}" for text in texts),
         divisions="".join(f"<div>{text}</div>" for text in texts),
         broken="<br>".join(texts),
@@ -88,6 +90,7 @@ def test_odd_pages(spark):
         (5, "http://b.example", f"<article><p>{long}", long),
         (6, "http://c.example", "<div>" * 5000 + "deep", "deep"),
         (7, "http://d.example", "<nav>menu</nav><article></article><footer>end</footer>", ""),
+        (8, None, f"<p>&#{'9' * 5000};</p>", "\ufffd"),
         (8, "http://e.example", '<div class="x">one</div><div class="y">two</div>', "one"),
         *[(9, "http://f.example", "<article><p>the same</p></article>", "the same")] * 5,
         *[(10 + n, "http://g.example", f"<!--{n}--><article><p>mirrored</p></article>", "mirrored") for n in range(5)],

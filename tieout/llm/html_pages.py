@@ -47,6 +47,8 @@ _FURNITURE_WORDS = frozenset(
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _PAGE_NUMBER = re.compile("[-_][0-9]{3,}")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# The standard parser would raise on a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 # Nameless siblings are told apart by their order, up to this many.
 _NUMBERED_SIBLINGS = 6
 
@@ -72,6 +74,14 @@ class Element:
     box: Element | None = None
     children: Counter = field(default_factory=Counter)
 
+    @property
+    def is_link_list(self) -> bool:
+        return self.tag in ("div", "section", "ul", "ol") and self.link_chars > 0.7 * self.chars
+
+    def like_tokens(self) -> list[int]:
+        """The tokens that this element and its siblings of the same tag and name can have."""
+        return [_token(self.parent.token, f"{self.label}{number}") for number in range(_NUMBERED_SIBLINGS + 1)]
+
 
 @dataclass(eq=False)
 class Block:
@@ -91,7 +101,7 @@ class Block:
 def parse_page(html: str | None) -> list[Element | Block]:
     """The page's elements and blocks in order, the first being a root. Any text is accepted as HTML."""
     reader = _Reader()
-    reader.feed(html or "")
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html or ""))
     reader.close()
     elements = [item for item in reader.items if isinstance(item, Element)]
     for element in reversed(elements[1:]):

@@ -118,19 +118,20 @@ def extract_main_text(pages: DataFrame, min_support: float = 0.2) -> DataFrame:
 
 
 def _article(items: list[Element | Block], template: Mapping[int, dict]) -> list[Block]:
-    """The blocks that fill the page's main slot, after its headline if that stands outside."""
+    elements = [item for item in items if isinstance(item, Element)]
     blocks = [item for item in items if isinstance(item, Block)]
     filling = [block for block in blocks if block.token not in template]
-    if not any(block.weight for block in filling):
-        # Where all pages of a host carry one article, that is part of the template.
-        filling = blocks
-    elements = [item for item in items if isinstance(item, Element)]
-    roots = _main_slot(elements, blocks, filling, template)
+    # Where all pages of a host carry one article, that has become part of the template.
+    return _slot_text(elements, blocks, filling, template) or _slot_text(elements, blocks, blocks, template)
 
-    inside = set(roots)
+
+def _slot_text(
+    elements: list[Element], blocks: list[Block], filling: list[Block], template: Mapping[int, dict]
+) -> list[Block]:
+    """Those of the ``filling`` blocks that are in the main slot, after its headline if that stands outside."""
+    inside = set(_main_slot(elements, blocks, filling, template))
     for element in elements:
-        is_link_list = element.tag in ("div", "section", "ul", "ol") and element.link_chars > 0.8 * element.chars
-        if element.parent in inside and not is_link_list:
+        if element.parent in inside and not element.is_link_list:
             inside.add(element)
 
     def is_headline(block: Block) -> bool:
@@ -166,8 +167,16 @@ def _main_slot(
         return (filled[box] + 3 * usual) * (3 if articles[box] or box.has_title else 1)
 
     best = max(boxes, key=weight)
-    if articles[best]:
-        return [articles[best]]
-    if best.token in template and template[best.token]["is_fixed"] and best.tag != "section":
+    if articles[best] or best.parent is None:
+        return [articles[best] or best]
+
+    # Like siblings are parts of one text if their number varies, and parts of the layout if it is
+    # fixed or if some of them hold only links or template text.
+    siblings = [element for element in elements if element.parent is best.parent]
+    alike = [one for one in siblings if one.label == best.label and one.chars]
+    counts_vary = any(not template[token]["is_fixed"] for token in best.like_tokens() if token in template)
+    is_layout = (best.token in template and not counts_vary) or any(not filled[one] for one in alike)
+    if is_layout and best.tag != "section":
         return [best]
-    return [box for box in boxes if box.parent is best.parent and box.label == best.label and filled[box]] or [best]
+    has_own_prose = len(alike) > 1 and best.parent.tag not in ("", "body")
+    return alike + [one for one in siblings if has_own_prose and one.box is not one]
