@@ -73,7 +73,8 @@ def _units(names: Sequence[str]) -> Column:
 
 
 def _class_of(units: Column, prime: Column) -> Column:
-    return F.pmod(sum(F.pmod(units[at], prime) * 3**at for at in range(len(MEASURES))), prime)
+    """No sum of the weights 1, 2 and 3 has one of the primes as a factor, so equal amounts spread too."""
+    return F.pmod(sum(F.pmod(units[at], prime) * (at + 1) for at in range(len(MEASURES))), prime)
 
 
 def _search_tiles(units: pa.Array, classes: pa.Array, tiles: pa.Array, wanted: pa.Array) -> pa.Array:
