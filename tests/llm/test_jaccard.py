@@ -63,11 +63,25 @@ def test_pivots_divide_one_region_repeatedly_and_each_pair_meets_once(spark, mon
     divide, levels = voronoi._divide, []
     monkeypatch.setattr(voronoi, "_divide", lambda *given: levels.append(divide(*given)) or levels[-1])
     members = rows.select("node", F.lit(0).alias("group"), F.lit(40).cast("long").alias("n_shingles"))
-    found = voronoi.join_regions(members, rows.withColumn("copies", F.lit(1)), 80, 16, 256)
+    found = voronoi.join_regions(members, rows.withColumn("copies", F.lit(1)), 80, 16, 1024)
     assert_rows(found.groupBy("node").sum("n_links"), [(at, 1 + (0 < at < len(sets) - 1)) for at in range(len(sets))])
     assert len(levels) > 1 and levels[0].where("guest <> 0").count() > 0
 
 
+def test_the_core_of_a_dense_group_is_linked_without_being_compared(spark, monkeypatch):
+    texts = [f"{prose(1, 200)} copy{n}" for n in range(300)] + [f"{prose(1, 200)} {prose(n, n)}" for n in (30, 45, 48)]
+    compared, compare = [], voronoi.compare_blocks
+
+    def counting(blocked, *rest):
+        compared.extend(compare(blocked, lambda left, right: [(len(left) * len(right),)], "pairs int").collect())
+        return compare(blocked, *rest)
+
+    monkeypatch.setattr(voronoi, "compare_blocks", counting)
+    found = group_near_duplicates(documents(spark, enumerate(texts)))
+    assert_rows(found.select(*RESULT), all_pairs(texts, JaccardJoin()))
+    assert sum(row.pairs for row in compared) == 3 * len(texts)
+
+
 def test_a_large_group_is_compared_in_bounded_tiles(spark):
     members = spark.range(300).select("id", F.lit(1).alias("group"))
 

@@ -33,7 +33,8 @@ def shared_keys(
 ) -> DataFrame:
     """Each ``owner`` and ``key`` such that another owner holds that key too.
 
-    An owner that is given twice shares nothing with itself, but its results come twice.
+    An owner that is given twice shares nothing with itself, but its results may come twice. A
+    repeated task must form the same batches, so ``rows`` must be read from files or be sorted.
 
     Args:
         n_keys: About how many keys there are in all, by which they are dealt into bounded buckets.
@@ -69,7 +70,7 @@ def _gathered(arrays: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
 
 
 def _compare(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of owner and key whose key is shared, and each key once, with its owner or a mark."""
+    """The distinct pairs of owner and key whose key is shared, and each key once, with its owner or a mark."""
     if not len(pairs):
         return pairs, pairs
     pairs = pairs.take(pairs[:, 1].argsort(), axis=0)
@@ -77,7 +78,9 @@ def _compare(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     is_first = np.concatenate(([True], keys[1:] != keys[:-1]))
     run, distinct = np.cumsum(is_first) - 1, pairs.compress(is_first, axis=0)
     distinct[run[owners != distinct[run, 0]], 0] = _SEVERAL
-    return pairs.compress(distinct[run, 0] == _SEVERAL, axis=0), distinct
+    shared = pairs.compress(distinct[run, 0] == _SEVERAL, axis=0)
+    shared = shared.take(np.lexsort(shared.T), axis=0)
+    return np.delete(shared, np.flatnonzero((shared[1:] == shared[:-1]).all(axis=1)), axis=0), distinct
 
 
 def _by_bucket(pairs: np.ndarray, buckets: np.ndarray) -> Iterator[tuple[int, bytes]]:
@@ -93,4 +96,5 @@ def _settle_bucket(parts: pa.Table) -> pa.Table:
         return np.frombuffer(b"".join(chosen.to_pylist()), np.int64).reshape(-1, 2)
 
     shared = np.concatenate((pairs(True), _compare(pairs(False))[0]))
+    shared = shared[shared[:, 0] != _SEVERAL]
     return pa.table({"owner": shared[:, 0], "key": shared[:, 1]})

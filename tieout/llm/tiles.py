@@ -16,30 +16,38 @@ from tieout.storage import materialize, spread
 Comparison = Callable[[list, list], Iterable[tuple]]
 
 
-def in_blocks(members: DataFrame, identity: str, share: Column) -> DataFrame:
+def in_blocks(members: DataFrame, identity: str, share: Column, is_passive: Column | None = None) -> DataFrame:
     """Give each member its group's number of ``blocks`` and its own ``block``. Lone members are left out.
 
     Args:
         members: Has a column ``group``.
         identity: The column by whose hash members are dealt.
         share: The part of a block that a member fills.
+        is_passive: Marks members that need not meet each other. Their blocks follow the ``active`` ones.
     """
-    sizes = members.groupBy("group").agg(F.count("*").alias("count"), F.ceil(F.sum(share)).alias("blocks"))
-    sizes = sizes.where("count > 1").select("group", F.least("count", "blocks").alias("blocks"))
+    is_passive, share = F.lit(False) if is_passive is None else is_passive, F.least(share, F.lit(1))
+    active, passive = (F.ceil(F.sum(F.when(kind, share).otherwise(0))) for kind in (~is_passive, is_passive))
+    sizes = members.groupBy("group").agg(
+        F.count("*").alias("count"), active.alias("active"), (active + passive).alias("blocks")
+    )
     # Against a stored table, adaptive execution can split the members of a very large group.
-    sized = members.join(materialize(sizes, "group-sizes"), "group")
-    return sized.withColumn("block", F.pmod(F.xxhash64(identity), F.col("blocks")))
+    sized = members.join(materialize(sizes.where("count > 1").drop("count"), "group-sizes"), "group")
+    draw, active = F.xxhash64(identity), F.col("active")
+    block = F.when(is_passive, active + F.pmod(draw, F.col("blocks") - active)).otherwise(F.pmod(draw, active))
+    return sized.withColumn("block", block)
 
 
 def compare_blocks(blocked: DataFrame, compare: Comparison, schema: str) -> DataFrame:
     """Call ``compare`` for each block and each two blocks of a group, so that members meet exactly once."""
-    placed = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
+    last = F.expr("if(block < active, blocks, active) - 1")
+    placed = blocked.where("active > 0").withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    placed = placed.withColumns(
         {
             "tile": F.least("block", "other") * F.col("blocks") + F.greatest("block", "other"),
             "side": F.signum(F.col("block") - F.col("other")).cast("int"),
         }
     )
-    return map_tiles(placed.drop("block", "blocks", "other"), compare, schema)
+    return map_tiles(placed.drop("block", "blocks", "active", "other"), compare, schema)
 
 
 def map_tiles(placed: DataFrame, compare: Comparison, schema: str) -> DataFrame:

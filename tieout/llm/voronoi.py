@@ -5,7 +5,10 @@ is within the radius of a set in another cell, the triangle inequality puts that
 twice the radius further from it than its own, so it is a *guest* in the cells within that window.
 It visits only cells with lower numbers, and two guests are never compared, so that a pair meets
 exactly once. Cells are divided again until they are small, or so dense that pivots no longer part
-them, and are then joined in tiles. See Jacox and Samet, "Metric Space Similarity Joins" (2008).
+them, and are then joined in tiles. The sets within half the radius of a dense region's centre, its
+*core*, are all within the radius of each other, and are linked without being compared.
+
+See Jacox and Samet, "Metric Space Similarity Joins" (2008).
 """
 
 from __future__ import annotations
@@ -21,13 +24,15 @@ from tieout.llm.shingles import overlaps
 from tieout.llm.tiles import compare_blocks, in_blocks, map_tiles
 from tieout.storage import materialize
 
-_PIVOTS = 64
+# The sets drawn as pivots fill about this share of a block, so they are fewer where they are long.
+_PIVOT_SHARE = 0.25
+_MIN_PIVOTS = 8
 _TYPICAL_SET = 512
 # Cell 0 has an imagined pivot at this distance from every set. It is the home of the sets that are
 # near no real pivot, which would otherwise lie in every window.
 _OUTER_DISTANCE = 0.6
 _ROUNDING = 1e-9
-_CELL = "group string, cell int, node long, n_shingles long, guest long"
+_CELL = "group string, cell int, node long, n_shingles long, guest long, is_core boolean"
 
 
 def join_regions(members: DataFrame, sets: DataFrame, percent: int, leaf_size: int, block_sets: int) -> DataFrame:
@@ -49,20 +54,29 @@ def join_regions(members: DataFrame, sets: DataFrame, percent: int, leaf_size: i
     members, leaves = materialize(members, "regions"), []
     for level in range(63):
         large = materialize(members.groupBy("group").count().where(F.col("count") > leaf_size), "large-regions")
+        leaves.append(members.join(large, "group", "left_anti").withColumn("is_core", F.lit(False)))
         if large.isEmpty():
             break
         cells = _divide(members.join(large, "group", "left_semi"), sets, share, 1 - percent / 100, level)
         pairs = cells.groupBy("group", "cell").count().groupBy("group").agg(F.sum(F.pow("count", 2)).alias("pairs"))
         halved = pairs.join(large, "group").where(2 * F.col("pairs") <= F.pow("count", 2))
         halved = materialize(halved.select("group"), "divided-regions")
+        at_home = cells.where(F.bit_get("guest", F.lit(level)) == 0).drop("cell")
+        leaves.append(at_home.join(halved, "group", "left_anti"))
         if halved.isEmpty():
             break
-        leaves.append(members.join(halved, "group", "left_anti"))
         members = cells.join(halved, "group").withColumn("group", F.concat_ws("/", "group", "cell"))
-        members = materialize(members.drop("cell"), "regions")
+        members = materialize(members.drop("cell", "is_core"), "regions")
+
+    members = materialize(reduce(DataFrame.unionByName, leaves), "final-regions")
+    blocked = in_blocks(members, "node", share, F.col("is_core")).join(sets, "node")
+    compared = compare_blocks(blocked, partial(_link, percent=percent), "node long, connected long, n_links long")
+    return compared.union(_core_links(members.where("is_core").join(sets.select("node", "copies"), "node")))
+
 
-    blocked = in_blocks(reduce(DataFrame.unionByName, leaves, members), "node", share).join(sets, "node")
-    return compare_blocks(blocked, partial(_link, percent=percent), "node long, connected long, n_links long")
+def _core_links(cores: DataFrame) -> DataFrame:
+    totals = cores.groupBy("group").agg(F.min("node").alias("lowest"), F.sum("copies").alias("total"))
+    return cores.join(materialize(totals, "cores"), "group").select("node", "lowest", F.expr("total - copies"))
 
 
 def _divide(members: DataFrame, sets: DataFrame, share: Column, radius: float, level: int) -> DataFrame:
@@ -71,7 +85,7 @@ def _divide(members: DataFrame, sets: DataFrame, share: Column, radius: float, l
     blocked = materialize(in_blocks(members, "node", share).join(sets, "node"), "region-blocks")
     draw = F.xxhash64(F.lit(level), "node")
     pivots = (
-        blocked.groupBy("group", "blocks", F.pmod(draw, F.lit(_PIVOTS)))
+        blocked.groupBy("group", "blocks", F.pmod(draw, F.greatest(F.ceil(_PIVOT_SHARE / share), F.lit(_MIN_PIVOTS))))
         .agg(F.min(draw).alias("node"), F.min_by("shingles", draw).alias("shingles"))
         .select("group", "node", "shingles", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("tile"))
     )
@@ -100,9 +114,18 @@ def _assign(members: list, drawn: list, radius: float, level: int) -> Iterator[t
     # The distance to the imagined pivot does not vary, which halves its window.
     windows = np.where(cells == 0, radius, 2 * radius) + _ROUNDING
     reached = (distances - distances.min(axis=1, keepdims=True) <= windows) & (cells <= homes[:, None])
+    is_central = _from_centre(members, drawn) < radius / 2 - _ROUNDING
     for at, cell in np.argwhere(reached).tolist():
         row = members[at]
-        yield row.group, cell, row.node, row.n_shingles, row.guest | int(cell != homes[at]) << level
+        guest = row.guest | int(cell != homes[at]) << level
+        yield row.group, cell, row.node, row.n_shingles, guest, bool(is_central[at]) and not row.guest
+
+
+def _from_centre(members: list, drawn: list) -> np.ndarray:
+    """The distances to the set of the shingles that most of the drawn sets have."""
+    shingles, holders = np.unique(np.frombuffer(b"".join(row.shingles for row in drawn), np.uint64), return_counts=True)
+    shared, united = overlaps([row.shingles for row in members], [shingles[2 * holders > len(drawn)].tobytes()])
+    return 1 - (shared / united)[:, 0]
 
 
 def _link(left: list, right: list, percent: int) -> Iterator[tuple]:
