@@ -4,6 +4,7 @@ import os
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -13,9 +14,9 @@ from tokenizers import Tokenizer
 
 from tests.llm.samples import assert_clashes_survive, documents, prose, with_clashes
 from tests.support import data_dir, frame
+from tieout.llm import tokens
 from tieout.llm.packing import Pattern, assemble_sequences, cut_into_pieces, pack_pieces, plan_patterns
 from tieout.llm.queries import packing, read_corpus_table
-from tieout.llm.tokens import Encoder
 
 AWKWARD = [*"ab1.'é語😀", " ", " ", "  ", "\n", "\t", "\xa0", " ", "\x1c", "'s", "<|endoftext|>"]
 
@@ -28,7 +29,7 @@ def tokenizer():
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoders(request):
     definition = Path(os.environ["TOKENIZER_DIR"], request.param).read_text(encoding="utf-8")
-    return Encoder(definition), Tokenizer.from_str(definition)
+    return tokens.Vocabulary(definition).encoder(), Tokenizer.from_str(definition)
 
 
 def ids_of(tokenizer: Tokenizer, text: str | None, *end: int) -> bytes:
@@ -44,11 +45,19 @@ def sequence_lengths(pieces: list, capacity: int) -> dict[int, int]:
     return ends
 
 
-@settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=30).map("".join), max_size=6))
-def test_encoding_by_words_equals_encoding_whole_texts(encoders, texts):
-    encoder, plain = encoders
-    assert encoder.encode(texts) == [ids_of(plain, text) for text in texts]
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from(AWKWARD) | st.characters(max_codepoint=0x36F)).map("".join), st.integers(1, 40))
+def test_encoding_in_stretches_equals_encoding_the_whole_text(encoders, text, stretch):
+    encode, plain = encoders
+    with patch.object(tokens, "_STRETCH", stretch):
+        assert encode(text) == ids_of(plain, text)
+
+
+def test_every_latin_character_is_encoded_as_the_tokenizer_does(encoders):
+    encode, plain = encoders
+    for point in (*range(0x370), *range(0x2010, 0x205F)):
+        text = "a{0}a 1{0}1 .{0}. {0}{0} {0}".format(chr(point))
+        assert encode(text) == ids_of(plain, text)
 
 
 @given(st.dictionaries(st.integers(1, 32), st.integers(1, 10**12)))
@@ -74,7 +83,9 @@ def test_odd_documents_come_back_whole_from_their_sequences(spark_at_scale, toke
     for number, length in lengths.items():
         assert sequences[number][4 * length :] == b"\x07\0\0\0" * (0 if length.bit_count() == 1 else 48 - length)
 
-    found = Counter((row.doc_id, row.start, sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]) for row in pieces)
+    found = Counter(
+        (row.doc_id, row.start, sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]) for row in pieces
+    )
     whole = [(doc_id, ids_of(tokenizer, text, 1)) for doc_id, text in rows]
     assert found == Counter((one, at // 4, ids[at : at + 192]) for one, ids in whole for at in range(0, len(ids), 192))
 
@@ -90,7 +101,8 @@ def test_other_columns_bad_lengths_and_no_rows(spark):
 
 def test_the_job_packs_the_samples_with_little_padding(spark, tokenizer):
     folder = data_dir("sf0.01")
-    ids = {row.doc_id: ids_of(tokenizer, row.text, 1) for row in read_corpus_table(spark, folder, "documents").collect()}
+    docs = read_corpus_table(spark, folder, "documents").collect()
+    ids = {row.doc_id: ids_of(tokenizer, row.text, 1) for row in docs}
     pieces = packing(spark, folder).collect()
     for piece in pieces:
         assert piece.doc_tokens * 4 == len(ids[piece.doc_id])

@@ -19,15 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.batches import in_chunks, map_rows
+from tieout.llm.batches import map_rows
 from tieout.llm.documents import boxed, unboxed
-from tieout.llm.tokens import ID_BYTES, Encoder
+from tieout.llm.tokens import ID_BYTES, Vocabulary
 from tieout.operators.ordering import in_order
 from tieout.storage import materialize, scratch
 
 SEQUENCE_LENGTH = 2048
 
-_TEXT_PER_BATCH = 12 << 20
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _PLACES = ("length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset")
 
@@ -97,19 +96,16 @@ def cut_into_pieces(
             the folder that the environment variable ``TOKENIZER_DIR`` names.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    definition, end = path.read_text(encoding="utf-8"), end_id.to_bytes(ID_BYTES, "little")
+    vocabulary, end = Vocabulary(path.read_text(encoding="utf-8")), end_id.to_bytes(ID_BYTES, "little")
 
     def cut(rows: Iterator) -> Iterator[tuple]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = None
-        for chunk in in_chunks(rows, _TEXT_PER_BATCH):
-            encoder = encoder or Encoder(definition)
-            for row, ids in zip(chunk, encoder.encode([row.text or "" for row in chunk])):
-                ids += end
-                total = len(ids) // ID_BYTES
-                for start in range(0, total, capacity):
-                    piece = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
-                    yield row.doc_id, start, len(piece) // ID_BYTES, total, piece
+        encode = vocabulary.encoder()
+        for doc_id, text in rows:
+            ids = encode(text or "") + end
+            total = len(ids) // ID_BYTES
+            for start in range(0, total, capacity):
+                piece = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
+                yield doc_id, start, len(piece) // ID_BYTES, total, piece
 
     return map_rows(docs.select("doc_id", "text"), cut, _PIECE)
 

@@ -2,99 +2,83 @@
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Sequence
-from itertools import pairwise
+import json
+import re
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
-import pyarrow as pa
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tiktoken import Encoding
+from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-_WORDS_PER_CALL = 128
+# How a byte-level tokenizer splits text before it merges, and the bytes that it shows as themselves.
+_SPLIT = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
+_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
-# Whether a character that starts with this byte in UTF-8 is surely not white space.
-_IS_VISIBLE = np.arange(256) > ord(" ")
-_IS_VISIBLE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+_WORD_START = re.compile(r" \S")
+_STRETCH = 4096
+# Beyond Latin script and common punctuation, libraries may know different versions of Unicode.
+_UNSETTLED = re.compile(r"[^\x00-\u036f\u2010-\u205e\u20ac]")
 
 
-class Encoder:
-    """Turns texts into their ids, as little-endian unsigned 32-bit integers, adding no special ones.
-
-    A byte-level BPE tokenizer never merges across a space that precedes a visible character. With
-    such a one, texts are cut there and each distinct word of a batch is encoded once, which is
-    several times faster. Any other tokenizer is given the whole texts.
-    """
+class Vocabulary:
+    """A tokenizer file's content in a form that travels to tasks."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._by_words = _keeps_words_apart(self._tokenizer)
-        if self._by_words:
-            # A token of such a vocabulary has one character for each byte that it stands for.
-            vocabulary = self._tokenizer.get_vocab()
-            self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-            self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        if not self._by_words:
-            return [np.array(self._ids(text), "<u4").tobytes() for text in texts]
-        data, text_bounds = _buffers(pa.array(texts, pa.large_string()))
-        is_cut = _word_starts(data)
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = _binary_array(data, cuts).dictionary_encode()
-        ids, word_bounds = _buffers(self._encode_words(words.dictionary).take(words.indices))
-        return [ids[start:end].tobytes() for start, end in pairwise(word_bounds[cuts.searchsorted(text_bounds)])]
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Encode many words to a call, joining them only where the tokenizer parts them again."""
-        data, bounds = _buffers(words)
-        starts_call = ~_word_starts(data)[bounds]
-        starts_call[:-1] |= np.diff(bounds) < 2
-        starts_call[::_WORDS_PER_CALL] = True
-        found = array("I")
-        for start, end in pairwise(bounds[starts_call]):
-            found.extend(self._ids(data[start:end].tobytes().decode()))
-        ids = np.array(found, "<u4")
-        ids_before = np.cumsum(self._token_bytes[ids]).searchsorted(bounds, side="right")
-        return _binary_array(ids, ids_before * ID_BYTES)
-
-
-def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    model, splitter = tokenizer.model, tokenizer.pre_tokenizer
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and isinstance(model, models.BPE)
-        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
-        and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
-        and all(
-            added.content.isascii() and " " not in added.content and not (added.lstrip or added.rstrip)
-            for added in tokenizer.get_added_tokens_decoder().values()
-        )
+        parsed = json.loads(definition)
+        self._definition = definition
+        self._added = [token["content"] for token in parsed["added_tokens"]]
+        self._ranks = _merge_ranks(parsed)
+
+    def encoder(self) -> Callable[[str], bytes]:
+        """A function from a text to the ids that ``tokenizers`` gives it without adding special ones.
+
+        The ids are little-endian unsigned 32-bit integers. A plain byte-level BPE never merges across
+        the start of a word, so a long text is encoded in stretches. Ordinary stretches go through
+        ``tiktoken``, which applies the same merges several times faster.
+        """
+        tokenizer = cache(lambda: Tokenizer.from_str(self._definition))
+        merger = cache(lambda: Encoding("own", pat_str=_SPLIT, mergeable_ranks=self._ranks, special_tokens={}))
+
+        def by_tokenizer(text: str) -> bytes:
+            return np.array(tokenizer().encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+        def stretch_ids(text: str) -> bytes:
+            if len(text) > 2 * _STRETCH or _UNSETTLED.search(text) or any(one in text for one in self._added):
+                return by_tokenizer(text)
+            return merger().encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+
+        return (lambda text: b"".join(map(stretch_ids, _stretches(text)))) if self._ranks else by_tokenizer
+
+
+def _stretches(text: str) -> Iterator[str]:
+    start = 0
+    while start < len(text):
+        cut = _WORD_START.search(text, start + _STRETCH)
+        end = cut.start() if cut else len(text)
+        yield text[start:end]
+        start = end
+
+
+def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
+    """Each token's bytes and id, if this is a plain byte-level BPE whose ids follow its merges."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    is_plain = (
+        not any(definition.get(step) for step in ("normalizer", "truncation", "padding"))
+        and splitter.items() >= {("type", "ByteLevel"), ("use_regex", True), ("add_prefix_space", False)}
+        and model.get("type") == "BPE"
+        and not any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and not any(" " in one["content"] or one["lstrip"] or one["rstrip"] for one in definition["added_tokens"])
     )
-
-
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """For each place up to and including the end, whether a space and a visible character follow."""
-    starts = np.zeros(len(data) + 1, bool)
-    starts[: max(len(data) - 1, 0)] = (data[:-1] == ord(" ")) & _IS_VISIBLE[data[1:]]
-    return starts
-
-
-def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a newly made large string or binary array, and the bounds of its values."""
-    _, bounds, data = values.buffers()
-    bounds = np.frombuffer(bounds, np.int64, len(values) + 1) if len(values) else np.zeros(1, np.int64)
-    return np.frombuffer(data or b"", np.uint8, bounds[-1]), bounds
-
-
-def _binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+    if not is_plain:
+        return None
+    others = (byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
+    unprintable = dict(enumerate(others, 256))
+    alphabet = [*map(chr, _PRINTABLE_BYTES), *map(chr, unprintable)]
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    ids = [model["vocab"][token] for token in merged]
+    if ids != sorted(set(ids)) or not model["vocab"].keys() >= set(alphabet):
+        return None
+    return {token.translate(unprintable).encode("latin-1"): model["vocab"][token] for token in alphabet + merged}
