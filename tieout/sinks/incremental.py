@@ -26,6 +26,8 @@ _PARTS = 256
 
 def part_of(value: Column | str, parts: int = _PARTS) -> Column:
     """The column ``_part``: one of a bounded number of folders, the same for equal values."""
+    if not 0 < parts <= _PARTS:
+        raise ValueError(f"a table has between 1 and {_PARTS} parts")
     return F.pmod(F.xxhash64(value), F.lit(parts)).alias("_part")
 
 
@@ -34,12 +36,13 @@ def parts_in(rows: DataFrame, part: Column) -> list[int]:
 
 
 class Batch(NamedTuple):
-    """A committed batch. One that ``is_whole`` stands in for all before it."""
+    """A committed batch. One that ``is_whole`` stands in, for its ``parts``, for all before it."""
 
     number: int
     is_whole: bool
     label: str
     folder: str
+    parts: tuple[int, ...] | None
 
 
 class BatchLog:
@@ -54,8 +57,11 @@ class BatchLog:
 
     @staticmethod
     def _parse(marker: str) -> Batch:
-        number, kind, _, label = marker.split("-", 3)
-        return Batch(int(number), kind == "whole", label, marker)
+        """A marker is named after its batch's folder, ``+``, and a bit for each part in hexadecimal."""
+        folder, _, mask = marker.partition("+")
+        number, kind, _, label = folder.split("-", 3)
+        parts = tuple(at for at, bit in enumerate(f"{int(mask, 16):b}"[::-1]) if bit == "1") if mask else None
+        return Batch(int(number), kind == "whole", label, folder, parts)
 
     def has(self, label: str) -> bool:
         return label in self._labels
@@ -63,11 +69,6 @@ class BatchLog:
     def path_of(self, batch: Batch, name: str) -> str:
         return f"{self._path}/{batch.folder}/{name}"
 
-    def parts_of(self, batch: Batch, name: str) -> list[int]:
-        """The values of ``_part`` in one of a batch's tables."""
-        names = self._folder.names(f"{batch.folder}/{name}")
-        return [int(one.partition("=")[2]) for one in names if one.startswith("_part=")]
-
     def commit(
         self, label: str, tables: Mapping[str, DataFrame], is_whole: bool = False, rows_per_file: int = 0
     ) -> None:
@@ -87,8 +88,11 @@ class BatchLog:
             writer.option("maxRecordsPerFile", rows_per_file).parquet(self.path_of(batch, name))
 
         concurrently(self.spark, (partial(write, name) for name in tables))
-        self._folder.touch(f"{_MARKERS}/{batch.folder}")
-        self.batches.append(batch)
+        written = {one for name in tables for one in self._folder.names(f"{batch.folder}/{name}")}
+        mask = sum(1 << int(one.removeprefix("_part=")) for one in written if one.startswith("_part="))
+        marker = f"{batch.folder}+{mask:x}"
+        self._folder.touch(f"{_MARKERS}/{marker}")
+        self.batches.append(self._parse(marker))
         self._labels.add(label)
 
     def read(self, name: str, schema: StructType | str, batches: Sequence[Batch] | None = None) -> DataFrame:
@@ -133,7 +137,9 @@ class KeyedTable:
             self._take_in(batch)
 
     def _take_in(self, batch: Batch) -> None:
-        for part in self._log.parts_of(batch, "rows"):
+        if batch.parts is None:
+            raise ValueError(f"{batch.folder} was written before tables had parts; load the table anew")
+        for part in batch.parts:
             self._live[part] = [batch] if batch.is_whole else [*self._live.get(part, []), batch]
 
     def has(self, label: str) -> bool:
