@@ -30,6 +30,8 @@ LAYOUTS = {
     "table": "<table><tr><td>{menu}<td>{title}<br>{broken}<td>{advert}<tr><td>{legal}</table>",
     "divided": """<div class="k1">{menu}</div><div class="k2"><h1>{title}</h1>{divisions}</div>
         <div class="k3">{advert}</div><div class="k4">{legal}</div>""",
+    "wrapped": '<div class="w"><h1>{title}</h1>{paragraphs}<div class="z">{comments}</div></div>{legal}',
+    "sections": '<div class="s1">{menu}</div><div class="s2"><h1>{title}</h1>{sections}</div>{advert}',
     "shifting": "{notice}<div>{menu}</div><div><h1>{title}</h1>{paragraphs}</div><div>{advert}</div>",
 }
 
@@ -44,6 +46,7 @@ def page(layout: str, number: int) -> tuple[str, str]:
         notice=f"<div>{prose(500 + number, 9)}</div>" * (number % 2),
         paragraphs="".join(f"<p>{text}" for text in texts),
         divisions="".join(f"<div>{text}</div>" for text in texts),
+        sections="".join(f"<div><p>{text}</p></div>" for text in texts),
         broken="<br>".join(texts),
         menu="".join(f'<a href="/{word}">{word}</a> ' for word in prose(200 + number, 30).split()),
         advert=prose(300 + number, 12),

@@ -71,6 +71,9 @@ class Element:
     has_title: bool = False
     chars: int = 0
     link_chars: int = 0
+    # The places among the page's items of the element, and of the last block that has it as its box.
+    start: int = 0
+    last_block: int = 0
     box: Element | None = None
     children: Counter = field(default_factory=Counter)
 
@@ -157,6 +160,7 @@ class _Reader(HTMLParser):
         token = _token(parent.token, f"{label}{number}")
         element = Element(tag, label, parent, token, tag in _FURNITURE, suspect, tag in ("h1", "main"))
         element.box = parent.box if tag in _PROSE else element
+        element.start = len(self.items)
         self.items.append(element)
         self._element = element
 
@@ -184,6 +188,7 @@ class _Reader(HTMLParser):
         if text := " ".join("".join(self._text).split()):
             parent = self._element
             self.items.append(Block(text, parent, _token(parent.token, f" {text}"), self._link_chars))
+            parent.box.last_block = len(self.items) - 1
             parent.chars += len(text)
             parent.link_chars += self._link_chars
         self._text, self._link_chars = [], 0

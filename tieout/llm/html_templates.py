@@ -129,9 +129,21 @@ def _slot_text(
     elements: list[Element], blocks: list[Block], filling: list[Block], template: Mapping[int, dict]
 ) -> list[Block]:
     """Those of the ``filling`` blocks that are in the main slot, after its headline if that stands outside."""
-    inside = set(_main_slot(elements, blocks, filling, template))
+    best, roots = _main_slot(elements, blocks, filling, template)
+    inside, around, labels = set(roots), best, set()
+    while around:
+        labels.add(around.label)
+        around = around.parent
+
+    def is_record(element: Element) -> bool:
+        """Whether this is one of a list that follows the prose, as comments and teasers are."""
+        varies = element.token in template and not template[element.token]["is_fixed"]
+        repeats = varies or element.parent.children[element.label] > 1
+        follows = element.start > best.last_block and element.label not in labels
+        return element.tag == "div" and repeats and follows
+
     for element in elements:
-        if element.parent in inside and not element.is_link_list:
+        if element.parent in inside and not element.is_link_list and not is_record(element):
             inside.add(element)
 
     def is_headline(block: Block) -> bool:
@@ -146,8 +158,8 @@ def _slot_text(
 
 def _main_slot(
     elements: list[Element], blocks: list[Block], filling: list[Block], template: Mapping[int, dict]
-) -> list[Element]:
-    """The element that holds the article, or its several like sections."""
+) -> tuple[Element, list[Element]]:
+    """The box with most prose, and the elements that hold the article to which that belongs."""
     articles: dict[Element | None, Element | None] = {None: None}
     for element in elements:
         articles[element] = articles[element.parent] or (element if element.tag == "article" else None)
@@ -168,15 +180,16 @@ def _main_slot(
 
     best = max(boxes, key=weight)
     if articles[best] or best.parent is None:
-        return [articles[best] or best]
+        return best, [articles[best] or best]
 
     # Like siblings are parts of one text if their number varies, and parts of the layout if it is
     # fixed or if some of them hold only links or template text.
     siblings = [element for element in elements if element.parent is best.parent]
     alike = [one for one in siblings if one.label == best.label and one.chars]
     counts_vary = any(not template[token]["is_fixed"] for token in best.like_tokens() if token in template)
-    is_layout = (best.token in template and not counts_vary) or any(not filled[one] for one in alike)
+    has_other_use = any(2 * one.link_chars > one.chars or (total[one] and not filled[one]) for one in alike)
+    is_layout = has_other_use or (best.token in template and not counts_vary)
     if is_layout and best.tag != "section":
-        return [best]
+        return best, [best]
     has_own_prose = len(alike) > 1 and best.parent.tag not in ("", "body")
-    return alike + [one for one in siblings if has_own_prose and one.box is not one]
+    return best, alike + [one for one in siblings if has_own_prose and one.box is not one]
