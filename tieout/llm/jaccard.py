@@ -162,7 +162,9 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame, join: JaccardJoin) -> Data
             shingles = shingle_set(text, join.words)
             yield node, copies, len(shingles), shingles.tobytes()
 
-    chosen = texts.join(nodes, "document").dropDuplicates(["document"]).select("node", "copies", "text")
+    # A hash join spares sorting all texts, most of which it drops.
+    chosen = texts.join(nodes.hint("shuffle_hash"), "document").dropDuplicates(["document"])
+    chosen = chosen.select("node", "copies", "text")
     return materialize(map_rows(chosen, shingle, "node long, copies long, n_shingles long, shingles binary"), "sets")
 
 
