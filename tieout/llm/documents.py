@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 def document_key() -> Column:
     """The column ``document``, which sorts by id and joins even where ids are null or repeated."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash")).alias("document")
+    # With the nullable fields of a stored key, a join needs no cast and its partitioning can be reused.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>").alias("document")
 
 
 def boxed(rows: DataFrame, *beside: Column | str) -> DataFrame:
