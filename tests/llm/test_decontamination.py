@@ -3,10 +3,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.samples import assert_clashes_survive, documents, prose, with_clashes
 from tests.support import assert_rows, data_dir, frame
-from tieout.llm.decontamination import find_leaks, flag_contaminated
+from tieout.llm.decontamination import _windows, find_leaks, flag_contaminated
 from tieout.llm.queries import decontamination, read_corpus_table
 
 ITEMS = "item_id bigint, text string"
@@ -19,8 +20,8 @@ ITEM = QUESTION.format("Tom", "Anna", 3, 5, "miles", "Anna", "Tom", 3)
 SHORT_ITEM = "name the largest moon of any planet"
 
 
-@pytest.mark.parametrize("broadcast_windows", [0, 1000])
-def test_copies_and_consistent_variants_are_flagged(spark_at_scale, broadcast_windows):
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_copies_and_consistent_variants_are_flagged(spark_at_scale, broadcast_bytes):
     cases = [
         (ITEM, [1], 0),
         (ITEM.upper(), [1], 0),
@@ -37,7 +38,7 @@ def test_copies_and_consistent_variants_are_flagged(spark_at_scale, broadcast_wi
     ]
     docs = documents(spark_at_scale, [(n, f"{prose(n)} {case[0]} {prose(-n)}") for n, case in enumerate(cases)])
     items = frame(spark_at_scale, ITEMS, [(1, ITEM), (2, SHORT_ITEM), (3, "yes"), (4, cases[-1][0])])
-    found = flag_contaminated(docs, items, broadcast_windows=broadcast_windows).orderBy("doc_id").collect()
+    found = flag_contaminated(docs, items, broadcast_bytes=broadcast_bytes).orderBy("doc_id").collect()
     assert [(row.item_ids, row.changed_slots) for row in found] == [case[1:] for case in cases]
     assert all(row.contaminated == bool(row.item_ids) for row in found)
     assert found[0].coverage == 1 and 0.4 < found[4].coverage < 0.6
@@ -52,6 +53,13 @@ def test_odd_rows(spark):
     assert_rows([(row.doc_id, row.text, tuple(row.item_ids)) for row in found], expected)
 
 
+def test_lists_of_names_or_figures_meet_only_their_own_copies(spark):
+    texts = [" ".join(f"{word}{number}" for number in "abcdefghij") for word in ("Ann", "Bob", "Bob")]
+    tokens = documents(spark, enumerate(texts)).select("doc_id", F.split("text", " ").alias("tokens"))
+    holders = _windows(tokens, F.lit(8), "doc_id").groupBy("window").agg(F.sum("doc_id"))
+    assert sorted(row[1] for row in holders.collect()) == [0, 0, 0, 3, 3, 3]
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(documents(spark, []), frame(spark, ITEMS, [(1, ITEM)])).collect() == []
     assert not flag_contaminated(documents(spark, [(1, ITEM)]), frame(spark, ITEMS, [])).first().contaminated

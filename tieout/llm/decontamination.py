@@ -18,23 +18,26 @@ from tieout.llm.documents import document_key, with_findings
 from tieout.llm.words import STOP_WORDS, UNITS
 from tieout.storage import materialize, scratch
 
-# At some 200 bytes a window, this bounds the broadcast at about 50 MB.
-BROADCAST_WINDOWS = 250_000
+BROADCAST_BYTES = 64 << 20
 
+_WINDOW_BYTES = 300
 _TOKEN = r"[\p{L}\p{M}]++|\p{N}++(?:[.,]\p{N}++)*+|[\p{Sc}%°]"
-# A window of little but slots, such as a row of figures or a list of names, fits too many texts.
-_MIN_LITERAL_SHARE = 1 / 3
+_NUMBER, _NAME, _UNIT = _PLACEHOLDERS = (-1, -2, -3)
 
 
-def _placeholder_or_word(token: Column) -> Column:
-    """A name is a capitalized word that is no stop word or unit, wherever it stands in a sentence."""
+def _code(token: Column) -> Column:
+    """A token's placeholder, or a hash of it in lower case that is negative only for a stop word.
+
+    A name is a capitalized word that is no stop word or unit, wherever it stands in a sentence.
+    """
     word = F.lower(token)
+    hashed = F.shiftrightunsigned(F.xxhash64(word), 1)
     return (
-        F.when(word.isin(sorted(UNITS)), "<unit>")
-        .when(~token.rlike(r"^(?:\p{N}|\p{Lu}\p{Ll})"), word)
-        .when(token.rlike(r"^\p{N}"), "<number>")
-        .when(word.isin(sorted(STOP_WORDS)), word)
-        .otherwise("<name>")
+        F.when(word.isin(sorted(UNITS | STOP_WORDS)), F.when(word.isin(sorted(UNITS)), _UNIT).otherwise(-hashed))
+        .when(token.between("a", "zz"), hashed)
+        .when(token.rlike(r"^\p{Lu}\p{Ll}"), _NAME)
+        .when(token.rlike(r"^\p{N}"), _NUMBER)
+        .otherwise(hashed)
     )
 
 
@@ -43,46 +46,38 @@ def _tokens(text: Column) -> Column:
 
 
 def _windows(texts: DataFrame, width: Column, *carried: str) -> DataFrame:
-    """Every run of ``width`` tokens with its ``start`` from 0, its template and a hash of that."""
+    """Every run of ``width`` tokens with its ``start`` from 0, its ``template`` and its key, ``window``.
+
+    The template of nothing but slots and stop words, such as a row of figures or a list of names,
+    would join all such rows with each other. Its key is made from the tokens themselves.
+    """
     last = F.size("tokens") - F.col("width")
     starts = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("start")
     template, tokens = (F.slice(name, F.col("start") + 1, F.col("width")) for name in ("template", "tokens"))
+    key = F.when(F.array_max(template) >= 0, F.xxhash64(template)).otherwise(
+        F.xxhash64(F.lower(F.concat_ws(" ", tokens)))
+    )
     return (
-        texts.withColumn("template", F.transform("tokens", _placeholder_or_word))
+        texts.withColumn("template", F.transform("tokens", _code))
         .withColumn("width", width)
         .select("*", starts)
-        .select(
-            *carried,
-            "start",
-            F.xxhash64(template).alias("window"),
-            template.alias("template"),
-            tokens.alias("tokens"),
-        )
+        .select(*carried, "start", key.alias("window"), template.alias("template"), tokens.alias("tokens"))
     )
 
 
 def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> DataFrame:
     # A copy all in one case shows no names, and one in title case nothing but names, so each item is
-    # filed in those spellings too. The latter must match word for word.
-    cases = F.explode(F.array("text", F.lower("text"), F.initcap("text")))
+    # filed in those spellings too.
+    spellings = F.explode(F.array("text", F.lower("text"), F.initcap("text"))).alias("text")
     items = (
-        benchmark.select("item_id", F.col("text").alias("given"), cases.alias("text"))
+        benchmark.select("item_id", spellings)
         .distinct()
-        .select(
-            "item_id",
-            F.xxhash64("text").alias("spelling"),
-            F.col("text").isin(F.col("given"), F.lower("given")).alias("may_vary"),
-            _tokens(F.col("text")),
-        )
+        .select("item_id", _tokens(F.col("text")))
         .withColumn("item_size", F.size("tokens"))
         .where(F.col("item_size") >= min_item_tokens)
     )
-    windows = _windows(items, F.least("item_size", F.lit(window)), "item_id", "spelling", "item_size", "may_vary")
-    literals = F.size(F.filter("template", lambda token: ~token.startswith("<")))
-    is_telling = literals >= _MIN_LITERAL_SHARE * F.size("template")
-    return windows.withColumn("may_vary", F.col("may_vary") & is_telling).withColumnsRenamed(
-        {"start": "item_start", "template": "item_template", "tokens": "item_tokens"}
-    )
+    windows = _windows(items, F.least("item_size", F.lit(window)), "item_id", "item_size").distinct()
+    return windows.withColumnsRenamed({"start": "item_start", "tokens": "item_tokens"})
 
 
 def find_leaks(
@@ -92,7 +87,7 @@ def find_leaks(
     min_covered: int = 13,
     min_consistency: float = 0.75,
     min_item_tokens: int = 5,
-    broadcast_windows: int = BROADCAST_WINDOWS,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """One row for each ``document`` and ``item_id`` of ``benchmark`` that the document contains.
 
@@ -105,26 +100,25 @@ def find_leaks(
         min_consistency: Of the times that a matched stretch of the item repeats a value, the share
             for which the document must repeat its own.
         min_item_tokens: A shorter item cannot be told from ordinary prose, and matches nothing.
-        broadcast_windows: A benchmark with more windows is joined by a shuffle, to the same result.
+        broadcast_bytes: A benchmark whose windows take more is joined by a shuffle, to the same result.
     """
     index = materialize(_item_windows(benchmark, window, min_item_tokens), "benchmark-windows")
-    size, widths = index.agg(F.count("*"), F.collect_set(F.size("item_tokens"))).first()
+    row_bytes = _WINDOW_BYTES + F.octet_length(F.concat_ws("", "item_tokens"))
+    size, widths = index.agg(F.sum(row_bytes), F.collect_set(F.size("item_tokens"))).first()
     each_width = F.explode(F.lit(sorted(widths) or [window]))
     found = _windows(docs.select(document_key(), _tokens(F.col("text"))), each_width, "document")
-    matches = found.drop("template").join(F.broadcast(index) if size <= broadcast_windows else index, "window")
+    matches = found.drop("template").join(F.broadcast(index) if (size or 0) <= broadcast_bytes else index, "window")
 
-    is_verbatim = F.lower(F.concat_ws(" ", "tokens")) == F.lower(F.concat_ws(" ", "item_tokens"))
-    pair = ["document", "item_id", "spelling", "item_size"]
+    pair = ["document", "item_id", "item_size"]
     # The windows of one occurrence of an item are all shifted by the same number of tokens.
     aligned = (
-        matches.where(F.col("may_vary") | is_verbatim)
-        .repartition("document", "item_id")
-        .select(*pair, "start", "item_start", F.posexplode(F.arrays_zip("item_template", "item_tokens", "tokens")))
+        matches.repartition("document", "item_id")
+        .select(*pair, "start", "item_start", F.posexplode(F.arrays_zip("template", "item_tokens", "tokens")))
         .select(
             *pair,
             (F.col("start") - F.col("item_start")).alias("shift"),
             (F.col("item_start") + F.col("pos")).alias("position"),
-            F.col("col.item_template").startswith("<").alias("is_slot"),
+            F.col("col.template").isin(*_PLACEHOLDERS).alias("is_slot"),
             F.lower("col.item_tokens").alias("item_value"),
             F.lower("col.tokens").alias("value"),
         )
