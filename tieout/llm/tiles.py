@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import attrgetter
@@ -10,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.batches import map_rows
-from tieout.storage import materialize, spread
+from tieout.storage import materialize, shuffle_partitions
+
+_FINEST = 4
 
 # Takes the members of two blocks; the second list is the first if a block meets itself.
 Comparison = Callable[[list, list], Iterable[tuple]]
@@ -25,8 +28,13 @@ def in_blocks(members: DataFrame, identity: str, share: Column, is_passive: Colu
         share: The part of a block that a member fills.
         is_passive: Marks members that need not meet each other. Their blocks follow the ``active`` ones.
     """
-    is_passive, share = F.lit(False) if is_passive is None else is_passive, F.least(share, F.lit(1))
-    active, passive = (F.ceil(F.sum(F.when(kind, share).otherwise(0))) for kind in (~is_passive, is_passive))
+    is_passive = F.lit(False) if is_passive is None else is_passive
+    # A group that would have fewer tiles than there are tasks gets smaller blocks.
+    enough = math.sqrt(2 * shuffle_partitions(members.sparkSession))
+    finer = F.greatest(F.least(enough / F.sum(share), F.lit(_FINEST)), F.lit(1))
+    active, passive = (
+        F.least(F.ceil(finer * F.sum(F.when(kind, share))), F.count_if(kind)) for kind in (~is_passive, is_passive)
+    )
     sizes = members.groupBy("group").agg(
         F.count("*").alias("count"), active.alias("active"), (active + passive).alias("blocks")
     )
@@ -39,11 +47,11 @@ def in_blocks(members: DataFrame, identity: str, share: Column, is_passive: Colu
 
 def compare_blocks(blocked: DataFrame, compare: Comparison, schema: str) -> DataFrame:
     """Call ``compare`` for each block and each two blocks of a group, so that members meet exactly once."""
-    last = F.expr("if(block < active, blocks, active) - 1")
+    last, high = F.expr("if(block < active, blocks, active) - 1"), F.greatest("block", "other")
     placed = blocked.where("active > 0").withColumn("other", F.explode(F.sequence(F.lit(0), last)))
     placed = placed.withColumns(
         {
-            "tile": F.least("block", "other") * F.col("blocks") + F.greatest("block", "other"),
+            "tile": F.shiftright(high * (high + 1), 1) + F.least("block", "other"),
             "side": F.signum(F.col("block") - F.col("other")).cast("int"),
         }
     )
@@ -61,4 +69,7 @@ def map_tiles(placed: DataFrame, compare: Comparison, schema: str) -> DataFrame:
             if left and right:
                 yield from compare(left, right)
 
-    return map_rows(spread(placed, "group", "tile").sortWithinPartitions("group", "tile"), run, schema)
+    # A group's tiles go to consecutive tasks. Hashing would give some tasks several.
+    tasks = shuffle_partitions(placed.sparkSession)
+    task = F.pmod(F.hash("group") + F.col("tile"), F.lit(tasks)).cast("int")
+    return map_rows(placed.repartitionById(tasks, task).sortWithinPartitions("group", "tile"), run, schema)
