@@ -43,8 +43,9 @@ def test_the_banded_distance_and_the_filters_lose_no_match(text, changes, edits,
         assert segments & {key for pairs in bound.keys(["x", longer]) for _, key in pairs}
 
 
-@pytest.mark.parametrize(("bound", "block_lines"), [(EditBound(), 1024), (EditBound(3, 6), 4)])
-def test_repeats_agree_with_comparing_all_lines(spark_at_scale, bound, block_lines):
+@pytest.mark.parametrize(("bound", "block_lines", "broadcast"), [(EditBound(), 1024, 10**6), (EditBound(3, 6), 4, 0)])
+def test_repeats_agree_with_comparing_all_lines(spark_at_scale, monkeypatch, bound, block_lines, broadcast):
+    monkeypatch.setattr("tieout.llm.line_dedup._BROADCAST_BYTES", broadcast)
     random = Random(3)
     bases = ["".join(random.choices("abcd é", k=length)) for length in (3, 15, 16, 17, 31, 32, 33, 48)]
     lines = [edited(random.choice(bases), random.randint(0, 4), random) for _ in range(150)]

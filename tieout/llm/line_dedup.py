@@ -23,8 +23,10 @@ from tieout.llm.documents import boxed, document_key, unboxed
 from tieout.llm.edit_distance import SKETCH_BITS_PER_EDIT, pair_hashes, sketch, within_edits
 from tieout.llm.shared_keys import shared_keys
 from tieout.llm.tiles import compare_blocks, in_blocks
+from tieout.operators.joins import estimated_bytes
 from tieout.storage import materialize, scratch
 
+_BROADCAST_BYTES = 16 << 20
 _SPARK_SEED = 42
 _TEXT_AT_ONCE = 1 << 19
 _TYPICAL_LINE = 4096
@@ -90,16 +92,20 @@ def find_repeated_lines(docs: DataFrame, bound: EditBound = EditBound(), block_l
         digest = F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("check")
         digests = materialize(lines.select("place", *digest), "line-digests")
         firsts = digests.groupBy("hash", "check").agg(F.min("place").alias("earlier"), F.count("*").alias("count"))
-        exact = digests.join(materialize(firsts.where("count > 1"), "repeated-lines"), ["hash", "check"])
-        exact = exact.where("earlier < place").select("place", "earlier", F.lit(True).alias("is_exact"))
-        near = _near_repeats(docs, digests, bound, block_lines)
+        firsts = materialize(firsts, "distinct-lines")
+        exact = digests.join(firsts.where("count > 1"), ["hash", "check"]).where("earlier < place")
+        exact = exact.select("place", "earlier", F.lit(True).alias("is_exact"))
+        near = _near_repeats(docs, firsts, bound, block_lines)
         return keep(exact.unionByName(near.withColumn("is_exact", F.lit(False))), "line-repeats")
 
 
-def _near_repeats(docs: DataFrame, digests: DataFrame, bound: EditBound, block_lines: int) -> DataFrame:
+def _near_repeats(docs: DataFrame, distinct: DataFrame, bound: EditBound, block_lines: int) -> DataFrame:
     keys_per_line = sum(map(len, bound.keys(["x" * (bound.max_edits + 1) * bound.chars_per_edit])))
     texts = docs.select("text").dropna()
-    met = shared_keys(texts, digests.count() * keys_per_line, partial(_keys_of_texts, bound=bound)).distinct()
+    if "Exchange" in texts._jdf.queryExecution().executedPlan().toString():
+        # Rows come out of a shuffle in no fixed order.
+        texts = texts.sortWithinPartitions("text")
+    met = shared_keys(texts, distinct.count() * keys_per_line, partial(_keys_of_texts, bound=bound)).distinct()
     postings = met.select(
         F.col("key").alias("group"),
         F.col("owner").bitwiseAND(-2).alias("line_id"),
@@ -108,7 +114,7 @@ def _near_repeats(docs: DataFrame, digests: DataFrame, bound: EditBound, block_l
     postings = materialize(postings, "segment-postings")
     indexed = materialize(postings.where("is_segment").select("group").distinct(), "indexed-segments")
     postings = materialize(postings.join(indexed, "group", "left_semi"), "probed-segments")
-    members = postings.join(_first_lines(docs, digests, postings.select("line_id")), "line_id")
+    members = postings.join(_first_lines(docs, distinct, postings.select("line_id")), "line_id")
 
     def verify(left: list, right: list) -> Iterator[tuple]:
         yield from _first_matches(left, right, bound)
@@ -116,17 +122,16 @@ def _near_repeats(docs: DataFrame, digests: DataFrame, bound: EditBound, block_l
             yield from _first_matches(right, left, bound)
 
     share = F.greatest(F.length("line") / _TYPICAL_LINE, F.lit(1)) / block_lines
-    matches = compare_blocks(in_blocks(members, "line_id", share), verify, f"place {_PLACE}, earlier {_PLACE}")
+    blocked = in_blocks(members, "line_id", share, is_passive=~F.col("is_segment"))
+    matches = compare_blocks(blocked, verify, f"place {_PLACE}, earlier {_PLACE}")
     return matches.groupBy("place").agg(F.min("earlier").alias("earlier"))
 
 
-def _first_lines(docs: DataFrame, digests: DataFrame, wanted: DataFrame) -> DataFrame:
+def _first_lines(docs: DataFrame, distinct: DataFrame, wanted: DataFrame) -> DataFrame:
     """The first ``place`` of each distinct line with a wanted ``line_id``, with its text and sketch."""
     firsts = (
-        digests.withColumn("line_id", F.col("hash").bitwiseAND(-2))
-        .join(materialize(wanted.distinct(), "candidate-ids").hint("shuffle_hash"), "line_id")
-        .groupBy("line_id", "check")
-        .agg(F.min("place").alias("place"))
+        distinct.select(F.col("hash").bitwiseAND(-2).alias("line_id"), F.col("earlier").alias("place"))
+        .join(wanted.distinct().hint("shuffle_hash"), "line_id")
         .groupBy(F.struct("place.doc_id", "place.text_hash").alias("document"))
         .agg(F.collect_list(F.struct("line_id", "place")).alias("firsts"))
     )
@@ -138,10 +143,12 @@ def _first_lines(docs: DataFrame, digests: DataFrame, wanted: DataFrame) -> Data
                 line = lines[first["place"]["line_no"]]
                 yield first["line_id"], first["place"], line, sketch(line)
 
-    # A hash join spares sorting all texts, most of which it drops.
-    holders = docs.select(document_key(), "text").join(firsts.hint("shuffle_hash"), "document")
+    # A hash join spares sorting all texts, most of which it drops. For few candidates they need not move.
+    firsts = materialize(firsts, "candidate-places")
+    strategy = "broadcast" if estimated_bytes(firsts) <= _BROADCAST_BYTES else "shuffle_hash"
+    holders = docs.select(document_key(), "text").join(firsts.hint(strategy), "document")
     found = map_rows(holders, cut_out, f"line_id long, place {_PLACE}, line string, sketch long")
-    return materialize(found, "candidate-lines")
+    return materialize(found.distinct(), "candidate-lines")
 
 
 def _order(row) -> tuple:
@@ -153,10 +160,9 @@ def _first_matches(lines: list, others: list, bound: EditBound) -> Iterator[tupl
     """For each of the lines, the first of the others that comes before it and is within the bound."""
     others = sorted(others, key=_order)
     sketches = np.array([other.sketch for other in others], np.int64).view(np.uint64)
-    segments = np.array([other.is_segment for other in others])
     for row in lines:
         apart = np.bitwise_count(sketches ^ np.int64(row.sketch).view(np.uint64))
-        for at in np.flatnonzero((apart <= SKETCH_BITS_PER_EDIT * bound.max_edits) & (segments | row.is_segment)):
+        for at in np.flatnonzero(apart <= SKETCH_BITS_PER_EDIT * bound.max_edits):
             other = others[at]
             if _order(other) >= _order(row):
                 break
