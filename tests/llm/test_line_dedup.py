@@ -11,6 +11,7 @@ from tests.support import assert_rows, data_dir
 from tieout.llm.edit_distance import SKETCH_BITS_PER_EDIT, sketch, within_edits
 from tieout.llm.line_dedup import EditBound, find_repeated_lines, remove_repeated_lines
 from tieout.llm.queries import line_dedup, read_corpus_table
+from tieout.llm.segment_join import SegmentIndex
 
 
 def distance(one: str, other: str) -> int:
@@ -37,13 +38,13 @@ def test_the_banded_distance_and_the_filters_lose_no_match(text, changes, edits,
     assert within_edits(text, other, edits) == (true <= edits)
     assert ((sketch(text) ^ sketch(other)) % 2**64).bit_count() <= SKETCH_BITS_PER_EDIT * true
 
-    bound, (shorter, longer) = EditBound(edits, 2), sorted((text, other), key=len)
-    if 0 < true <= bound.edits(len(shorter)):
-        segments = {key for pairs in bound.keys([shorter]) for owner, key in pairs if owner % 2}
-        assert segments & {key for pairs in bound.keys(["x", longer]) for _, key in pairs}
+    bound = EditBound(2)
+    for indexed, probing in [(text, other), (other, text)] if text and other else []:
+        found = list(SegmentIndex([indexed], bound).first_matches(["x", probing], [1, 1]))
+        assert found == [(1, 0)] * (true <= bound.edits(min(len(text), len(other))))
 
 
-@pytest.mark.parametrize(("bound", "block_lines", "broadcast"), [(EditBound(), 1024, 10**6), (EditBound(3, 6), 4, 0)])
+@pytest.mark.parametrize(("bound", "block_lines", "broadcast"), [(EditBound(), 1024, 10**6), (EditBound(6), 4, 0)])
 def test_repeats_agree_with_comparing_all_lines(spark_at_scale, monkeypatch, bound, block_lines, broadcast):
     monkeypatch.setattr("tieout.llm.line_dedup._BROADCAST_BYTES", broadcast)
     random = Random(3)
@@ -67,6 +68,25 @@ def test_repeats_agree_with_comparing_all_lines(spark_at_scale, monkeypatch, bou
     assert_rows(repeats.select(*shown), expected)
 
 
+@pytest.mark.parametrize("block_lines", [1024, 4])
+def test_the_edits_allowed_grow_with_the_line(spark, block_lines):
+    # Made-up paragraphs, altered on purpose up to the bound and just beyond it.
+    def marked(line: str, marks: int, skipped: int, mark: str) -> str:
+        cuts = [len(line) * at // marks for at in range(marks + 1)]
+        return "".join(mark + line[start + skipped : end] for start, end in zip(cuts, cuts[1:]))
+
+    cases = []
+    for length in (48, 170, 816, 3000):
+        for skipped, mark, edits in ((1, "#", length // 16), (0, "#", length // 16), (1, "", length // 17)):
+            for beyond in (0, 1):
+                line = prose(len(cases), length)[:length]
+                cases.append((line, marked(line, edits + beyond, skipped, mark), 1 - beyond))
+    cases.append((*(f"{prose(-1, 30)} {word} {prose(-2, 30)}" for word in ("yesterday", "soon")), 1))
+    docs = documents(spark, [(n, f"{line}\n{copy}") for n, (line, copy, _) in enumerate(cases)])
+    expected = [(line if near else f"{line}\n{copy}", near) for line, copy, near in cases]
+    assert_rows(remove_repeated_lines(docs, block_lines=block_lines).select("text", "n_near"), expected)
+
+
 def test_odd_rows(spark):
     long = prose(1, 30_000)
     cases = [

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from os.path import commonprefix
+
 import numpy as np
 
 # An edit takes at most two pairs of adjacent characters away and brings at most two.
@@ -18,9 +20,21 @@ def pair_hashes(text: str) -> np.ndarray:
     return hashes
 
 
+def sketches(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sketch of each of some joined texts, from the hash of the pair that ends at each character."""
+    bits = np.uint64(1) << (hashes >> 58)
+    bits[starts] = 0
+    return np.bitwise_xor.reduceat(bits, starts)
+
+
 def sketch(text: str) -> int:
     """64 bits, each the parity of the number of the text's character pairs that hash to it."""
-    return int(np.bitwise_xor.reduce(np.uint64(1) << (pair_hashes(text) >> 58)).astype(np.int64))
+    return int(sketches(pair_hashes(f" {text}"), np.array([0]))[0]) if text else 0
+
+
+def _pair_counts(text: str) -> np.ndarray:
+    """A finer sketch, which also tells long texts apart: how many character pairs hash to each of 1,024 places."""
+    return np.bincount((pair_hashes(text) >> 54).view(np.int64), minlength=1024)
 
 
 def within_edits(one: str, other: str, edits: int) -> bool:
@@ -31,8 +45,14 @@ def within_edits(one: str, other: str, edits: int) -> bool:
     """
     shorter, longer = sorted((one, other), key=len)
     distance = len(longer) - len(shorter)
-    if distance > edits:
+    if distance > edits or abs(_pair_counts(one) - _pair_counts(other)).sum() > SKETCH_BITS_PER_EDIT * edits:
         return False
+    # What both begin or end with takes no edit.
+    head = len(commonprefix((shorter, longer)))
+    tail = len(commonprefix((shorter[head:][::-1], longer[head:][::-1])))
+    shorter, longer = shorter[head : len(shorter) - tail], longer[head : len(longer) - tail]
+    if len(longer) <= edits:
+        return True
     band, lowest_row, last_diagonal = (1 << (2 * edits + 1)) - 1, 1 << (2 * edits), 1 << (edits + distance)
     falls = (1 << edits) - 1
     rises = band ^ falls

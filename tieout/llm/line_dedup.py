@@ -1,81 +1,37 @@
 """Removing lines that repeat, exactly or nearly, an earlier line anywhere in the corpus.
 
-Near repeats come from a segment-partition edit join (Li et al., "Pass-Join", 2011). A line that may
-take ``k`` edits is cut into ``k + 1`` segments, of which every match must keep one. It is indexed
-under each segment with its number and the line's length, and it probes that index with the few of
-its substrings that could be a segment of a line no longer than itself. Lines that meet on a key
-are verified by their edit distance. Only hashes are shuffled until a line has met another.
+A near repeat may take a number of edits that grows with its length. Only lines of like length can
+be that close, so the distinct lines are dealt into overlapping bands of length, and a large band
+into tiles of bounded size. Each tile is searched by the edit join of ``segment_join``.
 """
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from tieout.llm.batches import in_chunks, map_rows
 from tieout.llm.documents import boxed, document_key, unboxed
-from tieout.llm.edit_distance import SKETCH_BITS_PER_EDIT, pair_hashes, sketch, within_edits
-from tieout.llm.shared_keys import shared_keys
+from tieout.llm.segment_join import EditBound, SegmentIndex
 from tieout.llm.tiles import compare_blocks, in_blocks
 from tieout.operators.joins import estimated_bytes
 from tieout.storage import materialize, scratch
 
 _BROADCAST_BYTES = 16 << 20
-_SPARK_SEED = 42
-_TEXT_AT_ONCE = 1 << 19
-_TYPICAL_LINE = 4096
+_BLOCK_LINES = 1 << 17
+_TYPICAL_LINE = 512
 _PLACE = "struct<doc_id: long, text_hash: long, line_no: int>"
 
 
-@dataclass(frozen=True)
-class EditBound:
-    """Lines may differ by one edit per ``chars_per_edit`` of the shorter one, up to ``max_edits``."""
-
-    max_edits: int = 2
-    chars_per_edit: int = 16
-
-    def edits(self, length: int) -> int:
-        return min(self.max_edits, length // self.chars_per_edit)
-
-    def keys(self, lines: list[str]) -> Iterator[np.ndarray]:
-        """Pairs of owner and key. A line owns probes under its even id, and its segments under the next number.
-
-        Some kept segment always has no more edits before it than segments, and likewise after it,
-        which bounds how far it can have moved. A substring is hashed as the sum of its character
-        pairs, and a line's id is its ``xxhash64`` in Spark without the last bit.
-        """
-        ids = np.array([xxh64_intdigest(line.encode(), _SPARK_SEED) for line in lines], np.uint64).view(np.int64) & -2
-        lengths = np.array(list(map(len, lines)), np.int64)
-        places, sums = np.cumsum(lengths) - lengths, np.cumsum(pair_hashes(" " + "".join(lines))).view(np.int64)
-        for edits in range(1, self.max_edits + 1):
-            for growth in range(edits + 1):
-                fits = np.minimum((lengths - growth) // self.chars_per_edit, self.max_edits) == edits
-                shorter = lengths[fits] - growth
-                for number in range(edits + 1):
-                    start, end = (places[fits] + shorter * at // (edits + 1) for at in (number, number + 1))
-                    after, label = edits - number, shorter * (self.max_edits + 1) + number
-                    for shift in range(max(-number, growth - after), min(number, growth + after) + 1):
-                        key = sums[end + shift - 1] - sums[start + shift] + label
-                        yield np.column_stack((ids[fits] + (growth == shift == 0), key))
-
-
 def _is_filled(line: Column) -> Column:
     """Whether there is more than ASCII white space. The first byte usually tells."""
     return (line >= "!") | line.rlike(r"[^ \t-\r]")
 
 
-def _keys_of_texts(rows: Iterator, bound: EditBound) -> Iterator[np.ndarray]:
-    for chunk in in_chunks(rows, _TEXT_AT_ONCE):
-        yield from bound.keys(list({line for (text,) in chunk for line in text.split("\n")}))
-
-
-def find_repeated_lines(docs: DataFrame, bound: EditBound = EditBound(), block_lines: int = 1024) -> DataFrame:
+def find_repeated_lines(docs: DataFrame, bound: EditBound = EditBound(), block_lines: int = _BLOCK_LINES) -> DataFrame:
     """The ``place`` of each line that repeats an earlier one, the ``earlier`` place, and ``is_exact``.
 
     A place is a ``doc_id``, a ``text_hash`` and a ``line_no`` from 0, and places are ordered in that
@@ -83,7 +39,7 @@ def find_repeated_lines(docs: DataFrame, bound: EditBound = EditBound(), block_l
     any earlier line is within the bound, even one that is itself a repeat, and points to the first such.
 
     Args:
-        block_lines: Lines that meet on one key are compared in blocks of about this many.
+        block_lines: Lines of like length are joined in blocks of about this many, or fewer long ones.
     """
     parts = docs.select(document_key(), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = parts.where(_is_filled(F.col("line"))).select(F.struct("document.*", "line_no").alias("place"), "line")
@@ -94,84 +50,69 @@ def find_repeated_lines(docs: DataFrame, bound: EditBound = EditBound(), block_l
         firsts = digests.groupBy("hash", "check").agg(F.min("place").alias("earlier"), F.count("*").alias("count"))
         firsts = materialize(firsts, "distinct-lines")
         exact = digests.join(firsts.where("count > 1"), ["hash", "check"]).where("earlier < place")
-        exact = exact.select("place", "earlier", F.lit(True).alias("is_exact"))
-        near = _near_repeats(docs, firsts, bound, block_lines)
+        exact = materialize(exact.select("place", "earlier", F.lit(True).alias("is_exact")), "exact-repeats")
+        near = _near_repeats(_first_lines(docs, exact), bound, block_lines)
         return keep(exact.unionByName(near.withColumn("is_exact", F.lit(False))), "line-repeats")
 
 
-def _near_repeats(docs: DataFrame, distinct: DataFrame, bound: EditBound, block_lines: int) -> DataFrame:
-    keys_per_line = sum(map(len, bound.keys(["x" * (bound.max_edits + 1) * bound.chars_per_edit])))
-    texts = docs.select("text").dropna()
-    if "Exchange" in texts._jdf.queryExecution().executedPlan().toString():
-        # Rows come out of a shuffle in no fixed order.
-        texts = texts.sortWithinPartitions("text")
-    met = shared_keys(texts, distinct.count() * keys_per_line, partial(_keys_of_texts, bound=bound)).distinct()
-    postings = met.select(
-        F.col("key").alias("group"),
-        F.col("owner").bitwiseAND(-2).alias("line_id"),
-        (F.col("owner").bitwiseAND(1) == 1).alias("is_segment"),
-    )
-    postings = materialize(postings, "segment-postings")
-    indexed = materialize(postings.where("is_segment").select("group").distinct(), "indexed-segments")
-    postings = materialize(postings.join(indexed, "group", "left_semi"), "probed-segments")
-    members = postings.join(_first_lines(docs, distinct, postings.select("line_id")), "line_id")
+def _first_lines(docs: DataFrame, exact: DataFrame) -> DataFrame:
+    """The ``place`` of each filled ``line`` that is no exact repeat."""
+    repeats = exact.groupBy(F.struct("place.doc_id", "place.text_hash").alias("document"))
+    repeats = materialize(repeats.agg(F.collect_set("place.line_no").alias("repeated")), "repeated-places")
+    # A hash join spares sorting all texts. For few repeats they need not move.
+    strategy = "broadcast" if estimated_bytes(repeats) <= _BROADCAST_BYTES else "shuffle_hash"
+    texts = docs.select(document_key(), "text").join(repeats.hint(strategy), "document", "left")
+    numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.coalesce("repeated", F.array()))
+    parts = texts.withColumn("lines", F.split("text", "\n")).withColumn("line_no", F.explode(numbers))
+    line = F.get("lines", F.col("line_no"))
+    return parts.where(_is_filled(line)).select(F.struct("document.*", "line_no").alias("place"), line.alias("line"))
+
+
+def _near_repeats(lines: DataFrame, bound: EditBound, block_lines: int) -> DataFrame:
+    def band(length: Column) -> Column:
+        return F.floor(F.log(length) / math.log1p(1 / bound.chars_per_edit))
+
+    # A line goes to the band of every length down to its shortest possible match.
+    length = F.col("length")
+    bands = F.sequence(band(length - F.floor(length / (bound.chars_per_edit + 1))), band(length))
+    members = lines.withColumn("length", F.length("line")).where(length >= bound.chars_per_edit)
 
     def verify(left: list, right: list) -> Iterator[tuple]:
         yield from _first_matches(left, right, bound)
         if right is not left:
             yield from _first_matches(right, left, bound)
 
-    share = F.greatest(F.length("line") / _TYPICAL_LINE, F.lit(1)) / block_lines
-    blocked = in_blocks(members, "line_id", share, is_passive=~F.col("is_segment"))
+    # The bands already spread the work, and finer blocks would only copy more text.
+    share = F.greatest(length / _TYPICAL_LINE, F.lit(1)) / block_lines
+    blocked = in_blocks(members.withColumn("group", F.explode(bands)), "place", share, finest=1)
+    blocked = blocked.select("*", "place.*").drop("place", "length")
     matches = compare_blocks(blocked, verify, f"place {_PLACE}, earlier {_PLACE}")
     return matches.groupBy("place").agg(F.min("earlier").alias("earlier"))
 
 
-def _first_lines(docs: DataFrame, distinct: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The first ``place`` of each distinct line with a wanted ``line_id``, with its text and sketch."""
-    firsts = (
-        distinct.select(F.col("hash").bitwiseAND(-2).alias("line_id"), F.col("earlier").alias("place"))
-        .join(wanted.distinct().hint("shuffle_hash"), "line_id")
-        .groupBy(F.struct("place.doc_id", "place.text_hash").alias("document"))
-        .agg(F.collect_list(F.struct("line_id", "place")).alias("firsts"))
-    )
-
-    def cut_out(rows: Iterator) -> Iterator[tuple]:
-        for row in rows:
-            lines = row.text.split("\n")
-            for first in row.firsts:
-                line = lines[first["place"]["line_no"]]
-                yield first["line_id"], first["place"], line, sketch(line)
-
-    # A hash join spares sorting all texts, most of which it drops. For few candidates they need not move.
-    firsts = materialize(firsts, "candidate-places")
-    strategy = "broadcast" if estimated_bytes(firsts) <= _BROADCAST_BYTES else "shuffle_hash"
-    holders = docs.select(document_key(), "text").join(firsts.hint(strategy), "document")
-    found = map_rows(holders, cut_out, f"line_id long, place {_PLACE}, line string, sketch long")
-    return materialize(found.distinct(), "candidate-lines")
-
-
 def _order(row) -> tuple:
-    doc_id, text_hash, line_no = row.place.values()
-    return doc_id is not None, doc_id, text_hash, line_no
-
-
-def _first_matches(lines: list, others: list, bound: EditBound) -> Iterator[tuple]:
-    """For each of the lines, the first of the others that comes before it and is within the bound."""
-    others = sorted(others, key=_order)
-    sketches = np.array([other.sketch for other in others], np.int64).view(np.uint64)
-    for row in lines:
-        apart = np.bitwise_count(sketches ^ np.int64(row.sketch).view(np.uint64))
-        for at in np.flatnonzero(apart <= SKETCH_BITS_PER_EDIT * bound.max_edits):
-            other = others[at]
-            if _order(other) >= _order(row):
-                break
-            if within_edits(row.line, other.line, bound.edits(min(len(row.line), len(other.line)))):
-                yield row.place, other.place
-                break
-
-
-def remove_repeated_lines(docs: DataFrame, bound: EditBound = EditBound(), block_lines: int = 1024) -> DataFrame:
+    return row.doc_id is not None, row.doc_id, row.text_hash, row.line_no
+
+
+def _first_matches(rows: list, others: list, bound: EditBound) -> Iterator[tuple]:
+    """For each of the rows, the first of the others that comes before it and is within the bound."""
+    if rows is others:
+        rows = others = sorted(others, key=_order)
+        limits = range(len(rows))
+    else:
+        others = sorted(others, key=_order)
+        orders = list(map(_order, others))
+        limits = [bisect_left(orders, _order(row)) for row in rows]
+    index = SegmentIndex([other.line for other in others], bound)
+    for at, first in index.first_matches([row.line for row in rows], limits):
+        # A row that is given twice does not repeat itself.
+        if (place := _order(rows[at])) != (earlier := _order(others[first])):
+            yield place[1:], earlier[1:]
+
+
+def remove_repeated_lines(
+    docs: DataFrame, bound: EditBound = EditBound(), block_lines: int = _BLOCK_LINES
+) -> DataFrame:
     """Take what ``find_repeated_lines`` finds out of ``text``, and add ``n_lines``, ``n_exact`` and ``n_near``.
 
     Lines are split at line feeds and compared whole, by code points. Blank lines are not counted and

@@ -19,7 +19,9 @@ _FINEST = 4
 Comparison = Callable[[list, list], Iterable[tuple]]
 
 
-def in_blocks(members: DataFrame, identity: str, share: Column, is_passive: Column | None = None) -> DataFrame:
+def in_blocks(
+    members: DataFrame, identity: str, share: Column, is_passive: Column | None = None, finest: int = _FINEST
+) -> DataFrame:
     """Give each member its group's number of ``blocks`` and its own ``block``. Lone members are left out.
 
     Args:
@@ -27,11 +29,12 @@ def in_blocks(members: DataFrame, identity: str, share: Column, is_passive: Colu
         identity: The column by whose hash members are dealt.
         share: The part of a block that a member fills.
         is_passive: Marks members that need not meet each other. Their blocks follow the ``active`` ones.
+        finest: Into how many parts a block may be cut to give all tasks work.
     """
     is_passive = F.lit(False) if is_passive is None else is_passive
     # A group that would have fewer tiles than there are tasks gets smaller blocks.
     enough = math.sqrt(2 * shuffle_partitions(members.sparkSession))
-    finer = F.greatest(F.least(enough / F.sum(share), F.lit(_FINEST)), F.lit(1))
+    finer = F.greatest(F.least(enough / F.sum(share), F.lit(finest)), F.lit(1))
     active, passive = (
         F.least(F.ceil(finer * F.sum(F.when(kind, share))), F.count_if(kind)) for kind in (~is_passive, is_passive)
     )
