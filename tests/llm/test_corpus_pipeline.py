@@ -46,6 +46,15 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, folder):
     assert {row.doc_id for row in pieces} == {row[0] for row in clean}
 
 
+def test_a_near_copy_with_a_word_changed_in_most_lines_leaves_no_remnant(spark, folder):
+    # A made-up document, and a copy in which four of its six paragraphs have another word.
+    original = [f"{prose(n, 50)} yesterday {prose(n + 10, 50)}" for n in range(6)]
+    copy = [line.replace("yesterday", "soon") for line in original[:4]] + original[4:]
+    rows = [(n, "\n".join(lines), "en") for n, lines in enumerate((original, copy, [prose(99, 100)]))]
+    corpus(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == {0, 2}
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
 def test_later_stages_keep_null_and_empty_texts(spark, folder, name, stage):
     docs = corpus(spark, [(1, None, None), (2, "", None), (3, "", "en"), (None, None, None)])
