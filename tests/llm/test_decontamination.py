@@ -44,6 +44,35 @@ def test_copies_and_consistent_variants_are_flagged(spark_at_scale, broadcast_by
     assert found[0].coverage == 1 and 0.4 < found[4].coverage < 0.6
 
 
+def test_variants_are_flagged_where_windows_have_no_ordinary_word(spark):
+    # Made-up benchmark questions, each with a variant and a text that is none.
+    cases = [
+        ("What is 15% of 240 dollars?", "What is 20% of 90 euros?", "What is 20% in 90 euros?"),
+        ("Convert 12 miles to kilometers", "Convert 7 feet to meters", "Convert 7 to meters"),
+        (
+            "Tom has 5 dollars and Anna has 7 dollars. How much altogether?",
+            "Li has 8 euros and Omar has 2 euros. How much altogether?",
+            "Li has 8 euros and Omar has 2 miles. How much altogether?",
+        ),
+        (
+            "find the median of " + " ".join(map(str, range(20))),
+            "find the median of " + " ".join(map(str, range(50, 70))),
+            " ".join(map(str, range(50, 70))),
+        ),
+        (SHORT_ITEM, SHORT_ITEM.title(), "Visit The Oldest Town Of Any Country"),
+    ]
+    items = frame(spark, ITEMS, [(n, case[0]) for n, case in enumerate(cases)])
+    texts = [f"{prose(1)} {text} {prose(2)}" for case in cases for text in case[1:]]
+    found = flag_contaminated(documents(spark, enumerate(texts)), items).orderBy("doc_id").collect()
+    assert [(row.item_ids, row.coverage) for row in found[::2]] == [([n], 1) for n in range(len(cases))]
+    assert not any(row.contaminated for row in found[1::2])
+
+
+def test_a_document_may_begin_and_end_within_an_item(spark):
+    docs = documents(spark, [(1, " ".join(ITEM.split()[5:20]))])
+    assert flag_contaminated(docs, frame(spark, ITEMS, [(1, ITEM)])).first().coverage == 15 / len(ITEM.split())
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, ITEM), (4, ITEM), (4, ITEM), (4, "clean"), (5, f"{prose(1, 100_000)} {ITEM}")]
     items = with_clashes(frame(spark, ITEMS, [(1, ITEM), (1, ITEM), (None, ITEM), (2, None), (3, "")]), "doc_id")

@@ -2,9 +2,10 @@
 
 Texts are cut into tokens, ignoring punctuation and spacing. In a text's *template*, numbers, names
 and units are typed placeholders, the *slots*, and all other tokens are in lower case. Windows of
-templates are hash-joined. The windows that match give, for each document and item, the tokens of
-the item that are covered and what the document has in its slots. A real variant fills those
-consistently: wherever the item repeats a value, the variant repeats its replacement.
+templates are hash-joined. Where one matches, the item's whole template is laid beside the document's,
+which gives the tokens of the item that are covered and what the document has in its slots. A real
+variant fills those consistently: wherever the item repeats a value, the variant repeats its
+replacement.
 
 Only built-in functions are used.
 """
@@ -46,38 +47,97 @@ def _tokens(text: Column) -> Column:
 
 
 def _windows(texts: DataFrame, width: Column, *carried: str) -> DataFrame:
-    """Every run of ``width`` tokens with its ``start`` from 0, its ``template`` and its key, ``window``.
+    """Every run of ``width`` tokens with its ``start`` from 0, once for each of its keys, ``window``.
 
-    The template of nothing but slots and stop words, such as a row of figures or a list of names,
-    would join all such rows with each other. Its key is made from the tokens themselves.
+    A run with an ordinary word is keyed by its template. One without is keyed by its tokens and,
+    as ``is_loose``, by its template too. Only a bare list of figures, of names or of units gets no
+    key from its template, which is that of every other such list.
     """
     last = F.size("tokens") - F.col("width")
     starts = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("start")
     template, tokens = (F.slice(name, F.col("start") + 1, F.col("width")) for name in ("template", "tokens"))
-    key = F.when(F.array_max(template) >= 0, F.xxhash64(template)).otherwise(
-        F.xxhash64(F.lower(F.concat_ws(" ", tokens)))
+    by_template, by_tokens = F.xxhash64(template), F.xxhash64(F.lower(F.concat_ws(" ", tokens)))
+    keys = (
+        F.when(F.array_max(template) >= 0, F.array(by_template))
+        .when(F.array_min(template) == F.array_max(template), F.array(by_tokens))
+        .otherwise(F.array(by_tokens, by_template))
     )
     return (
         texts.withColumn("template", F.transform("tokens", _code))
         .withColumn("width", width)
         .select("*", starts)
-        .select(*carried, "start", key.alias("window"), template.alias("template"), tokens.alias("tokens"))
+        .select(*carried, "start", F.posexplode(keys).alias("number", "window"))
+        .select(*carried, "start", "window", (F.col("number") > 0).alias("is_loose"))
     )
 
 
-def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> DataFrame:
+def _spellings(benchmark: DataFrame, min_item_tokens: int) -> DataFrame:
+    """The ``tokens`` of each ``spelling`` of each item, and the ``own_template`` of the item as it was given."""
     # A copy all in one case shows no names, and one in title case nothing but names, so each item is
     # filed in those spellings too.
-    spellings = F.explode(F.array("text", F.lower("text"), F.initcap("text"))).alias("text")
-    items = (
-        benchmark.select("item_id", spellings)
+    given, spelled = F.col("text"), F.col("spelled")
+    return (
+        benchmark.select("item_id", given, F.explode(F.array(given, F.lower(given), F.initcap(given))).alias("spelled"))
         .distinct()
-        .select("item_id", _tokens(F.col("text")))
+        .select(
+            "item_id",
+            F.xxhash64("item_id", given, spelled).alias("spelling"),
+            _tokens(spelled),
+            F.transform(_tokens(given), _code).alias("own_template"),
+            (~spelled.isin(given, F.lower(given))).alias("is_titled"),
+        )
         .withColumn("item_size", F.size("tokens"))
         .where(F.col("item_size") >= min_item_tokens)
     )
-    windows = _windows(items, F.least("item_size", F.lit(window)), "item_id", "item_size").distinct()
-    return windows.withColumnsRenamed({"start": "item_start", "tokens": "item_tokens"})
+
+
+def _occurrences(docs: DataFrame, items: DataFrame, window: int, broadcast_bytes: int) -> DataFrame:
+    """Each ``document``, ``spelling`` and ``shift``, in tokens, at which a window of the two matches."""
+    index = _windows(items, F.least("item_size", F.lit(window)), "spelling", "is_titled", "width")
+    # Words that only title case made into names are no slots.
+    index = materialize(index.where("NOT (is_titled AND is_loose)"), "benchmark-windows")
+    count, widths = index.agg(F.count("*"), F.collect_set("width")).first()
+    index = index.select("window", "spelling", F.col("start").alias("item_start"))
+    each_width = F.explode(F.lit(sorted(widths) or [window]))
+    found = _windows(docs.select(document_key(), _tokens(F.col("text"))), each_width, "document")
+    matches = found.join(F.broadcast(index) if count * _WINDOW_BYTES <= broadcast_bytes else index, "window")
+    return matches.select("document", "spelling", (F.col("start") - F.col("item_start")).alias("shift")).distinct()
+
+
+def _aligned(docs: DataFrame, items: DataFrame, occurrences: DataFrame, window: int) -> DataFrame:
+    """Each ``position`` of an occurrence that lies in a window on which both templates agree, with both values."""
+    sized = occurrences.join(items.select("spelling", "item_size"), "spelling")
+    places = sized.groupBy("document").agg(F.collect_list(F.struct("spelling", "shift", "item_size")).alias("places"))
+    shift, size = F.col("shift"), F.col("item_size")
+    # An occurrence may begin before its document does.
+    missing = F.greatest(-shift, F.lit(0))
+    opposite = F.concat(F.array_repeat(F.lit(""), missing), F.slice("tokens", shift + missing + 1, size - missing))
+    pairs = (
+        docs.select(document_key(), "text")
+        .join(places.hint("shuffle_hash"), "document")
+        .select("document", "places", _tokens(F.col("text")))
+        .select("document", "tokens", F.inline("places"))
+        .select("document", "spelling", "shift", opposite.alias("opposite"))
+        .join(items, "spelling")
+    )
+
+    def compare(token: Column, at: Column) -> Column:
+        other, code = F.get("opposite", at), _code(token)
+        only_looks_a_name = (code == _NAME) & (F.get("own_template", at) != _NAME)
+        agrees = (code == _code(other)) & (~only_looks_a_name | (F.lower(token) == F.lower(other)))
+        return F.struct(
+            at.alias("position"),
+            code.isin(*_PLACEHOLDERS).alias("is_slot"),
+            F.lower(token).alias("item_value"),
+            F.lower(other).alias("value"),
+            agrees.eqNullSafe(True).alias("fits"),
+        )
+
+    width = F.least(size, F.lit(window))
+    windows = F.transform(F.sequence(F.lit(1), size - width + 1), lambda start: F.slice("compared", start, width))
+    fitting = F.flatten(F.filter(windows, lambda tokens: F.array_min(tokens["fits"])))
+    compared = pairs.withColumn("compared", F.transform("tokens", compare))
+    return compared.select("document", "item_id", "item_size", "shift", F.inline(fitting)).distinct()
 
 
 def find_leaks(
@@ -102,28 +162,9 @@ def find_leaks(
         min_item_tokens: A shorter item cannot be told from ordinary prose, and matches nothing.
         broadcast_bytes: A benchmark whose windows take more is joined by a shuffle, to the same result.
     """
-    index = materialize(_item_windows(benchmark, window, min_item_tokens), "benchmark-windows")
-    row_bytes = _WINDOW_BYTES + F.octet_length(F.concat_ws("", "item_tokens"))
-    size, widths = index.agg(F.sum(row_bytes), F.collect_set(F.size("item_tokens"))).first()
-    each_width = F.explode(F.lit(sorted(widths) or [window]))
-    found = _windows(docs.select(document_key(), _tokens(F.col("text"))), each_width, "document")
-    matches = found.drop("template").join(F.broadcast(index) if (size or 0) <= broadcast_bytes else index, "window")
-
-    pair = ["document", "item_id", "item_size"]
-    # The windows of one occurrence of an item are all shifted by the same number of tokens.
-    aligned = (
-        matches.repartition("document", "item_id")
-        .select(*pair, "start", "item_start", F.posexplode(F.arrays_zip("template", "item_tokens", "tokens")))
-        .select(
-            *pair,
-            (F.col("start") - F.col("item_start")).alias("shift"),
-            (F.col("item_start") + F.col("pos")).alias("position"),
-            F.col("col.template").isin(*_PLACEHOLDERS).alias("is_slot"),
-            F.lower("col.item_tokens").alias("item_value"),
-            F.lower("col.tokens").alias("value"),
-        )
-        .distinct()
-    )
+    items = materialize(_spellings(benchmark, min_item_tokens), "benchmark-spellings")
+    aligned = _aligned(docs, items, _occurrences(docs, items, window, broadcast_bytes), window)
+    aligned, pair = aligned.repartition("document", "item_id"), ["document", "item_id", "item_size"]
     covered = _consistent(aligned, [*pair, "shift"], min_consistency).groupBy(*pair).agg(
         F.size(F.collect_set("position")).alias("covered"),
         F.size(F.collect_set(F.when(F.col("value") != F.col("item_value"), F.col("position")))).alias("changed"),
