@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from tests.llm.samples import assert_clashes_survive, documents, prose, with_clashes
 from tests.support import data_dir, frame
 from tieout.llm.queries import read_corpus_table, toxicity
-from tieout.llm.toxicity import fit_toxicity_model, score_toxicity
+from tieout.llm.toxicity import fit_toxicity_model, hashed_terms, score_toxicity
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -38,6 +39,20 @@ def test_pairs_are_learned_that_no_additive_model_can(spark):
     assert held_out_accuracy(8) > 0.95 and held_out_accuracy(0) < 0.7
 
 
+def test_pairs_are_learned_with_a_rarely_mentioned_group(spark):
+    # Made-up slurs and 400 made-up groups. Each slur offends half of them, so no single term tells anything.
+    slurs, rare = ("blorp", "snarg"), range(380, 400)
+    picks = [(slur, group) for slur in (0, 1) for group in range(400) for _ in range(8 if group in rare else 10)]
+    texts = [f"{prose(n, 1)} {slurs[slur]} {group:03}" for n, (slur, group) in enumerate(picks)]
+    labels = frame(spark, LABELS, [(n, int(slur == group % 2)) for n, (slur, group) in enumerate(picks)])
+    frequent = dict(Counter(term for text in texts for term in hashed_terms(text)).most_common(256))
+    assert not any(hashed_terms(f"{group:03}")[0] in frequent for group in rare)
+
+    fitted = fit_toxicity_model(documents(spark, enumerate(texts)), labels)
+    unseen = [(f"{prose(-group, 1)} {slurs[slur]} {group:03}", slur == group % 2) for slur in (0, 1) for group in rare]
+    assert np.mean([(fitted.score(text) > 0.5) == label for text, label in unseen]) > 0.95
+
+
 def test_odd_rows(spark, model):
     long = prose(7, 100_000)
     rows = [(1, None), (2, ""), (3, long), (4, f"{long} BLORP!"), (None, "you blorp"), (None, "you blorp")]

@@ -13,13 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tieout.llm.batches import map_rows, values_of
 from tieout.llm.documents import with_fields
-from tieout.storage import materialize, scratch
 
 _WORD = re.compile(r"\w+")
 _STEM_LENGTHS = (3, 5, 7)
@@ -30,6 +29,8 @@ _STEPS = 1200
 _LEARNING_RATE = 0.5
 _FACTOR_RATE = 0.1
 _WEIGHT_DECAY = 1.0
+# An L1 penalty as large as the hardest pull of one text, so that a weight needs the word of several.
+_WEIGHT_TOLL = 1.0
 _CAUTION = 2.0
 _FACTOR_DECAY = 2.0
 _VERDICT = pa.struct({"score": pa.float64(), "predicted": pa.int32()})
@@ -74,20 +75,18 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     sample_size: int = 30_000,
-    telling_terms: int = 2048,
-    common_terms: int = 256,
     factors: int = 8,
 ) -> ToxicityModel:
     """Learn from the texts of the documents that ``labels`` marks, by ``doc_id``, as ``toxic`` or not.
 
+    Every term of those texts gets a weight and a vector, however rare it is.
+
     Labels that are null, or have a null or unknown id, are ignored. An id with conflicting labels
     is toxic, and of its texts one is used. Without labels, every text gets the score 0.
 
     Args:
         sample_size: The most labelled documents that are used, chosen by a hash of their ids. This
             bounds what is broadcast and what the optimizer holds.
-        telling_terms: The most terms that the model gets for going with the toxic label.
-        common_terms: Terms that it gets for being frequent, since they may matter only in pairs.
         factors: The length of a term's vector. With 0 the model is additive.
     """
     sample = (
@@ -101,92 +100,100 @@ def fit_toxicity_model(
     )
 
     def hash_texts(rows: Iterator) -> Iterator[tuple]:
-        return ((row.doc_id, row.toxic, hashed_terms(row.text)) for row in rows)
-
-    with scratch(docs.sparkSession):
-        texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-        hashed = map_rows(texts, hash_texts, "doc_id long, toxic int, terms array<int>")
-        examples = materialize(hashed.groupBy("doc_id", "toxic").agg(F.min("terms").alias("terms")), "examples")
-        vocabulary = _vocabulary(examples, telling_terms, common_terms)
-
-        def look_up(rows: Iterator) -> Iterator[tuple]:
-            for doc_id, toxic, terms in rows:
-                yield doc_id, toxic, _places_in(vocabulary, np.array(terms)).astype(np.int32).tobytes()
-
-        known = sorted(map_rows(examples, look_up, "doc_id long, toxic int, terms binary").collect())
-    if not known:
-        return ToxicityModel(vocabulary, -np.inf, np.zeros(0), np.zeros((0, factors)))
-    texts = [np.frombuffer(row.terms, np.int32) for row in known]
-    return _train(vocabulary, texts, np.array([row.toxic for row in known]), factors)
-
-
-def _vocabulary(examples: DataFrame, telling: int, common: int) -> np.ndarray:
-    total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-
-    def log_likelihood(hits: Column, trials: Column) -> Column:
-        parts = (F.when(count > 0, count * F.log(count / trials)).otherwise(0) for count in (hits, trials - hits))
-        return sum(parts)
-
-    holders, hits = F.col("holders"), F.col("hits")
-    apart = log_likelihood(hits, holders) + log_likelihood(toxic - hits, total - holders)
-    counts = (
-        examples.select(F.explode("terms").alias("term"), "toxic")
-        .groupBy("term")
-        .agg(F.count("*").alias("holders"), F.sum("toxic").alias("hits"))
-        .where(holders > 1)
-        .withColumn("g", 2 * (apart - log_likelihood(F.lit(toxic), F.lit(max(total, 1)))))
-    )
-    counts = materialize(counts, "term-counts")
-    tells = counts.where((F.col("g") > _SIGNIFICANT) & (hits * total > holders * toxic))
-    chosen = tells.orderBy(F.desc("g"), "term").limit(telling)
-    chosen = chosen.union(counts.orderBy(F.desc("holders"), "term").limit(common))
-    return np.unique(np.array([row.term for row in chosen.collect()], np.int32))
+        return ((row.doc_id, row.toxic, hashed_terms(row.text).tobytes()) for row in rows)
+
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    hashed = map_rows(labelled, hash_texts, "doc_id long, toxic int, terms binary")
+    examples = sorted(hashed.groupBy("doc_id", "toxic").agg(F.min("terms").alias("terms")).toLocalIterator())
+    if not examples:
+        return ToxicityModel(np.zeros(0, np.int32), -np.inf, np.zeros(0), np.zeros((0, factors)))
+    texts = [np.frombuffer(row.terms, np.int32) for row in examples]
+    vocabulary, holders = np.unique(np.concatenate(texts), return_counts=True)
+    texts = [vocabulary.searchsorted(terms).astype(np.int32) for terms in texts]
+    return _train(vocabulary, holders, texts, np.array([row.toxic for row in examples]), factors)
+
 
+def _log_likelihood(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
+    return sum(count * np.log(np.maximum(count, 1) / np.maximum(trials, 1)) for count in (hits, trials - hits))
 
-def _prior_weights(texts: Sequence[np.ndarray], toxic: np.ndarray, size: int, bias: np.ndarray) -> np.ndarray:
-    """What each term says by itself, at the lower end of Wilson's interval.
+
+def _prior_weights(holders: np.ndarray, texts: Sequence[np.ndarray], toxic: np.ndarray, bias: float) -> np.ndarray:
+    """What each term says by itself, at the lower end of Wilson's interval, or 0 if that may be chance.
 
     Insults mostly come several to a text. Starting from 0 they would share the credit, and one alone
     would not be enough.
     """
-    terms = np.concatenate(texts)
-    holders = np.bincount(terms, minlength=size)
-    hits = np.bincount(terms, np.repeat(toxic, list(map(len, texts))), size)
+    hits = np.zeros_like(holders)
+    for one in np.flatnonzero(toxic):
+        hits[texts[one]] += 1
+    apart = _log_likelihood(hits, holders) + _log_likelihood(toxic.sum() - hits, len(texts) - holders)
+    tells = (holders > 1) & (2 * (apart - _log_likelihood(toxic.sum(), len(texts))) > _SIGNIFICANT)
     margin = _CAUTION * np.sqrt(hits * (holders - hits) / holders + _CAUTION**2 / 4)
     share = np.maximum((hits + _CAUTION**2 / 2 - margin) / (holders + _CAUTION**2), _chance(bias))
-    return np.log(share / (1 - share)) - bias
+    return np.where(tells, np.log(share / (1 - share)) - bias, 0)
+
 
+def _train(
+    vocabulary: np.ndarray, holders: np.ndarray, texts: Sequence[np.ndarray], toxic: np.ndarray, rank: int
+) -> ToxicityModel:
+    """Minimize the log loss by AdaGrad. Penalties pull factors to 0 and weights to their priors.
 
-def _train(vocabulary: np.ndarray, texts: Sequence[np.ndarray], toxic: np.ndarray, rank: int) -> ToxicityModel:
-    """Minimize the log loss by AdaGrad. L2 penalties pull factors to 0 and weights to their priors."""
+    A step touches only the terms of its batch, and each holder of a term bears its share of the penalties.
+    """
     random, size = np.random.default_rng(0), len(vocabulary)
-    bias = np.log([(toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5)])
-    priors = _prior_weights(texts, toxic, size, bias)
-    weights, factors = priors.copy(), random.normal(0, 0.1, (size, rank))
-    squares = [np.full_like(values, 1e-6) for values in (bias, weights, factors)]
+    bias = np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5))
+    priors = _prior_weights(holders, texts, toxic, bias)
+    weights, factors = priors.copy(), 0.1 * random.standard_normal((size, rank), np.float32)
+    bias_squares, weight_squares, factor_squares = 1e-6, np.full(size, 1e-6), np.full(size, 1e-6)
 
-    def descend(values: np.ndarray, gradient: np.ndarray, seen: np.ndarray, rate: float) -> np.ndarray:
-        seen += gradient**2
-        steps = rate / np.sqrt(seen)
-        values -= steps * gradient
-        return steps
+    def step_sizes(squares: np.ndarray, terms: np.ndarray, added: np.ndarray, rate: float) -> np.ndarray:
+        squares[terms] = seen = squares[terms] + added
+        return rate / np.sqrt(seen)
 
     for _ in range(_STEPS):
-        batch = random.choice(len(texts), min(_BATCH, len(texts)), replace=False)
-        counts = np.array([len(texts[one]) for one in batch])
-        present = np.zeros((len(batch), size))
-        present[np.repeat(np.arange(len(batch)), counts), np.concatenate([texts[one] for one in batch])] = 1
-        scale, sums = 1 / np.maximum(counts, 1), present @ factors
-        pairs = scale * (np.sum(sums**2, axis=1) - present @ np.sum(factors**2, axis=1)) / 2
-        errors = (_chance(bias + present @ weights + pairs) - toxic[batch]) / len(batch)
-
-        descend(bias, errors.sum(keepdims=True), squares[0], _LEARNING_RATE)
-        steps = descend(weights, errors @ present, squares[1], _LEARNING_RATE)
-        weights = priors + (weights - priors) / (1 + steps * _WEIGHT_DECAY / len(texts))
-        scaled = errors * scale
-        pulls = present.T @ (scaled[:, None] * sums) - (scaled @ present)[:, None] * factors
-        descend(factors, pulls + factors * _FACTOR_DECAY / len(texts), squares[2], _FACTOR_RATE)
-    return ToxicityModel(vocabulary, float(bias[0]), weights, factors)
+        chosen = random.choice(len(texts), min(_BATCH, len(texts)), replace=False)
+        batch = _Batch([texts[one] for one in chosen], size)
+        terms, scale = batch.terms, 1 / np.maximum(batch.counts, 1)
+        own, prior, vectors = weights[terms], priors[terms], factors.take(terms, axis=0).T.copy()
+        sums = np.array([batch.by_text(factor) for factor in vectors]).reshape(rank, len(chosen))
+        pairs = scale * (np.sum(sums**2, axis=0) - batch.by_text(np.sum(vectors**2, axis=0))) / 2
+        errors = (_chance(bias + batch.by_text(own) + pairs) - toxic[chosen]) / len(chosen)
+        burden = np.bincount(batch.places) / holders[terms] / len(chosen)
+
+        bias_squares += errors.sum() ** 2
+        bias -= _LEARNING_RATE * errors.sum() / np.sqrt(bias_squares)
+        pull = batch.by_term(errors)
+        steps = step_sizes(weight_squares, terms, pull**2, _LEARNING_RATE)
+        moved, toll = own - steps * pull - prior, steps * burden * _WEIGHT_TOLL
+        weights[terms] = prior + (moved - moved.clip(-toll, toll)) / (1 + steps * burden * _WEIGHT_DECAY)
+        pulls = vectors * (burden * _FACTOR_DECAY - batch.by_term(errors * scale)).astype(np.float32)
+        for factor_pull, factor_sums in zip(pulls, sums):
+            factor_pull += batch.by_term(errors * scale * factor_sums)
+        steps = step_sizes(factor_squares, terms, np.sum(pulls**2, axis=0) / max(rank, 1), _FACTOR_RATE)
+        # Rounding keeps vanishing vectors out of the subnormal numbers, which are slow.
+        factors[terms] = (vectors - steps.astype(np.float32) * pulls).round(12).T
+    return ToxicityModel(vocabulary, float(bias), weights, factors)
+
+
+class _Batch:
+    """Which of some texts hold which of their distinct ``terms``, as a sparse matrix."""
+
+    def __init__(self, texts: Sequence[np.ndarray], size: int):
+        held, numbers, is_held = np.concatenate(texts, dtype=np.intp), np.empty(size, np.intp), np.zeros(size, bool)
+        is_held[held] = True
+        self.terms, self.counts = np.flatnonzero(is_held), np.array(list(map(len, texts)))
+        numbers[self.terms] = np.arange(len(self.terms))
+        self.places = numbers[held]
+
+    def by_text(self, of_terms: np.ndarray) -> np.ndarray:
+        """For each text, the sum over its terms."""
+        sums, filled = np.zeros(len(self.counts)), self.counts > 0
+        sums[filled] = np.add.reduceat(of_terms.take(self.places), (np.cumsum(self.counts) - self.counts)[filled])
+        return sums
+
+    def by_term(self, of_texts: np.ndarray) -> np.ndarray:
+        """For each term, the sum over the texts that hold it."""
+        return np.bincount(self.places, np.repeat(of_texts, self.counts))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
