@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from random import Random
+from unittest.mock import patch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,3 +44,17 @@ def with_clashes(rows: DataFrame, *more: str) -> DataFrame:
 
 def assert_clashes_survive(rows: Sequence, *more: str) -> None:
     assert rows and all(row[name] == "mine" for row in rows for name in (*CLASHING, *more))
+
+
+@contextmanager
+def rows_dealt(spark: SparkSession) -> Iterator[list[int]]:
+    """Collects the number of rows of each shuffle to numbered tasks."""
+    kind, counts = type(spark.range(0)), []
+    deal = kind.repartitionById
+
+    def counted(rows: DataFrame, *arguments) -> DataFrame:
+        counts.append(rows.count())
+        return deal(rows, *arguments)
+
+    with patch.object(kind, "repartitionById", counted):
+        yield counts

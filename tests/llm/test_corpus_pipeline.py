@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 import corpus_pipeline
-from tests.llm.samples import assert_clashes_survive, prose, with_clashes
+from tests.llm.samples import assert_clashes_survive, prose, rows_dealt, with_clashes
 from tests.support import frame
+from tieout.llm.line_dedup import remove_repeated_lines
 from tieout.storage import materialize
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -28,8 +31,8 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, folder):
     clean += [(None, prose(50), None), (21, prose(51, 30_000), "en")]
     dropped = {
         "language_id": [(30, None, "en"), (31, "", None), (32, "совсем другой язык и письмо " * 9, None)],
-        "line_dedup": [(40, clean[1][1], "en")],
-        "near_duplicates": [(41, f"{prose(2, 100)} with a longer end", "en"), clean[3]],
+        "line_dedup": [(40, clean[1][1], "en"), (41, f"{prose(2, 100)} with a longer end", "en")],
+        "near_duplicates": [(43, f"{prose(4, 100)} {prose(53, 15)}", "en"), clean[3]],
         "decontamination": [(42, f"{prose(52)} {ITEM}", "en")],
     }
     docs = with_clashes(corpus(spark, clean + sum(dropped.values(), [])), *ADDED_NAMES)
@@ -55,6 +58,18 @@ def test_a_near_copy_with_a_word_changed_in_most_lines_leaves_no_remnant(spark,
     assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == {0, 2}
 
 
+def test_many_lines_of_one_length_are_shuffled_in_waves_and_lose_no_match(spark, folder, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "remove_repeated_lines", partial(remove_repeated_lines, block_lines=30))
+    # Made-up paragraphs, and a copy of each with a changed first character.
+    lines = [prose(n, 150)[:416] for n in range(120)]
+    lines += [f"#{line[1:]}" for line in lines]
+    docs = corpus(spark, [(n, line, "en") for n, line in enumerate(lines)])
+    with rows_dealt(spark) as counts:
+        kept = corpus_pipeline.drop_repeated_lines(spark, docs, folder).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(120))
+    assert max(counts) <= 2.5 * len(lines)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
 def test_later_stages_keep_null_and_empty_texts(spark, folder, name, stage):
     docs = corpus(spark, [(1, None, None), (2, "", None), (3, "", "en"), (None, None, None)])

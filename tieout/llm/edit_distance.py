@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from os.path import commonprefix
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 # An edit takes at most two pairs of adjacent characters away and brings at most two.
 SKETCH_BITS_PER_EDIT = 4
 
+_TEXT_AT_ONCE = 1 << 18
+_COLUMNS_AT_ONCE = 64
+
 
 def pair_hashes(text: str) -> np.ndarray:
     """A 64-bit hash of each pair of adjacent characters."""
@@ -32,48 +37,78 @@ def sketch(text: str) -> int:
     return int(sketches(pair_hashes(f" {text}"), np.array([0]))[0]) if text else 0
 
 
-def _pair_counts(text: str) -> np.ndarray:
-    """A finer sketch, which also tells long texts apart: how many character pairs hash to each of 1,024 places."""
-    return np.bincount((pair_hashes(text) >> 54).view(np.int64), minlength=1024)
+def within_edits(one: str, other: str, edits: int) -> bool:
+    """Whether the Levenshtein distance, in code points, is at most ``edits``."""
+    return bool(pairs_within_edits([(one, other)], np.array([edits]))[0])
+
 
+def pairs_within_edits(pairs: Sequence[tuple[str, str]], edits: np.ndarray) -> np.ndarray:
+    """``within_edits`` for many pairs, each with its own number of edits. Best for texts of like length."""
+    lengths = np.array([(len(one), len(other)) for one, other in pairs], np.int64).reshape(-1, 2)
+    is_within = np.ptp(lengths, axis=1) <= edits
+    undecided, step = np.flatnonzero(is_within), _TEXT_AT_ONCE // lengths.max(initial=_COLUMNS_AT_ONCE) + 1
+    for start in range(0, len(undecided), step):
+        chosen = undecided[start : start + step]
+        shorter, longer = zip(*(_differing_parts(*pairs[at]) for at in chosen.tolist()))
+        is_within[chosen] = _banded_distances(shorter, longer, edits[chosen]) <= edits[chosen]
+    return is_within
 
-def within_edits(one: str, other: str, edits: int) -> bool:
-    """Whether the Levenshtein distance, in code points, is at most ``edits``.
 
-    This is Myers' bit-vector algorithm on the ``2 * edits + 1`` diagonals that such an alignment can
-    touch, as Hyyrö (2003) describes it. Bit ``t`` of column ``j`` is row ``j + t - edits``.
+def _differing_parts(one: str, other: str) -> tuple[str, str]:
+    """Both texts, the shorter first, without most of what they both begin or end with, which takes no edit."""
+    (shorter, longer), step = sorted((one, other), key=len), _COLUMNS_AT_ONCE // 2
+
+    def shared(most: int, differs: Callable[[int], bool]) -> int:
+        return 0 if differs(step) else step * bisect_left(range(step, most + 1, step), True, key=differs)
+
+    head = shared(len(shorter), lambda size: not longer.startswith(shorter[:size]))
+    tail = shared(len(shorter) - head, lambda size: not longer.endswith(shorter[-size:]))
+    return shorter[head : len(shorter) - tail], longer[head : len(longer) - tail]
+
+
+def _code_points(texts: Sequence[str], width: int) -> np.ndarray:
+    return np.array(texts, f"U{width}").view(np.uint32).reshape(len(texts), width)
+
+
+def _joined(lanes: np.ndarray) -> int:
+    return int.from_bytes(lanes.tobytes(), "little")
+
+
+def _banded_distances(shorter: Sequence[str], longer: Sequence[str], edits: np.ndarray) -> np.ndarray:
+    """Each pair's distance if it is at most ``edits``, and otherwise some larger number.
+
+    This is Myers' bit-vector algorithm on the ``edits + 1`` diagonals that such an alignment can
+    touch, as Hyyrö (2003) describes it. Bit ``t`` of column ``j`` is row ``j + t - above``. The pairs'
+    bands lie side by side in one integer, with a spare bit after each that stops carries.
     """
-    shorter, longer = sorted((one, other), key=len)
-    distance = len(longer) - len(shorter)
-    if distance > edits or abs(_pair_counts(one) - _pair_counts(other)).sum() > SKETCH_BITS_PER_EDIT * edits:
-        return False
-    # What both begin or end with takes no edit.
-    head = len(commonprefix((shorter, longer)))
-    tail = len(commonprefix((shorter[head:][::-1], longer[head:][::-1])))
-    shorter, longer = shorter[head : len(shorter) - tail], longer[head : len(longer) - tail]
-    if len(longer) <= edits:
-        return True
-    band, lowest_row, last_diagonal = (1 << (2 * edits + 1)) - 1, 1 << (2 * edits), 1 << (edits + distance)
-    falls = (1 << edits) - 1
-    rises = band ^ falls
-    # For each character, the column in which it last entered the band, and its rows there.
-    seen: dict[str, tuple[int, int]] = {}
-
-    def rows_with(character: str, column: int) -> int:
-        entered, rows = seen.get(character, (column, 0))
-        return rows >> (column - entered)
-
-    for column in range(-edits, len(shorter)):
-        if entering := longer[column + edits : column + edits + 1]:
-            seen[entering] = column, rows_with(entering, column) | lowest_row
-        if column < 0:
-            continue
-        matches = rows_with(shorter[column], column)
-        free = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
+    lengths = np.fromiter(map(len, shorter), np.int64)
+    distances = np.fromiter(map(len, longer), np.int64) - lengths
+    above, lane = (edits - distances) // 2, (int(edits.max()) + 1) // 8 + 1
+    # Both texts are padded with the same character, which leaves their distance as it is.
+    width = int(lengths.max()) + _COLUMNS_AT_ONCE
+    columns = _code_points(shorter, width)
+    rows = _code_points(["\0" * count + text for count, text in zip(above.tolist(), longer)], width + 8 * lane)
+
+    bit, top = np.arange(8 * lane), above[:, None]
+    in_band = np.broadcast_to(bit < bit[-1], (len(edits), len(bit)))
+    masks = in_band, bit == top + distances[:, None], in_band & (bit >= top), bit < top
+    state = np.packbits(masks, axis=2, bitorder="little")
+    live, start = np.flatnonzero(lengths), 0
+    while len(live):
+        end = start + _COLUMNS_AT_ONCE
+        windows = sliding_window_view(rows[live, start : end + 8 * lane - 1], 8 * lane, axis=1)
+        equal = np.packbits(np.equal(windows, columns[live, start:end, None], order="C"), bitorder="little")
+        band, last_diagonal, rises, falls = map(_joined, state[:, live])
+        spared = []
+        for matches in map(_joined, equal.view(f"V{lane}").reshape(len(live), -1).T.copy()):
+            free = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
+            spared.append(free & last_diagonal)
+            grows, moved = falls | (band ^ (free | rises)), (free >> 1) & band
+            rises, falls = (free & rises) | (band ^ (moved | grows)), moved & grows
+        packed = b"".join(value.to_bytes(lane * len(live), "little") for value in (rises, falls, *spared))
+        lanes = np.frombuffer(packed, np.uint8).reshape(-1, len(live), lane)
+        state[2:, live] = lanes[:2]
+        distances[live] += _COLUMNS_AT_ONCE - (lanes[2:] != 0).sum(axis=0, dtype=np.uint8).sum(axis=1, dtype=np.int64)
         # Along a diagonal the distance never falls again.
-        distance += not free & last_diagonal
-        if distance > edits:
-            return False
-        grows, shrinks = falls | ~(free | rises), free & rises
-        rises, falls = (shrinks | ~(free >> 1 | grows)) & band, free >> 1 & grows
-    return True
+        live, start = live[(distances[live] <= edits[live]) & (lengths[live] > end)], end
+    return distances

@@ -1,8 +1,10 @@
 """Removing lines that repeat, exactly or nearly, an earlier line anywhere in the corpus.
 
 A near repeat may take a number of edits that grows with its length. Only lines of like length can
-be that close, so the distinct lines are dealt into overlapping bands of length, and a large band
-into tiles of bounded size. Each tile is searched by the edit join of ``segment_join``.
+be that close, so the distinct lines are cut, in order of length, into blocks of bounded size. A task
+indexes one block for the edit join of ``segment_join``, and the lines of later blocks that are close
+enough in length stream past it as guests. Blocks are joined in waves, so that the disk this needs
+stays in proportion to the text.
 """
 
 from __future__ import annotations
@@ -10,20 +12,32 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import accumulate, groupby
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.llm.batches import in_chunks, map_rows
 from tieout.llm.documents import boxed, document_key, unboxed
 from tieout.llm.segment_join import EditBound, SegmentIndex
-from tieout.llm.tiles import compare_blocks, in_blocks
 from tieout.operators.joins import estimated_bytes
-from tieout.storage import materialize, scratch
+from tieout.storage import materialize, scratch, shuffle_partitions
 
 _BROADCAST_BYTES = 16 << 20
 _BLOCK_LINES = 1 << 17
 _TYPICAL_LINE = 512
+# What a line weighs beside its text, in characters.
+_LINE_WEIGHT = 96
+_FEWEST_BLOCKS = 16
+_CLASSES_PER_DOUBLING = 96
+_WIDEST_BLOCK = _CLASSES_PER_DOUBLING // 4
+_GUESTS_AT_ONCE = 1 << 23
+# So many copies of the distinct lines are shuffled at once. For more, one is stored and each wave shuffles one.
+_COPIES_AT_ONCE = 1.5
 _PLACE = "struct<doc_id: long, text_hash: long, line_no: int>"
+_PLACE_FIELDS = ("doc_id", "text_hash", "line_no")
 
 
 def _is_filled(line: Column) -> Column:
@@ -39,20 +53,29 @@ def find_repeated_lines(docs: DataFrame, bound: EditBound = EditBound(), block_l
     any earlier line is within the bound, even one that is itself a repeat, and points to the first such.
 
     Args:
-        block_lines: Lines of like length are joined in blocks of about this many, or fewer long ones.
+        block_lines: Lines of like length are joined in blocks with as much text as this many typical lines.
     """
+    with scratch(docs.sparkSession) as keep:
+        exact, classes = _exact_repeats(docs, bound)
+        near = _near_repeats(_first_lines(docs, exact), classes, bound, block_lines)
+        return keep(exact.unionByName(near.withColumn("is_exact", F.lit(False))), "line-repeats")
+
+
+def _exact_repeats(docs: DataFrame, bound: EditBound) -> tuple[DataFrame, list]:
+    """The exact repeats, and the ``_weighed_classes`` of the other lines."""
     parts = docs.select(document_key(), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = parts.where(_is_filled(F.col("line"))).select(F.struct("document.*", "line_no").alias("place"), "line")
     with scratch(docs.sparkSession) as keep:
         # Two hashes, since 64 bits alone would confuse some of a hundred billion lines.
         digest = F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("check")
-        digests = materialize(lines.select("place", *digest), "line-digests")
-        firsts = digests.groupBy("hash", "check").agg(F.min("place").alias("earlier"), F.count("*").alias("count"))
+        digests = materialize(lines.select("place", *digest, F.length("line").alias("length")), "line-digests")
+        firsts = digests.groupBy("hash", "check").agg(
+            F.min("place").alias("earlier"), F.count("*").alias("count"), F.min("length").alias("length")
+        )
         firsts = materialize(firsts, "distinct-lines")
-        exact = digests.join(firsts.where("count > 1"), ["hash", "check"]).where("earlier < place")
-        exact = materialize(exact.select("place", "earlier", F.lit(True).alias("is_exact")), "exact-repeats")
-        near = _near_repeats(_first_lines(docs, exact), bound, block_lines)
-        return keep(exact.unionByName(near.withColumn("is_exact", F.lit(False))), "line-repeats")
+        exact = digests.drop("length").join(firsts.where("count > 1"), ["hash", "check"]).where("earlier < place")
+        exact = keep(exact.select("place", "earlier", F.lit(True).alias("is_exact")), "exact-repeats")
+        return exact, _weighed_classes(firsts, bound)
 
 
 def _first_lines(docs: DataFrame, exact: DataFrame) -> DataFrame:
@@ -68,25 +91,53 @@ def _first_lines(docs: DataFrame, exact: DataFrame) -> DataFrame:
     return parts.where(_is_filled(line)).select(F.struct("document.*", "line_no").alias("place"), line.alias("line"))
 
 
-def _near_repeats(lines: DataFrame, bound: EditBound, block_lines: int) -> DataFrame:
-    def band(length: Column) -> Column:
-        return F.floor(F.log(length) / math.log1p(1 / bound.chars_per_edit))
+def _length_class(length: Column) -> Column:
+    return F.floor(F.log2(length) * _CLASSES_PER_DOUBLING).cast("int")
 
-    # A line goes to the band of every length down to its shortest possible match.
+
+def _lowest_class(length: Column, bound: EditBound) -> Column:
+    """The class of a line's shortest possible match."""
+    return _length_class(length - F.floor(length / (bound.chars_per_edit + 1)))
+
+
+def _weighed_classes(lines: DataFrame, bound: EditBound) -> list:
+    """Each class of length, the lowest that it can match, and its weight. There are a few thousand at most."""
     length = F.col("length")
-    bands = F.sequence(band(length - F.floor(length / (bound.chars_per_edit + 1))), band(length))
-    members = lines.withColumn("length", F.length("line")).where(length >= bound.chars_per_edit)
-
-    def verify(left: list, right: list) -> Iterator[tuple]:
-        yield from _first_matches(left, right, bound)
-        if right is not left:
-            yield from _first_matches(right, left, bound)
-
-    # The bands already spread the work, and finer blocks would only copy more text.
-    share = F.greatest(length / _TYPICAL_LINE, F.lit(1)) / block_lines
-    blocked = in_blocks(members.withColumn("group", F.explode(bands)), "place", share, finest=1)
-    blocked = blocked.select("*", "place.*").drop("place", "length")
-    matches = compare_blocks(blocked, verify, f"place {_PLACE}, earlier {_PLACE}")
+    classes = lines.where(length >= bound.chars_per_edit).groupBy(_length_class(length))
+    return classes.agg(F.min(_lowest_class(length, bound)), F.sum(length + _LINE_WEIGHT)).collect()
+
+
+def _near_repeats(lines: DataFrame, classes: list, bound: EditBound, block_lines: int) -> DataFrame:
+    spark, length = lines.sparkSession, F.col("length")
+    lines = lines.withColumn("length", F.length("line")).where(length >= bound.chars_per_edit)
+    own, lowest = _length_class(length), _lowest_class(length, bound)
+    weights = {number: weight for number, _, weight in classes}
+    total = sum(weights.values())
+    size = min(block_lines * _TYPICAL_LINE, total // _FEWEST_BLOCKS + 1)
+    # Rare lengths count for more, or lines of very different length would meet in one block.
+    spans = (max(weights.get(number, 0), size // _WIDEST_BLOCK) for number in range(max(weights, default=0) + 1))
+    starts = list(accumulate(spans, initial=0))
+    shuffled = sum(weight * (1 + (starts[number] + weight / 2 - starts[low]) / size) for number, low, weight in classes)
+    blocks = starts[-1] // size + 1
+    copies = shuffled / max(total, block_lines * _TYPICAL_LINE)
+    waves = math.ceil(copies) if copies > _COPIES_AT_ONCE else 1
+    if waves > 1:
+        lines = materialize(lines, "first-lines")
+
+    # Classes lie end to end, each as long as it weighs, and a line falls anywhere within its own.
+    start = partial(F.get, F.expr(f"array({'L, '.join(map(str, starts))}L)"))
+    home = F.floor((start(own) + F.pmod(F.xxhash64("place"), start(own + 1) - start(own))) / size)
+    placed = lines.select("place.*", "line", home.alias("home"), F.floor(start(lowest) / size).alias("first"))
+    placed = placed.withColumn("block", F.explode(F.sequence("first", "home")))
+    turn = (2 * F.col("block") + F.expr("int(block != home)")).alias("turn")
+    tasks = min(shuffle_partitions(spark), math.ceil(blocks / waves))
+
+    def join_wave(wave: int) -> DataFrame:
+        dealt = placed.where(F.col("block") % waves == wave).repartitionById(tasks, F.expr(f"int(block div {waves})"))
+        rows = dealt.select(turn, *_PLACE_FIELDS, "line").sortWithinPartitions("turn", *_PLACE_FIELDS)
+        return materialize(map_rows(rows, partial(_join_blocks, bound), f"place {_PLACE}, earlier {_PLACE}"), "matches")
+
+    matches = reduce(DataFrame.union, map(join_wave, range(waves)))
     return matches.groupBy("place").agg(F.min("earlier").alias("earlier"))
 
 
@@ -94,20 +145,29 @@ def _order(row) -> tuple:
     return row.doc_id is not None, row.doc_id, row.text_hash, row.line_no
 
 
-def _first_matches(rows: list, others: list, bound: EditBound) -> Iterator[tuple]:
-    """For each of the rows, the first of the others that comes before it and is within the bound."""
-    if rows is others:
-        rows = others = sorted(others, key=_order)
-        limits = range(len(rows))
-    else:
-        others = sorted(others, key=_order)
-        orders = list(map(_order, others))
-        limits = [bisect_left(orders, _order(row)) for row in rows]
-    index = SegmentIndex([other.line for other in others], bound)
-    for at, first in index.first_matches([row.line for row in rows], limits):
-        # A row that is given twice does not repeat itself.
-        if (place := _order(rows[at])) != (earlier := _order(others[first])):
-            yield place[1:], earlier[1:]
+def _join_blocks(bound: EditBound, rows: Iterator) -> Iterator[tuple]:
+    """Places of lines, each with an earlier one within the bound, among them the first that it meets here.
+
+    A block's own lines come in an even ``turn`` and its guests in the next, both in order of place.
+    """
+    indexed_turn = None
+    for turn, members in groupby(rows, attrgetter("turn")):
+        if turn % 2 == 0:
+            orders, lines, index, indexed_turn = [], [], None, turn
+            for row in members:
+                orders.append(_order(row))
+                lines.append(row.line)
+            index = SegmentIndex(lines, bound)
+            for at, first in index.first_matches(lines, range(len(lines))):
+                # A row that is given twice does not repeat itself.
+                if orders[at] != orders[first]:
+                    yield orders[at][1:], orders[first][1:]
+        elif turn - 1 == indexed_turn:
+            for guests in in_chunks(members, _GUESTS_AT_ONCE):
+                limits = [bisect_left(orders, _order(guest)) for guest in guests]
+                for at, indexed in index.first_matches([guest.line for guest in guests], limits, both_ways=True):
+                    earlier, place = sorted((_order(guests[at]), orders[indexed]))
+                    yield place[1:], earlier[1:]
 
 
 def remove_repeated_lines(

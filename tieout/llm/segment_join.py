@@ -7,16 +7,24 @@ all their substrings. Lines that meet are verified by their edit distance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 
-from tieout.llm.edit_distance import SKETCH_BITS_PER_EDIT, pair_hashes, sketches, within_edits
+from tieout.llm.edit_distance import SKETCH_BITS_PER_EDIT, pair_hashes, pairs_within_edits, sketches
 
-_TEXT_AT_ONCE = 1 << 17
+_TEXT_AT_ONCE = 1 << 20
+_HASHES_AT_ONCE = 1 << 14
 _MEETINGS_AT_ONCE = 1 << 18
+# The start of a key that a line holds several times. Repetitive lines so meet once a key, not once a repeat.
+_ANYWHERE = -1
+_HEAD_FACTOR, _TAIL_FACTOR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+
+# Takes two arrays of numbers, and tells which of these pairs pass.
+PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -32,104 +40,276 @@ class EditBound:
 def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each index as often as its count says, beside the numbers from 0 up to that count."""
     owners = np.repeat(np.arange(len(counts)), counts)
-    return owners, np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
+    return owners, _ranges(0, counts)
+
+
+def _ranges(starts: np.ndarray | int, counts: np.ndarray, step: int = 1) -> np.ndarray:
+    """From each start, as many numbers as its count says."""
+    numbers = np.repeat(starts - (np.cumsum(counts) - counts) * step, counts)
+    numbers += np.arange(0, len(numbers) * step, step)
+    return numbers
+
+
+def _stretches(sizes: np.ndarray, total: int) -> Iterator[slice]:
+    """Consecutive items whose sizes add up to about ``total``."""
+    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // total, prepend=-1))
+    return (slice(*ends) for ends in pairwise([*firsts.tolist(), len(sizes)]))
+
+
+def _once_a_line(keys: np.ndarray, lines: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Merge the neighbours that are equal in key and line."""
+    is_first = np.ones(len(keys) + 1, bool)
+    is_first[1:-1] = (keys[1:] != keys[:-1]) | (lines[1:] != lines[:-1])
+    return tuple(values[is_first[:-1]] for values in (keys, lines, np.where(is_first[1:], starts, _ANYWHERE)))
+
 
+class _Run:
+    """Some lines joined up, so that their substrings can be hashed together."""
 
-def _hashed_runs(lines: Sequence[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Runs of lines: the number of the first, their starts and lengths, and the hashes of their character pairs."""
-    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-    starts = np.cumsum(lengths) - lengths
-    for first, end in pairwise([*np.flatnonzero(np.diff(starts // _TEXT_AT_ONCE, prepend=-1)), len(lines)]):
-        yield first, starts[first:end] - starts[first], lengths[first:end], pair_hashes(" " + "".join(lines[first:end]))
+    def __init__(self, lines: Sequence[str], lengths: np.ndarray, piece: int):
+        self.lines, self.lengths, self.piece = lines, lengths, piece
+        self.starts, self.size = np.cumsum(lengths) - lengths, int(lengths.sum())
+        # With a byte for each character, one number holds the eight that start at a position.
+        codes = np.frombuffer("".join([*lines, " " * 8]).encode("utf-32-le"), "<u4").astype(np.uint8)
+        self.words = np.ndarray(self.size, "<u8", codes, strides=1)
+
+    def positions(self, width: int) -> Iterator[slice]:
+        """Where substrings of this width start, in portions that fit the processor's cache."""
+        end = self.size - width + 1
+        return (slice(start, min(start + _HASHES_AT_ONCE, end)) for start in range(0, end, _HASHES_AT_ONCE))
+
+    def keys(self, at: np.ndarray | slice, width: int) -> np.ndarray:
+        """A hash of each substring's first and last eight characters. Its high bits are the best mixed."""
+        if width <= 8:
+            return (self.words[at].copy() & ((1 << 8 * width) - 1)) * _HEAD_FACTOR
+        return self.words[at].copy() * _HEAD_FACTOR + self.words[width - 8 :][at].copy() * _TAIL_FACTOR
+
+    def pieces(self, at: np.ndarray | slice) -> np.ndarray:
+        return (self.keys(at, self.piece) >> 48).view(np.int64)
+
+    @cached_property
+    def has_piece(self) -> np.ndarray:
+        """True at eight times a line's start plus the hash of any piece in that line."""
+        marks = np.zeros(8 * self.size + (1 << 16), bool)
+        bases = np.repeat(8 * self.starts, self.lengths)
+        for at in self.positions(self.piece):
+            marks[self.pieces(at) + bases[at]] = True
+        return marks
 
 
 class SegmentIndex:
-    """The segments of some lines, sorted by key and then by line. A key is a sum of character pairs."""
+    """The segments of some lines, sorted by key and then by line."""
 
     def __init__(self, lines: Sequence[str], bound: EditBound):
         self.lines, self.bound = lines, bound
         self.lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+        counts = bound.edits(self.lengths) + 1
         # All segments are shortened to the shortest, so that substrings of one width can find them.
-        self.width = int((self.lengths // (bound.edits(self.lengths) + 1)).min())
+        self.width = int((self.lengths // counts).min())
         if not self.width:
             raise ValueError("A line must have more characters than it may take edits")
-        keys, owners, numbers, self.sketches = map(np.concatenate, zip(*self._segments()))
-        order = keys.argsort(kind="stable")
-        self.keys, self.owners, self.numbers = keys[order], owners[order], numbers[order]
-        # The last bits of the keys spare most substrings the search.
-        self.mask = (8 << len(keys).bit_length()) - 1
-        self.is_used = np.zeros(self.mask + 1, bool)
-        self.is_used[keys & self.mask] = True
-
-    def _segments(self) -> Iterator[tuple]:
-        for first, starts, lengths, hashes in _hashed_runs(self.lines):
-            counts, sums = self.bound.edits(lengths) + 1, np.cumsum(hashes).view(np.int64)
+        self.piece = min(bound.chars_per_edit // 3 + 1, 8)
+        self.first_pieces = np.cumsum(self.lengths // self.piece) - self.lengths // self.piece
+        self.keys, starts, self.pieces = map(np.concatenate, zip(*self._cut()))
+        # Each key's last bits carry its segment's number through the sort.
+        self.spare = (1 << len(self.keys).bit_length()) - 1
+        self.keys &= ~np.uint64(self.spare)
+        self.keys |= np.arange(len(self.keys), dtype=np.uint32)
+        self.keys.sort()
+        order = self.keys.astype(np.int32) & self.spare
+        self.keys |= self.spare
+        self.owners, self.starts = np.repeat(np.arange(len(lines), dtype=np.int32), counts)[order], starts[order]
+        del order, starts
+        self.keys, self.owners, self.starts = _once_a_line(self.keys, self.owners, self.starts)
+        # The first bits of the keys spare most substrings the search, and tell the others where to begin it.
+        self.shift, self.is_used = 60 - self.spare.bit_length(), np.zeros(self.spare + 1, np.uint16)
+        self.first_entries = np.zeros(self.spare + 1, np.int32)
+        for start in reversed(range(0, len(self.keys), _MEETINGS_AT_ONCE)):
+            slots = (self.keys[start : start + _MEETINGS_AT_ONCE] >> self.shift).view(np.int64)
+            firsts = np.flatnonzero(np.diff(slots >> 4, prepend=-1))
+            self.is_used[slots[firsts] >> 4] |= np.bitwise_or.reduceat(1 << (slots & 15).astype(np.uint16), firsts)
+            self.first_entries[slots[firsts] >> 4] = start + firsts
+        self.is_unmatched = np.ones(len(lines), bool)
+
+    def _runs(self, lines: Sequence[str]) -> Iterator[tuple[slice, _Run]]:
+        lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+        return ((part, _Run(lines[part], lengths[part], self.piece)) for part in _stretches(lengths, _TEXT_AT_ONCE))
+
+    def _cut(self) -> Iterator[tuple]:
+        for _, run in self._runs(self.lines):
+            counts = self.bound.edits(run.lengths) + 1
             owners, numbers = _spread(counts)
-            at = starts[owners] + lengths[owners] * numbers // counts[owners]
-            keys = sums[at + self.width - 1] - sums[at]
-            yield keys, (first + owners).astype(np.int32), numbers.astype(np.int32), sketches(hashes, starts)
-
-    def first_matches(self, lines: Sequence[str], limits: Sequence[int]) -> Iterator[tuple[int, int]]:
-        """The number of each line with that of the first indexed one within the bound, if that is below its limit."""
-        for first, starts, lengths, hashes in _hashed_runs(lines):
-            run = slice(first, first + len(starts))
-            best = np.array(limits[run])
-            self._lower(best, lines[run], starts, lengths, hashes)
-            yield from ((first + at, best[at]) for at in np.flatnonzero(best < limits[run]))
-
-    def _probe(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where the substrings start that are indexed, and for each the first of its entries and its key."""
-        sums = np.cumsum(hashes).view(np.int64)
-        ends = sums[self.width - 1 :]
-        keys = ends - sums[: len(ends)]
-        at = np.flatnonzero(self.is_used.take(keys & self.mask))
-        at = at[keys[at].argsort()]
-        entries = self.keys.searchsorted(keys[at])
-        found = self.keys.take(entries, mode="clip") == keys[at]
-        return at[found], entries[found], keys[at[found]]
-
-    def _lower(
-        self, best: np.ndarray, lines: Sequence[str], starts: np.ndarray, lengths: np.ndarray, hashes: np.ndarray
-    ) -> None:
-        """Lower ``best`` to each line's first match.
-
-        A key's entries are read in growing steps and only up to the best match so far, so many near
-        copies of one line do not all meet each other.
+            starts = run.lengths[owners] * numbers // counts[owners]
+            pieces = run.pieces(_ranges(run.starts, run.lengths // self.piece, self.piece))
+            yield run.keys(run.starts[owners] + starts, self.width), starts.astype(np.int32), pieces.astype(np.uint16)
+
+    def first_matches(
+        self, lines: Sequence[str], limits: Sequence[int], both_ways: bool = False
+    ) -> Iterator[tuple[int, int]]:
+        """The number of each line with that of the first indexed one within the bound, if that is below its limit.
+
+        Args:
+            both_ways: Also pair each indexed line with the first line within the bound whose limit it is
+                not below. Limits must then never fall, within a call or from one such call to the next.
         """
-        at, entries, keys = self._probe(hashes)
-        holders, own_sketches = starts.searchsorted(at, "right") - 1, sketches(hashes, starts)
-        live, ends = np.flatnonzero(self.owners[entries] < best[holders]), entries.copy()
-        ends[live] = self.keys.searchsorted(keys[live], "right")
-        step, tried = 1, set()
-        while len(live):
-            counts = np.minimum(ends[live] - entries[live], step)
-            probes, offsets = _spread(counts)
-            probes = live[probes]
-            line, entry = holders[probes], entries[probes] + offsets
-            close = self._may_match(entry, at[probes] - starts[line], lengths[line], own_sketches[line])
-            for pair in np.unique(line[close] * len(self.lines) + self.owners[entry[close]]).tolist():
-                one, other = divmod(pair, len(self.lines))
-                if other < best[one] and pair not in tried:
-                    tried.add(pair)
-                    texts = lines[one], self.lines[other]
-                    if within_edits(*texts, self.bound.edits(min(map(len, texts)))):
-                        best[one] = other
-            if len(tried) > _MEETINGS_AT_ONCE:
-                tried.clear()
-            entries[live] += counts
-            live = live[entries[live] < ends[live]]
-            live = live[self.owners[entries[live]] < best[holders[live]]]
-            step = min(2 * step, _MEETINGS_AT_ONCE // (len(live) + 1) + 1)
-
-    def _may_match(self, entry: np.ndarray, start: np.ndarray, length: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+        for part, run in self._runs(lines):
+            pairs = self._matches(run, np.array(limits[part]), both_ways)
+            yield from ((part.start + line, indexed) for line, indexed in pairs)
+
+    def _probe(self, run: _Run) -> tuple[np.ndarray, np.ndarray]:
+        """Where the substrings start that are indexed, by key and then by start, and the first entry of each."""
+        hits = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+        for at in run.positions(self.width):
+            keys = run.keys(at, self.width)
+            slots = (keys >> self.shift).view(np.int64)
+            used = (self.is_used.take(slots >> 4) >> (slots.astype(np.uint16) & 15) & 1 == 1).nonzero()[0]
+            hits.append((used + at.start, keys[used] | self.spare))
+        at, keys = map(np.concatenate, zip(*hits))
+        entries = self.first_entries.take((keys >> self.shift + 4).view(np.int64)).astype(np.int64)
+        further = np.flatnonzero(self.keys.take(entries) < keys)
+        for _ in range(3):
+            entries[further] += 1
+            further = further[self.keys.take(entries[further], mode="clip") < keys[further]]
+        entries[further] = self.keys.searchsorted(keys[further])
+        found = np.sort((entries << 32 | at)[self.keys.take(entries, mode="clip") == keys])
+        return found & 0xFFFFFFFF, found >> 32
+
+    def _matches(self, run: _Run, limits: np.ndarray, both_ways: bool) -> Iterator[tuple[int, int]]:
+        at, firsts = self._probe(run)
+        holders = np.repeat(np.arange(len(limits), dtype=np.int32), run.lengths)[at]
+        if not both_ways:
+            useful = np.flatnonzero(self.owners[firsts] < limits[holders])
+            at, firsts, holders = at[useful], firsts[useful], holders[useful]
+        firsts, holders, starts = _once_a_line(firsts, holders, at - run.starts[holders])
+        lengths = run.lengths[holders]
+        first_hits = np.flatnonzero(np.diff(firsts, prepend=-1))
+        hit_counts, firsts = np.diff(first_hits, append=len(firsts)), firsts[first_hits]
+        entry_counts = np.ones(len(firsts), np.int64)
+        shared = np.flatnonzero(self.keys.take(firsts + 1, mode="clip") == self.keys[firsts])
+        entry_counts[shared] = self.keys.searchsorted(self.keys[firsts[shared]], "right") - firsts[shared]
+
+        best = limits.copy()
+        _lower(
+            best,
+            holders,
+            self.owners,
+            np.repeat(firsts, hit_counts),
+            np.repeat(entry_counts, hit_counts),
+            lambda hit, entry: self._in_reach(entry, starts[hit], lengths[hit]),
+            lambda line, indexed: self._are_within(run, line, indexed),
+        )
+        yield from zip(np.flatnonzero(best < limits).tolist(), best[best < limits].tolist())
+        if not both_ways:
+            return
+
+        keys, entries = _spread(entry_counts)
+        entries += firsts[keys]
+        preceding = np.repeat(np.arange(len(limits) + 1), np.diff(limits, prepend=0, append=len(self.lines)))
+        preceding *= self.is_unmatched
+        best = preceding.copy()
+        _lower(
+            best,
+            self.owners[entries],
+            holders,
+            first_hits[keys],
+            hit_counts[keys],
+            lambda entry, hit: self._in_reach(entries[entry], starts[hit], lengths[hit]),
+            lambda indexed, line: self._are_within(run, line, indexed),
+        )
+        matched = np.flatnonzero(best < preceding)
+        self.is_unmatched[matched] = False
+        yield from zip(best[matched].tolist(), matched.tolist())
+
+    def _in_reach(self, entry: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
         """Whether a line that holds an entry's segment at ``start`` can be within the bound of its owner.
 
         Some kept segment always has no more edits before it than segments, and likewise after it,
         which bounds how far it can have moved.
         """
-        owner, number = self.owners[entry], self.numbers[entry]
-        indexed = self.lengths[owner]
+        shift = start - self.starts[entry]
+        is_anywhere = (start == _ANYWHERE) | (start - shift == _ANYWHERE)
+        in_reach = is_anywhere | (abs(shift) * self.bound.chars_per_edit <= length)
+        near = np.flatnonzero(in_reach)
+        entry, shift, length = entry[near], shift[near], length[near]
+        indexed = self.lengths.take(self.owners[entry])
         last, edits, growth = self.bound.edits(indexed), self.bound.edits(np.minimum(indexed, length)), length - indexed
-        shift = start - indexed * number // (last + 1)
-        in_reach = (abs(growth) <= edits) & (abs(shift) <= number) & (abs(growth - shift) <= last - number)
-        return in_reach & (np.bitwise_count(sketch ^ self.sketches[owner]) <= SKETCH_BITS_PER_EDIT * edits)
+        number = (self.starts[entry] * (last + 1) + indexed - 1) // indexed
+        is_placed = (abs(shift) <= number) & (abs(growth - shift) <= last - number)
+        in_reach[near] = (abs(growth) <= edits) & (is_anywhere[near] | is_placed)
+        return in_reach
+
+    def _are_within(self, run: _Run, line: np.ndarray, indexed: np.ndarray) -> np.ndarray:
+        """Whether pairs are within the bound. Counting pieces settles most that only share a passage."""
+        edits = self.bound.edits(np.minimum(run.lengths[line], self.lengths[indexed]))
+        is_within = self._lost_pieces(run, line, indexed) <= edits
+        undecided = np.flatnonzero(is_within)
+        for part in _stretches(self.lengths[indexed[undecided]], _MEETINGS_AT_ONCE):
+            at = undecided[part]
+            pairs = [(run.lines[one], self.lines[other]) for one, other in zip(line[at].tolist(), indexed[at].tolist())]
+            close = _with_close_sketches(pairs, edits[at])
+            is_within[at] = False
+            is_within[at[close]] = pairs_within_edits([pairs[one] for one in close.tolist()], edits[at[close]])
+        return is_within
+
+    def _lost_pieces(self, run: _Run, line: np.ndarray, indexed: np.ndarray) -> np.ndarray:
+        """How many of the short pieces that an indexed line is cut into a line surely lacks. Each takes an edit."""
+        counts = self.lengths[indexed] // self.piece
+        lost, cut = counts.copy(), np.flatnonzero(counts)
+        for part in _stretches(counts[cut], 4 * _HASHES_AT_ONCE):
+            at = cut[part]
+            slots = np.repeat(8 * run.starts[line[at]], counts[at])
+            slots += self.pieces.take(_ranges(self.first_pieces[indexed[at]], counts[at]))
+            lost[at] -= np.add.reduceat(run.has_piece.take(slots), np.cumsum(counts[at]) - counts[at])
+        return lost
+
+
+def _with_close_sketches(pairs: Sequence[tuple[str, str]], edits: np.ndarray) -> np.ndarray:
+    """The numbers of the pairs that sketches do not rule out. Even unrelated lines differ in only half the bits."""
+    if SKETCH_BITS_PER_EDIT * edits.min() >= 32:
+        return np.arange(len(pairs))
+    lengths = np.array([len(text) for pair in pairs for text in pair])
+    bits = sketches(pair_hashes(" " + "".join(map("".join, pairs))), np.cumsum(lengths) - lengths)
+    return np.flatnonzero(np.bitwise_count(bits[::2] ^ bits[1::2]) <= SKETCH_BITS_PER_EDIT * edits)
+
+
+def _lower(
+    best: np.ndarray,
+    seekers: np.ndarray,
+    partners: np.ndarray,
+    firsts: np.ndarray,
+    counts: np.ndarray,
+    in_reach: PairTest,
+    are_within: PairTest,
+) -> None:
+    """Lower ``best`` to each line's first match.
+
+    Search ``i`` is that of the line ``seekers[i]`` through ``counts[i]`` ascending ``partners`` from
+    ``firsts[i]`` on. They are read in growing steps and only up to the best match so far, so many
+    near copies of one line do not all meet each other.
+
+    Args:
+        in_reach: Tests searches against places in ``partners``.
+        are_within: Tests lines against partners.
+    """
+    cursors, ends = firsts.copy(), firsts + counts
+    live, step, tried = np.arange(len(seekers)), 1, np.zeros(0, np.int64)
+    while len(live := live[partners[cursors[live]] < best[seekers[live]]]):
+        taken = np.minimum(ends[live] - cursors[live], step)
+        searches, places = np.repeat(live, taken), _ranges(cursors[live], taken)
+        close = np.flatnonzero(in_reach(searches, places))
+        pairs = np.sort(seekers[searches[close]].astype(np.int64) << 32 | partners[places[close]])
+        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+        if len(tried):
+            pairs = pairs[tried.take(tried.searchsorted(pairs), mode="clip") != pairs]
+        tried = np.sort(np.concatenate((tried, pairs))) if len(tried) < 4 * _MEETINGS_AT_ONCE else pairs
+        ones, others, turn = pairs >> 32, pairs & 0xFFFFFFFF, 1
+        # A line's first partners often spare it the rest.
+        while len(useful := np.flatnonzero(others < best[ones])):
+            ones, others = ones[useful], others[useful]
+            is_due = np.arange(len(ones)) - ones.searchsorted(ones) < turn
+            is_match = are_within(ones[is_due], others[is_due])
+            np.minimum.at(best, ones[is_due][is_match], others[is_due][is_match])
+            ones, others, turn = ones[~is_due], others[~is_due], 8 * turn
+        cursors[live] += taken
+        live = live[cursors[live] < ends[live]]
+        step = min(4 * step, _MEETINGS_AT_ONCE // (len(live) + 1) + 1)
