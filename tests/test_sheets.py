@@ -26,6 +26,7 @@ from tieout.sources.folders import read_files, read_tree
 from tieout.sources.sheets import file_records, read_exports, read_sheets, sheet_cells, sheet_lines
 from tieout.sources.workbooks import LedgerError, ledger_files, read_ledger, read_workbooks
 from tieout.storage import Folder
+from tieout.xlsx import read_first_sheet
 
 LEDGER_HEADER = ["Matchkey", "Ledger_Charges", "Ledger_Payments", "Ledger_Adjustments"]
 HEADER_ROW = '<row r="1"><c r="A1" t="inlineStr"><is><t>when</t></is></c></row>'
@@ -234,6 +235,16 @@ def test_tasks_name_their_workbooks_and_an_overlong_cell_fails_without_a_partial
     assert sorted(entry.name for entry in tmp_path.glob("r.xlsx/*")) == ["_SUCCESS", "_tieout", "r-00001.xlsx"]
 
 
+def test_an_output_table_continues_overlong_texts_in_further_cells_and_reads_them_whole(spark, tmp_path):
+    texts = [None, "", "x" * 32_767, "y" * 32_766 + "\U0001f3e5", "short", "".join(f" {n}&" for n in range(15_000))]
+    expected = [(at, text, "mine") for at, text in enumerate(texts)]
+    rows = frame(spark, "id int, names string, other string", expected).toDF("id", "names", "names (continued 3)")
+    assert_rows(write_table(rows, str(tmp_path / "r.xlsx"), order_by=["id"]), expected)
+    header, *lines = (cells for _, cells in read_first_sheet((tmp_path / "r.xlsx/r-00001.xlsx").read_bytes()))
+    assert header == ["id", "names", "names (continued 2)", "names (continued 4)", "names (continued 3)"]
+    assert max(len(cell.encode("utf-16-le")) for cells in lines for cell in cells if cell) == 2 * 32_767
+
+
 def test_workbooks_fill_in_order_and_a_second_run_leaves_nothing_stale(spark_at_scale, tmp_path):
     path = tmp_path / "report.xlsx"
     for count, names in ((25, ["1", "2", "3"]), (10, ["1"]), (0, [])):

@@ -75,7 +75,7 @@ def write_table(
     """
     written = rows.drop(*omit)
     if is_workbook(path):
-        write_workbooks(rows, path, order_by, rows_per_workbook, omit)
+        write_workbooks(rows, path, order_by, rows_per_workbook, omit, continue_text=True)
     else:
         claim_output(rows.sparkSession, path, _data_names(path, partition_by))
         written.write.save(path, mode="append", partitionBy=partition_by, **_format_options(path))
