@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 from random import Random
+from unittest.mock import patch
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.samples import assert_clashes_survive, documents, prose, with_clashes
+from tests.llm.samples import assert_clashes_survive, documents, prose, rows_dealt, with_clashes
 from tests.support import assert_rows, data_dir
-from tieout.llm.edit_distance import SKETCH_BITS_PER_EDIT, sketch, within_edits
+from tieout.llm.edit_distance import SKETCH_BITS_PER_EDIT, pairs_within_edits, sketch, within_edits
 from tieout.llm.line_dedup import EditBound, find_repeated_lines, remove_repeated_lines
 from tieout.llm.queries import line_dedup, read_corpus_table
 from tieout.llm.segment_join import SegmentIndex
@@ -87,6 +89,53 @@ def test_the_edits_allowed_grow_with_the_line(spark, block_lines):
     assert_rows(remove_repeated_lines(docs, block_lines=block_lines).select("text", "n_near"), expected)
 
 
+@pytest.mark.parametrize("length", [5, 70, 200])
+def test_pairs_verified_together_do_not_disturb_each_other(length):
+    random = Random(length)
+    texts = ["".join(random.choices("ab\0😀", k=random.randint(0, length))) for _ in range(60)]
+    pairs = [(text, edited(text, random.choice([1, 3, length // 2]), random)) for text in texts]
+    true = np.array([distance(*pair) for pair in pairs])
+    for edits in (true, np.maximum(true - 1, 0), true[::-1]):
+        assert pairs_within_edits(pairs, edits).tolist() == (true <= edits).tolist()
+
+
+def test_guests_and_indexed_lines_both_find_their_first_match(monkeypatch):
+    monkeypatch.setattr("tieout.llm.segment_join._TEXT_AT_ONCE", 300)
+    random, bound = Random(5), EditBound(8)
+    lines = [edited(prose(random.randrange(4), 6), random.randint(0, 6), random) for _ in range(90)]
+    matches = [
+        (later, earlier)
+        for later, one in enumerate(lines)
+        for earlier, other in enumerate(lines[:later])
+        if (later - earlier) % 2 and distance(one, other) <= bound.edits(min(len(one), len(other)))
+    ]
+    found = SegmentIndex(lines[1::2], bound).first_matches(lines[::2], range(45), both_ways=True)
+    pairs = [sorted((2 * guest, 2 * indexed + 1), reverse=True) for guest, indexed in found]
+    assert_rows(pairs, dict(reversed(matches)).items())
+
+
+def test_lines_that_only_share_a_passage_are_not_verified_pair_by_pair():
+    lines = [f"{prose(-1, 15)} {prose(n, 100)}"[:400] for n in range(100)]
+    with patch("tieout.llm.segment_join.pairs_within_edits", side_effect=AssertionError):
+        assert list(SegmentIndex(lines, EditBound()).first_matches(lines, range(100))) == []
+
+
+def test_lines_that_repeat_a_phrase_do_not_meet_once_for_each_repeat():
+    # Made-up lines that end in the same two words over and over, and one altered copy.
+    lines = [prose(n, 60)[:200] + " buy now." * 100 for n in range(30)]
+    lines.append(lines[7].replace("now", "new", 40))
+    with patch.object(SegmentIndex, "_in_reach", autospec=True, side_effect=SegmentIndex._in_reach) as meet:
+        assert list(SegmentIndex(lines, EditBound()).first_matches(lines, range(31))) == [(30, 7)]
+    assert sum(len(call.args[1]) for call in meet.call_args_list) < 10 * 31**2
+
+
+def test_lines_of_many_lengths_are_shuffled_less_than_twice(spark):
+    docs = documents(spark, [(n, prose(n, 300)[: int(60 * 1.005**n)]) for n in range(600)])
+    with rows_dealt(spark) as counts:
+        assert find_repeated_lines(docs).count() == 0
+    assert 600 <= sum(counts) < 1000
+
+
 def test_odd_rows(spark):
     long = prose(1, 30_000)
     cases = [
