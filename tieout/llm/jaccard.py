@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tieout.llm.batches import in_chunks, map_rows, rows_of
+from tieout.llm.batches import in_chunks, map_rows, rows_of, small_batches
 from tieout.llm.documents import boxed, document_key, with_findings
 from tieout.llm.shared_keys import shared_keys
 from tieout.llm.shingles import shingle_set
@@ -89,7 +89,7 @@ def _components(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     of a key that holds much of the corpus.
     """
     texts = docs.select(document_key(), F.col("text").cast("binary"))
-    with scratch(docs.sparkSession) as keep:
+    with scratch(docs.sparkSession) as keep, small_batches(docs.sparkSession):
         profiles = _profiles(texts, join)
         documents = profiles.groupBy("document", "owner", "check", "n_shingles").agg(F.min("node").alias("node"))
         documents = materialize(documents, "documents")

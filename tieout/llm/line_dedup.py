@@ -10,16 +10,16 @@ stays in proportion to the text.
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import accumulate, groupby
-from operator import attrgetter
+from itertools import accumulate, groupby, pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.batches import in_chunks, map_rows
+from tieout.llm.batches import map_batches, small_batches
 from tieout.llm.documents import boxed, document_key, unboxed
 from tieout.llm.segment_join import EditBound, SegmentIndex
 from tieout.operators.joins import estimated_bytes
@@ -33,7 +33,6 @@ _LINE_WEIGHT = 96
 _FEWEST_BLOCKS = 16
 _CLASSES_PER_DOUBLING = 96
 _WIDEST_BLOCK = _CLASSES_PER_DOUBLING // 4
-_GUESTS_AT_ONCE = 1 << 23
 # So many copies of the distinct lines are shuffled at once. For more, one is stored and each wave shuffles one.
 _COPIES_AT_ONCE = 1.5
 _PLACE = "struct<doc_id: long, text_hash: long, line_no: int>"
@@ -55,7 +54,7 @@ def find_repeated_lines(docs: DataFrame, bound: EditBound = EditBound(), block_l
     Args:
         block_lines: Lines of like length are joined in blocks with as much text as this many typical lines.
     """
-    with scratch(docs.sparkSession) as keep:
+    with scratch(docs.sparkSession) as keep, small_batches(docs.sparkSession):
         exact, classes = _exact_repeats(docs, bound)
         near = _near_repeats(_first_lines(docs, exact), classes, bound, block_lines)
         return keep(exact.unionByName(near.withColumn("is_exact", F.lit(False))), "line-repeats")
@@ -135,39 +134,50 @@ def _near_repeats(lines: DataFrame, classes: list, bound: EditBound, block_lines
     def join_wave(wave: int) -> DataFrame:
         dealt = placed.where(F.col("block") % waves == wave).repartitionById(tasks, F.expr(f"int(block div {waves})"))
         rows = dealt.select(turn, *_PLACE_FIELDS, "line").sortWithinPartitions("turn", *_PLACE_FIELDS)
-        return materialize(map_rows(rows, partial(_join_blocks, bound), f"place {_PLACE}, earlier {_PLACE}"), "matches")
+        rows = rows.select("turn", F.struct(*_PLACE_FIELDS).cast(_PLACE).alias("place"), "line")
+        matches = map_batches(rows, partial(_join_blocks, bound), f"place {_PLACE}, earlier {_PLACE}")
+        return materialize(matches, "matches")
 
     matches = reduce(DataFrame.union, map(join_wave, range(waves)))
     return matches.groupBy("place").agg(F.min("earlier").alias("earlier"))
 
 
-def _order(row) -> tuple:
-    return row.doc_id is not None, row.doc_id, row.text_hash, row.line_no
+def _orders(places: pa.StructArray) -> np.ndarray:
+    """Byte strings that sort as the places do."""
+    doc_id, *others = places.flatten()
+    fields = [field.to_numpy(zero_copy_only=False) for field in (doc_id.is_valid(), doc_id.fill_null(0), *others)]
+    return (np.column_stack(fields) ^ np.iinfo(np.int64).min).astype(">i8").view("S32").ravel()
+
+
+def _cut_by_turn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cuts = np.flatnonzero(np.diff(batch["turn"].to_numpy(), prepend=-1, append=-1))
+        yield from (batch[start:end] for start, end in pairwise(cuts.tolist()))
 
 
-def _join_blocks(bound: EditBound, rows: Iterator) -> Iterator[tuple]:
+def _join_blocks(bound: EditBound, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Places of lines, each with an earlier one within the bound, among them the first that it meets here.
 
     A block's own lines come in an even ``turn`` and its guests in the next, both in order of place.
     """
-    indexed_turn = None
-    for turn, members in groupby(rows, attrgetter("turn")):
+    indexed_turn, pair, names = None, np.dtype((np.int64, 2)), ["place", "earlier"]
+    for turn, members in groupby(_cut_by_turn(batches), lambda batch: batch["turn"][0].as_py()):
         if turn % 2 == 0:
-            orders, lines, index, indexed_turn = [], [], None, turn
-            for row in members:
-                orders.append(_order(row))
-                lines.append(row.line)
-            index = SegmentIndex(lines, bound)
-            for at, first in index.first_matches(lines, range(len(lines))):
-                # A row that is given twice does not repeat itself.
-                if orders[at] != orders[first]:
-                    yield orders[at][1:], orders[first][1:]
+            # The previous block makes room before this one is read.
+            own = index = None
+            own, indexed_turn = pa.Table.from_batches(members), turn
+            places, index = own["place"].combine_chunks(), SegmentIndex(own["line"], bound)
+            orders = _orders(places)
+            at, first = np.fromiter(index.first_matches(own["line"], np.arange(len(own))), pair).T
+            # A row that is given twice does not repeat itself.
+            yield pa.record_batch([places.take(at), places.take(first)], names).filter(orders[at] != orders[first])
         elif turn - 1 == indexed_turn:
-            for guests in in_chunks(members, _GUESTS_AT_ONCE):
-                limits = [bisect_left(orders, _order(guest)) for guest in guests]
-                for at, indexed in index.first_matches([guest.line for guest in guests], limits, both_ways=True):
-                    earlier, place = sorted((_order(guests[at]), orders[indexed]))
-                    yield place[1:], earlier[1:]
+            for guests in members:
+                limits = orders.searchsorted(_orders(guests["place"]))
+                at, indexed = np.fromiter(index.first_matches(guests["line"], limits, both_ways=True), pair).T
+                met, is_later = [guests["place"].take(at), places.take(indexed)], indexed < limits[at]
+                yield pa.record_batch(met, names).filter(is_later)
+                yield pa.record_batch(met[::-1], names).filter(~is_later)
 
 
 def remove_repeated_lines(

@@ -13,6 +13,8 @@ from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from tieout.llm.edit_distance import SKETCH_BITS_PER_EDIT, pair_hashes, pairs_within_edits, sketches
 
@@ -25,6 +27,7 @@ _HEAD_FACTOR, _TAIL_FACTOR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D
 
 # Takes two arrays of numbers, and tells which of these pairs pass.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Lines = Sequence[str] | pa.Array | pa.ChunkedArray
 
 
 @dataclass(frozen=True)
@@ -63,6 +66,13 @@ def _once_a_line(keys: np.ndarray, lines: np.ndarray, starts: np.ndarray) -> tup
     return tuple(values[is_first[:-1]] for values in (keys, lines, np.where(is_first[1:], starts, _ANYWHERE)))
 
 
+def _packed(lines: Lines) -> tuple[pa.Array | pa.ChunkedArray, np.ndarray]:
+    """The lines as UTF-8, which is far smaller than as many Python strings, and their lengths."""
+    if not isinstance(lines, (pa.Array, pa.ChunkedArray)):
+        lines = pa.array(lines, pa.large_string())
+    return lines, pc.utf8_length(lines).to_numpy().astype(np.int64)
+
+
 class _Run:
     """Some lines joined up, so that their substrings can be hashed together."""
 
@@ -100,9 +110,8 @@ class _Run:
 class SegmentIndex:
     """The segments of some lines, sorted by key and then by line."""
 
-    def __init__(self, lines: Sequence[str], bound: EditBound):
-        self.lines, self.bound = lines, bound
-        self.lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    def __init__(self, lines: Lines, bound: EditBound):
+        (self.lines, self.lengths), self.bound = _packed(lines), bound
         counts = bound.edits(self.lengths) + 1
         # All segments are shortened to the shortest, so that substrings of one width can find them.
         self.width = int((self.lengths // counts).min())
@@ -110,42 +119,43 @@ class SegmentIndex:
             raise ValueError("A line must have more characters than it may take edits")
         self.piece = min(bound.chars_per_edit // 3 + 1, 8)
         self.first_pieces = np.cumsum(self.lengths // self.piece) - self.lengths // self.piece
-        self.keys, starts, self.pieces = map(np.concatenate, zip(*self._cut()))
-        # Each key's last bits carry its segment's number through the sort.
-        self.spare = (1 << len(self.keys).bit_length()) - 1
-        self.keys &= ~np.uint64(self.spare)
-        self.keys |= np.arange(len(self.keys), dtype=np.uint32)
-        self.keys.sort()
-        order = self.keys.astype(np.int32) & self.spare
-        self.keys |= self.spare
-        self.owners, self.starts = np.repeat(np.arange(len(lines), dtype=np.int32), counts)[order], starts[order]
-        del order, starts
+        self._cut(counts)
         self.keys, self.owners, self.starts = _once_a_line(self.keys, self.owners, self.starts)
         # The first bits of the keys spare most substrings the search, and tell the others where to begin it.
-        self.shift, self.is_used = 60 - self.spare.bit_length(), np.zeros(self.spare + 1, np.uint16)
-        self.first_entries = np.zeros(self.spare + 1, np.int32)
+        bits = min(len(self.keys).bit_length(), 28)
+        self.shift, self.is_used = 28 - bits, np.zeros(1 << bits, np.uint16)
+        self.first_entries = np.zeros(1 << bits, np.int32)
         for start in reversed(range(0, len(self.keys), _MEETINGS_AT_ONCE)):
-            slots = (self.keys[start : start + _MEETINGS_AT_ONCE] >> self.shift).view(np.int64)
+            slots = (self.keys[start : start + _MEETINGS_AT_ONCE] >> self.shift).astype(np.int64)
             firsts = np.flatnonzero(np.diff(slots >> 4, prepend=-1))
             self.is_used[slots[firsts] >> 4] |= np.bitwise_or.reduceat(1 << (slots & 15).astype(np.uint16), firsts)
             self.first_entries[slots[firsts] >> 4] = start + firsts
         self.is_unmatched = np.ones(len(lines), bool)
 
-    def _runs(self, lines: Sequence[str]) -> Iterator[tuple[slice, _Run]]:
-        lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-        return ((part, _Run(lines[part], lengths[part], self.piece)) for part in _stretches(lengths, _TEXT_AT_ONCE))
-
-    def _cut(self) -> Iterator[tuple]:
-        for _, run in self._runs(self.lines):
-            counts = self.bound.edits(run.lengths) + 1
-            owners, numbers = _spread(counts)
-            starts = run.lengths[owners] * numbers // counts[owners]
+    def _runs(self, lines: Lines) -> Iterator[tuple[slice, _Run]]:
+        lines, lengths = _packed(lines)
+        for part in _stretches(lengths, _TEXT_AT_ONCE):
+            yield part, _Run(lines[part].to_numpy(zero_copy_only=False), lengths[part], self.piece)
+
+    def _cut(self, counts: np.ndarray) -> None:
+        """Set the lines' ``pieces``, and the 32-bit ``keys`` of their segments with their ``owners`` and ``starts``."""
+        keys, self.starts = np.empty(counts.sum(), "<u8"), np.empty(counts.sum(), np.int32)
+        self.pieces, done = np.empty((self.lengths // self.piece).sum(), np.uint16), 0
+        # Each key's lower half carries its segment's number through the sort.
+        order, upper = keys.view("<u4").reshape(-1, 2).T
+        for part, run in self._runs(self.lines):
+            owners, numbers = _spread(counts[part])
+            starts, at = run.lengths[owners] * numbers // counts[part][owners], slice(done, done + len(owners))
+            keys[at], self.starts[at] = run.keys(run.starts[owners] + starts, self.width), starts
+            order[at], done = np.arange(at.start, at.stop), at.stop
             pieces = run.pieces(_ranges(run.starts, run.lengths // self.piece, self.piece))
-            yield run.keys(run.starts[owners] + starts, self.width), starts.astype(np.int32), pieces.astype(np.uint16)
+            self.pieces[self.first_pieces[part.start] :][: len(pieces)] = pieces
+        keys.sort()
+        self.starts = self.starts[order]
+        self.owners = np.repeat(np.arange(len(counts), dtype=np.int32), counts)[order]
+        self.keys = upper.copy()
 
-    def first_matches(
-        self, lines: Sequence[str], limits: Sequence[int], both_ways: bool = False
-    ) -> Iterator[tuple[int, int]]:
+    def first_matches(self, lines: Lines, limits: Sequence[int], both_ways: bool = False) -> Iterator[tuple[int, int]]:
         """The number of each line with that of the first indexed one within the bound, if that is below its limit.
 
         Args:
@@ -158,14 +168,14 @@ class SegmentIndex:
 
     def _probe(self, run: _Run) -> tuple[np.ndarray, np.ndarray]:
         """Where the substrings start that are indexed, by key and then by start, and the first entry of each."""
-        hits = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+        hits = [(np.zeros(0, np.int64), np.zeros(0, np.uint32))]
         for at in run.positions(self.width):
             keys = run.keys(at, self.width)
-            slots = (keys >> self.shift).view(np.int64)
+            slots = (keys >> self.shift + 32).view(np.int64)
             used = (self.is_used.take(slots >> 4) >> (slots.astype(np.uint16) & 15) & 1 == 1).nonzero()[0]
-            hits.append((used + at.start, keys[used] | self.spare))
+            hits.append((used + at.start, (keys[used] >> 32).astype(np.uint32)))
         at, keys = map(np.concatenate, zip(*hits))
-        entries = self.first_entries.take((keys >> self.shift + 4).view(np.int64)).astype(np.int64)
+        entries = self.first_entries.take(keys >> self.shift + 4).astype(np.int64)
         further = np.flatnonzero(self.keys.take(entries) < keys)
         for _ in range(3):
             entries[further] += 1
@@ -245,7 +255,7 @@ class SegmentIndex:
         undecided = np.flatnonzero(is_within)
         for part in _stretches(self.lengths[indexed[undecided]], _MEETINGS_AT_ONCE):
             at = undecided[part]
-            pairs = [(run.lines[one], self.lines[other]) for one, other in zip(line[at].tolist(), indexed[at].tolist())]
+            pairs = [(one, self.lines[other].as_py()) for one, other in zip(run.lines[line[at]], indexed[at].tolist())]
             close = _with_close_sketches(pairs, edits[at])
             is_within[at] = False
             is_within[at[close]] = pairs_within_edits([pairs[one] for one in close.tolist()], edits[at[close]])
