@@ -136,6 +136,20 @@ def test_lines_of_many_lengths_are_shuffled_less_than_twice(spark):
     assert 600 <= sum(counts) < 1000
 
 
+def test_a_large_corpus_is_shuffled_a_small_part_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr("tieout.llm.line_dedup._BROADCAST_BYTES", 0)
+    # Made-up lines, each with a copy that is longer by all the edits allowed. Either may come first.
+    lines = [prose(n, 300)[: int(100 * 1.003**n)] for n in range(600)]
+    pairs = [(line, line + "#" * (len(line) // 16))[:: (-1) ** n] for n, line in enumerate(lines)]
+    firsts = [(-n or None, f"{first}\n{first}") for n, (first, _) in enumerate(pairs)]
+    docs = documents(spark, firsts + [(n, second) for n, (_, second) in enumerate(pairs)])
+    with rows_dealt(spark) as counts:
+        repeats = find_repeated_lines(docs, block_lines=16)
+    expected = [row for n in range(600) for row in [(-n or None, -n or None, True), (n, -n or None, False)]]
+    assert_rows(repeats.select("place.doc_id", "earlier.doc_id", "is_exact"), expected)
+    assert sum(counts) > 2 * 1200 and max(counts) < 1200 / 2
+
+
 def test_odd_rows(spark):
     long = prose(1, 30_000)
     cases = [

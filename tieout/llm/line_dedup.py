@@ -3,16 +3,17 @@
 A near repeat may take a number of edits that grows with its length. Only lines of like length can
 be that close, so the distinct lines are cut, in order of length, into blocks of bounded size. A task
 indexes one block for the edit join of ``segment_join``, and the lines of later blocks that are close
-enough in length stream past it as guests. Blocks are joined in waves, so that the disk this needs
-stays in proportion to the text.
+enough in length stream past it as guests. A large corpus is stored once, compressed, and joined in
+waves of neighbouring blocks, so that only a part of its text lies in shuffle files at any time.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import accumulate, groupby, pairwise
+from itertools import accumulate, chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from tieout.llm.batches import map_batches, small_batches
 from tieout.llm.documents import boxed, document_key, unboxed
 from tieout.llm.segment_join import EditBound, SegmentIndex
 from tieout.operators.joins import estimated_bytes
-from tieout.storage import materialize, scratch, shuffle_partitions
+from tieout.storage import concurrently, materialize, scratch, shuffle_partitions
 
 _BROADCAST_BYTES = 16 << 20
 _BLOCK_LINES = 1 << 17
@@ -33,8 +34,16 @@ _LINE_WEIGHT = 96
 _FEWEST_BLOCKS = 16
 _CLASSES_PER_DOUBLING = 96
 _WIDEST_BLOCK = _CLASSES_PER_DOUBLING // 4
-# So many copies of the distinct lines are shuffled at once. For more, one is stored and each wave shuffles one.
+# So many copies of the distinct lines are shuffled at once. For more, one is stored and joined in waves.
 _COPIES_AT_ONCE = 1.5
+_COPIES_PER_WAVE = 0.25
+# One wave starts while the last tasks of another end.
+_WAVES_AT_ONCE = 2
+# A block with more than so many blocks of guests is indexed by several tasks, which share them.
+_GUEST_BLOCKS = 8
+_TEXT_SLICES = 3
+# With short pages in order of length, a wave reads little more than its own lines.
+_STORED_LINES = {"compression": "zstd", "parquet.page.row.count.limit": "512"}
 _PLACE = "struct<doc_id: long, text_hash: long, line_no: int>"
 _PLACE_FIELDS = ("doc_id", "text_hash", "line_no")
 
@@ -77,17 +86,24 @@ def _exact_repeats(docs: DataFrame, bound: EditBound) -> tuple[DataFrame, list]:
         return exact, _weighed_classes(firsts, bound)
 
 
-def _first_lines(docs: DataFrame, exact: DataFrame) -> DataFrame:
-    """The ``place`` of each filled ``line`` that is no exact repeat."""
+def _first_lines(docs: DataFrame, exact: DataFrame) -> list[DataFrame]:
+    """Each filled ``line`` that is no exact repeat, with the fields of its place, in slices to compute one by one."""
     repeats = exact.groupBy(F.struct("place.doc_id", "place.text_hash").alias("document"))
     repeats = materialize(repeats.agg(F.collect_set("place.line_no").alias("repeated")), "repeated-places")
     # A hash join spares sorting all texts. For few repeats they need not move.
-    strategy = "broadcast" if estimated_bytes(repeats) <= _BROADCAST_BYTES else "shuffle_hash"
-    texts = docs.select(document_key(), "text").join(repeats.hint(strategy), "document", "left")
+    are_few = estimated_bytes(repeats) <= _BROADCAST_BYTES
+    strategy, slices = ("broadcast", 1) if are_few else ("shuffle_hash", _TEXT_SLICES)
     numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.coalesce("repeated", F.array()))
-    parts = texts.withColumn("lines", F.split("text", "\n")).withColumn("line_no", F.explode(numbers))
     line = F.get("lines", F.col("line_no"))
-    return parts.where(_is_filled(line)).select(F.struct("document.*", "line_no").alias("place"), line.alias("line"))
+
+    def lines_of(number: int) -> DataFrame:
+        chosen = F.pmod(F.xxhash64("document"), F.lit(slices)) == number if slices > 1 else F.lit(True)
+        texts = docs.select(document_key(), "text").where(chosen)
+        texts = texts.join(repeats.where(chosen).hint(strategy), "document", "left")
+        parts = texts.withColumn("lines", F.split("text", "\n")).withColumn("line_no", F.explode(numbers))
+        return parts.where(_is_filled(line)).select("document.*", "line_no", line.alias("line"))
+
+    return list(map(lines_of, range(slices)))
 
 
 def _length_class(length: Column) -> Column:
@@ -103,45 +119,79 @@ def _weighed_classes(lines: DataFrame, bound: EditBound) -> list:
     """Each class of length, the lowest that it can match, and its weight. There are a few thousand at most."""
     length = F.col("length")
     classes = lines.where(length >= bound.chars_per_edit).groupBy(_length_class(length))
-    return classes.agg(F.min(_lowest_class(length, bound)), F.sum(length + _LINE_WEIGHT)).collect()
+    return sorted(classes.agg(F.min(_lowest_class(length, bound)), F.sum(length + _LINE_WEIGHT)).collect())
+
+
+def _block_loads(classes: list, starts: list[int], size: int) -> np.ndarray:
+    """What each block weighs together with its guests."""
+    numbers, lowest, weights = np.array(classes, np.int64).reshape(-1, 3).T
+    edges = np.arange(starts[-1] // size + 1) * size
+    passed = np.interp(edges, starts, np.bincount(numbers + 1, weights, len(starts)).cumsum())
+    return np.append(0, weights.cumsum())[np.take(starts, lowest).searchsorted(edges + size)] - passed
+
 
+def _waves(loads: np.ndarray, most: float) -> list[range]:
+    """Runs of blocks that weigh no more than ``most``. A heavier block is a wave by itself."""
+    firsts, held = [0], 0
+    for block, load in enumerate(loads):
+        if held and load and held + load > most:
+            firsts.append(block)
+            held = 0
+        held += load
+    return [range(*ends) for ends in pairwise([*firsts, len(loads)])]
 
-def _near_repeats(lines: DataFrame, classes: list, bound: EditBound, block_lines: int) -> DataFrame:
-    spark, length = lines.sparkSession, F.col("length")
-    lines = lines.withColumn("length", F.length("line")).where(length >= bound.chars_per_edit)
+
+def _near_repeats(slices: list[DataFrame], classes: list, bound: EditBound, block_lines: int) -> DataFrame:
+    spark, length, full_block = slices[0].sparkSession, F.col("length"), block_lines * _TYPICAL_LINE
+    slices = [part.withColumn("length", F.length("line")).where(length >= bound.chars_per_edit) for part in slices]
     own, lowest = _length_class(length), _lowest_class(length, bound)
     weights = {number: weight for number, _, weight in classes}
     total = sum(weights.values())
-    size = min(block_lines * _TYPICAL_LINE, total // _FEWEST_BLOCKS + 1)
+    size = min(full_block, total // _FEWEST_BLOCKS + 1)
     # Rare lengths count for more, or lines of very different length would meet in one block.
     spans = (max(weights.get(number, 0), size // _WIDEST_BLOCK) for number in range(max(weights, default=0) + 1))
     starts = list(accumulate(spans, initial=0))
-    shuffled = sum(weight * (1 + (starts[number] + weight / 2 - starts[low]) / size) for number, low, weight in classes)
-    blocks = starts[-1] // size + 1
-    copies = shuffled / max(total, block_lines * _TYPICAL_LINE)
-    waves = math.ceil(copies) if copies > _COPIES_AT_ONCE else 1
-    if waves > 1:
-        lines = materialize(lines, "first-lines")
+    loads = _block_loads(classes, starts, size)
+    waves = [range(len(loads))]
+    if len(slices) > 1 or loads.sum() > _COPIES_AT_ONCE * max(total, full_block):
+        waves = _waves(loads, max(_COPIES_PER_WAVE * total, full_block))
+        slices = [materialize(part.sortWithinPartitions(length), "lines", options=_STORED_LINES) for part in slices]
 
     # Classes lie end to end, each as long as it weighs, and a line falls anywhere within its own.
     start = partial(F.get, F.expr(f"array({'L, '.join(map(str, starts))}L)"))
-    home = F.floor((start(own) + F.pmod(F.xxhash64("place"), start(own + 1) - start(own))) / size)
-    placed = lines.select("place.*", "line", home.alias("home"), F.floor(start(lowest) / size).alias("first"))
-    placed = placed.withColumn("block", F.explode(F.sequence("first", "home")))
-    turn = (2 * F.col("block") + F.expr("int(block != home)")).alias("turn")
-    tasks = min(shuffle_partitions(spark), math.ceil(blocks / waves))
-
-    def join_wave(wave: int) -> DataFrame:
-        dealt = placed.where(F.col("block") % waves == wave).repartitionById(tasks, F.expr(f"int(block div {waves})"))
-        rows = dealt.select(turn, *_PLACE_FIELDS, "line").sortWithinPartitions("turn", *_PLACE_FIELDS)
-        rows = rows.select("turn", F.struct(*_PLACE_FIELDS).cast(_PLACE).alias("place"), "line")
-        matches = map_batches(rows, partial(_join_blocks, bound), f"place {_PLACE}, earlier {_PLACE}")
-        return materialize(matches, "matches")
-
-    matches = reduce(DataFrame.union, map(join_wave, range(waves)))
+    home = F.floor((start(own) + F.pmod(F.xxhash64(*_PLACE_FIELDS), start(own + 1) - start(own))) / size)
+    placed = reduce(DataFrame.union, slices).withColumns({"home": home, "first": F.floor(start(lowest) / size)})
+
+    def join_wave(blocks: range) -> DataFrame:
+        shortest = math.floor(2 ** ((bisect_right(starts, blocks.start * size) - 1) / _CLASSES_PER_DOUBLING))
+        longest = math.ceil(2 ** (bisect_left(starts, blocks.stop * size) / _CLASSES_PER_DOUBLING))
+        shares = max(math.ceil((loads[blocks].max() / size - 1) / _GUEST_BLOCKS), 1)
+        return _join_wave(placed.where(length.between(shortest, longest + bound.edits(longest))), blocks, shares, bound)
+
+    lanes = [partial(list, map(join_wave, waves[lane::_WAVES_AT_ONCE])) for lane in range(_WAVES_AT_ONCE)]
+    matches = reduce(DataFrame.union, chain(*concurrently(spark, lanes)))
     return matches.groupBy("place").agg(F.min("earlier").alias("earlier"))
 
 
+def _join_wave(placed: DataFrame, blocks: range, shares: int, bound: EditBound) -> DataFrame:
+    """The matches in some blocks. A line is in those from ``first`` to ``home``, as a guest in one share of each."""
+    low, high = F.greatest("first", F.lit(blocks[0])), F.least("home", F.lit(blocks[-1]))
+    is_guest = F.col("block") != F.col("home")
+    drawn, every = F.array(F.pmod(F.hash(*_PLACE_FIELDS), F.lit(shares))), F.sequence(F.lit(0), F.lit(shares - 1))
+    rows = placed.where(low <= high).withColumn("block", F.explode(F.sequence(low, high)))
+    rows = rows.withColumn("share", F.explode(F.when(is_guest, drawn).otherwise(every)))
+    turn = 2 * ((F.col("block") - blocks[0]) * shares + F.col("share")) + is_guest.cast("int")
+    tasks = min(shuffle_partitions(placed.sparkSession), len(blocks) * shares)
+    rows = (
+        rows.select(turn.alias("turn"), *_PLACE_FIELDS, "line")
+        .repartitionById(tasks, F.expr("int(turn div 2)"))
+        .sortWithinPartitions("turn", *_PLACE_FIELDS)
+        .select("turn", F.struct(*_PLACE_FIELDS).cast(_PLACE).alias("place"), "line")
+    )
+    matches = map_batches(rows, partial(_join_blocks, bound, shares), f"place {_PLACE}, earlier {_PLACE}")
+    return materialize(matches, "matches")
+
+
 def _orders(places: pa.StructArray) -> np.ndarray:
     """Byte strings that sort as the places do."""
     doc_id, *others = places.flatten()
@@ -155,10 +205,11 @@ def _cut_by_turn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[start:end] for start, end in pairwise(cuts.tolist()))
 
 
-def _join_blocks(bound: EditBound, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_blocks(bound: EditBound, shares: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Places of lines, each with an earlier one within the bound, among them the first that it meets here.
 
-    A block's own lines come in an even ``turn`` and its guests in the next, both in order of place.
+    A block's own lines come in an even ``turn`` and its guests in the next, both in order of place. It
+    has two such turns for each share of its guests, and is joined with itself in the first.
     """
     indexed_turn, pair, names = None, np.dtype((np.int64, 2)), ["place", "earlier"]
     for turn, members in groupby(_cut_by_turn(batches), lambda batch: batch["turn"][0].as_py()):
@@ -168,6 +219,8 @@ def _join_blocks(bound: EditBound, batches: Iterable[pa.RecordBatch]) -> Iterato
             own, indexed_turn = pa.Table.from_batches(members), turn
             places, index = own["place"].combine_chunks(), SegmentIndex(own["line"], bound)
             orders = _orders(places)
+            if turn % (2 * shares):
+                continue
             at, first = np.fromiter(index.first_matches(own["line"], np.arange(len(own))), pair).T
             # A row that is given twice does not repeat itself.
             yield pa.record_batch([places.take(at), places.take(first)], names).filter(orders[at] != orders[first])
