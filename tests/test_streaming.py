@@ -97,6 +97,29 @@ def test_an_alert_needs_a_second_file_however_late_it_comes(inbox):
     assert_rows(found, [(10, 2, 4, datetime(2019, 1, 1))])
 
 
+def test_the_counts_of_files_and_lines_share_one_scan_beside_that_of_the_values(inbox):
+    arrived = [line(), line(), line(2)]
+    inbox.deliver("export_a", *arrived)
+    job = start_resent_alerts(inbox.lines(), inbox.folder)
+    assert_rows(job.finish().select("files", "lines"), [(2, 3)])
+    assert sum(batch.numInputRows for batch in job.queries[0].recentProgress) == 2 * len(arrived)
+
+
+def test_alerts_take_nulls_as_equal_and_pass_over_lines_without_a_signature(inbox):
+    def start():
+        return start_resent_alerts(inbox.lines(), inbox.folder)
+
+    unsigned = [odd for file_id in (1, 2) for odd in (line(file_id, dated=None), line(file_id)[:-1])]
+    inbox.deliver("export_a")
+    assert start().finish().isEmpty()
+    inbox.deliver("export_a", *unsigned, *[line(charges=None, practitioner=None)] * 2, line(None, received=None))
+    assert start().finish().isEmpty()
+    inbox.deliver("export_a", line(2, charges=None, practitioner=None), line(None), line(2, "2025-03-01"))
+    february, march = datetime(2025, 2, 1), datetime(2025, 3, 1)
+    found = start().finish().select("practitioner", "charges", "files", "lines", "first_received", "last_received")
+    assert_rows(found, [(None, None, 2, 3, february, february), ("P", 10, 2, 3, february, march)])
+
+
 def test_a_line_out_of_order_counts_on_its_own_day(inbox):
     def start():
         return start_intake_quality(inbox.lines(), inbox.folder)
