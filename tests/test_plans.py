@@ -36,6 +36,13 @@ def test_monthly_totals_read_five_columns_and_shuffle_only_partial_sums(spark, p
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1 and "partial_sum" in plan
 
 
+def test_daily_totals_are_shuffled_before_they_are_repeated_for_each_grain(spark, plan_of):
+    plan = plan_of(spark, "totals_by_period_grain")
+    steps = " ".join(re.findall(r"\(\d+\) (Exchange|Generate|HashAggregate)", plan))
+    assert steps.endswith("HashAggregate Exchange HashAggregate Exchange Generate HashAggregate HashAggregate")
+    assert steps.count("Exchange") == 2 and plan.count("export_a.parquet") == 1
+
+
 def test_the_work_list_is_cut_before_a_month_is_gathered(spark, plan_of):
     assert "row_number(), 10, Partial" in plan_of(spark, "top_discrepancies")
 

totals_by_period_grain: shuffle each daily total once for all grains

Symptom: The query shuffled more than five times the size of its input.
Evidence: On 0.06 GB it wrote and read 330 MB of shuffle, 220 MB of it in the roll-up: each daily total was repeated per date format first, and with a practitioner's days scattered over the tasks few month and year rows combined.
Fix: Bring each system's and practitioner's daily totals together before repeating them, so that every grain is summed in that task. A key holds one row per day however many lines it has, and lines are still summed before the first shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 574 -> 498 s, shuffle 3.97 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 705 -> 805 MB; at 6 GB of input CPU 2729 -> 2112 s, shuffle 30.45 -> 14.61 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.91 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 638 -> 738 MB; with hot keys, at 1 GB of input CPU 547 -> 474 s, shuffle 3.97 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 705 -> 805 MB.

@@ -111,7 +111,8 @@ def totals_by_period_grain(
 ) -> DataFrame:
     """Totals of the systems with daily dates under each date format, which sets the grain.
 
-    The lines are totalled by day once, and every grain is rolled up from those totals.
+    The lines are totalled by day once. A practitioner's days then meet in one task, which rolls up
+    every grain without a further shuffle. It gets a row per day, however many lines the practitioner has.
     """
     labels = [
         F.struct(F.lit(one).alias("date_format"), format_period("period_start", one).alias("period"))
@@ -119,7 +120,8 @@ def totals_by_period_grain(
     ]
     daily = period_totals(read_lines(spark, data_dir, DAILY_SYSTEMS), date_format=DAY)
     return (
-        daily.select(*BY_SYSTEM, *MEASURES, "lines", F.inline(F.array(*labels)))
+        daily.repartition(*BY_SYSTEM)
+        .select(*BY_SYSTEM, *MEASURES, "lines", F.inline(F.array(*labels)))
         .groupBy("date_format", *BY_SYSTEM, "period")
         .agg(*(F.sum(m).cast(TOTAL).alias(m) for m in MEASURES), F.sum("lines").alias("lines"))
     )
