@@ -45,6 +45,20 @@ def test_a_batch_reads_and_compacts_only_the_parts_of_its_keys(spark, tmp_path):
     assert_rows(table().read(), [(key, 0 if key else 2) for key in range(100)])
 
 
+def test_a_batch_is_read_back_alone_even_if_it_was_compacted_or_empty(spark, tmp_path):
+    schema = "key string, value int"
+
+    def table() -> KeyedTable:
+        return KeyedTable(spark, str(tmp_path), schema, ["key"], compact_after=1)
+
+    batches = {"first": [("a", 1), ("b", 2), ("c", 3)], "second": [("a", 4), ("b", None), (None, 5)], "empty": []}
+    for label, rows in batches.items():
+        table().replace(label, frame(spark, schema, rows), removed=F.isnull("value"))
+    assert len(list(tmp_path.glob("*-whole-*-second"))) == 1
+    for label, rows in batches.items():
+        assert_rows(table().read_batch(label), [row for row in rows if row[1] is not None])
+
+
 def test_a_stopped_merge_leaves_the_summary_readable_and_can_be_repeated(spark, tmp_path):
     def merge(batch: int, *dates: str):
         lines = lines_of_a(spark, [(batch, 2, "P", "2025-01-01", date, 10) for date in dates])

@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import arrow_table, assert_rows, frame, stopping, write_tree
 from tieout.functions.signatures import POSTING_COLUMNS
+from tieout.operators import joins
+from tieout.sinks.incremental import KeyedTable
 from tieout.sources.folders import watch_files
 from tieout.sources.lines import loaded_lines
 from tieout.sources.tables import SCHEMAS
@@ -30,11 +33,11 @@ class Inbox:
         number = len(list((self.root / table).iterdir()))
         pq.write_table(arrow_table(SCHEMAS[table], rows), self.root / table / f"{number}.parquet")
 
-    def stream(self, table: str):
-        return self.spark.readStream.schema(SCHEMAS[table]).parquet(str(self.root / table))
+    def stream(self, table: str, **options):
+        return self.spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(str(self.root / table))
 
-    def lines(self):
-        return loaded_lines({"a": self.stream("export_a")}, POSTING_COLUMNS)
+    def lines(self, **options):
+        return loaded_lines({"a": self.stream("export_a", **options)}, POSTING_COLUMNS)
 
 
 @pytest.fixture
@@ -70,6 +73,36 @@ def test_report_rows_are_replaced_as_their_totals_grow(inbox, committed):
     assert_rows(inbox.spark.read.parquet(f"{inbox.folder}/undated_lines").select("reason"), [("footer",)])
 
 
+def test_a_batch_looks_up_its_stored_totals_once_and_scans_nothing_for_hot_keys(inbox):
+    entries = [("P_2025-01", amount) for amount in range(5)]
+    ledger = frame(inbox.spark, SCHEMAS["ledger_entries"], [*entries, *[("Q_2025-02", 10)] * 3, *[(None, 1)] * 3])
+    for rows in ([line(), line(practitioner="Q")], [line(2)], [line(3)]):
+        inbox.deliver("export_a", *rows)
+    with (
+        patch.object(joins, "_hot_keys", wraps=joins._hot_keys) as searches,
+        patch.object(KeyedTable, "read", autospec=True, side_effect=KeyedTable.read) as lookups,
+    ):
+        job = start_tolerance_report(inbox.lines(maxFilesPerTrigger=1), inbox.folder, ledger, 25)
+        job.queries[0].awaitTermination()
+    expected = [*(("P", 30 - amount) for _, amount in entries), ("Q", None)]
+    assert_rows(job.table.read().select("practitioner", "diff_charges"), expected)
+    assert lookups.call_count == 3
+    assert searches.called and all(sizes is not None for (_, _, sizes, _), _ in searches.call_args_list)
+
+
+def test_the_report_counts_repeats_and_passes_over_empty_batches_and_null_keys(inbox):
+    ledger = frame(inbox.spark, SCHEMAS["ledger_entries"], [("P_2025-01", None), ("nan_2025-01", 1), (None, 1)])
+
+    def start():
+        return start_tolerance_report(inbox.lines(), inbox.folder, ledger, 25)
+
+    inbox.deliver("export_a")
+    assert start().finish().isEmpty()
+    inbox.deliver("export_a", line(), line(), line(charges=None), line(dated=None), line(practitioner=None))
+    found = start().finish().select("practitioner", "charges", "matchkey", "diff_charges", "match_status")
+    assert_rows(found, [("P", 20, "P_2025-01", None, "Match")])
+
+
 def test_a_key_follows_both_feeds_and_leaves_when_it_has_neither(inbox):
     def start():
         return start_correction_check(inbox.lines(), inbox.stream("ledger_changes"), inbox.folder)

stream_reconcile_tolerance: stop rescanning for what is already known

Symptom: Each batch rebuilt the totals it had just written from the stored history, and scanned the fixed ledger and the stored totals again only to look for hot keys.
Evidence: For 5,143,439 lines and 222,536 ledger entries in three batches the job read 8,620,776 rows in 119 stages. The lines were read once; the third batch scanned the stored totals six times and the ledger twice.
Fix: Report from the rows that the batch stored (KeyedTable.read_batch) and give the joins the key sizes that are known: the ledger's are counted once at the start, and stored totals have one row per key. Hot ledger keys are still split.
Effect: at 1 GB of input CPU 1569 -> 950 s, shuffle 2.41 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 6.22 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 244 -> 244 MB; at 6 GB of input CPU 4206 -> 3123 s, shuffle 14.55 -> 10.70 GB, spill 0.00 -> 0.00 GB, read 40.95 -> 35.24 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 370 -> 436 MB; with hot keys, at 1 GB of input CPU 1234 -> 816 s, shuffle 2.40 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 7.20 -> 6.22 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 244 -> 244 MB.

@@ -74,6 +74,17 @@ def join_skewed(
     return joined.drop("_salt", "_salts", "_found")
 
 
+def large_keys(many: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``sizes`` for a side that is joined again and again, so that no join has to scan it for them.
+
+    They are counted now. Only the keys worth splitting are kept, at most one per shuffle partition.
+    """
+    spark = many.sparkSession
+    rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK)))
+    large = many.groupBy(*on).count().where(F.col("count") > rows_per_task)
+    return spark.createDataFrame(large.orderBy(F.desc("count")).limit(shuffle_partitions(spark)).toArrow())
+
+
 def _hot_keys(many: DataFrame, key: Column, sizes: DataFrame | None, tasks: int) -> dict[int, int]:
     """The hashes of at most ``tasks`` large keys, each with the number of tasks that it is worth.
 

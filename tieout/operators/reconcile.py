@@ -34,12 +34,15 @@ _EXACT_AMOUNTS = (
 
 
 def join_ledger(
-    totals: DataFrame, ledger: DataFrame, how: Literal["inner", "left"] = "left"
+    totals: DataFrame, ledger: DataFrame, how: Literal["inner", "left"] = "left", sizes: DataFrame | None = None
 ) -> DataFrame:
     """Give each total its ``concat_key`` and pair it with every entry booked under that key.
 
     A column name on both sides gets ``_y`` on the entry's and, unless it is a key or a measure,
     ``_x`` on the total's.
+
+    Args:
+        sizes: The ledger's ``large_keys`` by ``matchkey``, if already known.
     """
     keyed = totals.withColumn("concat_key", concat_key())
     ours, theirs = keyed.columns, ledger.columns
@@ -50,7 +53,9 @@ def join_ledger(
         keyed, ledger = keyed.toDF(*ours), ledger.toDF(*theirs)
     entries = ledger.where(F.isnotnull("matchkey")).withColumn("concat_key", F.col("matchkey"))
     keep = {"inner": "matched", "left": "few"}[how]
-    return join_skewed(keyed, entries, ["concat_key"], keep).select(*map(column, ours + theirs))
+    if sizes is not None:
+        sizes = sizes.withColumnRenamed("matchkey", "concat_key")
+    return join_skewed(keyed, entries, ["concat_key"], keep, sizes).select(*map(column, ours + theirs))
 
 
 def with_differences(pairs: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -79,9 +84,10 @@ def compare(
     ledger: DataFrame,
     how: Literal["inner", "left"] = "left",
     measures: Sequence[str] = MEASURES,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Pair totals with their entries and take the differences."""
-    return with_differences(join_ledger(totals, ledger, how), measures)
+    return with_differences(join_ledger(totals, ledger, how, sizes), measures)
 
 
 def sole_entries(ledger: DataFrame) -> DataFrame:

@@ -29,9 +29,9 @@ def add_to_table(
         table.replace(label, both.groupBy(*table.keys).agg(*combine))
 
 
-def monthly_table(spark: SparkSession, path: str, schema: str) -> KeyedTable:
+def monthly_table(spark: SparkSession, path: str, schema: str, unique_keys: bool = False) -> KeyedTable:
     """A table by system, practitioner and period, of which a batch touches only its own months."""
-    return KeyedTable(spark, path, schema, SUMMARY_KEYS, part=part_of("period"))
+    return KeyedTable(spark, path, schema, SUMMARY_KEYS, part=part_of("period"), unique_keys=unique_keys)
 
 
 def open_summary(spark: SparkSession, path: str) -> KeyedTable:

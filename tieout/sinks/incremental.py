@@ -114,6 +114,7 @@ class KeyedTable:
         keys: A row with a null key can be loaded but is never replaced.
         part: A ``part_of`` the keys, best one that a batch has few values of, such as their month.
             It must stay the same for the life of the table. By default there is a single part.
+        unique_keys: Whether a batch has one row per key, which spares each read a scan for hot keys.
     """
 
     def __init__(
@@ -124,6 +125,7 @@ class KeyedTable:
         keys: Sequence[str],
         compact_after: int = 16,
         part: Column | None = None,
+        unique_keys: bool = False,
     ):
         self.keys = list(keys)
         self._log = BatchLog(spark, path)
@@ -131,6 +133,7 @@ class KeyedTable:
         self._stored_schema = StructType.fromDDL(f"{schema}, _batch bigint, _removed boolean")
         self._compact_after = compact_after
         self._part = F.lit(0) if part is None else part
+        self._unique_keys = unique_keys
         # For each part, the batches that hold its current rows. The first is a whole copy of it.
         self._live: dict[int, list[Batch]] = {}
         for batch in self._log.batches:
@@ -160,6 +163,13 @@ class KeyedTable:
         is_selective = only is not None and len(self._live) > 1
         return self._read(parts_in(only, self._part) if is_selective else list(self._live), only)
 
+    def read_batch(self, label: str) -> DataFrame:
+        """The rows that the applied batch of this label stored, whatever came later. No other batch is opened."""
+        batch = next(one for one in reversed(self._log.batches) if one.label == label and not one.is_whole)
+        folders = [literal_path(self._log.path_of(batch, f"rows/_part={part}")) for part in batch.parts]
+        stored = self._log.spark.read.schema(self._stored_schema).parquet(*folders)
+        return stored.where(~F.col("_removed")).select(*self._columns)
+
     def _read(self, parts: Sequence[int], only: DataFrame | None = None) -> DataFrame:
         def paths(skipped: int) -> list[str]:
             live = ((batch, part) for part in parts for batch in self._live.get(part, [])[skipped:])
@@ -172,7 +182,8 @@ class KeyedTable:
         rows = wanted(paths(0))
         if recent := paths(1):
             latest = wanted(recent).groupBy(*self.keys).agg(F.max("_batch").alias("_latest"))
-            rows = join_skewed(latest, rows, self.keys, keep="many").where(
+            sizes = latest.withColumn("count", F.lit(1)) if self._unique_keys else None
+            rows = join_skewed(latest, rows, self.keys, keep="many", sizes=sizes).where(
                 F.isnull("_latest") | (F.col("_batch") == F.col("_latest"))
             )
         return rows.where(~F.col("_removed")).select(*self._columns)

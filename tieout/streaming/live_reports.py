@@ -13,11 +13,11 @@ from tieout.functions.amounts import AMOUNT, DIFFERENCE, MEASURES, TOTAL, ddl, o
 from tieout.functions.comparison import is_exact, match_status, within_tolerance
 from tieout.functions.dates import format_period
 from tieout.functions.keys import concat_key
-from tieout.operators.joins import fits_broadcast
+from tieout.operators.joins import fits_broadcast, large_keys
 from tieout.operators.line_audits import undated_lines
 from tieout.operators.reconcile import compare, with_differences
 from tieout.operators.standardize import position_columns, union_by_name
-from tieout.operators.summarize import BY_SYSTEM, period_totals
+from tieout.operators.summarize import BY_SYSTEM, drop_null_keys, period_totals
 from tieout.plans.ledger.corrections import change_record
 from tieout.plans.reconciliation.reports import read_entries
 from tieout.plans.totals.batches import SUMMARY_KEYS, SUMMARY_SCHEMA, add_to_table, monthly_table
@@ -40,32 +40,37 @@ def start_tolerance_report(
     """Keep the tolerance report of streaming lines against a fixed ledger.
 
     Each batch is read once, added to the stored totals, and replaces the report rows of the totals it
-    touched. The ledger is copied into parts by month at the start, and a batch opens only those of
-    its own months. Undated lines are appended to the table ``undated_lines`` in the folder.
+    touched. At the start the ledger is copied into parts by month and searched for hot keys, and a batch
+    opens only the parts of its own months. Undated lines are appended to the table ``undated_lines`` in
+    the folder.
     """
     check_threshold(threshold)
     spark = lines.sparkSession
     schema = f"""{ddl(SUMMARY_KEYS, "string")}, {ddl(MEASURES, TOTAL)}, matchkey string,
         {ddl(prefixed("diff"), DIFFERENCE)}, match_status string"""
     report = monthly_table(spark, f"{folder}/report", schema)
-    summary = monthly_table(spark, f"{folder}/totals", SUMMARY_SCHEMA)
+    summary = monthly_table(spark, f"{folder}/totals", SUMMARY_SCHEMA, unique_keys=True)
     by_month = ledger.select("matchkey", *prefixed("ledger"), _month_part("matchkey"))
     by_month = materialize(by_month.hint("rebalance", "_part"), "ledger-by-month", "_part")
+    sizes = None if fits_broadcast(by_month) else large_keys(drop_null_keys(by_month, ["matchkey"]), ["matchkey"])
     sums = [F.sum(name).alias(name) for name in (*MEASURES, "lines")]
 
-    def report_rows(totals: DataFrame) -> DataFrame:
-        entries = by_month.where(F.col("_part").isin(parts_in(totals, part_of("period"))))
+    def report_rows(totals: DataFrame, added: DataFrame) -> DataFrame:
+        """The months and keys are taken from ``added``, which is cached, so that ``totals`` is scanned once."""
+        entries = by_month.where(F.col("_part").isin(parts_in(added, part_of("period"))))
         # A small batch picks its entries out during the scan, so that the ledger is not shuffled.
-        keys = totals.select(concat_key().alias("matchkey"))
+        keys = added.select(concat_key().alias("matchkey"))
         entries = entries.join(keys, "matchkey", "left_semi") if fits_broadcast(keys) else entries
-        return compare(totals, entries).withColumn("match_status", match_status(within_tolerance(threshold)))
+        compared = compare(totals, entries, sizes=sizes)
+        return compared.withColumn("match_status", match_status(within_tolerance(threshold)))
 
     def handle(arrived: DataFrame, label: str) -> None:
         with cached(arrived), cached(period_totals(arrived)) as added:
             audit = partial(write_table, undated_lines(arrived), f"{folder}/undated_lines/batch={label}")
             concurrently(spark, [audit, partial(add_to_table, summary, label, added, sums)])
-            with cached(summary.read(only=added)) as totals:
-                report.replace(label, report_rows(totals))
+            # The batch has just stored the totals that it touched. Rows of a null key could never be replaced.
+            totals = drop_null_keys(summary.read_batch(label), SUMMARY_KEYS)
+            report.replace(label, report_rows(totals, added))
 
     needed = lines.select(*BY_SYSTEM, *position_columns(lines), "date_cell", "line_date", *MEASURES)
     return StreamingJob([for_each_batch(needed, handle, folder, trigger)], report)
